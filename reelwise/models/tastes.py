@@ -1,0 +1,159 @@
+"""Models over genres: rating prediction, audience segments and labels for movies that have none.
+
+``cells`` is a stored table ``(user_id, movie_id, rating)`` throughout.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.ranking import top_per_group, with_row_number
+from reelwise.cluster.scratch import materialize
+from reelwise.functions.numeric import PREDICTION_PLACES, on_star_scale, rounded
+from reelwise.models.factors import BIAS_PRIOR
+from reelwise.operators.catalog import distinct_genres
+
+CLUSTERS = 8
+MIN_CELLS = 5
+TEST_EVERY = 5
+
+# Genre tokens that say nothing about a movie.
+PLACEHOLDERS = ("", "(unlisted)")
+
+# K-means copies its centers to every task. Genres beyond this many share dimensions.
+_MAX_DIMENSIONS = 1024
+# A user's genre mix is blended with this many labels of the overall mix.
+_MIX_PRIOR = 100
+
+
+def rating_features(cells: DataFrame, movies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating, features)`` of the cells and, with a null rating, of the ``wanted`` pairs.
+
+    The features are the movie's offset from the overall mean, the user's offset from that, and the user's further
+    offset in the movie's genres, as a mean and as a sum. A cell's own rating is left out of its features, so that it
+    looks to the model like a pair that is still to be rated.
+    """
+    mean = cells.selectExpr("coalesce(avg(rating), 0D)").first()[0]
+    rows = cells.unionByName(wanted.select("user_id", "movie_id"), allowMissingColumns=True)
+    totals = cells.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum(F.col("rating") - mean).alias("total"))
+    rows = lookup_join(rows, materialize(totals), "movie_id", "left").fillna(0, ["n", "total"])
+
+    def others(total: str, n: str, own: str) -> str:
+        return f"({total} - coalesce({own}, 0D)) / ({n} - int({own} IS NOT NULL) + {BIAS_PRIOR})"
+
+    def others_in(group: str, own: str) -> str:
+        window = f"OVER (PARTITION BY {group})"
+        return others(f"coalesce(sum({own}) {window}, 0D)", f"count({own}) {window}", own)
+
+    rows = rows.withColumn("of_movie", F.expr(others("total", "n", f"(rating - {mean}D)")))
+    rows = rows.withColumn("rest", F.expr(f"rating - {mean}D - of_movie"))
+    rows = rows.withColumn("of_user", F.expr(others_in("user_id", "rest")))
+    rows = lookup_join(rows, distinct_genres(movies), "movie_id", "left").withColumn("one", F.expr("IF(rest IS NULL, NULL, 1D)"))
+    of_genre = f"{others_in('user_id, genre', 'rest')} - of_user * {others_in('user_id, genre', 'one')}"
+    return (
+        rows.withColumn("of_genre", F.expr(f"IF(genre IS NULL, 0D, {of_genre})"))
+        .groupBy("user_id", "movie_id", "rating")
+        .agg(F.expr("array(max(of_movie), max(of_user), avg(of_genre), sum(of_genre)) AS features"))
+    )
+
+
+def fit_rating_regression(features: DataFrame) -> LinearRegressionModel:
+    """A linear model of the rated rows of :func:`rating_features`, fitted in one pass."""
+    examples = features.where("rating IS NOT NULL").withColumn("features", array_to_vector("features"))
+    return LinearRegression(labelCol="rating", regParam=1e-3, solver="normal").fit(examples)
+
+
+def predict_ratings(model: LinearRegressionModel, features: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, prediction)`` on the star scale for the unrated rows of :func:`rating_features`."""
+    scored = model.transform(features.where("rating IS NULL").withColumn("features", array_to_vector("features")))
+    scaled = scored.withColumn("stars", on_star_scale("prediction"))
+    return scaled.select("user_id", "movie_id", rounded("stars", PREDICTION_PLACES).alias("prediction"))
+
+
+def genre_mixes(cells: DataFrame, movies: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
+    """``(user_id, n_cells, genre, share)`` for users with ``min_cells`` movies that have a genre; shares add up to 1."""
+    genres = distinct_genres(movies).selectExpr("*", "genre = min(genre) OVER (PARTITION BY movie_id) AS is_first")
+    counts = (
+        lookup_join(cells, genres, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_first"))
+    )
+    user = "OVER (PARTITION BY user_id)"
+    mixes = counts.selectExpr("user_id", f"sum(n_first) {user} AS n_cells", "genre", f"n / sum(n) {user} AS share")
+    return mixes.where(f"n_cells >= {min_cells:d}")
+
+
+def taste_clusters(mixes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
+    """Segment :func:`genre_mixes` by k-means.
+
+    Returns the users ``(user_id, n_cells, cluster, distance)``, with the squared distance to their cluster's mean,
+    and the clusters ``(cluster, n_users, genre, mean_share)``.
+    """
+    mixes = materialize(mixes)
+    members = materialize(_assign_clusters(mixes, k))
+    labelled = mixes.join(members, "user_id")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
+    clusters = labelled.groupBy("cluster", "genre").agg(F.sum("share").alias("total")).join(sizes, "cluster")
+    clusters = materialize(clusters.selectExpr("cluster", "n_users", "genre", "total / n_users AS mean_share"))
+
+    centers = clusters.withColumn("center_norm", F.expr("sum(mean_share * mean_share) OVER (PARTITION BY cluster)"))
+    distance = F.expr("greatest(0D, sum(share * (share - 2 * mean_share)) + max(center_norm)) AS distance")
+    users = lookup_join(labelled, centers, ["cluster", "genre"]).groupBy("user_id", "n_cells", "cluster").agg(distance)
+    return users, clusters
+
+
+def _assign_clusters(mixes: DataFrame, k: int) -> DataFrame:
+    genres = with_row_number(mixes.select("genre").distinct(), ["genre"], "number")
+    width = min(genres.count(), _MAX_DIMENSIONS)
+    if not width:
+        return mixes.selectExpr("user_id", "0 AS cluster")
+    shares = ", ".join(f"sum(IF(number % {width} = {i}, share, 0D))" for i in range(width))
+    vectors = materialize(lookup_join(mixes, genres, "genre").groupBy("user_id").agg(F.expr(f"array({shares}) AS shares")))
+    vectors = vectors.withColumn("features", array_to_vector("shares"))
+    model = KMeans(k=k, seed=0, tol=1e-3, predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select("user_id", "cluster")
+
+
+def genre_labels(movies: DataFrame) -> DataFrame:
+    """``(movie_id, genre)`` without placeholders."""
+    return distinct_genres(movies).where(~F.col("genre").isin(*PLACEHOLDERS))
+
+
+def suggest_genres(cells: DataFrame, labels: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored ``wanted`` rows, each with the likeliest ``genre`` of its ``movie_id`` among the stored ``labels``.
+
+    Naive Bayes with a movie's raters as its features: a rater speaks for a genre to the degree that it is more
+    common among their labelled movies than among everyone's. A movie without such raters gets the commonest label.
+    """
+    tastes = materialize(lookup_join(cells, labels, "movie_id").groupBy("user_id", "genre").count())
+    genres = tastes.groupBy("genre").agg(F.sum("count").alias("n_votes")).join(labels.groupBy("genre").count(), "genre")
+    genres = materialize(genres.withColumnRenamed("count", "n_movies"))
+    n_votes, commonest = genres.selectExpr("coalesce(sum(n_votes), 1)", "min_by(genre, struct(-n_movies, genre))").first()
+
+    evidence = lookup_join(tastes, genres, "genre").selectExpr(
+        "user_id", "genre", "n_movies", f"log1p(count / ({_MIX_PRIOR} * n_votes / {n_votes})) AS evidence"
+    )
+    raters = lookup_join(cells, wanted.select("movie_id"), "movie_id", "left_semi")
+    scores = raters.join(evidence, "user_id").groupBy("movie_id", "genre").agg(F.expr("log(max(n_movies)) + sum(evidence) AS score"))
+    best = top_per_group(scores, ["movie_id"], [rounded("score", 9).desc(), "genre"], 1).select("movie_id", "genre")
+    return wanted.join(best, "movie_id", "left").withColumn("genre", F.coalesce("genre", F.lit(commonest)))
+
+
+def predict_missing_genres(cells: DataFrame, movies: DataFrame, test_every: int = TEST_EVERY) -> DataFrame:
+    """``(movie_id, role, n_cells, genre)``: a genre for each rated movie without labels (``role`` 'missing').
+
+    To show how far they can be trusted, every ``test_every``-th labelled movie by id has its labels hidden and
+    gets a suggestion too ('test').
+    """
+    labels = materialize(genre_labels(movies))
+    rated = materialize(cells.groupBy("movie_id").agg(F.count("*").alias("n_cells")))
+    labelled = with_row_number(rated.join(labels, "movie_id", "left_semi"), ["movie_id"], "number")
+    is_test = F.col("number") % test_every == 0
+    wanted = labelled.where(is_test).selectExpr("movie_id", "'test' AS role", "n_cells").union(
+        rated.join(labels, "movie_id", "left_anti").selectExpr("movie_id", "'missing'", "n_cells")
+    )
+    training = labels.join(labelled.where(~is_test), "movie_id", "left_semi")
+    return suggest_genres(cells, materialize(training), materialize(wanted))
