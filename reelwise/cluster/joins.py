@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import broadcast_bytes
 
+Keys = str | Sequence[str]
+
 SALTS = 16
 ROWS_PER_CHUNK = 500
 
@@ -27,7 +29,20 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def shuffle_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, by sort and merge.
+
+    Left to itself, Spark would broadcast on a size estimate, which is far too low for compressed files and for
+    whatever multiplies rows.
+    """
+    return left.join(right.hint("merge"), _listed(on), how)
+
+
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each key of ``facts`` over several tasks and copies ``table`` to match.
 
     The salt depends on a row's values and input partition, so exact copies spread too and a retried
@@ -36,11 +51,11 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     """
     salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(SALTS)).cast("int")
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return facts.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return shuffle_join(facts.withColumn("_salt", salt), copies, [*_listed(on), "_salt"], how).drop("_salt")
 
 
 class Lookup:
-    """A table that is measured once, then broadcast if it is small and joined with salt if it is not.
+    """A table that is measured once, then broadcast if it is small and shuffled if it is not.
 
     Measuring scans the table, so one that is costly to compute should be materialized first.
     """
@@ -49,17 +64,19 @@ class Lookup:
         self.table = table
         self.is_small = measured_bytes(table) <= broadcast_bytes(table.sparkSession)
 
-    def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``facts`` to the table; ``how`` is inner, left, left_semi or left_anti."""
-        keys = [on] if isinstance(on, str) else list(on)
+    def join(self, facts: DataFrame, on: Keys, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """Join ``facts`` to the table; ``how`` is inner, left, left_semi or left_anti.
+
+        A shuffle is salted, unless ``hot_keys`` is false because ``facts`` has a bounded number of rows per key.
+        """
         if self.is_small:
-            return facts.join(F.broadcast(self.table), keys, how)
-        return salted_join(facts, self.table, keys, how)
+            return facts.join(F.broadcast(self.table), _listed(on), how)
+        return (salted_join if hot_keys else shuffle_join)(facts, self.table, on, how)
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner", hot_keys: bool = True) -> DataFrame:
     """Join ``facts`` to a :class:`Lookup` that is needed only once."""
-    return Lookup(table).join(facts, on, how)
+    return Lookup(table).join(facts, on, how, hot_keys)
 
 
 class Groups:
@@ -78,7 +95,7 @@ class Groups:
     def join(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` with every member of its key's group."""
         copies = self._with_chunk_count(rows).selectExpr(*rows.columns, "explode(sequence(0L, _chunks - 1)) AS _chunk")
-        return copies.join(self._chunked.hint("merge"), [self._key, "_chunk"]).drop("_chunk")
+        return shuffle_join(copies, self._chunked, [self._key, "_chunk"]).drop("_chunk")
 
     def _with_chunk_count(self, rows: DataFrame) -> DataFrame:
         return self._crowded.join(rows, self._key, "left").fillna(1, "_chunks")

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import reelwise
+from reelwise.functions.arrays import run_starts
 
 # Tasks carry the few functions they need, so executors work without the package installed.
 cloudpickle.register_pickle_by_value(reelwise)
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
-_BATCH_ROWS = 32768
+_BATCH_ROWS = 1 << 15
+_BUNDLE_ROWS = 1 << 18
 
 
 def bucket(column: str, n_buckets: int) -> Column:
@@ -45,6 +47,11 @@ class Grid:
         """Send each row to all tiles of its ``movie_id``."""
         return self._place(frame, each_of(self.n_shards), bucket("movie_id", self.n_blocks))
 
+    def bundles_by_movie(self, frame: DataFrame, movie: str) -> DataFrame:
+        """Like :meth:`by_movie` for a large table, whose rows are :func:`bundled` before they are copied."""
+        bundles = bundled(frame.withColumn("block", bucket(movie, self.n_blocks)), "block")
+        return self._place(bundles, each_of(self.n_shards), F.col("block")).drop("block")
+
     def by_both(self, frame: DataFrame) -> DataFrame:
         """Send each row to the one tile of its person and ``movie_id``."""
         return self._place(frame, bucket(self.person, self.n_shards), bucket("movie_id", self.n_blocks))
@@ -65,7 +72,8 @@ def map_tiles(step: Callable[..., Iterable[Columns]], schema: str, n_tiles: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
         if received:
-            yield from _in_batches(step(**_separate(pa.Table.from_batches(received), columns)))
+            outputs = step(**_separate(pa.Table.from_batches(received), columns))
+            yield from _joined((pa.record_batch(dict(output)) for output in outputs), _BATCH_ROWS)
 
     frames = list(inputs.values())
     if len(frames) > 1:
@@ -83,13 +91,44 @@ def _separate(rows: pa.Table, columns: Mapping[str, list[str]]) -> dict[str, pa.
     }
 
 
-def _in_batches(outputs: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+def _joined(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
     pending, n_rows = [], 0
-    for output in outputs:
-        pending.append(pa.record_batch(dict(output)))
-        n_rows += pending[-1].num_rows
-        if n_rows >= _BATCH_ROWS:
+    for batch in batches:
+        pending.append(batch)
+        n_rows += len(batch)
+        if n_rows >= min_rows:
             yield pa.concat_batches(pending)
             pending, n_rows = [], 0
     if n_rows:
         yield pa.concat_batches(pending)
+
+
+def bundled(frame: DataFrame, key: str) -> DataFrame:
+    """Fold nearby rows with the same int ``key`` into one row of parallel arrays, of bounded length.
+
+    There is no shuffle, so a key may get many bundles. Bundles are far cheaper to copy and shuffle than their rows.
+    """
+    others = {name: kind for name, kind in frame.dtypes if name != key}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _joined(batches, _BUNDLE_ROWS):
+            batch = batch.take(pc.sort_indices(batch[key]))
+            starts = run_starts(batch[key].to_numpy())
+            offsets = np.append(starts, len(batch)).astype(np.int32)
+            arrays = {name: pa.ListArray.from_arrays(offsets, batch[name]) for name in others}
+            yield pa.record_batch({key: batch[key].take(starts), **arrays})
+
+    fields = [f"{key} int", *(f"{name} array<{kind}>" for name, kind in others.items())]
+    return frame.mapInArrow(fold, ", ".join(fields))
+
+
+def unbundled(bundles: pa.Table) -> pa.Table:
+    """The rows that :func:`bundled` folded. A column that is no array is repeated for all rows of its bundle."""
+    arrays = [field.name for field in bundles.schema if pa.types.is_list(field.type)]
+    lengths = pc.list_value_length(bundles[arrays[0]]).to_numpy()
+    return pa.table(
+        {
+            name: pc.list_flatten(column) if name in arrays else np.repeat(column.to_numpy(), lengths)
+            for name, column in zip(bundles.column_names, bundles.columns)
+        }
+    )

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def rounded(values: np.ndarray, places: int = 0) -> np.ndarray:
@@ -10,12 +11,9 @@ def rounded(values: np.ndarray, places: int = 0) -> np.ndarray:
     return np.sign(values) * np.floor(np.abs(values) * scale + 0.5) / scale + 0.0
 
 
-def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted id in ``sorted_ids``, or -1 where it is absent."""
-    if not len(sorted_ids):
-        return np.full(len(wanted), -1)
-    index = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
-    return np.where(sorted_ids[index] == wanted, index, -1)
+def locate(ids: np.ndarray, wanted: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The index of each wanted id in ``ids``, or -1 where it is absent."""
+    return pc.index_in(wanted, pa.array(ids)).fill_null(-1).to_numpy().astype(np.intp)
 
 
 def run_starts(sorted_ids: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.cluster.joins import shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.threads import in_parallel
 from reelwise.models import tastes
@@ -135,7 +136,7 @@ def evaluate_genre_model(ratings: DataFrame, movies: DataFrame, output_dir: str)
     model = tastes.fit_rating_regression(features)
     with _new_run(ratings, output_dir) as run:
         model.save(f"{run.path}/model")
-        stored = run.write(ROWS, holdout.held.join(tastes.predict_ratings(model, features), ["user_id", "movie_id"]))
+        stored = run.write(ROWS, shuffle_join(holdout.held, tastes.predict_ratings(model, features), ["user_id", "movie_id"]))
         _report(run, stored.agg(*errors()).first().asDict())
     return stored
 

@@ -65,18 +65,13 @@ class CurrentCatalog:
         """Start from a catalog, keeping each movie's least row by title and then genres, nulls last."""
         order = F.expr("struct(title IS NULL, title, genres IS NULL, genres)")
         least = movies.groupBy("movie_id").agg(F.min(order).alias("least"))
-        self._add("initial", least.selectExpr("movie_id", "least.title", "least.genres", "bigint(NULL) AS revision_id", "true AS is_initial"))
+        self.table.add_once("initial", least.selectExpr("movie_id", "least.title", "least.genres", "bigint(NULL) AS revision_id", "true AS is_initial"))
 
     def merge(self, batch_no: int, revisions: DataFrame) -> None:
         """Take in one delivery of ``(revision_id, movie_id, title, genres)``, unless that has been done."""
-        self._add(f"batch-{batch_no}", _latest_revisions(revisions.withColumn("is_initial", F.lit(False))))
+        self.table.add_once(f"batch-{batch_no}", _latest_revisions(revisions.withColumn("is_initial", F.lit(False))))
 
     def read(self) -> DataFrame:
         """``(movie_id, title, genres, revision_id, status)``; the status is 'kept', 'updated' or 'inserted'."""
         status = "CASE WHEN revision_id IS NULL THEN 'kept' WHEN is_initial THEN 'updated' ELSE 'inserted' END"
         return self.table.read().withColumn("status", F.expr(status)).drop("is_initial")
-
-    def _add(self, label: str, rows: DataFrame) -> None:
-        if not self.table.find(label):
-            with self.table.new_version(label) as version:
-                version.write(ROWS, rows)

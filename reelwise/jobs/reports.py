@@ -25,6 +25,7 @@ from reelwise.sources.versioned import QUARANTINE, Version, VersionedFolder
 RATINGS_FILE = "ratings.csv"
 CATALOG_FILE = "movies.csv"
 GENRE_REPORT = "genre_report"
+LISTS = "lists"
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,7 @@ def recommendation_report(
     with VersionedFolder(spark, output_dir).new_version("run") as run:
         in_parallel(
             spark,
-            partial(write_recommendation_lists, lines, f"{run.path}/lists"),
+            partial(write_recommendation_lists, lines, f"{run.path}/{LISTS}"),
             partial(_keep_bad_lines, run, ratings, catalog, profiles),
             partial(_report_sizes, run, matrix, slots),
         )

@@ -11,7 +11,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import shard_count, task_rows
@@ -66,7 +66,7 @@ class FactorModel:
         An unknown movie gets the mean, and an unknown user the mean plus the movie's bias.
         """
         movies = self.movies.selectExpr("movie_id", "bias AS movie_bias", "vector AS movie_vector")
-        known = lookup_join(pairs.join(self.users, "user_id", "left"), movies, "movie_id", "left")
+        known = lookup_join(shuffle_join(pairs, self.users, "user_id", "left"), movies, "movie_id", "left")
         offset = f"coalesce(movie_bias + coalesce(bias + {_dot('vector', 'movie_vector')}, 0D), 0D)"
         scaled = known.withColumn("stars", on_star_scale(f"{self.mean}D + {offset}"))
         return scaled.select(*pairs.columns, rounded("stars", PREDICTION_PLACES).alias("prediction"))
@@ -94,7 +94,7 @@ class FactorModel:
 
     def rank_by_taste(self, users: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``(user_id, rank, movie_id, score)`` for ``users``, by the vectors' product alone, without ``seen`` cells."""
-        queries = materialize(self.users.join(users, "user_id", "left_semi").withColumnRenamed("user_id", "query_id"))
+        queries = materialize(shuffle_join(self.users, users, "user_id", "left_semi").withColumnRenamed("user_id", "query_id"))
         lists = best_products(queries, self.movies, seen.withColumnRenamed("user_id", "query_id"), n, SIMILARITY_PLACES)
         return lists.withColumnRenamed("query_id", "user_id")
 
@@ -145,7 +145,7 @@ class FactorTrainer:
         biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
         self._users = with_row_number(biases, ["user_id"], "number")
         user = f"IF(number <= {_MAX_USERS}, int(number), raise_error('ALS takes at most {_MAX_USERS} users')) AS user"
-        self._residuals = materialize(offsets.join(self._users, "user_id").selectExpr(user, "item", "float(offset - bias) AS rating"))
+        self._residuals = materialize(lookup_join(offsets, self._users, "user_id", hot_keys=False).selectExpr(user, "item", "float(offset - bias) AS rating"))
 
     def fit_ratings(self, n_factors: int = FACTORS, penalty: float = PENALTY, iterations: int = ITERATIONS) -> FactorModel:
         """A model of the stars: vectors that explain what the biases leave over."""
@@ -161,7 +161,7 @@ class FactorTrainer:
         if not self.n_cells:
             return FactorModel(0.0, self._spark.createDataFrame([], _USERS), self._spark.createDataFrame([], _MOVIES))
         fitted = als.setSeed(0).setNumBlocks(shard_count(self._spark, self.n_cells)).fit(examples)
-        users = self._users.join(fitted.userFactors.toDF("number", "features"), "number")
+        users = shuffle_join(self._users, fitted.userFactors.toDF("number", "features"), "number")
         users = users.selectExpr("user_id", "bias", "CAST(features AS array<double>) AS vector")
         vector = F.array(*(F.expr(f"{reunite}(features[{i}])") for i in range(fitted.rank))).alias("vector")
         parts = self._stand_ins.join(fitted.itemFactors.toDF("item", "features"), "item")

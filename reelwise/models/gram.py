@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import broadcast_bytes, pieces, shard_count
 from reelwise.cluster.tiles import Columns, bucket, map_tiles
@@ -152,7 +152,8 @@ class _JoinGram(Gram[tuple[DataFrame, int]]):
         table, width = panel
         weighted_sum = F.array(*(F.expr(f"sum(value * vector[{i}])") for i in range(width))).alias("vector")
         for known, wanted in ("movie_id", "user_id"), ("user_id", "movie_id"):
-            table = materialize(lookup_join(self._entries, table, known).groupBy(wanted).agg(weighted_sum))
+            joined = lookup_join(self._entries, table, known, hot_keys=known == "movie_id")
+            table = materialize(joined.groupBy(wanted).agg(weighted_sum))
         return table, width
 
     def inner(self, panels: Sequence[tuple[DataFrame, int]], other: tuple[DataFrame, int]) -> np.ndarray:
@@ -179,6 +180,6 @@ class _JoinGram(Gram[tuple[DataFrame, int]]):
     def _side_by_side(panels: Sequence[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:
         rows = panels[0][0]
         for table, _ in panels[1:]:
-            joined = rows.join(table.toDF("movie_id", "more"), "movie_id")
+            joined = shuffle_join(rows, table.toDF("movie_id", "more"), "movie_id")
             rows = joined.selectExpr("movie_id", "concat(vector, more) AS vector")
         return rows, sum(width for _, width in panels)

@@ -47,7 +47,7 @@ def _search_tile(queries: pa.Table, movies: pa.Table, excluded: pa.Table, n: int
     queries, movies = queries.sort_by("query_id"), movies.sort_by("movie_id")
     query_ids, query_vectors = queries["query_id"].to_numpy(), to_matrix(queries["vector"])
     movie_ids, movie_vectors = movies["movie_id"].to_numpy(), to_matrix(movies["vector"])
-    row, column = locate(query_ids, excluded["query_id"].to_numpy()), locate(movie_ids, excluded["movie_id"].to_numpy())
+    row, column = locate(query_ids, excluded["query_id"]), locate(movie_ids, excluded["movie_id"])
     width = len(movie_ids)
     barred = np.sort((row * width + column)[(row >= 0) & (column >= 0)])
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import top_per_group, with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import PREDICTION_PLACES, on_star_scale, rounded
@@ -94,7 +94,7 @@ def taste_clusters(mixes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, Data
     """
     mixes = materialize(mixes)
     members = materialize(_assign_clusters(mixes, k))
-    labelled = mixes.join(members, "user_id")
+    labelled = lookup_join(mixes, members, "user_id", hot_keys=False)
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
     clusters = labelled.groupBy("cluster", "genre").agg(F.sum("share").alias("total")).join(sizes, "cluster")
     clusters = materialize(clusters.selectExpr("cluster", "n_users", "genre", "total / n_users AS mean_share"))
@@ -137,7 +137,7 @@ def suggest_genres(cells: DataFrame, labels: DataFrame, wanted: DataFrame) -> Da
         "user_id", "genre", "n_movies", f"log1p(count / ({_MIX_PRIOR} * n_votes / {n_votes})) AS evidence"
     )
     raters = lookup_join(cells, wanted.select("movie_id"), "movie_id", "left_semi")
-    scores = raters.join(evidence, "user_id").groupBy("movie_id", "genre").agg(F.expr("log(max(n_movies)) + sum(evidence) AS score"))
+    scores = shuffle_join(raters, evidence, "user_id").groupBy("movie_id", "genre").agg(F.expr("log(max(n_movies)) + sum(evidence) AS score"))
     best = top_per_group(scores, ["movie_id"], [rounded("score", 9).desc(), "genre"], 1).select("movie_id", "genre")
     return wanted.join(best, "movie_id", "left").withColumn("genre", F.coalesce("genre", F.lit(commonest)))
 

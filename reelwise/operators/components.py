@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.scratch import materialize
 
+_PASSES_BY_ID = 3
+
 
 def rating_graph_components(cells: DataFrame) -> DataFrame:
     """``(kind, id, component, n_users, n_movies)`` for each user and movie; a component is named by its least movie.
@@ -32,15 +34,18 @@ def rating_graph_components(cells: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every end of the stored edges ``(node, other)``; connected nodes share a label.
 
-    Randomised contraction (Boegeholz et al., ICDE 2020): each node merges into the neighbor, or itself, with the
-    lowest hash. A pass shrinks every component by a constant share on average, so even a long chain needs only a
-    logarithmic number of passes.
+    In each pass every node merges into the neighbor, or itself, that comes first in some order. Ordering by id
+    collapses a well-connected graph at once. After that the order is random (Boegeholz et al., "In-database
+    Connected Component Analysis", ICDE 2020), with which even a long chain needs only logarithmically many passes.
     """
     merges = []
-    for seed in count():
-        ends = edges.selectExpr("explode(array(node, other)) AS end_node", "node", "other")
-        lower = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-        choice = F.expr(f"min_by({lower}, xxhash64({seed}, {lower})) AS label")
+    for number in count():
+        order = "{}" if number < _PASSES_BY_ID else f"xxhash64({number}, {{}})"
+        ends = edges.selectExpr(
+            "explode(array(node, other)) AS end_node",
+            f"IF({order.format('node')} < {order.format('other')}, node, other) AS first_node",
+        )
+        choice = F.expr(f"min_by(first_node, {order.format('first_node')})")
         merge = Lookup(materialize(ends.groupBy("end_node").agg(choice).toDF("node", "label")))
         merges.append(merge)
         for _ in range(2):

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import top_per_group
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.formatting import genre_line, leader_entry
@@ -40,9 +40,10 @@ def top_users_per_genre(stats: DataFrame, k: int = LEADERS, by: Sequence[str] =
     return top_per_group(stats, [*by, "genre"], [F.desc("genre_count"), "user_id"], k)
 
 
-def attach_user_stats(leaders: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Complete a leaderboard with each leader's overall count and mean."""
-    return leaders.join(totals, [*by, "user_id"]).select(*by, *LEADERBOARD_COLUMNS)
+def attach_user_stats(leaders: DataFrame, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Complete a leaderboard with each leader's overall count and mean. Nobody else's ratings are shuffled."""
+    own_ratings = lookup_join(usable(ratings), materialize(leaders), [*by, "user_id"])
+    return own_ratings.groupBy(*leaders.columns).agg(*count_sum_mean("total")).select(*by, *LEADERBOARD_COLUMNS)
 
 
 def genre_top_users(ratings: DataFrame, movies: DataFrame, k: int = LEADERS, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +53,7 @@ def genre_top_users(ratings: DataFrame, movies: DataFrame, k: int = LEADERS, by:
     year, that each get a leaderboard of their own.
     """
     leaders = top_users_per_genre(user_genre_stats(ratings, movies, by), k, by)
-    return attach_user_stats(leaders, user_stats(ratings, by), by)
+    return attach_user_stats(leaders, ratings, by)
 
 
 def genre_report_lines(leaderboard: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def user_favorite_genres(ratings: DataFrame, movies: DataFrame, k: int = LEADERS
     """Each user's ``k`` most rated genres; ``lift`` is how far their mean there lies above their overall mean."""
     top = top_per_group(user_genre_stats(ratings, movies), ["user_id"], [F.desc("genre_count"), "genre"], k)
     lift = rounded("genre_mean - total_mean", 9).alias("lift")
-    compared = top.join(user_stats(ratings), "user_id")
+    compared = shuffle_join(top, user_stats(ratings), "user_id")
     return compared.select("user_id", "rank", "genre", "genre_count", "genre_mean", "total_mean", lift)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import Lookup
+from reelwise.cluster.joins import Lookup, shuffle_join
 from reelwise.cluster.ranking import top_per_group, with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import PREDICTION_PLACES, rounded
@@ -42,9 +42,10 @@ def neighbor_predictions(holdout: Holdout, neighbor_counts: Sequence[int] = (NEI
     neighbor order are computed once for all ``k``.
     """
     sims = CenteredMatrix(holdout.train).all_pairs().select("movie_a", "movie_b", "sim")
-    asked = holdout.train.withColumnRenamed("movie_id", "anchor_id").join(holdout.held, "user_id")
+    asked = shuffle_join(holdout.train.withColumnRenamed("movie_id", "anchor_id"), holdout.held, "user_id")
     pairs = asked.selectExpr("*", "least(movie_id, anchor_id) AS movie_a", "greatest(movie_id, anchor_id) AS movie_b")
-    answered = pairs.join(sims, ["movie_a", "movie_b"], "left")
+    # Both sides are freshly shuffled, so adaptive execution splits a pair that many users ask for.
+    answered = shuffle_join(pairs, sims, ["movie_a", "movie_b"], "left")
     order = [F.desc_nulls_last("sim"), "anchor_id"]
     nearest = top_per_group(answered, ["user_id"], order, max(neighbor_counts), "place")
     sums = (
@@ -80,7 +81,7 @@ def neighbor_count_sweep(holdout: Holdout, neighbor_counts: Sequence[int] = NEIG
 
 def hit_rates(lists: DataFrame, held: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """``(cutoff, n_users, hits, hit_rate, mrr, ndcg)``: how often and how high ``lists`` hold the held-out movie."""
-    found = held.join(lists.select("user_id", "movie_id", "rank"), ["user_id", "movie_id"], "left")
+    found = shuffle_join(held, lists.select("user_id", "movie_id", "rank"), ["user_id", "movie_id"], "left")
     rows = [
         F.expr(f"""struct(
             {cutoff:d} AS cutoff,
@@ -103,7 +104,7 @@ def popularity_ranks(holdout: Holdout) -> DataFrame:
     counts = holdout.train.groupBy("movie_id").count()
     chart = Lookup(with_row_number(counts, [F.desc("count"), "movie_id"], "place").drop("count"))
     own = chart.join(holdout.train, "movie_id").selectExpr("user_id", "place AS own_place")
-    compared = chart.join(holdout.held, "movie_id").join(own, "user_id")
+    compared = shuffle_join(chart.join(holdout.held, "movie_id"), own, "user_id")
     return compared.groupBy("user_id", "movie_id").agg(F.expr("max(place) - count_if(own_place < place) AS rank"))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import shard_count
 from reelwise.cluster.tiles import Columns, bucket, each_of, map_tiles
@@ -82,7 +82,7 @@ def _larger_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     extended = lookup_join(ends, pairs.selectExpr("ids[0] AS last_id", "ids[1] AS next_id"), "last_id").selectExpr(
         "array_append(ids, next_id) AS larger", "array_append(slice(ids, 1, size(ids) - 1), next_id) AS ids"
     )
-    return extended.join(sets, "ids", "left_semi").selectExpr("larger AS ids")
+    return shuffle_join(extended, sets, "ids", "left_semi").selectExpr("larger AS ids")
 
 
 def _fan_bitmaps(likes: DataFrame, n_shards: int) -> DataFrame:
@@ -104,7 +104,7 @@ def _count_fans(bitmaps: pa.Table, sets: pa.Table) -> Iterator[Columns]:
         return
     bitmaps = bitmaps.sort_by("movie_id")
     bits, ids = to_matrix(bitmaps["bits"]).view(np.uint64), to_matrix(sets["ids"])
-    rows = locate(bitmaps["movie_id"].to_numpy(), ids.ravel()).reshape(ids.shape)
+    rows = locate(bitmaps["movie_id"].to_numpy(), pa.array(ids.ravel())).reshape(ids.shape)
     known = np.flatnonzero((rows >= 0).all(axis=1))
     for chunk in np.array_split(known, 1 + len(known) * bits.shape[1] // _WORDS_PER_CHUNK):
         counts = np.bitwise_count(np.bitwise_and.reduce(bits[rows[chunk]], axis=1)).sum(axis=1, dtype=np.int64)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import Groups, lookup_join
+from reelwise.cluster.joins import Groups, lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.arrays import to_vectors
 
@@ -40,9 +40,9 @@ def lookalike_users(
     hashing = partial(_band_keys, bands=bands, hashes_per_band=hashes_per_band)
     keyed = sets.select("set_id", "movie_ids").mapInArrow(hashing, "set_id binary, band_keys array<bigint>")
     proposed = _sharing_a_band(materialize(keyed).selectExpr("set_id", "explode(band_keys) AS band_key"))
+    with_a = shuffle_join(proposed, sets.selectExpr("set_id AS set_a", "movie_ids AS a"), "set_a")
     compared = (
-        proposed.join(sets.selectExpr("set_id AS set_a", "movie_ids AS a"), "set_a")
-        .join(sets.selectExpr("set_id AS set_b", "movie_ids AS b"), "set_b")
+        shuffle_join(with_a, sets.selectExpr("set_id AS set_b", "movie_ids AS b"), "set_b")
         .selectExpr("set_a", "set_b", "bigint(size(array_intersect(a, b))) AS n_common", "size(a) + size(b) AS n")
         .selectExpr("set_a", "set_b", "n_common", "n_common / (n - n_common) AS jaccard")
     )

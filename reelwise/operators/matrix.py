@@ -29,6 +29,13 @@ def rating_matrix(ratings: DataFrame, strict: bool = False) -> DataFrame:
     return cells.where(F.when(F.col("n_rows") == 1, True).otherwise(F.raise_error(complaint)))
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """The matrix of several logs together, from the union of their matrices."""
+    return cells.groupBy("movie_id", "user_id").agg(
+        F.expr("max(rating) AS rating"), F.expr("sum(n_rows) AS n_rows"), F.expr("max(last_ts) AS last_ts")
+    )
+
+
 def opinions(cells: DataFrame) -> DataFrame:
     """The cells that tell one person's taste: not the guest account's and not 0, which means unrated."""
     return cells.where(f"user_id > {GUEST_USER} AND rating != 0")

@@ -6,7 +6,7 @@ multiplies two blocks of one shard in memory. It returns one row per pair of ite
 the pair. A popular item is spread over the shards and a large group over the blocks.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,130 +16,136 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup
 from reelwise.cluster.settings import pieces, task_rows
-from reelwise.cluster.tiles import Columns, bucket, each_of, map_tiles
+from reelwise.cluster.tiles import Columns, bucket, bundled, each_of, map_tiles, unbundled
 from reelwise.functions.arrays import run_starts
 
-# Output column -> the column of the first item and that of the second to multiply; None stands for 1.
-Products = Mapping[str, tuple[str | None, str | None]]
-
 # An entry is shuffled once per block, while more blocks leave fewer partial sums to add up.
 _MIN_BLOCKS = 4
-_PRODUCTS_PER_CHUNK = 1 << 17
+_PRODUCTS_PER_CHUNK = 1 << 15
+
+# What a group adds to a pair, given its values x of item_a and y of item_b.
+_TERMS = {
+    "xy": lambda x, y: x * y,
+    "xx": lambda x, y: x * x,
+    "yy": lambda x, y: y * y,
+    "n_x": lambda x, y: x != 0,
+    "n_y": lambda x, y: y != 0,
+}
+_MIRRORED = {"xx": "yy", "yy": "xx", "n_x": "n_y", "n_y": "n_x"}
 
 
 def pair_sums(
-    entries: DataFrame, group: str, item: str, products: Products | None = None, anchors: DataFrame | None = None
+    entries: DataFrame,
+    group: str,
+    item: str,
+    value: str | None = None,
+    count_nonzero: bool = False,
+    anchors: Lookup | None = None,
 ) -> DataFrame:
-    """``(item_a, item_b, n_common, *products)`` for every two items that share a group.
+    """``(item_a, item_b, n_common)`` for every ``item_a < item_b`` that share a group.
 
-    ``entries`` has one row per group and item, without nulls. It is scanned twice, so it should be stored.
-    Each pair comes once, as ``item_a < item_b``. Given ``anchors``, a table of distinct items, the result
-    instead pairs each anchor, as ``item_a``, with every other item.
+    With a ``value`` column, x for ``item_a`` and y for ``item_b``, the sums ``xy``, ``xx`` and ``yy`` follow, and with
+    ``count_nonzero`` also ``n_x`` and ``n_y``. Given ``anchors``, distinct items with ``is_anchor`` true, only pairs
+    with at least one anchor are computed. ``entries`` has one row per group and item, without nulls. It is scanned
+    twice, so it should be stored.
     """
-    products = dict(products or {})
-    values = sorted({column for factors in products.values() for column in factors if column})
-    n_entries, n_items = entries.agg(F.count("*"), F.approx_count_distinct(item)).first()
+    terms = [] if value is None else ["xy", "xx", "yy", *(["n_x", "n_y"] if count_nonzero else [])]
+    n_items, n_entries = entries.groupBy(item).count().selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     limit = task_rows(entries.sparkSession)
-    n_blocks = max(_MIN_BLOCKS, pieces(4 * n_items, limit))
+    n_blocks = max(_MIN_BLOCKS, pieces(_MIN_BLOCKS * n_items, limit))
     n_shards = pieces(2 * n_entries, n_blocks * limit)
 
-    rows = entries.selectExpr(f"{group} AS group_id", f"{item} AS item", *values)
-    if anchors is not None:
-        flagged = lookup_join(rows, anchors.selectExpr(f"{item} AS item", "true AS is_anchor"), "item", "left")
-        rows = flagged.fillna(False, "is_anchor")
+    columns = [f"{group} AS group_id", f"{item} AS item", *([f"{value} AS value"] if terms else [])]
+    if anchors is None:
+        rows = entries.selectExpr(*columns)
+    else:
+        rows = anchors.join(entries, item, "left").selectExpr(*columns, "is_anchor IS NOT NULL AS is_anchor")
     tiled, n_tiles = _into_tiles(rows, n_blocks, n_shards)
 
     item_type = entries.schema[item].dataType.simpleString()
-    fields = [f"item_a {item_type}", f"item_b {item_type}", "n_common bigint", *(f"{name} double" for name in products)]
-    sums = map_tiles(partial(_multiply_tile, products=products), ", ".join(fields), n_tiles, entries=tiled)
+    fields = [f"item_a {item_type}", f"item_b {item_type}", "n_common bigint", *(f"{name} double" for name in terms)]
+    sums = map_tiles(partial(_multiply_tile, terms=terms), ", ".join(fields), n_tiles, bundles=tiled)
     if n_shards == 1:
         return sums
-    return sums.groupBy("item_a", "item_b").agg(*(F.sum(name).alias(name) for name in ["n_common", *products]))
+    return sums.groupBy("item_a", "item_b").agg(*(F.sum(name).alias(name) for name in ["n_common", *terms]))
 
 
 def _into_tiles(rows: DataFrame, n_blocks: int, n_shards: int) -> tuple[DataFrame, int]:
-    """Copy each entry to the tiles of its block and every block. ``side`` is -1 in the lower of two blocks,
-    1 in the higher and 0 where a block meets itself. Those tiles are half the work and come last."""
+    """Send the entries of a shard and block to its tile with every block. ``side`` is -1 in the lower of two
+    blocks, 1 in the higher and 0 where a block meets itself. Those tiles are half the work and come last."""
+    part = bucket("group_id", n_shards) * n_blocks + bucket("item", n_blocks)
+    parts = bundled(rows.withColumn("part", part), "part")
+    placed = parts.selectExpr("*", f"int(part DIV {n_blocks}) AS shard", f"part % {n_blocks} AS own")
     n_mixed = n_blocks * (n_blocks - 1) // 2
-    placed = rows.select(
-        "*",
-        bucket("group_id", n_shards).alias("shard"),
-        bucket("item", n_blocks).alias("own"),
-        each_of(n_blocks).alias("other"),
-    )
     mixed = "shiftright(greatest(own, other) * (greatest(own, other) - 1), 1) + least(own, other)"
-    tile = f"IF(own = other, {n_mixed} + own, {mixed}) * {n_shards} + shard AS tile"
-    return placed.selectExpr(*rows.columns, "tinyint(sign(own - other)) AS side", tile), (n_mixed + n_blocks) * n_shards
+    tiled = placed.withColumn("other", each_of(n_blocks)).selectExpr(
+        *rows.columns,
+        "tinyint(sign(own - other)) AS side",
+        f"IF(own = other, {n_mixed} + own, {mixed}) * {n_shards} + shard AS tile",
+    )
+    return tiled, (n_mixed + n_blocks) * n_shards
 
 
-def _multiply_tile(entries: pa.Table, products: Products) -> Iterator[Columns]:
+def _multiply_tile(bundles: pa.Table, terms: list[str]) -> Iterator[Columns]:
+    entries = unbundled(bundles)
     ids = pc.unique(entries["item"]).sort()
-    item = pc.index_in(entries["item"], ids).to_numpy().astype(np.int64)
+    item = pc.index_in(entries["item"], ids).to_numpy()
+    order, start, stop = _partner_ranges(entries, item)
+    item = item[order]
+    value = entries["value"].to_numpy()[order] if terms else None
+
+    for leads, lengths, partners in _chunks(item, start, stop):
+        lowest = int(item[leads[0]])
+        key = np.repeat((item[leads] - np.int64(lowest)) * len(ids), lengths) + item.take(partners)
+        x, y = (np.repeat(value[leads], lengths), value.take(partners)) if terms else (None, None)
+        keys, sums = _add_up(key, {"n_common": None} | {name: _TERMS[name](x, y) for name in terms})
+        a, b = np.divmod(keys + lowest * len(ids), len(ids))
+        ordered = {name: np.where(a < b, total, sums[_MIRRORED.get(name, name)]) for name, total in sums.items()}
+        yield {"item_a": ids.take(np.minimum(a, b)), "item_b": ids.take(np.maximum(a, b)), **ordered}
+
+
+def _partner_ranges(entries: pa.Table, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the entries in which each one's partners are a range of positions, and those ranges.
+
+    A *run* is a group's entries in one block, anchors first. An entry of the lower block pairs with the run of the
+    higher, and one of a lone block with the rest of its own run. One that is no anchor stops after the anchors.
+    """
     group = pc.dictionary_encode(entries["group_id"].combine_chunks()).indices.to_numpy().astype(np.int64)
     side = entries["side"].to_numpy()
-
-    # Sorted by run, a group's entries in one block, the partners of an entry are one stretch of the tile.
-    run, partner_run = 2 * group + (side > 0), 2 * group + (side < 0)
-    order = np.argsort(run * len(ids) + item)
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(run, minlength=2 * group.max() + 2))])
-    item, side, partner_run = item[order], side[order], partner_run[order]
-    start, stop = bounds[partner_run], bounds[partner_run + 1]
-    anchored = "is_anchor" in entries.column_names
-    if anchored:
-        leads = entries["is_anchor"].to_numpy()[order]
-    else:
-        leads, start = side <= 0, np.where(side == 0, np.arange(1, len(item) + 1), start)
-
-    values = {column: entries[column].to_numpy()[order] for pair in products.values() for column in pair if column}
-    for first, second in _partners(np.flatnonzero(leads & (stop > start)), item, start, stop):
-        a, b = item[first], item[second]
-        if not anchored and products:
-            turned = (a > b) * (second - first)
-            first, second = first + turned, second - turned
-        a, b, sums = _add_up(a, b, len(ids), _terms(products, values, first, second))
-        if anchored:
-            distinct = a != b
-            a, b, sums = a[distinct], b[distinct], {name: total[distinct] for name, total in sums.items()}
-        else:
-            a, b = np.minimum(a, b), np.maximum(a, b)
-        yield {"item_a": ids.take(a), "item_b": ids.take(b), **sums}
-
-
-def _partners(
-    leads: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the leading entries and of their partners, for a few whole items at a time."""
-    leads = leads[np.argsort(item[leads], kind="stable")]
+    plain = ~entries["is_anchor"].to_numpy() if "is_anchor" in entries.column_names else np.zeros(len(side), bool)
+    section = 4 * group + 2 * (side > 0) + plain
+    order = np.argsort(section * (item.max() + 1) + item)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(section, minlength=4 * group.max() + 4))])
+
+    side = side[order]
+    partner_run = 4 * group[order] + 2 * (side < 0)
+    stop = bounds[partner_run + 2 - plain[order]]
+    start = np.select([side < 0, side == 0], [bounds[partner_run], np.arange(1, len(side) + 1)], stop)
+    return order, start, stop
+
+
+def _chunks(item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few whole items at a time: their entries, how many partners each has, and all those partners."""
+    leads = np.flatnonzero(stop > start)
+    leads = np.sort(item[leads] * np.int64(len(item)) + leads) % len(item)
     lengths = (stop - start)[leads]
     before = np.cumsum(lengths) - lengths
+    shifts = start[leads] - before
     item_starts = run_starts(item[leads])
     cuts = item_starts[run_starts(before[item_starts] // _PRODUCTS_PER_CHUNK)]
     for low, high in pairwise([*cuts, len(leads)]):
-        chunk, counts = leads[low:high], lengths[low:high]
-        offsets = np.repeat(start[chunk] - (before[low:high] - before[low]), counts)
-        yield np.repeat(chunk, counts), offsets + np.arange(len(offsets))
-
+        partners = np.repeat(shifts[low:high], lengths[low:high])
+        partners += np.arange(before[low], before[low] + len(partners))
+        yield leads[low:high], lengths[low:high], partners
 
-def _terms(products: Products, values: Columns, first: np.ndarray, second: np.ndarray) -> Columns:
-    left = {column: values[column][first] for column in {pair[0] for pair in products.values()} if column}
-    right = {column: values[column][second] for column in {pair[1] for pair in products.values()} if column}
-    return {name: left.get(x, 1.0) * right.get(y, 1.0) for name, (x, y) in products.items()}
 
-
-def _add_up(a: np.ndarray, b: np.ndarray, n_items: int, terms: Columns) -> tuple[np.ndarray, np.ndarray, Columns]:
-    """Count and sum the terms per distinct (a, b); ``a`` is ascending."""
-    key = (a - a[0]) * n_items + b
-    span = (a[-1] - a[0] + 1) * n_items
-    if span > 64 * len(key):
+def _add_up(key: np.ndarray, terms: dict[str, np.ndarray | None]) -> tuple[np.ndarray, Columns]:
+    """The distinct keys and each term's sum per key; None counts. Keys are sorted only if they lie far apart."""
+    if key.max() > 8 * len(key):
         keys, slot = np.unique(key, return_inverse=True)
-    else:
-        present = np.zeros(span, bool)
-        present[key] = True
-        keys = np.flatnonzero(present)
-        slots = np.empty(span, np.int32)
-        slots[keys] = np.arange(len(keys))
-        slot = slots[key].astype(np.intp)
-    sums = {"n_common": np.bincount(slot)} | {name: np.bincount(slot, term) for name, term in terms.items()}
-    return a[0] + keys // n_items, keys % n_items, sums
+        return keys, {name: np.bincount(slot, term) for name, term in terms.items()}
+    sums = {name: np.bincount(key, term) for name, term in terms.items()}
+    keys = np.flatnonzero(sums["n_common"])
+    return keys, {name: total[keys] for name, total in sums.items()}

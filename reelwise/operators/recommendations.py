@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import top_per_group, with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import SIMILARITY_PLACES, rounded
@@ -33,7 +33,7 @@ def titled_lists(lists: DataFrame, titles: DataFrame) -> DataFrame:
 def profile_similarity(slots: DataFrame, sims: DataFrame) -> DataFrame:
     """``(profile_id, movie_id, pos, anchor_id, n_common, sim)`` of each slot and candidate with a common user."""
     paired = lookup_join(sims, slots.selectExpr("profile_id", "pos", "movie_id AS anchor_id"), "anchor_id")
-    unseen = lookup_join(paired, slots.select("profile_id", "movie_id"), ["profile_id", "movie_id"], "left_anti")
+    unseen = lookup_join(paired, slots.select("profile_id", "movie_id").distinct(), ["profile_id", "movie_id"], "left_anti")
     return unseen.select("profile_id", "movie_id", "pos", "anchor_id", "n_common", "sim")
 
 
@@ -41,7 +41,7 @@ def similarity_lookup(slots: DataFrame, matrix: CenteredMatrix, movie_id: int) -
     """``(profile_id, anchor_id, sim)`` of one movie in each profile where it is a candidate; -2 where undefined."""
     is_the_movie = F.col("movie_id") == movie_id
     anchors = profile_anchors(slots, matrix.movies).where(matrix.movies.where(is_the_movie).exists())
-    open_anchors = anchors.join(slots.where(is_the_movie), "profile_id", "left_anti")
+    open_anchors = shuffle_join(anchors, slots.where(is_the_movie).select("profile_id").distinct(), "profile_id", "left_anti")
     looked_up = lookup_join(open_anchors, materialize(similarity_row(matrix.deviations, movie_id)), "anchor_id", "left")
     return looked_up.select("profile_id", "anchor_id", F.coalesce("sim", F.lit(UNDEFINED)).alias("sim"))
 
@@ -65,7 +65,7 @@ def recommend_with_fallback(
     chart = with_row_number(matrix.movies, [F.desc("n_raters"), "movie_id"], "place").drop("n_raters")
     reach = profiles.groupBy("profile_id").agg(F.expr(f"count(DISTINCT movie_id) + {n:d} AS last_place"))
     places = reach.selectExpr("profile_id", "explode(sequence(1L, last_place)) AS place")
-    popular = lookup_join(places, chart, "place").join(scorer.seen, ["profile_id", "movie_id"], "left_anti")
+    popular = shuffle_join(lookup_join(places, chart, "place"), scorer.seen, ["profile_id", "movie_id"], "left_anti")
 
     offers = personal.unionByName(popular, allowMissingColumns=True)
     merged = offers.groupBy("profile_id", "movie_id").agg(F.expr("max(prediction) AS prediction"), F.expr("max(place) AS place"))
@@ -82,7 +82,7 @@ def recommend_for_users(
 
     A user's profile is their ``length`` best rated movies, and nothing that they have a cell for is offered.
     """
-    chosen = lookup_join(matrix.cells, materialize(users.select("user_id").distinct()), "user_id", "left_semi")
+    chosen = lookup_join(matrix.cells, materialize(users.select("user_id").distinct()), "user_id", "left_semi", hot_keys=False)
     seen = chosen.selectExpr("user_id AS profile_id", "movie_id", "rating")
     slots = top_per_group(seen.where("rating != 0"), ["profile_id"], [F.desc("rating"), "movie_id"], length, "pos")
     lists = Scorer.of_matrix(materialize(slots), matrix, seen).top_predictions(k, n)
@@ -95,16 +95,19 @@ def explain_recommendations(
     """Each recommendation's number of neighbors and its reason: the neighbor with the greatest ``sim * rating``."""
     sims = materialize(matrix.similarities_to(slots).where("sim IS NOT NULL"))
     entry = ["profile_id", "rank", "movie_id"]
-    lists = materialize(Scorer(slots, matrix.movies, sims).top_predictions(k, n).select(*entry))
+    scorer = Scorer(slots, matrix.movies, sims)
+    lists = materialize(scorer.top_predictions(k, n).select(*entry))
 
-    asked = lookup_join(slots.withColumnRenamed("movie_id", "anchor_id"), lists, "profile_id")
-    answered = lookup_join(sims, asked, ["anchor_id", "movie_id"])
+    pair = ["anchor_id", "movie_id"]
+    asked = shuffle_join(scorer.possible_neighbors(k).withColumnRenamed("movie_id", "anchor_id"), lists, "profile_id")
+    needed = lookup_join(sims, asked.select(*pair).distinct(), pair, "left_semi", hot_keys=False)
+    answered = shuffle_join(asked, needed, pair)
     neighbors = top_per_group(answered, entry, [F.desc("sim"), "pos"], k, "place")
     pull = F.struct(rounded("sim * rating", SIMILARITY_PLACES), -F.col("pos"))
     reasons = neighbors.groupBy(*entry).agg(
         F.count("*").alias("n"), F.max_by(F.struct("anchor_id", "sim", "rating", "n_common"), pull).alias("reason")
     )
-    explained = lists.join(reasons, entry, "left").withColumn("reason_id", F.col("reason.anchor_id"))
+    explained = shuffle_join(lists, reasons, entry, "left").withColumn("reason_id", F.col("reason.anchor_id"))
     return attach_titles(explained, titles, "reason_id", "reason_title").selectExpr(
         *entry,
         "int(coalesce(n, 0)) AS n_neighbors",

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.ranking import rank_per_group, top_per_group
 from reelwise.cluster.settings import core_count, pieces, task_rows
-from reelwise.cluster.tiles import Columns, Grid, map_tiles
+from reelwise.cluster.threads import in_parallel
+from reelwise.cluster.tiles import Columns, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import locate, rounded, run_starts, to_vectors
 from reelwise.functions.numeric import PREDICTION_PLACES, SIMILARITY_PLACES
 from reelwise.operators.profiles import profile_anchors
-from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, both_directions
+from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, anchor_lookup, from_anchors
 
 NEIGHBORS = 10
 LIST_LENGTH = 50
@@ -60,13 +60,13 @@ class Scorer:
     @classmethod
     def of_matrix(cls, slots: DataFrame, matrix: CenteredMatrix, seen: DataFrame | None = None) -> "Scorer":
         """A scorer that computes just the similarities that ``slots`` need."""
-        return cls(slots, matrix.movies, matrix.similarities_to(slots), seen)
+        rated, sims = in_parallel(slots.sparkSession, lambda: matrix.movies, lambda: matrix.similarities_to(slots))
+        return cls(slots, rated, sims, seen)
 
     @classmethod
     def of_stored_pairs(cls, slots: DataFrame, rated: DataFrame, pairs: DataFrame) -> "Scorer":
         """A scorer that reads a stored similarity matrix ``(movie_a, movie_b, sim)`` and never touches the log."""
-        anchors = slots.selectExpr("movie_id AS anchor_id").distinct()
-        return cls(slots, rated, lookup_join(both_directions(pairs, "anchor_id", "movie_id"), anchors, "anchor_id", "left_semi"))
+        return cls(slots, rated, from_anchors(pairs, anchor_lookup(slots)))
 
     def predictions(self, k: int = NEIGHBORS) -> DataFrame:
         """``(profile_id, movie_id, prediction)`` of all candidates."""
@@ -83,7 +83,7 @@ class Scorer:
     def nearest_neighbors(self, k: int = NEIGHBORS) -> DataFrame:
         """Each candidate's neighbors by ``rank``, with their ``pos``, ``anchor_id``, ``sim`` and ``rating``."""
         fields = "movie_id bigint, rank int, pos int, anchor_id bigint, sim double, rating double"
-        return self._map_panels(partial(_list_neighbors, k=k), fields, self._possible_neighbors(k))
+        return self._map_panels(partial(_list_neighbors, k=k), fields, self.possible_neighbors(k))
 
     def similarity_vectors(self) -> DataFrame:
         """Per candidate, the profile's ``anchor_ids`` in ascending order and ``sims`` to them, -2 where undefined."""
@@ -94,13 +94,14 @@ class Scorer:
         """For each ``(profile_id, anchor_id)`` of ``anchors``, every candidate's ``sim``, -2 where undefined."""
         return self._map_panels(_list_slices, "anchor_id bigint, movie_id bigint, sim double", _as_slots(anchors))
 
+    def possible_neighbors(self, k: int) -> DataFrame:
+        """The slots that can be among ``k`` neighbors. Slots of one movie always tie, so these are its first ``k``,
+        which bounds a profile of any length by the number of movies."""
+        return top_per_group(self.slots, ["profile_id", "movie_id"], ["pos"], k).drop("rank")
+
     def _predictions(self, k: int, keep: int | None) -> DataFrame:
         step = partial(_predict, k=k, keep=keep)
-        return self._map_panels(step, "movie_id bigint, prediction double", self._possible_neighbors(k))
-
-    def _possible_neighbors(self, k: int) -> DataFrame:
-        """Slots of one movie always tie, so only its first ``k`` can be neighbors. This bounds any profile."""
-        return top_per_group(self.slots, ["profile_id", "movie_id"], ["pos"], k).drop("rank")
+        return self._map_panels(step, "movie_id bigint, prediction double", self.possible_neighbors(k))
 
     def _map_panels(self, step: Callable[[_Panel], Columns], fields: str, slots: DataFrame) -> DataFrame:
         grid = self._grid()
@@ -109,16 +110,17 @@ class Scorer:
             partial(_score_tile, step=step),
             f"profile_id {id_type}, {fields}",
             grid.n_tiles,
-            sims=grid.by_movie(self.sims.select("movie_id", "anchor_id", F.col("sim").alias("value"))),
+            sims=grid.bundles_by_movie(self.sims.selectExpr("anchor_id AS source", "movie_id AS target", "sim"), "target"),
             rated=grid.by_movie(self.rated.select("movie_id")),
-            slots=grid.by_person(slots.selectExpr("profile_id", "pos", "movie_id AS anchor_id", "rating AS value")),
+            slots=grid.by_person(slots.selectExpr("profile_id", "pos", "movie_id AS anchor_id", "rating")),
             seen=grid.by_both(self.seen),
         )
 
     def _grid(self) -> Grid:
         spark = self.slots.sparkSession
-        limit, n_movies = task_rows(spark), self.rated.count()
-        n_slots, n_anchors = self.slots.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+        sizes = self.slots.agg(F.count("*"), F.count_distinct("movie_id"))
+        (n_slots, n_anchors), n_movies = in_parallel(spark, sizes.first, self.rated.count)
+        limit = task_rows(spark)
         n_blocks = max(pieces(n_movies * n_anchors, limit), min(core_count(spark), pieces(n_movies, 256)))
         n_shards = max(pieces(n_slots * pieces(n_movies, n_blocks), _REUSE * limit), pieces(n_slots, limit))
         return Grid("profile_id", n_shards, n_blocks)
@@ -138,11 +140,12 @@ def _score_tile(
 
     # The last row and column, at index -1, take what this tile has no use for.
     table = np.full((len(anchor_ids) + 1, len(movie_ids) + 1), UNDEFINED)
-    cells = locate(anchor_ids, sims["anchor_id"].to_numpy()), locate(movie_ids, sims["movie_id"].to_numpy())
-    table[cells] = sims["value"].fill_null(UNDEFINED).to_numpy()
+    sims = unbundled(sims)
+    cells = locate(anchor_ids, sims["source"]), locate(movie_ids, sims["target"])
+    table[cells] = sims["sim"].fill_null(UNDEFINED).to_numpy()
 
     seen = seen.sort_by("profile_id")
-    seen_by, seen_movie = seen["profile_id"].to_numpy(), locate(movie_ids, seen["movie_id"].to_numpy())
+    seen_by, seen_movie = seen["profile_id"].to_numpy(), locate(movie_ids, seen["movie_id"])
     for low, high in pairwise([*run_starts(profile_ids), len(profile_ids)]):
         own, profile_id = slice(low, high), profile_ids[low]
         unseen = np.ones(len(movie_ids) + 1, bool)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup, lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import SIMILARITY_PLACES, rounded
 from reelwise.operators.matrix import rated_movies, rating_matrix, with_deviations
@@ -25,8 +25,6 @@ SIMILARITY_MATRIX = "movie_a bigint, movie_b bigint, n_common bigint, sim double
 # Stands for an undefined similarity in exports that have no nulls.
 UNDEFINED = -2.0
 
-COSINE_SUMS = {"xy": ("deviation", "deviation"), "xx": ("square", None), "yy": (None, "square")}
-
 
 def adjusted_cosine() -> Column:
     """The similarity from the columns ``xy``, ``xx`` and ``yy``."""
@@ -52,20 +50,30 @@ class CenteredMatrix:
 
     def all_pairs(self) -> DataFrame:
         """``(movie_a, movie_b, n_common, sim)`` for all ``movie_a < movie_b`` with a common user."""
-        return cosine_pairs(self.deviations).toDF("movie_a", "movie_b", "n_common", "sim")
+        return cosine_pairs(self.deviations)
 
     def similarities_to(self, anchors: DataFrame) -> DataFrame:
         """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors`` to all other movies with
-        a common user. An anchor is scored once, however many rows name it."""
-        distinct = anchors.select("movie_id").distinct()
-        return cosine_pairs(self.deviations, distinct).toDF("anchor_id", "movie_id", "n_common", "sim")
+        a common user. A pair is computed once, however many rows name its movies."""
+        distinct = anchor_lookup(anchors)
+        return from_anchors(cosine_pairs(self.deviations, distinct), distinct)
+
+
+def cosine_pairs(deviations: DataFrame, anchors: Lookup | None = None) -> DataFrame:
+    """``(movie_a, movie_b, n_common, sim)`` of stored deviations, for all pairs or those with one of ``anchors``."""
+    sums = pair_sums(deviations, "user_id", "movie_id", "deviation", anchors=anchors)
+    return sums.select("item_a", "item_b", "n_common", adjusted_cosine()).toDF("movie_a", "movie_b", "n_common", "sim")
+
+
+def anchor_lookup(rows: DataFrame) -> Lookup:
+    """``(movie_id, is_anchor)`` of the distinct movies of ``rows``."""
+    return Lookup(rows.select("movie_id").distinct().withColumn("is_anchor", F.lit(True)))
 
 
-def cosine_pairs(deviations: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
-    """``(item_a, item_b, n_common, sim)`` of stored ``(movie_id, user_id, deviation)`` rows; see :func:`pair_sums`."""
-    entries = deviations.withColumn("square", F.expr("deviation * deviation"))
-    sums = pair_sums(entries, "user_id", "movie_id", COSINE_SUMS, anchors)
-    return sums.select("item_a", "item_b", "n_common", adjusted_cosine().alias("sim"))
+def from_anchors(pairs: DataFrame, anchors: Lookup) -> DataFrame:
+    """A similarity matrix as seen from ``anchors``: rows ``(anchor_id, movie_id, ...)``."""
+    directed = anchors.join(both_directions(pairs, "movie_id", "other_id"), "movie_id", "left_semi", hot_keys=False)
+    return directed.toDF("anchor_id", "movie_id", *directed.columns[2:])
 
 
 def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
@@ -82,7 +90,7 @@ def co_ratings(deviations: DataFrame, pairs: DataFrame) -> DataFrame:
     every ``user_id`` who has both a ``deviation`` and an ``anchor_deviation``."""
     of_movie = lookup_join(deviations.select("movie_id", "user_id", "deviation"), pairs, "movie_id")
     of_anchor = deviations.selectExpr("movie_id AS anchor_id", "user_id", "deviation AS anchor_deviation")
-    aligned = of_movie.join(of_anchor, ["anchor_id", "user_id"])
+    aligned = shuffle_join(of_movie, of_anchor, ["anchor_id", "user_id"])
     return aligned.select(*pairs.columns, "user_id", "deviation", "anchor_deviation")
 
 
@@ -102,4 +110,4 @@ def similarity_row(deviations: DataFrame, movie_id: int) -> DataFrame:
     raters = deviations.where(F.col("movie_id") == movie_id).select("user_id", "deviation")
     others = deviations.where(F.col("movie_id") != movie_id)
     anchors = others.selectExpr("user_id", "movie_id AS anchor_id", "deviation AS anchor_deviation")
-    return similarity_of(anchors.join(raters, "user_id"), ["anchor_id"])
+    return similarity_of(lookup_join(anchors, raters, "user_id", hot_keys=False), ["anchor_id"])

@@ -7,7 +7,7 @@ from reelwise.jobs import experiments
 from reelwise.models import structure, tastes
 from reelwise.operators.likes import liked_movies
 from reelwise.operators.matrix import opinions
-from reelwise.plans.matrices import cells_of, matrix_of
+from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table, read_tables
 
 

@@ -5,20 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.cluster.scratch import scratch_path
 from reelwise.jobs.exports import write_snapshot
 from reelwise.operators import catalog, components, estimates, likes, links, matrix
-from reelwise.operators.similarity import CenteredMatrix
+from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table
 
 
-def cells_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the folder's rating log."""
-    return matrix.rating_matrix(read_table(spark, data_dir, "ratings"))
-
-
-def matrix_of(spark: SparkSession, data_dir: str) -> CenteredMatrix:
-    """The centered matrix of the folder's rating log."""
-    return CenteredMatrix(cells_of(spark, data_dir))
-
-
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored movie-by-user matrix with one value per cell."""
     return write_snapshot(cells_of(spark, data_dir).drop("last_ts"), scratch_path(spark, "matrix"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import audit, campaigns, genres, lookalikes
 from reelwise.operators.matrix import opinions
-from reelwise.plans.matrices import cells_of
+from reelwise.plans.inputs import cells_of
 from reelwise.sources.tables import read_table, read_tables
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.cluster.joins import shuffle_join
 from reelwise.cluster.scratch import materialize, scratch_path
 from reelwise.jobs.experiments import evaluate_neighbors
 from reelwise.jobs.exports import write_similarity_slices, write_snapshot
 from reelwise.operators import catalog, holdout, links, profiles, recommendations, similarity
 from reelwise.operators.scoring import Scorer
 from reelwise.plans.activity import genre_top_users, movie_titles
-from reelwise.plans.matrices import cells_of, matrix_of
+from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table, read_tables
 
 # The movie whose similarities are looked up as a spot check.
@@ -63,7 +64,7 @@ def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raters behind each profile's first recommendation: all who rated both it and a profile movie."""
     slots, matrix = _slots(spark, data_dir), matrix_of(spark, data_dir)
     winners = Scorer.of_matrix(slots, matrix).top_predictions(n=1).select("profile_id", "movie_id")
-    pairs = winners.join(profiles.profile_anchors(slots, matrix.movies), "profile_id")
+    pairs = shuffle_join(winners, profiles.profile_anchors(slots, matrix.movies), "profile_id")
     return similarity.co_ratings(matrix.deviations, materialize(pairs.select("movie_id", "anchor_id").distinct()))
 
 

@@ -17,7 +17,7 @@ _PROFILES = "profiles"
 _LINE_TABLES = {reports.RATINGS_FILE: "rating_lines", reports.CATALOG_FILE: "movie_lines", _PROFILES: "profile_lines"}
 
 
-def restore_files(spark: SparkSession, data_dir: str, *names: str) -> str:
+def _restore_files(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Write ``ratings.csv``, ``movies.csv`` or ``profiles`` from their line tables into a new folder, and return it."""
     folder = scratch_path(spark, "text")
 
@@ -32,13 +32,13 @@ def restore_files(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the ratings files."""
-    folder = restore_files(spark, data_dir, reports.RATINGS_FILE)
+    folder = _restore_files(spark, data_dir, reports.RATINGS_FILE)
     return loading.load_ratings(spark, f"{folder}/{reports.RATINGS_FILE}", scratch_path(spark, "ratings")).rows
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the catalog file, under the line table's own line numbers, which may have gaps."""
-    folder = restore_files(spark, data_dir, reports.CATALOG_FILE)
+    folder = _restore_files(spark, data_dir, reports.CATALOG_FILE)
     loaded, numbers = in_parallel(
         spark,
         partial(loading.load_catalog, spark, f"{folder}/{reports.CATALOG_FILE}", scratch_path(spark, "catalog")),
@@ -49,23 +49,23 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, ordered rows of the profile files."""
-    folder = restore_files(spark, data_dir, _PROFILES)
+    folder = _restore_files(spark, data_dir, _PROFILES)
     return loading.load_profiles(spark, f"{folder}/{_PROFILES}", scratch_path(spark, "profiles")).rows
 
 
 def genre_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the written genre report."""
-    folder = restore_files(spark, data_dir, reports.RATINGS_FILE, reports.CATALOG_FILE)
+    folder = _restore_files(spark, data_dir, reports.RATINGS_FILE, reports.CATALOG_FILE)
     return reports.genre_report(spark, folder, scratch_path(spark, "report"))
 
 
 def recommendation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and lines of the written recommendation lists."""
-    folder = restore_files(spark, data_dir, *_LINE_TABLES)
+    folder = _restore_files(spark, data_dir, *_LINE_TABLES)
     return reports.recommendation_report(spark, folder, f"{folder}/{_PROFILES}", scratch_path(spark, "report"))
 
 
 def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ratings of the ratings files, taken in as a stream."""
-    folder = restore_files(spark, data_dir, reports.RATINGS_FILE)
+    folder = _restore_files(spark, data_dir, reports.RATINGS_FILE)
     return ingest_ratings(stream_lines(spark, f"{folder}/{reports.RATINGS_FILE}"), scratch_path(spark, "stream")).result()

@@ -11,5 +11,7 @@ def session_builder(name: str = "reelwise") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Arrow batches stay bounded by their row count. A byte limit is checked per row and halves the throughput.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

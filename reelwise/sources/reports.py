@@ -3,9 +3,9 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelwise.cluster import files
+from reelwise.cluster.settings import core_count, shard_count
 
 
 def write_genre_report(lines: DataFrame, path: str) -> None:
@@ -21,5 +21,6 @@ def write_genre_report(lines: DataFrame, path: str) -> None:
 
 def write_recommendation_lists(lines: DataFrame, path: str, profile: str = "file_name") -> None:
     """Write each profile's ``line`` values in ``rank`` order as one text file in ``path/<profile>=<value>``."""
-    ordered = lines.repartition(profile).sortWithinPartitions(profile, "rank")
-    ordered.select(F.col(profile), "line").write.partitionBy(profile).text(path)
+    n_tasks = max(core_count(lines.sparkSession), shard_count(lines.sparkSession, lines.count()))
+    ordered = lines.repartition(n_tasks, profile).sortWithinPartitions(profile, "rank")
+    ordered.select(profile, "line").write.partitionBy(profile).text(path)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from reelwise.cluster import files
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import materialize
+from reelwise.cluster.settings import core_count, shard_count
 from reelwise.functions.parsing import parse_decimal, parse_integer
 from reelwise.sources.tables import FILES_PER_BATCH
 
@@ -64,19 +65,20 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PE
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``raw_line`` of every line under ``path``.
 
-    A first scan counts the lines of each split of a file, so that large files are numbered in parallel.
+    A large file is read in splits. Each task numbers its own lines, and a split is then shifted by those before it.
     """
     split = ["_path", "_start"]
-    lines = _scan(spark, spark.read, path).selectExpr(
+    scanned = _scan(spark, spark.read, path).selectExpr(
         "file_name",
         "raw_line",
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _start",
         "monotonically_increasing_id() AS _row",
     )
+    lines = materialize(scanned)
     splits = lines.groupBy("file_name", *split).agg(F.max("_row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*split))
-    shifts = materialize(splits.select(*split, (last_line - F.col("last_row")).alias("_shift")))
+    shifts = splits.select(*split, (last_line - F.col("last_row")).alias("_shift"))
     return lookup_join(lines, shifts, split).selectExpr("file_name", "_row + _shift AS line_no", "raw_line")
 
 
@@ -120,6 +122,8 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
 
 def write_lines(numbered_lines: DataFrame, path: str) -> None:
     """Write ``file_name``, ``line_no`` and ``raw_line`` rows as text files, large ones in several parts."""
-    order = ["file_name", "line_no"]
-    ordered = numbered_lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    spark, order = numbered_lines.sparkSession, ["file_name", "line_no"]
+    # Many small files are slow to create, however few their lines, so all cores take part.
+    n_tasks = max(core_count(spark), shard_count(spark, numbered_lines.count()))
+    ordered = numbered_lines.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(path)

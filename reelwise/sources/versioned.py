@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.cluster import files
+from reelwise.cluster.joins import lookup_join
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -181,6 +182,13 @@ class MergeTable(ChangeTable):
         super().__init__(spark, path, schema, **options)
         self.merge = merge
 
+    def add_once(self, label: str, changes: DataFrame) -> DataFrame:
+        """Store ``changes`` unless a version with this label is complete, and return a scan of that version's rows."""
+        if version := self.find(label):
+            return version.read(ROWS, self.schema)
+        with self.new_version(label) as version:
+            return version.write(ROWS, changes)
+
     def merged_with(self, changes: DataFrame, restrict: Transform = lambda rows: rows) -> DataFrame:
         """The current rows, or those that ``restrict`` picks, as they will be after ``changes``."""
         return self.merge(restrict(self._scan(self._live_versions(), self.schema)).unionByName(changes))
@@ -220,4 +228,4 @@ class KeyedTable(ChangeTable):
             return rows
         # The first version replaces nothing, so the large base of a table stays out of this aggregation.
         newest = restrict(self._scan(versions[1:], stored)).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        return rows.join(newest, self.key, "left").where("_newest IS NULL OR _newest = _version")
+        return lookup_join(rows, newest, self.key, "left", hot_keys=False).where("_newest IS NULL OR _newest = _version")

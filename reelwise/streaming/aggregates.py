@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import utc_day
 from reelwise.operators.catalog import movie_genres
 from reelwise.operators.genres import genre_ratings
-from reelwise.operators.matrix import rating_matrix
+from reelwise.operators.matrix import merge_cells, rating_matrix
 from reelwise.operators.ratings import count_sum_mean, usable
-from reelwise.sources.versioned import KeyedTable
+from reelwise.sources.versioned import KeyedTable, MergeTable
 from reelwise.streaming.runner import LiveTable, for_each_batch, upsert_once
 
 
@@ -27,8 +27,14 @@ def live_user_stats(ratings: DataFrame, path: str, every: str | None = None) ->
 
 
 def live_rating_matrix(ratings: DataFrame, path: str, every: str | None = None) -> LiveTable:
-    """The cells ``(movie_id, user_id, rating, n_rows, last_ts)`` of the rating matrix."""
-    return _maintain(rating_matrix(ratings), ["movie_id", "user_id"], path, every)
+    """The cells ``(movie_id, user_id, rating, n_rows, last_ts)`` of the rating matrix.
+
+    The matrix is nearly as large as the log, too large to keep a second time as streaming state. A batch's cells
+    are merged into the stored ones instead.
+    """
+    table = MergeTable(ratings.sparkSession, f"{path}/table", rating_matrix(ratings).schema.toDDL(), merge_cells)
+    query = for_each_batch(ratings, lambda batch, label: table.add_once(label, rating_matrix(batch)), path, every)
+    return LiveTable(table.read, (query,))
 
 
 def live_daily_genre_activity(ratings: DataFrame, movies: DataFrame, path: str, every: str | None = None) -> LiveTable:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.ranking import top_per_group
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.dates import utc_week
-from reelwise.operators.catalog import movie_titles
+from reelwise.operators.catalog import movie_genres, movie_titles
 from reelwise.operators.genres import LEADERBOARD, LEADERS
 from reelwise.operators.profiles import profile_slots
 from reelwise.operators.ratings import usable
@@ -38,7 +38,7 @@ def live_genre_top_users(
         with boards.new_version(label) as version:
             version.write(ROWS, advance_leaderboard(previous, version.write("changed", changed), k))
 
-    query = for_each_batch(rating_tallies(ratings, movies), publish, path, every)
+    query = for_each_batch(rating_tallies(ratings, Lookup(movie_genres(movies))), publish, path, every)
     return LiveTable(lambda: boards.read_latest(ROWS, LEADERBOARD), (query,))
 
 
@@ -97,11 +97,8 @@ def live_recommendations(
     lists = KeyedTable(spark, f"{path}/table", RECOMMENDATIONS, ["profile_id"])
 
     def publish(new_slots: DataFrame, label: str) -> None:
-        if not arrived.find(label):
-            with arrived.new_version(label) as version:
-                version.write(ROWS, new_slots)
+        touched = arrived.add_once(label, new_slots).select("profile_id").distinct()
         if not lists.find(label):
-            touched = arrived.find(label).read(ROWS, _SLOTS).select("profile_id").distinct()
             slots = lookup_join(arrived.read(), touched, "profile_id", "left_semi")
             scorer = Scorer.of_stored_pairs(slots, matrix.movies, pairs)
             lists.upsert(label, titled_lists(scorer.top_predictions(k, n), movie_titles(movies)), cleared=touched)

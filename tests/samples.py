@@ -12,6 +12,19 @@ DAY = 86400
 NEW_YEAR_2021 = 1609459200
 BIG_ID = 2**53 + 1
 
+FOUR_RATERS = {
+    1: {10: 5, 20: 1, 30: 4, 40: 2},
+    2: {10: 4, 20: 2, 30: 5, 40: 1},
+    3: {20: 4, 50: 5, 99: 1.5},
+    4: {10: 3, 60: 3},
+}
+FOUR_RATERS_REPORT = [
+    "((no genres listed),[3::1::3::5.0::3.5])",
+    "(Action,[1::2::4::4.5::3.0, 2::2::4::4.5::3.0, 4::1::2::3.0::3.0])",
+    "(Comedy,[1::1::4::2.0::3.0, 2::1::4::1.0::3.0])",
+    "(Drama,[1::2::4::3.0::3.0, 2::2::4::3.0::3.0, 3::1::3::4.0::3.5, 4::1::2::3.0::3.0])",
+]
+
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
 

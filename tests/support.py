@@ -1,22 +1,43 @@
-"""Helpers for comparing results."""
+"""Helpers for setting up conditions and comparing results."""
 
 from contextlib import contextmanager
 
 import duckdb
 import pytest
 
+from reelwise.cluster import files
 from reelwise.sources.tables import SCHEMAS
 
 
 @contextmanager
 def configured(spark, settings):
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_commit(inside=""):
+    """Expect the block to stop just before it completes a version whose path contains ``inside``."""
+    write_text = files.write_text
+
+    def interrupted(spark, path, text):
+        if path.endswith("_COMMITTED") and inside in path:
+            raise InterruptedError("stopped on purpose")
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(files, "write_text", interrupted)
+        yield
 
 
 def run_sql(data_dir, statement):
