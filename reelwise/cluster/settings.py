@@ -26,6 +26,11 @@ def pieces(total: int, size: int) -> int:
     return max(1, -(-total // size))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for ``n_rows``, and one per core at least."""
+    return max(core_count(spark), pieces(n_rows, task_rows(spark)))
+
+
 def shard_count(spark: SparkSession, n_rows: int) -> int:
     """Enough shards for each to fit in a task, and one per core unless that makes them tiny."""
     limit = task_rows(spark)

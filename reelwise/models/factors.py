@@ -125,13 +125,14 @@ class FactorTrainer:
     """The stored cells ``(user_id, movie_id, rating)``, prepared once for any number of fits.
 
     ALS wants 32-bit ids, so users and movies are numbered. It also solves each movie in a single task, so a movie
-    with more cells than a task should hold is trained as several stand-ins that share out its users.
+    with more cells than a task should hold is trained as several stand-ins that share out its users. Each
+    movie deals them out differently, which keeps all stand-ins in one taste space.
     """
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, cells_per_stand_in: int | None = None):
         self._spark = spark = cells.sparkSession
         totals = cells.groupBy("movie_id").agg(F.count("*").alias("n_cells"), F.sum("rating").alias("stars"))
-        parted = totals.withColumn("n_parts", F.ceil(F.col("n_cells") / task_rows(spark)))
+        parted = totals.withColumn("n_parts", F.ceil(F.col("n_cells") / (cells_per_stand_in or task_rows(spark))))
         parted = parted.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
         stand_ins = with_row_number(parted, ["movie_id", "part"], "item")
         summary = stand_ins.where("part = 0").selectExpr("coalesce(sum(n_cells), 0)", "coalesce(sum(stars) / sum(n_cells), 0D)")
@@ -140,7 +141,7 @@ class FactorTrainer:
 
         firsts = self._stand_ins.where("part = 0").select("movie_id", "item", "n_parts", "bias")
         offsets = lookup_join(cells, firsts, "movie_id").selectExpr(
-            "user_id", "int(item + pmod(xxhash64(user_id), n_parts)) AS item", f"rating - {self.mean}D - bias AS offset"
+            "user_id", "int(item + pmod(xxhash64(user_id, movie_id), n_parts)) AS item", f"rating - {self.mean}D - bias AS offset"
         )
         biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
         self._users = with_row_number(biases, ["user_id"], "number")

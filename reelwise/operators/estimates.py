@@ -69,8 +69,8 @@ def strongly_similar_movies(
     sample = lookup_join(deviations, sizes, "movie_id").where(f"{draw} * n < {raters:d}")
     pairs = cosine_pairs(materialize(sample.select("movie_id", "user_id", "deviation")))
     pairs = pairs.where(f"n_common >= {min_common:d} AND sim > 0")
-    pairs = lookup_join(pairs, sizes.toDF("item_a", "n_a"), "item_a")
-    pairs = lookup_join(pairs, sizes.toDF("item_b", "n_b"), "item_b")
+    pairs = lookup_join(pairs, sizes.toDF("movie_a", "n_a"), "movie_a")
+    pairs = lookup_join(pairs, sizes.toDF("movie_b", "n_b"), "movie_b")
     judged = pairs.selectExpr(
         "*",
         f"{min_overlap} * least(greatest(n_a, n_b), {raters}) AS needed",
@@ -78,4 +78,4 @@ def strongly_similar_movies(
     )
     supported = "n_common >= needed - leeway * sqrt(needed)"
     similar = f"sim >= {min_sim} - leeway * {1 - min_sim**2} / sqrt(n_common)"
-    return judged.where(f"{supported} AND {similar}").selectExpr("item_a AS movie_a", "item_b AS movie_b", "sim AS sim_estimate")
+    return judged.where(f"{supported} AND {similar}").selectExpr("movie_a", "movie_b", "sim AS sim_estimate")

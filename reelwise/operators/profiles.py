@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.ranking import with_row_number
-from reelwise.cluster.settings import pieces, shard_count
+from reelwise.cluster.settings import pieces, task_count
 from reelwise.cluster.tiles import bucket, each_of
 from reelwise.functions.formatting import bracketed, plain_decimals
 from reelwise.functions.numeric import is_finite
@@ -69,7 +69,7 @@ def _with_candidates(rows: DataFrame, slots: DataFrame, rated: DataFrame) -> Dat
     seen = slots.groupBy("profile_id", block).agg(F.collect_set("movie_id").alias("seen_ids"))
 
     per_block = lookup_join(rows.withColumn("block", each_of(n_blocks)), seen, ["profile_id", "block"], "left")
-    n_tasks = shard_count(rows.sparkSession, slots.count() * n_movies)
+    n_tasks = task_count(rows.sparkSession, slots.count() * n_movies)
     spread = lookup_join(per_block, blocks, "block").repartition(n_tasks, *rows.columns, "block")
     return spread.selectExpr(*rows.columns, "explode(array_except(movie_ids, coalesce(seen_ids, array()))) AS movie_id")
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from reelwise.cluster import files
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import core_count, shard_count
+from reelwise.cluster.settings import task_count
 from reelwise.functions.parsing import parse_decimal, parse_integer
 from reelwise.sources.tables import FILES_PER_BATCH
 
@@ -122,8 +122,8 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
 
 def write_lines(numbered_lines: DataFrame, path: str) -> None:
     """Write ``file_name``, ``line_no`` and ``raw_line`` rows as text files, large ones in several parts."""
-    spark, order = numbered_lines.sparkSession, ["file_name", "line_no"]
+    order = ["file_name", "line_no"]
     # Many small files are slow to create, however few their lines, so all cores take part.
-    n_tasks = max(core_count(spark), shard_count(spark, numbered_lines.count()))
+    n_tasks = task_count(numbered_lines.sparkSession, numbered_lines.count())
     ordered = numbered_lines.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(path)
