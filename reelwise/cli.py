@@ -95,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep running with this interval, such as '1 minute'")
 
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in named_queries().items())
-    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    as_written = argparse.RawDescriptionHelpFormatter
+    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=as_written)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")

@@ -45,11 +45,12 @@ def _listed(on: Keys) -> list[str]:
 def salted_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each key of ``facts`` over several tasks and copies ``table`` to match.
 
-    The salt depends on a row's values and input partition, so exact copies spread too and a retried
-    task salts its rows as before. Both sides get a shuffle of their own, which lets adaptive
-    execution split a partition that is still too large.
+    The salt depends on a row's input partition, so that copies spread too, and on those of its values that
+    are free of rounding, so that a retried task salts its rows as before. Both sides get a shuffle of their
+    own, which lets adaptive execution split a partition that is still too large.
     """
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(SALTS)).cast("int")
+    exact = [name for name, kind in facts.dtypes if kind in ("int", "bigint", "string")]
+    salt = F.pmod(F.xxhash64(*exact, F.spark_partition_id()), F.lit(SALTS)).cast("int")
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return shuffle_join(facts.withColumn("_salt", salt), copies, [*_listed(on), "_salt"], how).drop("_salt")
 

@@ -33,7 +33,10 @@ def each_of(count: int) -> Column:
 
 
 class Grid:
-    """Tiles for work on people by movies: people are hashed into shards and movies into blocks."""
+    """Tiles for work on people by movies: people are hashed into shards and movies into blocks.
+
+    ``person`` is the column that identifies one, or several separated by commas.
+    """
 
     def __init__(self, person: str, n_shards: int, n_blocks: int):
         self.person, self.n_shards, self.n_blocks = person, n_shards, n_blocks

@@ -15,8 +15,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction, exponent and surrounding spaces."""
-    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL) & (F.abs(value) < float("inf")), value + 0.0)
 
 
 def genre_tokens(genres: str) -> Column:

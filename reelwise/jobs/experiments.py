@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.cluster.joins import shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.threads import in_parallel
-from reelwise.models import tastes
+from reelwise.models import regression, segments
 from reelwise.models.factors import FactorModel, FactorTrainer
 from reelwise.operators.catalog import movie_titles
 from reelwise.operators.holdout import Holdout, errors, hit_rates, neighbor_predictions, popularity_ranks
@@ -85,7 +85,10 @@ def select_factor_model(
     grid = [(size, name, weight) for size in sizes for name, weight in penalties.items()]
     trials = in_parallel(spark, *(partial(trial, size, weight) for size, _, weight in grid))
     best, best_metrics = min(trials, key=lambda outcome: outcome[1]["rmse"])
-    rows = [(*setting, metrics["rmse"], metrics["baseline_rmse"], model is best) for setting, (model, metrics) in zip(grid, trials)]
+    rows = [
+        (*setting, metrics["rmse"], metrics["baseline_rmse"], model is best)
+        for setting, (model, metrics) in zip(grid, trials)
+    ]
     with _new_run(ratings, output_dir) as run:
         best.save(run)
         _report(run, best_metrics)
@@ -132,18 +135,19 @@ def evaluate_genre_model(ratings: DataFrame, movies: DataFrame, output_dir: str)
     holdout = Holdout(ratings)
     if holdout.held.isEmpty():
         return holdout.held.withColumn("prediction", F.col("actual"))
-    features = materialize(tastes.rating_features(holdout.train, movies, holdout.held))
-    model = tastes.fit_rating_regression(features)
+    features = materialize(regression.rating_features(holdout.train, movies, holdout.held))
+    model = regression.fit_rating_regression(features)
     with _new_run(ratings, output_dir) as run:
         model.save(f"{run.path}/model")
-        stored = run.write(ROWS, shuffle_join(holdout.held, tastes.predict_ratings(model, features), ["user_id", "movie_id"]))
+        predictions = regression.predict_ratings(model, features)
+        stored = run.write(ROWS, shuffle_join(holdout.held, predictions, ["user_id", "movie_id"]))
         _report(run, stored.agg(*errors()).first().asDict())
     return stored
 
 
-def segment_users(ratings: DataFrame, movies: DataFrame, output_dir: str, k: int = tastes.CLUSTERS) -> DataFrame:
+def segment_users(ratings: DataFrame, movies: DataFrame, output_dir: str, k: int = segments.CLUSTERS) -> DataFrame:
     """Cluster active users by their genre mix, write each cluster's size and mix, and return the users."""
-    users, clusters = tastes.taste_clusters(tastes.genre_mixes(opinions(rating_matrix(ratings)), movies), k)
+    users, clusters = segments.taste_clusters(segments.genre_mixes(opinions(rating_matrix(ratings)), movies), k)
     with _new_run(ratings, output_dir) as run:
         run.write("clusters", clusters)
     return users

@@ -21,10 +21,13 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
 
 def similarity_slices(spark: SparkSession, path: str) -> KeyedTable:
     """The table of similarity slices. A slice holds the similarities of one anchor to all its profile's candidates."""
-    return KeyedTable(spark, path, "profile_id bigint, anchor_id bigint, movie_id bigint, sim double", ["profile_id", "anchor_id"])
+    schema = "profile_id bigint, anchor_id bigint, movie_id bigint, sim double"
+    return KeyedTable(spark, path, schema, ["profile_id", "anchor_id"])
 
 
-def write_similarity_slices(slots: DataFrame, matrix: CenteredMatrix, path: str, only: DataFrame | None = None) -> DataFrame:
+def write_similarity_slices(
+    slots: DataFrame, matrix: CenteredMatrix, path: str, only: DataFrame | None = None
+) -> DataFrame:
     """Write all slices, or redo ``only`` those with the given ``(profile_id, anchor_id)``, and return their union."""
     table = similarity_slices(slots.sparkSession, path)
     anchors = profile_anchors(slots, matrix.movies)
@@ -54,5 +57,6 @@ def write_yearly_leaderboards(
     if years is None:
         table.replace(boards)
     else:
-        table.upsert("redo", boards, cleared=ratings.sparkSession.createDataFrame([(year,) for year in years], "year int"))
+        redone = ratings.sparkSession.createDataFrame([(year,) for year in years], "year int")
+        table.upsert("redo", boards, cleared=redone)
     return table.read()

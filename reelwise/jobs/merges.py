@@ -27,16 +27,13 @@ class CurrentRatings:
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergeTable(spark, path, SCHEMAS["rating_updates"], _latest_ratings)
 
+    def initialize(self, ratings: DataFrame) -> None:
+        """Start from a rating log, which counts as delivery 0."""
+        self._add_once("initial", ratings.withColumn("batch_no", F.lit(0)))
+
     def merge(self, batch_no: int, ratings: DataFrame) -> None:
-        """Take in one delivery, unless that has been done. The initial ratings are delivery 0."""
-        label = f"batch-{batch_no}"
-        if self.table.find(label):
-            return
-        delivered = ratings.withColumn("batch_no", F.lit(batch_no)).select(*self.table.columns)
-        winners = _latest_ratings(usable(delivered)).withColumn("part", F.lit(ROWS))
-        ignored = delivered.where(~is_usable()).withColumn("part", F.lit(QUARANTINE))
-        with self.table.new_version(label) as version:
-            version.write_parts(winners.unionByName(ignored))
+        """Take in one delivery, unless that has been done."""
+        self._add_once(f"batch-{batch_no}", ratings.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:
         """``(user_id, movie_id, rating, ts, batch_no)`` of the ratings in force."""
@@ -46,6 +43,14 @@ class CurrentRatings:
         """The delivered rows that lack a user, a movie or a finite rating."""
         return self.table.read_all(QUARANTINE, self.table.schema)
 
+    def _add_once(self, label: str, delivered: DataFrame) -> None:
+        if self.table.find(label):
+            return
+        winners = _latest_ratings(usable(delivered)).withColumn("part", F.lit(ROWS))
+        ignored = delivered.where(~is_usable()).select(*self.table.columns, F.lit(QUARANTINE).alias("part"))
+        with self.table.new_version(label) as version:
+            version.write_parts(winners.unionByName(ignored))
+
 
 def _latest_revisions(rows: DataFrame) -> DataFrame:
     winners = rows.groupBy("movie_id").agg(
@@ -65,7 +70,8 @@ class CurrentCatalog:
         """Start from a catalog, keeping each movie's least row by title and then genres, nulls last."""
         order = F.expr("struct(title IS NULL, title, genres IS NULL, genres)")
         least = movies.groupBy("movie_id").agg(F.min(order).alias("least"))
-        self.table.add_once("initial", least.selectExpr("movie_id", "least.title", "least.genres", "bigint(NULL) AS revision_id", "true AS is_initial"))
+        unrevised = "bigint(NULL) AS revision_id", "true AS is_initial"
+        self.table.add_once("initial", least.selectExpr("movie_id", "least.title", "least.genres", *unrevised))
 
     def merge(self, batch_no: int, revisions: DataFrame) -> None:
         """Take in one delivery of ``(revision_id, movie_id, title, genres)``, unless that has been done."""

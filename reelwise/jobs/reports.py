@@ -30,7 +30,9 @@ LISTS = "lists"
 log = logging.getLogger(__name__)
 
 
-def genre_report(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, k: int = LEADERS) -> DataFrame:
+def genre_report(
+    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, k: int = LEADERS
+) -> DataFrame:
     """Write each genre's ``k`` most active raters to ``<output_dir>/genre_report`` and return ``(genre, line)``.
 
     An existing report is never overwritten. Bad lines go to the quarantine of a run folder beside the report; with
@@ -60,7 +62,7 @@ def recommendation_report(
     k: int = NEIGHBORS,
     n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Write ``n`` titled recommendations for each profile file, and return ``(file_name, rank, movie_id, prediction, line)``.
+    """Write ``n`` titled recommendations per profile file; returns ``(file_name, rank, movie_id, prediction, line)``.
 
     Each run is a new version of ``output_dir`` with the text ``lists``, the quarantine, and the sizes of the rating
     and similarity matrices. With ``strict``, a bad rating or catalog line or a repeated user and movie fails the run.

@@ -1,6 +1,6 @@
 """Latent-factor models, trained with Spark's alternating least squares (ALS)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
@@ -25,9 +25,9 @@ from reelwise.sources.versioned import Version
 
 FACTORS = 12
 PENALTY = 0.1
-ITERATIONS = 8
-IMPLICIT_FACTORS = 8
-IMPLICIT_CONFIDENCE = 3.0
+PASSES = 8
+CHOICE_FACTORS = 8
+CHOICE_CONFIDENCE = 3.0
 
 # A bias is a mean over the cells and this many imagined neutral ones.
 BIAS_PRIOR = 5
@@ -94,13 +94,15 @@ class FactorModel:
 
     def rank_by_taste(self, users: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``(user_id, rank, movie_id, score)`` for ``users``, by the vectors' product alone, without ``seen`` cells."""
-        queries = materialize(shuffle_join(self.users, users, "user_id", "left_semi").withColumnRenamed("user_id", "query_id"))
+        chosen = shuffle_join(self.users, users, "user_id", "left_semi")
+        queries = materialize(chosen.withColumnRenamed("user_id", "query_id"))
         lists = best_products(queries, self.movies, seen.withColumnRenamed("user_id", "query_id"), n, SIMILARITY_PLACES)
         return lists.withColumnRenamed("query_id", "user_id")
 
     def similar_movies(self, n: int = 10, min_cells: int = 20) -> DataFrame:
         """``(movie_id, rank, similar_id, cosine)``: nearest vectors among the movies with ``min_cells`` or more."""
-        eligible = self.movies.where(f"n_cells >= {min_cells:d}").withColumn("norm", F.expr(f"sqrt({_dot('vector', 'vector')})"))
+        norm = F.sqrt(F.expr(_dot("vector", "vector")))
+        eligible = self.movies.where(f"n_cells >= {min_cells:d}").withColumn("norm", norm)
         units = eligible.selectExpr(
             "movie_id", "movie_id AS query_id", "transform(vector, x -> coalesce(try_divide(x, norm), 0D)) AS vector"
         )
@@ -130,41 +132,60 @@ class FactorTrainer:
     """
 
     def __init__(self, cells: DataFrame, cells_per_stand_in: int | None = None):
-        self._spark = spark = cells.sparkSession
-        totals = cells.groupBy("movie_id").agg(F.count("*").alias("n_cells"), F.sum("rating").alias("stars"))
-        parted = totals.withColumn("n_parts", F.ceil(F.col("n_cells") / (cells_per_stand_in or task_rows(spark))))
-        parted = parted.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
-        stand_ins = with_row_number(parted, ["movie_id", "part"], "item")
-        summary = stand_ins.where("part = 0").selectExpr("coalesce(sum(n_cells), 0)", "coalesce(sum(stars) / sum(n_cells), 0D)")
-        self.n_cells, self.mean = summary.first()
-        self._stand_ins = stand_ins.withColumn("bias", F.expr(f"(stars - n_cells * {self.mean}D) / (n_cells + {BIAS_PRIOR})"))
-
-        firsts = self._stand_ins.where("part = 0").select("movie_id", "item", "n_parts", "bias")
-        offsets = lookup_join(cells, firsts, "movie_id").selectExpr(
-            "user_id", "int(item + pmod(xxhash64(user_id, movie_id), n_parts)) AS item", f"rating - {self.mean}D - bias AS offset"
-        )
-        biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
-        self._users = with_row_number(biases, ["user_id"], "number")
-        user = f"IF(number <= {_MAX_USERS}, int(number), raise_error('ALS takes at most {_MAX_USERS} users')) AS user"
-        self._residuals = materialize(lookup_join(offsets, self._users, "user_id", hot_keys=False).selectExpr(user, "item", "float(offset - bias) AS rating"))
-
-    def fit_ratings(self, n_factors: int = FACTORS, penalty: float = PENALTY, iterations: int = ITERATIONS) -> FactorModel:
+        self._spark = cells.sparkSession
+        stand_ins = _stand_ins(cells, cells_per_stand_in or task_rows(self._spark))
+        totals = stand_ins.where("part = 0").selectExpr("sum(n_cells)", "sum(stars) / sum(n_cells)").first()
+        self.n_cells, self.mean = totals[0] or 0, totals[1] or 0.0
+        bias = F.expr(f"(stars - n_cells * {self.mean}D) / (n_cells + {BIAS_PRIOR})")
+        self._stand_ins = stand_ins.withColumn("bias", bias)
+        self._users, self._residuals = self._take_out_biases(cells)
+
+    def fit_ratings(self, n_factors: int = FACTORS, penalty: float = PENALTY, passes: int = PASSES) -> FactorModel:
         """A model of the stars: vectors that explain what the biases leave over."""
-        return self._fit(ALS(rank=n_factors, regParam=penalty, maxIter=iterations), self._residuals, "avg")
+        return self._fit(ALS(rank=n_factors, regParam=penalty, maxIter=passes), self._residuals, F.avg)
 
-    def fit_choices(self, n_factors: int = IMPLICIT_FACTORS, penalty: float = PENALTY, iterations: int = ITERATIONS) -> FactorModel:
+    def fit_choices(
+        self, n_factors: int = CHOICE_FACTORS, penalty: float = PENALTY, passes: int = PASSES
+    ) -> FactorModel:
         """A model of who rates what, regardless of stars (Hu, Koren and Volinsky, ICDM 2008), for ``rank_by_taste``."""
-        als = ALS(rank=n_factors, regParam=penalty, maxIter=iterations, implicitPrefs=True, alpha=IMPLICIT_CONFIDENCE)
+        als = ALS(rank=n_factors, regParam=penalty, maxIter=passes, implicitPrefs=True, alpha=CHOICE_CONFIDENCE)
         # A user chooses a movie by choosing any one of its stand-ins, so their vectors add up.
-        return self._fit(als, self._residuals.withColumn("rating", F.lit(1.0)), "sum")
+        return self._fit(als, self._residuals.withColumn("rating", F.lit(1.0)), F.sum)
+
+    def _take_out_biases(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The numbered users with their biases, and the cells as ALS takes them, less the mean and both biases."""
+        movies = self._stand_ins.where("part = 0").select("movie_id", "item", "n_parts", "bias")
+        offsets = lookup_join(cells, movies, "movie_id").selectExpr(
+            "user_id",
+            "int(item + pmod(xxhash64(user_id, movie_id), n_parts)) AS item",
+            f"rating - {self.mean}D - bias AS offset",
+        )
+        biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
+        users = with_row_number(biases, ["user_id"], "number")
+        residuals = lookup_join(offsets, users, "user_id", hot_keys=False).selectExpr(
+            f"IF(number <= {_MAX_USERS}, int(number), raise_error('ALS takes at most {_MAX_USERS} users')) AS user",
+            "item",
+            "float(offset - bias) AS rating",
+        )
+        return users, materialize(residuals)
 
-    def _fit(self, als: ALS, examples: DataFrame, reunite: str) -> FactorModel:
+    def _fit(self, als: ALS, examples: DataFrame, reunite: Callable[[Column], Column]) -> FactorModel:
+        spark = self._spark
         if not self.n_cells:
-            return FactorModel(0.0, self._spark.createDataFrame([], _USERS), self._spark.createDataFrame([], _MOVIES))
-        fitted = als.setSeed(0).setNumBlocks(shard_count(self._spark, self.n_cells)).fit(examples)
+            return FactorModel(self.mean, spark.createDataFrame([], _USERS), spark.createDataFrame([], _MOVIES))
+        fitted = als.setSeed(0).setNumBlocks(shard_count(spark, self.n_cells)).fit(examples)
+
         users = shuffle_join(self._users, fitted.userFactors.toDF("number", "features"), "number")
         users = users.selectExpr("user_id", "bias", "CAST(features AS array<double>) AS vector")
-        vector = F.array(*(F.expr(f"{reunite}(features[{i}])") for i in range(fitted.rank))).alias("vector")
         parts = self._stand_ins.join(fitted.itemFactors.toDF("item", "features"), "item")
-        movies = parts.groupBy("movie_id", "n_cells", "bias").agg(vector)
-        return FactorModel(self.mean, *in_parallel(self._spark, partial(materialize, users), partial(materialize, movies)))
+        vector = F.array(*(reunite(F.col("features")[i]) for i in range(fitted.rank)))
+        movies = parts.groupBy("movie_id", "n_cells", "bias").agg(vector.alias("vector"))
+        return FactorModel(self.mean, *in_parallel(spark, partial(materialize, users), partial(materialize, movies)))
+
+
+def _stand_ins(cells: DataFrame, cells_each: int) -> DataFrame:
+    """A row for each ``part`` of each movie, with the movie's totals. A movie's ``item`` numbers are consecutive."""
+    totals = cells.groupBy("movie_id").agg(F.count("*").alias("n_cells"), F.sum("rating").alias("stars"))
+    parted = totals.withColumn("n_parts", F.ceil(F.col("n_cells") / cells_each))
+    parts = parted.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
+    return with_row_number(parts, ["movie_id", "part"], "item")

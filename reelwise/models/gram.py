@@ -12,6 +12,7 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +55,16 @@ class Gram(ABC, Generic[Panel]):
 
 
 def gram_of(entries: DataFrame, n_entries: int, n_movies: int, n_columns: int) -> Gram:
-    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, for a solver that holds ``n_columns`` at a time."""
+    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, for a solver that holds ``n_columns`` at once."""
     spark = entries.sparkSession
     if 8 * n_movies * n_columns <= broadcast_bytes(spark):
         return _BroadcastGram(entries, shard_count(spark, n_entries), n_movies)
     return _JoinGram(entries, n_movies)
 
 
-def _sum_over_tasks(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], n_tasks: int, size: int) -> np.ndarray:
+def _sum_over_tasks(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], n_tasks: int, size: int
+) -> np.ndarray:
     """The sum of ``term``, an array of ``size`` numbers, over all batches of ``rows``, added up in a tree."""
 
     def add_up(batches: Iterator[pa.RecordBatch], term: Callable) -> Iterator[pa.RecordBatch]:
@@ -79,6 +82,8 @@ def _sum_over_tasks(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray
 
 
 class _BroadcastGram(Gram[np.ndarray]):
+    """A panel is an array whose rows are in the order of the movie ids."""
+
     def __init__(self, entries: DataFrame, n_shards: int, n_movies: int):
         self.n_movies, self._n_shards = n_movies, n_shards
         sharded = entries.select("user_id", "movie_id", "value", bucket("user_id", n_shards).alias("tile"))
@@ -98,7 +103,7 @@ class _BroadcastGram(Gram[np.ndarray]):
     def times(self, panel: np.ndarray) -> np.ndarray:
         shared = self._blocks.sparkSession.sparkContext.broadcast((self._movie_ids, np.ascontiguousarray(panel.T)))
         try:
-            total = _sum_over_tasks(self._blocks, lambda batch: _multiply(batch, *shared.value), self._n_shards, panel.size)
+            total = _sum_over_tasks(self._blocks, partial(_multiply, shared=shared), self._n_shards, panel.size)
         finally:
             shared.destroy()
         return total.reshape(-1, self.n_movies).T
@@ -122,7 +127,9 @@ def _pack(entries: pa.Table) -> Iterator[Columns]:
         yield {name: [array.tobytes()] for name, array in zip(("movie_ids", "users", "movies", "entries"), arrays)}
 
 
-def _multiply(blocks: pa.RecordBatch, movie_ids: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _multiply(blocks: pa.RecordBatch, shared: Broadcast) -> np.ndarray:
+    """What the packed users add to the product with each of the ``shared`` panel's columns."""
+    movie_ids, columns = shared.value
     total = np.zeros(columns.shape)
     for block in zip(*blocks.columns):
         types = np.int64, np.int32, np.int32, np.float64

@@ -29,7 +29,7 @@ def best_products(queries: DataFrame, movies: DataFrame, excluded: DataFrame, n:
     spark = queries.sparkSession
     n_blocks = pieces(movies.count() * _BLOCK_SHARE, task_rows(spark))
     grid = Grid("query_id", shard_count(spark, queries.count() * n), n_blocks)
-    scores = map_tiles(
+    products = map_tiles(
         partial(_search_tile, n=n, slack=10.0**-places),
         "query_id bigint, movie_id bigint, product double",
         grid.n_tiles,
@@ -37,7 +37,8 @@ def best_products(queries: DataFrame, movies: DataFrame, excluded: DataFrame, n:
         movies=grid.by_movie(movies.select("movie_id", "vector")),
         excluded=grid.by_both(excluded.select("query_id", "movie_id")),
     )
-    best = top_per_group(scores.withColumn("score", rounded("product", places)), ["query_id"], [F.desc("score"), "movie_id"], n)
+    scores = products.withColumn("score", rounded("product", places))
+    best = top_per_group(scores, ["query_id"], [F.desc("score"), "movie_id"], n)
     return best.select("query_id", "rank", "movie_id", "score")
 
 

@@ -66,8 +66,8 @@ def rating_bias_baseline(cells: DataFrame, penalty: float = BIAS_PENALTY) -> Dat
         .groupBy("user_id")
         .agg(F.count("*").alias("n"), F.expr("sum(user_weight * (rating - mean - x)) AS x"))
     )
-    biases = movies.selectExpr("'movie' AS kind", "*").union(users.selectExpr("'user'", "*"))
-    return biases.select("kind", "movie_id", "n", on_star_scale(f"x + {mean}D")).toDF("kind", "id", "n_cells", "baseline")
+    biases = movies.selectExpr("'movie'", "*").union(users.selectExpr("'user'", "*")).toDF("kind", "id", "n_cells", "x")
+    return biases.withColumn("baseline", on_star_scale(f"x + {mean}D")).drop("x")
 
 
 def singular_values(deviations: DataFrame, count: int = SINGULAR_VALUES) -> DataFrame:
@@ -75,14 +75,15 @@ def singular_values(deviations: DataFrame, count: int = SINGULAR_VALUES) -> Data
 
     ``energy_share`` is the part of the squared deviations that a model of that rank can explain.
     """
-    movies = materialize(deviations.groupBy("movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(deviation * deviation) AS energy")))
+    totals = F.expr("count(*) AS n"), F.expr("sum(deviation * deviation) AS energy")
+    movies = materialize(deviations.groupBy("movie_id").agg(*totals))
     n_movies, n_entries, energy = movies.selectExpr("count(*)", "sum(n)", "sum(energy)").first()
     squares, shares = np.zeros(count), pa.nulls(count, pa.float64())
     if energy:
         width = max(count, BLOCK_WIDTH)
         gram = gram_of(deviations.withColumn("value", F.col("deviation")), n_entries, n_movies, width * BLOCKS_KEPT)
-        start = movies.selectExpr("movie_id", f"transform(sequence(1, {width}), i -> xxhash64(movie_id, i) / 1e19) AS vector")
-        squares = largest_eigenvalues(gram, start, count)
+        noise = f"transform(sequence(1, {width}), i -> xxhash64(movie_id, i) / 1e19) AS vector"
+        squares = largest_eigenvalues(gram, movies.selectExpr("movie_id", noise), count)
         shares = np.minimum(np.cumsum(squares) / energy, 1.0)
     ranks = np.arange(1, count + 1, dtype=np.int32)
     spectrum = pa.table({"rank": ranks, "singular_value": np.sqrt(squares), "energy_share": shares})

@@ -53,7 +53,8 @@ def rating_log_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "n_repeated": "is_repeated",
         "n_conflicting": "is_conflicting",
     }
-    months = rows.groupBy("first_day").agg(*(F.expr(f"sum(IF({fault}, n, 0)) AS {name}") for name, fault in faults.items()))
+    counts = [F.expr(f"sum(IF({fault}, n, 0)) AS {name}") for name, fault in faults.items()]
+    months = rows.groupBy("first_day").agg(*counts)
     return months.selectExpr("coalesce(date_format(first_day, 'yyyy-MM'), 'unknown') AS month", *faults)
 
 

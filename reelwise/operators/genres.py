@@ -64,7 +64,8 @@ def genre_report_lines(leaderboard: DataFrame) -> DataFrame:
 
 def genre_top_movies(ratings: DataFrame, movies: DataFrame, k: int = LEADERS) -> DataFrame:
     """The ``k`` most rated movies of each genre, with titles. A movie has each of its genres once."""
-    rated = usable(ratings).groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    figures = F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    rated = usable(ratings).groupBy("movie_id").agg(*figures)
     shelved = rated.join(distinct_genres(movies), "movie_id")
     top = top_per_group(shelved, ["genre"], [F.desc("n_ratings"), "movie_id"], k)
     titled = attach_titles(top, movie_titles(movies))

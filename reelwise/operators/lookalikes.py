@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import Groups, lookup_join, shuffle_join
+from reelwise.cluster.ranking import rank_per_group
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.arrays import to_vectors
 
@@ -19,6 +20,8 @@ MIN_JACCARD = 0.8
 BANDS = 32
 HASHES_PER_BAND = 8
 
+_CROWDED = 100
+
 
 def lookalike_users(
     cells: DataFrame,
@@ -35,11 +38,12 @@ def lookalike_users(
     baskets = cells.groupBy("user_id").agg(F.expr("sort_array(collect_list(movie_id)) AS movie_ids"))
     baskets = baskets.where(f"size(movie_ids) >= {min_movies:d}")
     users = materialize(baskets.selectExpr("*", "unhex(md5(string(movie_ids))) AS set_id"))
-    sets = materialize(users.groupBy("set_id").agg(F.first("movie_ids").alias("movie_ids"), F.count("*").alias("n_users")))
+    sets = materialize(users.groupBy("set_id", "movie_ids").agg(F.count("*").alias("n_users")))
 
     hashing = partial(_band_keys, bands=bands, hashes_per_band=hashes_per_band)
     keyed = sets.select("set_id", "movie_ids").mapInArrow(hashing, "set_id binary, band_keys array<bigint>")
-    proposed = _sharing_a_band(materialize(keyed).selectExpr("set_id", "explode(band_keys) AS band_key"))
+    keys = materialize(keyed).selectExpr("set_id", "explode(band_keys) AS band_key")
+    proposed = _sharing_a_band(keys, sets, min_jaccard)
     with_a = shuffle_join(proposed, sets.selectExpr("set_id AS set_a", "movie_ids AS a"), "set_a")
     compared = (
         shuffle_join(with_a, sets.selectExpr("set_id AS set_b", "movie_ids AS b"), "set_b")
@@ -51,14 +55,34 @@ def lookalike_users(
     return _as_user_pairs(alike, users.select("set_id", "user_id"))
 
 
-def _sharing_a_band(keys: DataFrame) -> DataFrame:
+def _sharing_a_band(keys: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
     """The distinct ``set_a < set_b`` with a common band key. Nearly all keys belong to one set and drop out first."""
-    shared = keys.groupBy("band_key").count().where("count > 1").select("band_key")
-    members = materialize(lookup_join(keys, materialize(shared), "band_key", "left_semi"))
-    met = Groups(members.withColumnRenamed("set_id", "set_b"), "band_key").join(members.withColumnRenamed("set_id", "set_a"))
+    shared = materialize(keys.groupBy("band_key").count().where("count > 1"))
+    members = materialize(lookup_join(keys, shared, "band_key"))
+    crowded = members.where(f"count > {_CROWDED}")
+    if not crowded.isEmpty():
+        parted = shuffle_join(crowded, _rarest_movies(sets, crowded, min_jaccard), "set_id")
+        parted = parted.withColumn("band_key", F.xxhash64("band_key", "movie_id")).drop("movie_id")
+        members = materialize(members.where(f"count <= {_CROWDED}").unionByName(parted))
+    bands = Groups(members.selectExpr("band_key", "set_id AS set_b"), "band_key")
+    met = bands.join(members.selectExpr("band_key", "set_id AS set_a"))
     return met.where("set_a < set_b").select("set_a", "set_b").distinct()
 
 
+def _rarest_movies(sets: DataFrame, chosen: DataFrame, min_jaccard: float) -> DataFrame:
+    """``(set_id, movie_id)`` of so many of each chosen set's rarest movies that two lookalikes must share one.
+
+    Sets crowd into one band when they have the same hits in common. Parting them by these movies loses no pair
+    (prefix filtering; Chaudhuri et al., ICDE 2006).
+    """
+    listed = shuffle_join(sets, chosen, "set_id", "left_semi").selectExpr(
+        "set_id", "size(movie_ids) AS n", "explode(movie_ids) AS movie_id"
+    )
+    counted = lookup_join(listed, materialize(listed.groupBy("movie_id").count()), "movie_id")
+    ranked = rank_per_group(counted, ["set_id"], ["count", "movie_id"])
+    return ranked.where(f"rank <= n - ceil(n * {min_jaccard}BD) + 1").select("set_id", "movie_id")
+
+
 def _as_user_pairs(alike: DataFrame, users: DataFrame) -> DataFrame:
     owners = Groups(users, "set_id")
     of_a = owners.join(alike.selectExpr("set_a AS set_id", "set_b", "set_a = set_b AS is_copy", "n_common", "jaccard"))

@@ -90,5 +90,8 @@ def column_summary(cells: DataFrame) -> DataFrame:
     n_movies = cells.agg(F.count_distinct("movie_id")).scalar()
     columns = cells.groupBy("user_id").agg(F.expr("count_if(rating != 0) AS nnz"), F.expr("sum(rating) AS stars"))
     return columns.select(
-        "user_id", "nnz", (F.col("stars") / n_movies).alias("dense_mean"), F.expr("try_divide(stars, nnz) AS rated_mean")
+        "user_id",
+        "nnz",
+        (F.col("stars") / n_movies).alias("dense_mean"),
+        F.try_divide("stars", "nnz").alias("rated_mean"),
     )

@@ -70,7 +70,7 @@ def _with_candidates(rows: DataFrame, slots: DataFrame, rated: DataFrame) -> Dat
 
     per_block = lookup_join(rows.withColumn("block", each_of(n_blocks)), seen, ["profile_id", "block"], "left")
     n_tasks = task_count(rows.sparkSession, slots.count() * n_movies)
-    spread = lookup_join(per_block, blocks, "block").repartition(n_tasks, *rows.columns, "block")
+    spread = lookup_join(per_block.repartition(n_tasks, *rows.columns, "block"), blocks, "block")
     return spread.selectExpr(*rows.columns, "explode(array_except(movie_ids, coalesce(seen_ids, array()))) AS movie_id")
 
 

@@ -30,18 +30,12 @@ def titled_lists(lists: DataFrame, titles: DataFrame) -> DataFrame:
     return attach_titles(lists, titles).select("profile_id", "rank", "movie_id", "title", "prediction")
 
 
-def profile_similarity(slots: DataFrame, sims: DataFrame) -> DataFrame:
-    """``(profile_id, movie_id, pos, anchor_id, n_common, sim)`` of each slot and candidate with a common user."""
-    paired = lookup_join(sims, slots.selectExpr("profile_id", "pos", "movie_id AS anchor_id"), "anchor_id")
-    unseen = lookup_join(paired, slots.select("profile_id", "movie_id").distinct(), ["profile_id", "movie_id"], "left_anti")
-    return unseen.select("profile_id", "movie_id", "pos", "anchor_id", "n_common", "sim")
-
-
 def similarity_lookup(slots: DataFrame, matrix: CenteredMatrix, movie_id: int) -> DataFrame:
     """``(profile_id, anchor_id, sim)`` of one movie in each profile where it is a candidate; -2 where undefined."""
     is_the_movie = F.col("movie_id") == movie_id
     anchors = profile_anchors(slots, matrix.movies).where(matrix.movies.where(is_the_movie).exists())
-    open_anchors = shuffle_join(anchors, slots.where(is_the_movie).select("profile_id").distinct(), "profile_id", "left_anti")
+    have_seen_it = slots.where(is_the_movie).select("profile_id").distinct()
+    open_anchors = shuffle_join(anchors, have_seen_it, "profile_id", "left_anti")
     looked_up = lookup_join(open_anchors, materialize(similarity_row(matrix.deviations, movie_id)), "anchor_id", "left")
     return looked_up.select("profile_id", "anchor_id", F.coalesce("sim", F.lit(UNDEFINED)).alias("sim"))
 
@@ -68,7 +62,9 @@ def recommend_with_fallback(
     popular = shuffle_join(lookup_join(places, chart, "place"), scorer.seen, ["profile_id", "movie_id"], "left_anti")
 
     offers = personal.unionByName(popular, allowMissingColumns=True)
-    merged = offers.groupBy("profile_id", "movie_id").agg(F.expr("max(prediction) AS prediction"), F.expr("max(place) AS place"))
+    merged = offers.groupBy("profile_id", "movie_id").agg(
+        F.max("prediction").alias("prediction"), F.max("place").alias("place")
+    )
     order = [F.desc_nulls_last("prediction"), F.expr("IF(prediction IS NULL, place, movie_id)")]
     return top_per_group(merged, ["profile_id"], order, n).selectExpr(
         "profile_id", "rank", "movie_id", "IF(prediction IS NULL, 'popular', 'personal') AS source", "prediction"
@@ -82,7 +78,8 @@ def recommend_for_users(
 
     A user's profile is their ``length`` best rated movies, and nothing that they have a cell for is offered.
     """
-    chosen = lookup_join(matrix.cells, materialize(users.select("user_id").distinct()), "user_id", "left_semi", hot_keys=False)
+    user_ids = materialize(users.select("user_id").distinct())
+    chosen = lookup_join(matrix.cells, user_ids, "user_id", "left_semi", hot_keys=False)
     seen = chosen.selectExpr("user_id AS profile_id", "movie_id", "rating")
     slots = top_per_group(seen.where("rating != 0"), ["profile_id"], [F.desc("rating"), "movie_id"], length, "pos")
     lists = Scorer.of_matrix(materialize(slots), matrix, seen).top_predictions(k, n)

@@ -8,7 +8,7 @@ Joining slots to similarities would shuffle and sort a row per profile, slot and
 profiles into shards and movies into blocks, and a task looks up one block's similarities for a whole shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.cluster.joins import shuffle_join
 from reelwise.cluster.ranking import rank_per_group, top_per_group
 from reelwise.cluster.settings import core_count, pieces, task_rows
 from reelwise.cluster.threads import in_parallel
@@ -32,22 +33,28 @@ LIST_LENGTH = 50
 
 # A task uses each similarity that it is sent about this many times.
 _REUSE = 16
+_SLOTS_PER_STRETCH = 64
 
 
 class _Panel(NamedTuple):
-    """One profile against one block: ``sims`` has a row per candidate and a column per slot, in slot order."""
+    """One profile against one block of movies. The slots are in order, and so are the candidates."""
 
     movie_ids: np.ndarray
     anchor_ids: np.ndarray
     positions: np.ndarray
     ratings: np.ndarray
+    # A row per candidate and a column per slot.
     sims: np.ndarray
+    n_common: np.ndarray | None = None
+
+
+_Step = Callable[[_Panel], Columns]
 
 
 class Scorer:
     """The candidates of ``slots`` among the ``rated`` movies, with the similarities ``sims`` to score them by.
 
-    ``sims`` has rows ``(anchor_id, movie_id, sim)`` for at least the slots' movies. ``seen`` lists the
+    ``sims`` has rows ``(anchor_id, movie_id, n_common, sim)`` for at least the slots' movies. ``seen`` lists the
     ``(profile_id, movie_id)`` that are no candidates, by default those of the slots.
     """
 
@@ -85,6 +92,14 @@ class Scorer:
         fields = "movie_id bigint, rank int, pos int, anchor_id bigint, sim double, rating double"
         return self._map_panels(partial(_list_neighbors, k=k), fields, self.possible_neighbors(k))
 
+    def similarities(self) -> DataFrame:
+        """``(profile_id, movie_id, pos, anchor_id, n_common, sim)`` of each candidate and slot with a common user."""
+        fields = "movie_id bigint, pos int, anchor_id bigint, n_common bigint, sim double"
+        # No slot depends on another here, so a long profile is cut into stretches that go to different tasks.
+        slots = self.slots.withColumn("stretch", F.expr(f"int(pos DIV {_SLOTS_PER_STRETCH})"))
+        seen = shuffle_join(self.seen, slots.select("profile_id", "stretch").distinct(), "profile_id")
+        return self._map_stretches(_list_shared, fields, slots, seen, ["sim", "n_common"])
+
     def similarity_vectors(self) -> DataFrame:
         """Per candidate, the profile's ``anchor_ids`` in ascending order and ``sims`` to them, -2 where undefined."""
         fields = "movie_id bigint, anchor_ids array<bigint>, sims array<double>"
@@ -103,17 +118,24 @@ class Scorer:
         step = partial(_predict, k=k, keep=keep)
         return self._map_panels(step, "movie_id bigint, prediction double", self.possible_neighbors(k))
 
-    def _map_panels(self, step: Callable[[_Panel], Columns], fields: str, slots: DataFrame) -> DataFrame:
+    def _map_panels(self, step: _Step, fields: str, slots: DataFrame) -> DataFrame:
+        slots, seen = (rows.withColumn("stretch", F.lit(0)) for rows in (slots, self.seen))
+        return self._map_stretches(step, fields, slots, seen, ["sim"])
+
+    def _map_stretches(
+        self, step: _Step, fields: str, slots: DataFrame, seen: DataFrame, measures: Sequence[str]
+    ) -> DataFrame:
         grid = self._grid()
         id_type = slots.schema["profile_id"].dataType.simpleString()
+        sims = self.sims.selectExpr("anchor_id AS source", "movie_id AS target", *measures)
         return map_tiles(
-            partial(_score_tile, step=step),
+            partial(_score_tile, step=step, measures=measures),
             f"profile_id {id_type}, {fields}",
             grid.n_tiles,
-            sims=grid.bundles_by_movie(self.sims.selectExpr("anchor_id AS source", "movie_id AS target", "sim"), "target"),
+            sims=grid.bundles_by_movie(sims, "target"),
             rated=grid.by_movie(self.rated.select("movie_id")),
-            slots=grid.by_person(slots.selectExpr("profile_id", "pos", "movie_id AS anchor_id", "rating")),
-            seen=grid.by_both(self.seen),
+            slots=grid.by_person(slots.selectExpr("profile_id", "stretch", "pos", "movie_id AS anchor_id", "rating")),
+            seen=grid.by_both(seen),
         )
 
     def _grid(self) -> Grid:
@@ -123,7 +145,7 @@ class Scorer:
         limit = task_rows(spark)
         n_blocks = max(pieces(n_movies * n_anchors, limit), min(core_count(spark), pieces(n_movies, 256)))
         n_shards = max(pieces(n_slots * pieces(n_movies, n_blocks), _REUSE * limit), pieces(n_slots, limit))
-        return Grid("profile_id", n_shards, n_blocks)
+        return Grid("profile_id, stretch", n_shards, n_blocks)
 
 
 def _as_slots(anchors: DataFrame) -> DataFrame:
@@ -131,32 +153,36 @@ def _as_slots(anchors: DataFrame) -> DataFrame:
 
 
 def _score_tile(
-    sims: pa.Table, rated: pa.Table, slots: pa.Table, seen: pa.Table, step: Callable[[_Panel], Columns]
+    sims: pa.Table, rated: pa.Table, slots: pa.Table, seen: pa.Table, step: _Step, measures: Sequence[str]
 ) -> Iterator[Columns]:
     slots = slots.sort_by([(column, "ascending") for column in ("profile_id", "pos", "anchor_id")])
-    profile_ids, positions, slot_movies, ratings = (column.to_numpy() for column in slots.columns)
+    profile_ids, stretches, positions, slot_movies, ratings = (column.to_numpy() for column in slots.columns)
     anchor_ids, slot_anchor = np.unique(slot_movies, return_inverse=True)
     movie_ids = np.sort(rated["movie_id"].to_numpy())
-
-    # The last row and column, at index -1, take what this tile has no use for.
-    table = np.full((len(anchor_ids) + 1, len(movie_ids) + 1), UNDEFINED)
-    sims = unbundled(sims)
-    cells = locate(anchor_ids, sims["source"]), locate(movie_ids, sims["target"])
-    table[cells] = sims["sim"].fill_null(UNDEFINED).to_numpy()
+    tables = _as_matrices(unbundled(sims), measures, anchor_ids, movie_ids)
 
     seen = seen.sort_by("profile_id")
     seen_by, seen_movie = seen["profile_id"].to_numpy(), locate(movie_ids, seen["movie_id"])
-    for low, high in pairwise([*run_starts(profile_ids), len(profile_ids)]):
+    for low, high in pairwise([*np.union1d(run_starts(profile_ids), run_starts(stretches)), len(slots)]):
         own, profile_id = slice(low, high), profile_ids[low]
-        unseen = np.ones(len(movie_ids) + 1, bool)
-        unseen[seen_movie[seen_by.searchsorted(profile_id) : seen_by.searchsorted(profile_id, "right")]] = False
-        candidates = np.flatnonzero(unseen[:-1])
+        barred = seen_movie[seen_by.searchsorted(profile_id) : seen_by.searchsorted(profile_id, "right")]
+        candidates = np.delete(np.arange(len(movie_ids)), barred[barred >= 0])
         if len(candidates):
-            block = np.ascontiguousarray(table[slot_anchor[own]].T[candidates])
-            output = step(_Panel(movie_ids[candidates], slot_movies[own], positions[own], ratings[own], block))
+            values = [np.ascontiguousarray(table[slot_anchor[own]].T[candidates]) for table in tables]
+            output = step(_Panel(movie_ids[candidates], slot_movies[own], positions[own], ratings[own], *values))
             yield {"profile_id": pa.repeat(slots["profile_id"][low], len(output["movie_id"])), **output}
 
 
+def _as_matrices(sims: pa.Table, measures: Sequence[str], anchors: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """An anchor-by-movie matrix for each measure, with -2 where it is undefined."""
+    # A spare row and column, at index -1, take what this tile has no use for.
+    tables = np.full((len(measures), len(anchors) + 1, len(movies) + 1), UNDEFINED)
+    cells = locate(anchors, sims["source"]), locate(movies, sims["target"])
+    for table, measure in zip(tables, measures):
+        table[cells] = sims[measure].cast("double").fill_null(UNDEFINED).to_numpy()
+    return tables[:, :-1, :-1]
+
+
 def _nearest(sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     slot = np.argsort(-sims, axis=1, kind="stable")[:, :k]
     return slot, np.take_along_axis(sims, slot, axis=1)
@@ -187,6 +213,18 @@ def _list_neighbors(panel: _Panel, k: int) -> Columns:
     }
 
 
+def _list_shared(panel: _Panel) -> Columns:
+    shared = panel.n_common > 0
+    (candidate, slot), sims = np.nonzero(shared), panel.sims[shared]
+    return {
+        "movie_id": panel.movie_ids[candidate],
+        "pos": panel.positions[slot],
+        "anchor_id": panel.anchor_ids[slot],
+        "n_common": panel.n_common[shared].astype(np.int64),
+        "sim": pa.array(sims, mask=sims == UNDEFINED),
+    }
+
+
 def _list_vectors(panel: _Panel) -> Columns:
     anchor_ids = np.broadcast_to(panel.anchor_ids, panel.sims.shape)
     return {"movie_id": panel.movie_ids, "anchor_ids": to_vectors(anchor_ids), "sims": to_vectors(panel.sims)}

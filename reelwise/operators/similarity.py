@@ -28,7 +28,9 @@ UNDEFINED = -2.0
 
 def adjusted_cosine() -> Column:
     """The similarity from the columns ``xy``, ``xx`` and ``yy``."""
-    return F.nanvl(rounded("xy / sqrt(IF(xx > 0 AND yy > 0, nullif(xx * yy, 0D), NULL))", SIMILARITY_PLACES), F.lit(None))
+    cosine = rounded("xy / sqrt(IF(xx * yy > 0, xx * yy, NULL))", SIMILARITY_PLACES)
+    # Absurdly large ratings overflow to NaN, which would otherwise sort above every number.
+    return F.nanvl(cosine, F.lit(None))
 
 
 class CenteredMatrix:

@@ -12,7 +12,8 @@ SLOTS = """slots AS (
 seen AS (SELECT profile_id, movie_id FROM slots)"""
 
 TAGS = """tags AS (
-    SELECT movie_id, unnest(string_split(rtrim(genres, '|'), '|')) AS genre FROM catalog WHERE rtrim(genres, '|') <> '')"""
+    SELECT movie_id, unnest(string_split(rtrim(genres, '|'), '|')) AS genre
+    FROM catalog WHERE rtrim(genres, '|') <> '')"""
 
 TITLES = "titles AS (SELECT movie_id, min(title) AS title FROM movies GROUP BY movie_id)"
 
@@ -45,7 +46,8 @@ sims AS (
     FROM deviations x JOIN deviations y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL)"""
 
 CANDIDATES = """candidates AS (
-    SELECT profile_id, unnest((SELECT list(movie_id) FROM rated)) AS movie_id FROM (SELECT DISTINCT profile_id FROM slots)
+    SELECT profile_id, unnest((SELECT list(movie_id) FROM rated)) AS movie_id
+    FROM (SELECT DISTINCT profile_id FROM slots)
     EXCEPT SELECT profile_id, movie_id FROM seen),
 anchors AS (SELECT DISTINCT profile_id, movie_id AS anchor_id FROM slots SEMI JOIN rated USING (movie_id))"""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.cluster.scratch import scratch_path
 from reelwise.jobs import experiments
-from reelwise.models import structure, tastes
+from reelwise.models import labels, structure
 from reelwise.operators.likes import liked_movies
 from reelwise.operators.matrix import opinions
 from reelwise.plans.inputs import cells_of, matrix_of
@@ -60,10 +60,11 @@ def genre_aware_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users in eight audiences by the mix of genres that they rate."""
-    return experiments.segment_users(*read_tables(spark, data_dir, "ratings", "movies"), scratch_path(spark, "clusters"))
+    tables = read_tables(spark, data_dir, "ratings", "movies")
+    return experiments.segment_users(*tables, scratch_path(spark, "clusters"))
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested genre for each rated movie that has none."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return tastes.predict_missing_genres(experiments.stored_opinions(ratings), movies)
+    return labels.predict_missing_genres(experiments.stored_opinions(ratings), movies)

@@ -41,4 +41,5 @@ def campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_top_movies_without_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's five most rated movies once the campaigns' accounts are left out."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return genres.genre_top_movies(campaigns.without_accounts(ratings, detect_rating_campaigns(spark, data_dir)), movies)
+    honest = campaigns.without_accounts(ratings, campaigns.detect_rating_campaigns(ratings))
+    return genres.genre_top_movies(honest, movies)

@@ -8,7 +8,8 @@ classed AS (
     SELECT *, CASE WHEN n_fields < 3 THEN 'short' WHEN user_id IS NULL OR movie_id IS NULL THEN 'id'
                    WHEN NOT is_valid THEN 'rating' END AS fault
     FROM rating_fields)
-SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_valid) AS n_valid, count(*) FILTER (fault = 'short') AS n_short,
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_valid) AS n_valid,
+       count(*) FILTER (fault = 'short') AS n_short,
        count(*) FILTER (fault = 'id') AS n_bad_id, count(*) FILTER (fault = 'rating') AS n_bad_rating,
        min(line_no) FILTER (NOT is_valid) AS first_bad_line, bool_and(is_valid) AS accepted
 FROM classed GROUP BY file_name"""

@@ -56,8 +56,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted cosine of each profile movie and each unseen movie with a common rater."""
-    slots = _slots(spark, data_dir)
-    return recommendations.profile_similarity(slots, matrix_of(spark, data_dir).similarities_to(slots))
+    return _scorer(spark, data_dir).similarities()
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

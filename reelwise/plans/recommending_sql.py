@@ -84,7 +84,8 @@ SELECT profile_id AS user_id, rank, movie_id, prediction FROM lists"""
 
 EXPLAIN_RECOMMENDATIONS = f"""{_WITH},
 reasons AS (
-    SELECT profile_id, movie_id, count(*) OVER (PARTITION BY profile_id, movie_id) AS n, anchor_id, sim, rating, n_common
+    SELECT profile_id, movie_id, anchor_id, sim, rating, n_common,
+           count(*) OVER (PARTITION BY profile_id, movie_id) AS n
     FROM neighbors
     QUALIFY row_number() OVER (PARTITION BY profile_id, movie_id ORDER BY round(sim * rating, 9) DESC, pos) = 1)
 SELECT profile_id, rank, lists.movie_id, coalesce(n, 0)::INT AS n_neighbors, anchor_id AS reason_id,
@@ -118,7 +119,8 @@ walk AS (
     SELECT 0 AS step, * FROM favorites
     UNION ALL
     SELECT step + 1, profile_id, movie_id, sum(score) FROM (
-        SELECT step, profile_id, similar_id AS movie_id, 0.85 * score * share AS score FROM walk JOIN moves USING (movie_id)
+        SELECT step, profile_id, similar_id AS movie_id, 0.85 * score * share AS score
+        FROM walk JOIN moves USING (movie_id)
         UNION ALL
         SELECT step, profile_id, movie_id, 0.15 * favorites.score FROM walk JOIN favorites USING (profile_id, movie_id))
     WHERE step < 10 GROUP BY ALL),

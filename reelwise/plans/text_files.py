@@ -68,4 +68,5 @@ def recommendation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ratings of the ratings files, taken in as a stream."""
     folder = _restore_files(spark, data_dir, reports.RATINGS_FILE)
-    return ingest_ratings(stream_lines(spark, f"{folder}/{reports.RATINGS_FILE}"), scratch_path(spark, "stream")).result()
+    lines = stream_lines(spark, f"{folder}/{reports.RATINGS_FILE}")
+    return ingest_ratings(lines, scratch_path(spark, "stream")).result()

@@ -19,7 +19,7 @@ def _typed_lines(table: str) -> str:
 
 RATING_FIELDS = f"rating_fields AS ({_typed_lines('rating_lines')})"
 
-_CATALOG_LINE = "'" + '([^,]*),([^,"]*|"(?:[^"]|"")*")(?:,([^,"]*))?' + "$'"
+_CATALOG_LINE = '^([^,]*),([^,"]*|"(?:[^"]|"")*")(?:,([^,"]*))?$'
 
 _WITH = f"""WITH {RATING_FIELDS},
 log AS (SELECT file_name, user_id, movie_id, rating, ts FROM rating_fields WHERE is_valid),
@@ -27,7 +27,7 @@ catalog AS (
     SELECT line_no, {_integer('f.id')} AS movie_id,
            nullif(if(starts_with(f.title, '"'), replace(f.title[2:-2], '""', '"'), f.title), '') AS title,
            nullif(f.genres, '') AS genres
-    FROM (SELECT line_no, regexp_extract(raw_line, '^' || {_CATALOG_LINE}, ['id', 'title', 'genres']) AS f FROM movie_lines)
+    FROM (SELECT line_no, regexp_extract(raw_line, '{_CATALOG_LINE}', ['id', 'title', 'genres']) AS f FROM movie_lines)
     WHERE movie_id IS NOT NULL),
 slots AS (
     SELECT file_name AS profile_id, (row_number() OVER so_far - 1)::INT AS pos, movie_id, rating
@@ -43,7 +43,8 @@ LOAD_PROFILES = f"{_WITH} SELECT profile_id AS file_name, pos, movie_id, rating
 
 GENRE_REPORT_JOB = f"""{_WITH}, {GENRE_STATS}
 SELECT genre, '(' || genre || ',['
-              || string_agg(concat_ws('::', user_id, genre_count, total_count, genre_mean, total_mean), ', ' ORDER BY rank)
+              || string_agg(concat_ws('::', user_id, genre_count, total_count, genre_mean, total_mean), ', '
+                            ORDER BY rank)
               || '])' AS line
 FROM leaderboard GROUP BY genre"""
 

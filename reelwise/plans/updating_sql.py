@@ -11,7 +11,8 @@ _DELIVERED = """delivered AS (
 MERGE_RATING_UPDATES = f"""WITH {_DELIVERED},
 winners AS (
     SELECT * FROM delivered
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, batch_no DESC, rating DESC) = 1)
+    WINDOW latest_first AS (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, batch_no DESC, rating DESC)
+    QUALIFY row_number() OVER latest_first = 1)
 SELECT user_id, movie_id, rating, ts, batch_no FROM winners WHERE rating <> 0"""
 
 MERGE_CATALOG_UPDATES = """WITH

@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -82,16 +82,19 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lookup_join(lines, shifts, split).selectExpr("file_name", "_row + _shift AS line_no", "raw_line")
 
 
+def _with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator. Spark would copy plain expressions into every later filter on them."""
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Type lines of the form ``user,movie,rating[,ts]``. Further fields and an unreadable ``ts`` are ignored."""
-    fields = F.col("_fields")
-    typed = lines.withColumn("_fields", F.split("raw_line", ",", 5)).withColumns(
-        {
-            "user_id": parse_integer(F.get(fields, 0)),
-            "movie_id": parse_integer(F.get(fields, 1)),
-            "rating": parse_decimal(F.get(fields, 2)),
-            "ts": parse_integer(F.get(fields, 3)),
-        }
+    typed = _with_computed_once(
+        lines.withColumn("_fields", F.split("raw_line", ",", 5)),
+        user_id=parse_integer(F.get("_fields", 0)),
+        movie_id=parse_integer(F.get("_fields", 1)),
+        rating=parse_decimal(F.get("_fields", 2)),
+        ts=parse_integer(F.get("_fields", 3)),
     )
     reason = f"""CASE WHEN size(_fields) < 3 THEN '{SHORT}'
                       WHEN user_id IS NULL OR movie_id IS NULL THEN '{BAD_ID}'
@@ -103,8 +106,8 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
     """Type lines of the form ``movie,title[,genres]``. An empty title or genres is null."""
     movie, bare_title, quoted_title, genres = (F.regexp_extract("raw_line", CATALOG_LINE, n) for n in (1, 2, 3, 4))
     title = F.concat(bare_title, F.replace(quoted_title, F.lit('""'), F.lit('"')))
-    typed = lines.withColumns(
-        {"movie_id": parse_integer(movie), "title": F.nullif(title, F.lit("")), "genres": F.nullif(genres, F.lit(""))}
+    typed = _with_computed_once(
+        lines, movie_id=parse_integer(movie), title=F.nullif(title, F.lit("")), genres=F.nullif(genres, F.lit(""))
     )
     reason = F.when(~F.col("raw_line").rlike(CATALOG_LINE), BAD_LAYOUT).when(F.isnull("movie_id"), BAD_ID)
     return typed.withColumn("reason", reason)
@@ -114,12 +117,28 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
     """Type profile files and add each line's ``pos``, from 0. A file ends at its first bad line."""
     typed = parse_ratings(numbered_lines)
     ends = typed.where("reason IS NOT NULL").groupBy("file_name").agg(F.min("line_no").alias("_end"))
-    ended = lookup_join(typed, materialize(ends), "file_name", "left")
+    ended = lookup_join(typed, ends, "file_name", "left")
     return ended.withColumns(
         {"pos": F.expr("int(line_no - 1)"), "reason": F.expr(f"IF(line_no > _end, '{AFTER_BAD_LINE}', reason)")}
     ).drop("_end", "user_id", "ts")
 
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``(user_id, movie_id, rating, ts)`` of the good lines of ratings files."""
+    return parse_ratings(read_lines(spark, path)).where("reason IS NULL").select("user_id", "movie_id", "rating", "ts")
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """``(movie_id, title, genres)`` of the good lines of a catalog file."""
+    return parse_catalog(read_lines(spark, path)).where("reason IS NULL").select("movie_id", "title", "genres")
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """``(profile_id, pos, movie_id, rating)`` of profile files, with the file's name as the id."""
+    kept = parse_profiles(read_numbered_lines(spark, path)).where("reason IS NULL")
+    return kept.selectExpr("file_name AS profile_id", "pos", "movie_id", "rating")
+
+
 def write_lines(numbered_lines: DataFrame, path: str) -> None:
     """Write ``file_name``, ``line_no`` and ``raw_line`` rows as text files, large ones in several parts."""
     order = ["file_name", "line_no"]

@@ -228,4 +228,5 @@ class KeyedTable(ChangeTable):
             return rows
         # The first version replaces nothing, so the large base of a table stays out of this aggregation.
         newest = restrict(self._scan(versions[1:], stored)).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        return lookup_join(rows, newest, self.key, "left", hot_keys=False).where("_newest IS NULL OR _newest = _version")
+        dated = lookup_join(rows, newest, self.key, "left", hot_keys=False)
+        return dated.where("_newest IS NULL OR _newest = _version")

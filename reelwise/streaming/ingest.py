@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.sources.tables import RATINGS
 from reelwise.sources.text import parse_ratings
@@ -23,12 +24,16 @@ def ingest_ratings(lines: DataFrame, path: str, every: str | None = None) -> Liv
         "quarantine": parsed.where("reason IS NOT NULL").select("file_name", "raw_line", "reason"),
     }
     queries = tuple(
-        start(spark, rows.writeStream.format("parquet").option("path", f"{path}/{name}"), f"{path}/checkpoint/{name}", every)
+        start(spark, _appending(rows, f"{path}/{name}"), f"{path}/checkpoint/{name}", every)
         for name, rows in outputs.items()
     )
     return LiveTable(lambda: spark.read.schema(RATINGS).parquet(f"{path}/ratings"), queries)
 
 
+def _appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no step before its shuffle, so a flood of one row would all go to one task."""
     for batch in batches:

@@ -30,7 +30,9 @@ _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
 
 def write_table(path, name, rows):
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    columns = {column: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (column, kind) in enumerate(fields)}
+    columns = {
+        column: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (column, kind) in enumerate(fields)
+    }
     pq.write_table(pa.table(columns), path)
 
 
@@ -53,7 +55,10 @@ def log_of(ratings_by_user):
 
 def profile_of(profile_id, slots):
     """Profile rows from ``(movie, rating)`` pairs."""
-    return [(profile_id, pos, movie, None if stars is None else float(stars), None) for pos, (movie, stars) in enumerate(slots)]
+    return [
+        (profile_id, pos, movie, None if stars is None else float(stars), None)
+        for pos, (movie, stars) in enumerate(slots)
+    ]
 
 
 def odd_tables():
@@ -107,7 +112,8 @@ def _odd_ratings(rng, movie_ids):
 
 def _odd_genres(rng):
     plain = "|".join(rng.sample(["Drama", "Noir", "Épopée", "Western", "Farce", "😀", "ｚ"], rng.randint(1, 3)))
-    return rng.choice([plain] * 8 + [None, "", "|", "(unlisted)", f"{plain}||", f"|{plain}", f"{plain}|{plain}", " drama"])
+    dirty = [None, "", "|", "(unlisted)", f"{plain}||", f"|{plain}", f"{plain}|{plain}", " drama"]
+    return rng.choice([plain] * 8 + dirty)
 
 
 def _odd_movies(rng, movie_ids):
@@ -148,8 +154,10 @@ def _numbered(file_name, lines):
 
 def _odd_rating_lines(ratings):
     lines = [",".join("" if value is None else str(value) for value in row) for row in ratings]
-    readable = ["+07,001, 4.50 ,2021-01-01,extra", "8,2,4e0", "8,3,.5,", "8,4,3.,+9", "8,4,3,009", "9,5,1e-5", "10,5,2e7"]
-    unreadable = ["user,movie,rating", "", "  ", "1;2;3", "1,2", " 1,2,3", "1,2.0,3", '"1","2","3"', "1,2,3½", "1,2,1e999"]
+    readable = ["+07,001, 4.50 ,2021-01-01,extra", "8,2,4e0", "8,3,.5,", "8,4,3.,+9", "8,4,3,009"]
+    readable += ["9,5,1e-5", "10,5,2e7"]
+    unreadable = ["user,movie,rating", "", "  ", "1;2;3", "1,2", " 1,2,3", "1,2.0,3", '"1","2","3"']
+    unreadable += ["1,2,3½", "1,2,1e999"]
     unreadable += ["9223372036854775808,1,3", "1,2,3d", "1,2,0x1p1", "١,2,3", "1,2,3 ", "1,2,\t3"]
     return [
         *_numbered("big.csv", lines[:900]),
@@ -159,8 +167,9 @@ def _odd_rating_lines(ratings):
 
 
 def _odd_movie_lines(rng, movie_ids):
-    lines = ["movie,title,genres", "", "1", "2,", '2,"",Noir', '3,"Open,Drama', "4,Comma, The,Drama", '5,In "quotes",Drama']
-    lines += ["6,Four,Drama,fields", " 7,Padded,Drama", '+008,"Said ""so"", twice",', '9,back\\,"Drama"', '10,"a\\",Farce']
+    lines = ["movie,title,genres", "", "1", "2,", '2,"",Noir', '3,"Open,Drama', "4,Comma, The,Drama"]
+    lines += ['5,In "quotes",Drama', "6,Four,Drama,fields", " 7,Padded,Drama"]
+    lines += ['+008,"Said ""so"", twice",', '9,back\\,"Drama"', '10,"a\\",Farce']
     lines += [f"{movie},Title {movie},{_odd_genres(rng) or ''}" for movie in movie_ids[:-12] + movie_ids[:5]]
     return [(3 * number, line) for number, line in enumerate(lines, 1)]
 

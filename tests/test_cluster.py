@@ -91,7 +91,8 @@ def test_pair_sums_equal_a_loop_over_all_pairs(spark, limit, anchors):
                 expected[a, b] += 1, x * y, x * x, y * y, x != 0, y != 0
 
     entries = spark.createDataFrame([(*key, value) for key, value in values.items()], "g bigint, i bigint, v double")
-    marked = anchors and Lookup(spark.createDataFrame([(item, True) for item in anchors], "i bigint, is_anchor boolean"))
+    flags = [(item, True) for item in anchors or []]
+    marked = Lookup(spark.createDataFrame(flags, "i bigint, is_anchor boolean")) if anchors else None
     with configured(spark, {TASK_ROWS: limit}):
         sums = pair_sums(entries, "g", "i", "v", count_nonzero=True, anchors=marked)
     assert rows(sums) == sorted((*pair, *totals) for pair, totals in expected.items())

@@ -30,7 +30,8 @@ def test_audiences_are_within_five_percent(spark, data):
 
 
 def test_quantiles_are_actual_counts_of_nearly_the_right_rank(spark, data):
-    counts = dict(sql_rows(data, f"SELECT genre, list(genre_count) FROM ({activity_sql.USER_GENRE_STATS}) GROUP BY genre"))
+    statement = f"SELECT genre, list(genre_count) FROM ({activity_sql.USER_GENRE_STATS}) GROUP BY genre"
+    counts = dict(sql_rows(data, statement))
     quantiles = rows(activity.approx_activity_quantiles(spark, data))
     assert [row[:2] for row in quantiles] == [(genre, p) for genre in sorted(counts) for p in (25, 50, 75, 90, 99)]
     for genre, percent, n, value in quantiles:
@@ -60,12 +61,14 @@ def test_heavy_keys_among_more_keys_than_the_sketch_tracks(spark, tmp_path):
 
 def assert_similar_movies(found, data):
     sizes = Counter(row[0] for row in sql_rows(data, matrices_sql.CENTERED_RATINGS))
-    pairs = sql_rows(data, f"SELECT * FROM ({matrices_sql.MOVIE_SIMILARITY_MATRIX}) WHERE n_common >= 10 AND sim IS NOT NULL")
+    statement = f"SELECT * FROM ({matrices_sql.MOVIE_SIMILARITY_MATRIX}) WHERE n_common >= 10 AND sim IS NOT NULL"
+    pairs = sql_rows(data, statement)
     exact = {(a, b): sim for a, b, _, sim in pairs}
     wanted = {(a, b) for a, b, n, sim in pairs if sim >= 0.5 and 20 * n >= max(sizes[a], sizes[b])}
     reported = {(a, b): sim for a, b, sim in rows(found)}
     assert len(wanted & set(reported)) >= 0.9 * len(wanted)
-    assert sum(exact[pair] >= 0.3 and abs(sim - exact[pair]) <= 0.2 for pair, sim in reported.items()) >= 0.9 * len(reported)
+    n_close = sum(exact[pair] >= 0.3 and abs(sim - exact[pair]) <= 0.2 for pair, sim in reported.items())
+    assert n_close >= 0.9 * len(reported)
     return reported, exact
 
 
@@ -98,7 +101,17 @@ def test_lookalikes_are_exact_and_nearly_complete(spark, data):
 
 def test_lookalikes_among_copies_and_at_the_threshold(spark, tmp_path, as_if_huge):
     copies = {user: range(12 + user % 2) for user in range(1, 21)}
-    borderline = {1000 + 2 * pair + side: range(100 * pair + 2 * side, 100 * pair + 2 * side + 18) for pair in range(1, 300) for side in (0, 1)}
+    borderline = {
+        1000 + 2 * pair + side: range(100 * pair + 2 * side, 100 * pair + 2 * side + 18)
+        for pair in range(1, 300)
+        for side in (0, 1)
+    }
     too_small = {user: range(500, 509) for user in (30, 31)}
     log = {user: dict.fromkeys(movies, 3) for user, movies in (copies | borderline | too_small).items()}
     assert_lookalikes(spark, write_tables(tmp_path, ratings=log_of(log)))
+
+
+def test_lookalikes_in_a_crowd_that_shares_the_same_hits(spark, tmp_path):
+    rng = random.Random(4)
+    log = {user: dict.fromkeys([*range(14), *rng.sample(range(100, 400), 2)], 3) for user in range(1, 1200)}
+    assert_lookalikes(spark, write_tables(tmp_path, ratings=log_of(log)))

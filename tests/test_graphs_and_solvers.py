@@ -54,7 +54,8 @@ def test_on_empty_tables(spark, empty_data):
 
 def test_a_long_chain_is_one_component(spark, tmp_path):
     data = write_tables(tmp_path, ratings=log_of({user: {user: 3, user + 1: 4} for user in range(1, 200)}))
-    assert set(rows(matrices.rating_graph_components(spark, data), "component", "n_users", "n_movies")) == {(1, 199, 200)}
+    components = matrices.rating_graph_components(spark, data)
+    assert set(rows(components, "component", "n_users", "n_movies")) == {(1, 199, 200)}
 
 
 def test_singular_values_beyond_the_rank_are_zero_and_repeated_ones_are_all_found(spark, tmp_path):

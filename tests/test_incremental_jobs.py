@@ -29,7 +29,10 @@ def test_a_keyed_table_replaces_and_clears_keys_through_compactions(spark, tmp_p
 
 
 def test_a_merge_table_remembers_its_labels_through_compactions(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "id bigint", lambda parts: parts.selectExpr("sum(id) AS id"), compact_after=2)
+    def total(parts):
+        return parts.selectExpr("sum(id) AS id")
+
+    table = MergeTable(spark, str(tmp_path), "id bigint", total, compact_after=2)
     for label in "abcabd":
         table.add_once(label, spark.range(1, 2))
     assert rows(table.read()) == [(4,)]
@@ -62,7 +65,11 @@ def test_a_stopped_catalog_delivery_is_applied_whole_by_the_next_run(spark, tmp_
         catalog.merge(1, revisions)
     assert rows(catalog.read(), "status") == [("kept",), ("kept",)]
     CurrentCatalog(spark, str(tmp_path)).merge(1, revisions)
-    assert rows(catalog.read()) == [(1, None, "Noir", 4, "updated"), (2, "Z", "B", None, "kept"), (3, "New", None, 5, "inserted")]
+    assert rows(catalog.read()) == [
+        (1, None, "Noir", 4, "updated"),
+        (2, "Z", "B", None, "kept"),
+        (3, "New", None, 5, "inserted"),
+    ]
 
 
 def test_a_delivery_counts_once_in_the_leaderboard_history(spark, odd_data, tmp_path):

@@ -44,7 +44,8 @@ def errors_of(predictions, data_dir):
     train, held = brute_force.split(data_dir)
     assert [row[:3] for row in predictions] == sorted((*pair, rating) for pair, rating in held.items())
     assert all(0.5 <= row[3] <= 5 for row in predictions)
-    return rmse([row[3] - row[2] for row in predictions]), rmse(np.array(list(held.values())) - np.mean(list(train.values())))
+    actual, predicted = np.array([row[2:] for row in predictions]).T
+    return rmse(predicted - actual), rmse(np.mean(list(train.values())) - actual)
 
 
 def ranked_lists(result):
@@ -62,7 +63,8 @@ def ranked_lists(result):
 def test_the_neighbor_evaluation_reports_its_errors(spark, odd_data, tmp_path):
     result = rows(experiments.evaluate_neighbors(read_table(spark, odd_data, "ratings"), str(tmp_path)))
     misses = np.array([prediction - actual for _, _, actual, _, prediction in result])
-    expected = {"mae": np.abs(misses).mean(), "rmse": rmse(misses), "share_with_neighbors": np.mean([row[3] > 0 for row in result])}
+    coverage = np.mean([row[3] > 0 for row in result])
+    expected = {"mae": np.abs(misses).mean(), "rmse": rmse(misses), "share_with_neighbors": coverage}
     assert last_run(spark, tmp_path).read_note("metrics") == pytest.approx(expected)
 
 
@@ -75,7 +77,8 @@ def test_the_factor_model_beats_the_mean(spark, medium_data, tmp_path):
 
 
 def test_the_genre_model_beats_the_mean_and_is_saved(spark, medium_data, tmp_path):
-    predictions = rows(experiments.evaluate_genre_model(*read_tables(spark, medium_data, "ratings", "movies"), str(tmp_path)))
+    ratings, movies = read_tables(spark, medium_data, "ratings", "movies")
+    predictions = rows(experiments.evaluate_genre_model(ratings, movies, str(tmp_path)))
     error, baseline = errors_of(predictions, medium_data)
     assert error <= 0.87 * baseline
     assert LinearRegressionModel.load(f"{last_run(spark, tmp_path).path}/model").numFeatures == 4
@@ -93,11 +96,12 @@ def test_held_out_values_never_influence_a_prediction(spark, odd_data, tmp_path,
 def test_model_selection_keeps_the_model_with_the_least_error(spark, medium_data, tmp_path):
     ratings = read_table(spark, medium_data, "ratings")
     trials = experiments.select_factor_model(ratings, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in trials) == [(n, penalty) for n in (8, 12) for penalty in ("medium", "strong", "weak")]
+    assert sorted(row[:2] for row in trials) == [(n, name) for n in (8, 12) for name in ("medium", "strong", "weak")]
     [best] = [trial for trial in trials if trial.is_best]
     assert best.rmse == min(trial.rmse for trial in trials) <= 0.87 * best.baseline_rmse
     saved = FactorModel.load(last_run(spark, tmp_path))
-    assert errors_of(rows(saved.predict(Holdout(ratings).held)), medium_data) == pytest.approx((best.rmse, best.baseline_rmse))
+    predictions = rows(saved.predict(Holdout(ratings).held))
+    assert errors_of(predictions, medium_data) == pytest.approx((best.rmse, best.baseline_rmse))
 
 
 def test_profile_lists_favor_good_movies_differ_and_survive_a_reload(spark, medium_data, tmp_path):
@@ -134,7 +138,8 @@ def test_neighbors_by_taste_share_genres_and_are_the_nearest(spark, medium_data,
 
 
 def test_next_movie_lists_beat_the_most_rated_movies(spark, medium_data, tmp_path):
-    lists = ranked_lists(rows(experiments.recommend_next_movies(read_table(spark, medium_data, "ratings"), str(tmp_path))))
+    ratings = read_table(spark, medium_data, "ratings")
+    lists = ranked_lists(rows(experiments.recommend_next_movies(ratings, str(tmp_path))))
     train, held = brute_force.split(medium_data)
     seen, sizes = brute_force.grouped(train), Counter(movie for _, movie in train)
     assert set(lists) == {user for user, _ in held}
@@ -144,7 +149,8 @@ def test_next_movie_lists_beat_the_most_rated_movies(spark, medium_data, tmp_pat
     popular = np.mean([movie in [other for other in chart if other not in seen[user]][:50] for user, movie in held])
     personal = np.mean([movie in lists[user] for user, movie in held])
     assert personal > popular
-    assert last_run(spark, tmp_path).read_note("metrics") == pytest.approx({"hit_rate": personal, "most_rated_hit_rate": popular})
+    metrics = last_run(spark, tmp_path).read_note("metrics")
+    assert metrics == pytest.approx({"hit_rate": personal, "most_rated_hit_rate": popular})
 
 
 def test_movies_that_are_split_into_stand_ins_keep_their_meaning(spark):
@@ -166,8 +172,10 @@ def distances_to_means(result, data_dir):
     """Check the users and their distances, and return each user's cluster and distance to every cluster's mean."""
     genres = brute_force.genres_by_movie(data_dir)
     own = brute_force.grouped(pair for pair in brute_force.opinions(data_dir) if genres[pair[1]])
-    assert [row[:2] for row in result] == sorted((user, len(movies)) for user, movies in own.items() if len(movies) >= 5)
-    counts = brute_force.dense(Counter((row[0], genre) for row in result for movie in own[row[0]] for genre in genres[movie]))[2]
+    active = sorted((user, len(movies)) for user, movies in own.items() if len(movies) >= 5)
+    assert [row[:2] for row in result] == active
+    tagged = Counter((user, genre) for user, _ in active for movie in own[user] for genre in genres[movie])
+    counts = brute_force.dense(tagged)[2]
     vectors = counts / counts.sum(axis=1, keepdims=True)
     labels = np.unique([row[2] for row in result], return_inverse=True)[1]
     means = np.array([vectors[labels == label].mean(axis=0) for label in range(labels.max() + 1)])

@@ -18,6 +18,8 @@ from tests.samples import frame, profile_of
 from tests.support import rows
 
 few = settings(max_examples=5, deadline=None, database=None, derandomize=True)
+user_movie_halves = st.tuples(st.integers(0, 6), st.integers(1, 12), st.integers(0, 10))
+movie_stars = st.tuples(st.integers(1, 14), st.integers(1, 5))
 
 
 def evaluate(spark, values, kind, *expressions):
@@ -36,7 +38,8 @@ def test_doubles_print_in_the_shortest_plain_decimals(spark, values):
 
 @few
 @given(st.lists(st.text("0123456789+-.eE _\td١", max_size=5), min_size=200, max_size=300))
-@example(["007", "+7", "-0", " 7", "7.", ".5", " 1e3 ", "1e999", "NaN", "inf", "", str(2**63 - 1), str(2**63), str(-(2**63))])
+@example(["007", "+7", "-0", " 7", "7.", ".5", " 1e3 ", "1e999", "NaN", "inf", ""])
+@example([str(2**63 - 1), str(2**63), str(-(2**63))])
 def test_numbers_parse_as_in_python_within_a_plain_alphabet(spark, texts):
     def parsed(text, kind, alphabet, low, high):
         try:
@@ -46,7 +49,8 @@ def test_numbers_parse_as_in_python_within_a_plain_alphabet(spark, texts):
 
     integers = [parsed(text, int, "+-0123456789", -(2**63) - 1, 2**63) for text in texts]
     decimals = [parsed(text, float, "+-0123456789.eE ", float("-inf"), float("inf")) for text in texts]
-    assert evaluate(spark, texts, "string", parse_integer(F.col("x")), parse_decimal(F.col("x"))) == list(zip(integers, decimals))
+    results = evaluate(spark, texts, "string", parse_integer(F.col("x")), parse_decimal(F.col("x")))
+    assert results == list(zip(integers, decimals))
 
 
 @few
@@ -69,8 +73,8 @@ def test_halves_go_away_from_zero_and_zero_has_no_sign(spark):
 
 @few
 @given(
-    st.lists(st.tuples(st.integers(0, 6), st.integers(1, 12), st.integers(0, 10)), min_size=25, max_size=60, unique=True),
-    st.lists(st.lists(st.tuples(st.integers(1, 14), st.integers(1, 5)), min_size=1, max_size=6), min_size=2, max_size=3),
+    st.lists(user_movie_halves, min_size=25, max_size=60, unique=True),
+    st.lists(st.lists(movie_stars, min_size=1, max_size=6), min_size=2, max_size=3),
 )
 def test_predictions_are_bounded_unseen_and_independent_of_layout_and_other_profiles(spark, cells, profiles):
     def predict(log, profile_rows):

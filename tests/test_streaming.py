@@ -16,7 +16,12 @@ STREAMS = [
     (aggregates.live_daily_genre_activity, "ratings", ["movies"], updating_sql.STREAM_DAILY_GENRE_ACTIVITY),
     (rankings.live_genre_top_users, "ratings", ["movies"], updating_sql.STREAM_GENRE_TOP_USERS),
     (rankings.live_trending_movies, "ratings", [], updating_sql.STREAM_TRENDING_MOVIES),
-    (rankings.live_recommendations, "profile_ratings", ["ratings", "movies"], updating_sql.STREAM_PROFILE_RECOMMENDATIONS),
+    (
+        rankings.live_recommendations,
+        "profile_ratings",
+        ["ratings", "movies"],
+        updating_sql.STREAM_PROFILE_RECOMMENDATIONS,
+    ),
 ]
 
 

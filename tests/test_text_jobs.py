@@ -8,8 +8,9 @@ import pytest
 from reelwise.cli import main
 from reelwise.jobs import reports
 from reelwise.jobs.loading import BadLineError, load_catalog, load_profiles, load_ratings
+from reelwise.operators.recommendations import recommend
 from reelwise.sources.tables import read_table
-from reelwise.sources.text import read_numbered_lines, write_lines
+from reelwise.sources.text import read_catalog, read_numbered_lines, read_profiles, read_ratings, write_lines
 from reelwise.sources.versioned import VersionedFolder
 from tests.samples import FOUR_RATERS, FOUR_RATERS_REPORT, log_of
 from tests.support import configured, rows, stopped_before_commit
@@ -54,6 +55,13 @@ def append(path, line):
     path.write_text(f"{path.read_text()}{line}\n")
 
 
+def test_text_files_feed_the_operators_directly(spark, inputs):
+    append(inputs / "ratings.csv", "bad line")
+    ratings, movies = read_ratings(spark, f"{inputs}/ratings.csv"), read_catalog(spark, f"{inputs}/movies.csv")
+    lists = recommend(ratings, movies, read_profiles(spark, f"{inputs}/*.txt"), n=2)
+    assert rows(lists) == [("me.txt", 1, 50, "Delta (1994)", 2.0), ("me.txt", 2, 30, "Gamma (1992)", 1.5)]
+
+
 def test_every_rating_line_ends_in_the_table_or_the_quarantine(spark, source, tmp_path):
     (source / "a b+c.csv").write_bytes(b"user,movie,rating\r\n01,2,3.5\r\n1,2\r\n1,2,NaN,4\r\n")
     (source / "z.csv.gz").write_bytes(gzip.compress(b"1,3, 4 ,77,web"))
@@ -100,7 +108,12 @@ def test_a_profile_ends_at_its_first_bad_line_and_is_reported(spark, source, tmp
     (source / "cut.txt").write_text("0,9,5\n0,8,4\n\n0,7,3\noops\n")
     (source / "whole.txt").write_text("0,3,1\n0,3,2")
     loaded = load_profiles(spark, str(source), str(tmp_path / "table"))
-    assert rows(loaded.rows) == [("cut.txt", 0, 9, 5), ("cut.txt", 1, 8, 4), ("whole.txt", 0, 3, 1), ("whole.txt", 1, 3, 2)]
+    assert rows(loaded.rows) == [
+        ("cut.txt", 0, 9, 5),
+        ("cut.txt", 1, 8, 4),
+        ("whole.txt", 0, 3, 1),
+        ("whole.txt", 1, 3, 2),
+    ]
     report = VersionedFolder(spark, str(tmp_path / "table")).latest().part_path("cut_short")
     assert rows(spark.read.parquet(report)) == [("cut.txt", 3, "", "short")]
 
