@@ -23,7 +23,7 @@ def rank_per_group(frame: DataFrame, group: Sequence[str], order: Order, name: s
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int, name: str = "rank") -> DataFrame:
     """Keep and number the first ``limit`` rows of each group.
 
-    Spark applies the limit in every input partition before it shuffles, so a group may be of any size.
+    Spark applies a limit below 1000 in every input partition before it shuffles, so a group may be of any size.
     """
     return rank_per_group(frame, group, order, name).where(f"`{name}` <= {limit:d}")
 

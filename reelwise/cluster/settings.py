@@ -8,7 +8,7 @@ TASK_ROWS = "spark.reelwise.taskRows"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that may be copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
 def task_rows(spark: SparkSession) -> int:

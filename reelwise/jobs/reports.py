@@ -20,7 +20,7 @@ from reelwise.operators.profiles import similarity_matrix_shape
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
 from reelwise.operators.similarity import CenteredMatrix
 from reelwise.sources.reports import write_genre_report, write_recommendation_lists
-from reelwise.sources.versioned import QUARANTINE, Version, VersionedFolder
+from reelwise.sources.versioned import QUARANTINE, ROWS, Version, VersionedFolder
 
 RATINGS_FILE = "ratings.csv"
 CATALOG_FILE = "movies.csv"
@@ -64,30 +64,39 @@ def recommendation_report(
 ) -> DataFrame:
     """Write ``n`` titled recommendations per profile file; returns ``(file_name, rank, movie_id, prediction, line)``.
 
-    Each run is a new version of ``output_dir`` with the text ``lists``, the quarantine, and the sizes of the rating
-    and similarity matrices. With ``strict``, a bad rating or catalog line or a repeated user and movie fails the run.
+    Each run is a new version of ``output_dir`` with the text ``lists``, their rows, the quarantine, and the sizes of
+    the rating and similarity matrices. With ``strict``, a bad rating or catalog line or a repeated user and movie
+    fails the run.
     """
-    ratings, catalog, profiles = in_parallel(
+
+    def load_matrix() -> tuple[Loaded, CenteredMatrix]:
+        loaded = load_ratings(spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict)
+        return loaded, CenteredMatrix.of_ratings(loaded.rows, strict)
+
+    (ratings, matrix), catalog, profiles = in_parallel(
         spark,
-        partial(load_ratings, spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict),
+        load_matrix,
         partial(load_catalog, spark, f"{input_dir}/{CATALOG_FILE}", scratch_path(spark, "catalog"), strict),
         partial(load_profiles, spark, profiles_path, scratch_path(spark, "profiles")),
     )
-    matrix = CenteredMatrix.of_ratings(ratings.rows, strict)
-    slots = profiles.rows.withColumnRenamed("file_name", "profile_id")
-    titled = attach_titles(Scorer.of_matrix(slots, matrix).top_predictions(k, n), first_titles(catalog.rows))
-    lines = titled.withColumn("line", recommendation_line())
-    lines = materialize(lines.selectExpr("profile_id AS file_name", "rank", "movie_id", "prediction", "line"))
+    scorer = Scorer.of_matrix(profiles.rows.withColumnRenamed("file_name", "profile_id"), matrix)
     with VersionedFolder(spark, output_dir).new_version("run") as run:
-        in_parallel(
+        lines, *_ = in_parallel(
             spark,
-            partial(write_recommendation_lists, lines, f"{run.path}/{LISTS}"),
-            partial(_keep_bad_lines, run, ratings, catalog, profiles),
-            partial(_report_sizes, run, matrix, slots),
+            lambda: _write_lists(run, attach_titles(scorer.top_predictions(k, n), first_titles(catalog.rows))),
+            lambda: _keep_bad_lines(run, ratings, catalog, profiles),
+            lambda: _report_sizes(run, matrix, scorer.slots),
         )
     return lines
 
 
+def _write_lists(run: Version, titled: DataFrame) -> DataFrame:
+    printed = titled.withColumn("line", recommendation_line())
+    lines = run.write(ROWS, printed.selectExpr("profile_id AS file_name", "rank", "movie_id", "prediction", "line"))
+    write_recommendation_lists(lines, f"{run.path}/{LISTS}")
+    return lines
+
+
 def _keep_bad_lines(run: Version, *inputs: Loaded) -> None:
     run.write(QUARANTINE, reduce(DataFrame.unionByName, (loaded.quarantine for loaded in inputs)))
 

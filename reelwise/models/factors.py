@@ -162,7 +162,7 @@ class FactorTrainer:
         )
         biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
         users = with_row_number(biases, ["user_id"], "number")
-        residuals = lookup_join(offsets, users, "user_id", hot_keys=False).selectExpr(
+        residuals = shuffle_join(offsets, users, "user_id").selectExpr(
             f"IF(number <= {_MAX_USERS}, int(number), raise_error('ALS takes at most {_MAX_USERS} users')) AS user",
             "item",
             "float(offset - bias) AS rating",

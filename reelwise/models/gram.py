@@ -54,10 +54,10 @@ class Gram(ABC, Generic[Panel]):
         """``hstack(panels) @ weights``."""
 
 
-def gram_of(entries: DataFrame, n_entries: int, n_movies: int, n_columns: int) -> Gram:
-    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, for a solver that holds ``n_columns`` at once."""
+def gram_of(entries: DataFrame, n_entries: int, n_movies: int, width: int = 1) -> Gram:
+    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B`` and panels of ``width`` columns."""
     spark = entries.sparkSession
-    if 8 * n_movies * n_columns <= broadcast_bytes(spark):
+    if 8 * n_movies * (1 + width) <= broadcast_bytes(spark):
         return _BroadcastGram(entries, shard_count(spark, n_entries), n_movies)
     return _JoinGram(entries, n_movies)
 
@@ -109,10 +109,11 @@ class _BroadcastGram(Gram[np.ndarray]):
         return total.reshape(-1, self.n_movies).T
 
     def inner(self, panels: Sequence[np.ndarray], other: np.ndarray) -> np.ndarray:
-        return np.hstack(panels).T @ other
+        return np.vstack([panel.T @ other for panel in panels])
 
     def combine(self, panels: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
-        return np.hstack(panels) @ weights
+        cuts = np.cumsum([panel.shape[1] for panel in panels[:-1]], dtype=int)
+        return sum(panel @ part for panel, part in zip(panels, np.vsplit(weights, cuts)))
 
 
 def _pack(entries: pa.Table) -> Iterator[Columns]:

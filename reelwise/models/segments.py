@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.operators.catalog import distinct_genres
@@ -39,7 +39,7 @@ def taste_clusters(mixes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, Data
     """
     mixes = materialize(mixes)
     members = materialize(_assign_clusters(mixes, k))
-    labelled = lookup_join(mixes, members, "user_id", hot_keys=False)
+    labelled = shuffle_join(mixes, members, "user_id")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
     totals = labelled.groupBy("cluster", "genre").agg(F.sum("share").alias("total")).join(sizes, "cluster")
     clusters = materialize(totals.selectExpr("cluster", "n_users", "genre", "total / n_users AS mean_share"))

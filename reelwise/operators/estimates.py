@@ -16,6 +16,8 @@ from reelwise.operators.similarity import cosine_pairs
 
 PERCENTS = (25, 50, 75, 90, 99)
 
+_STRETCHES = 512
+
 
 def genre_audience(ratings: DataFrame, movies: DataFrame, log_buckets: int = 14) -> DataFrame:
     """``(genre, period, n_users)``: distinct raters per UTC year and for 'all' time, by HyperLogLog.
@@ -40,17 +42,21 @@ def activity_quantiles(stats: DataFrame, percents: Sequence[int] = PERCENTS, acc
 def heavy_keys(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     """``(kind, id, n_ratings)`` of every movie and user with ``share`` of the log, and none with under half of that.
 
-    One scan fills two frequent-item sketches, whose counts are off by less than a quarter of ``share``.
+    One scan fills a frequent-item sketch per kind for each of a fixed number of stretches of the log. Their
+    counts are added up, and are then off by less than a quarter of ``share``.
     """
-    listed, tracked = ceil(2 / share), ceil(16 / share)
-    sketches = usable(ratings).selectExpr(
-        "count(*) AS n_all",
-        f"approx_top_k(movie_id, {listed}, {tracked}) AS movies",
-        f"approx_top_k(user_id, {listed}, {tracked}) AS users",
+    tracked = ceil(16 / share)
+    stretches = usable(ratings).withColumn("stretch", F.spark_partition_id() % _STRETCHES).groupBy("stretch")
+    sketches = stretches.agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"approx_top_k(movie_id, {tracked}, {tracked}) AS movies"),
+        F.expr(f"approx_top_k(user_id, {tracked}, {tracked}) AS users"),
     )
-    kinds = sketches.selectExpr("n_all", "stack(2, 'movie', movies, 'user', users) AS (kind, counts)")
-    keys = kinds.selectExpr("n_all", "kind", "inline(counts) AS (id, n_ratings)")
-    return keys.where(F.col("n_ratings") >= F.col("n_all") * (0.75 * share)).drop("n_all")
+    sketches = materialize(sketches)
+    kinds = sketches.selectExpr("stack(2, 'movie', movies, 'user', users) AS (kind, counts)")
+    counts = kinds.selectExpr("kind", "inline(counts) AS (id, n)")
+    keys = counts.groupBy("kind", "id").agg(F.sum("n").alias("n_ratings"))
+    return keys.where(F.col("n_ratings") >= sketches.agg(F.sum("n")).scalar() * (0.75 * share))
 
 
 def strongly_similar_movies(

@@ -112,4 +112,4 @@ def similarity_row(deviations: DataFrame, movie_id: int) -> DataFrame:
     raters = deviations.where(F.col("movie_id") == movie_id).select("user_id", "deviation")
     others = deviations.where(F.col("movie_id") != movie_id)
     anchors = others.selectExpr("user_id", "movie_id AS anchor_id", "deviation AS anchor_deviation")
-    return similarity_of(lookup_join(anchors, raters, "user_id", hot_keys=False), ["anchor_id"])
+    return similarity_of(shuffle_join(anchors, raters, "user_id"), ["anchor_id"])

@@ -13,5 +13,7 @@ def session_builder(name: str = "reelwise") -> SparkSession.Builder:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # Arrow batches stay bounded by their row count. A byte limit is checked per row and halves the throughput.
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1))
+        # Passes and micro-batches repeat the same stages, which should be compiled only once.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

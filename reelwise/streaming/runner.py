@@ -2,14 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.sources.versioned import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the users and never expires, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -35,19 +43,18 @@ class LiveTable:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs a batch ``every`` interval, or that ends after what has arrived if that is None.
-
-    State grows with the users and never expires, so it is kept on disk unless the session names a state store.
-    """
+    """Start a query that runs a batch ``every`` interval, or that ends after what has arrived if that is None."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", checkpoint)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    # A query copies the session's settings as it starts, so the session can be left as it was.
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def for_each_batch(

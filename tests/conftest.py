@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from reelwise.cluster.settings import BROADCAST_BYTES, TASK_ROWS
 from reelwise.session import session_builder
 from tests import samples
-from tests.support import configured
+from tests.support import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +46,5 @@ def empty_data(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that small tables take the paths meant for huge ones: many tiles and no broadcast."""
-    with configured(spark, {BROADCAST_BYTES: "0", TASK_ROWS: "150", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, AS_IF_HUGE):
         yield

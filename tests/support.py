@@ -6,8 +6,12 @@ import duckdb
 import pytest
 
 from reelwise.cluster import files
+from reelwise.cluster.settings import BROADCAST_BYTES, TASK_ROWS
 from reelwise.sources.tables import SCHEMAS
 
+# Limits so low that small tables take the paths meant for huge ones: many tiles and no broadcast.
+AS_IF_HUGE = {BROADCAST_BYTES: "0", TASK_ROWS: "150", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def configured(spark, settings):

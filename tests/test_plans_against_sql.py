@@ -1,36 +1,44 @@
 """Every query that has a SQL statement returns what that statement returns."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
-
-AREAS = ["activity", "matrices", "recommending", "quality", "text_files", "updating"]
+from reelwise.cli import named_queries
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured
 
 
 def _stated_queries():
-    for area in AREAS:
-        plans, statements = import_module(f"reelwise.plans.{area}"), import_module(f"reelwise.plans.{area}_sql")
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in named_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
+            yield name, (query, statement)
 
 
-every_query = pytest.mark.parametrize("query, statement", list(_stated_queries()))
+STATED = dict(_stated_queries())
+CONDITIONS = {
+    "sample_data": ("small_data", {}),
+    "odd_rows_in_many_small_tasks": ("odd_data", AS_IF_HUGE),
+    "empty_tables": ("empty_data", {}),
+}
 
 
-@every_query
-def test_on_sample_data(spark, small_data, query, statement):
-    assert_matches_sql(query(spark, small_data), small_data, statement)
+@pytest.fixture(scope="module", params=CONDITIONS)
+def comparisons(spark, request):
+    """The finished comparison of each selected query. They run side by side, as one alone leaves most cores idle."""
+    data, settings = CONDITIONS[request.param]
+    data_dir = request.getfixturevalue(data)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(query, statement):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
-@every_query
-def test_on_odd_rows_in_many_small_tasks(spark, odd_data, as_if_huge, query, statement):
-    assert_matches_sql(query(spark, odd_data), odd_data, statement)
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *STATED[name]) for name in sorted(selected)}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_data, query, statement):
-    assert_matches_sql(query(spark, empty_data), empty_data, statement)
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
