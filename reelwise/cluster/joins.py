@@ -23,10 +23,10 @@ def _value_bytes(field: StructField) -> str:
     return "8"
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, strings and numeric arrays, from one scan."""
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The rows and the bytes in memory of a table of numbers, strings and numeric arrays, from one scan."""
     row_bytes = " + ".join(["16", *map(_value_bytes, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return tuple(table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -63,7 +63,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self.is_small = measured_bytes(table) <= broadcast_bytes(table.sparkSession)
+        self.n_rows, n_bytes = _measure(table)
+        self.is_small = n_bytes <= broadcast_bytes(table.sparkSession)
 
     def join(self, facts: DataFrame, on: Keys, how: str = "inner", hot_keys: bool = True) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is inner, left, left_semi or left_anti.

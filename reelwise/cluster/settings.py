@@ -27,8 +27,9 @@ def pieces(total: int, size: int) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks for ``n_rows``, and one per core at least."""
-    return max(core_count(spark), pieces(n_rows, task_rows(spark)))
+    """Enough tasks for ``n_rows``, and equally many for every core."""
+    cores = core_count(spark)
+    return cores * pieces(n_rows, cores * task_rows(spark))
 
 
 def shard_count(spark: SparkSession, n_rows: int) -> int:

@@ -1,6 +1,7 @@
 """Run a NumPy step on tiles: pieces of bounded size that Spark cuts from one or more tables."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,9 +23,10 @@ _BATCH_ROWS = 1 << 15
 _BUNDLE_ROWS = 1 << 18
 
 
-def bucket(column: str, n_buckets: int) -> Column:
-    """A value's hash bucket, from 0. It is independent of the hash that Spark shuffles by."""
-    return F.expr(f"CAST(pmod(xxhash64({column}), {n_buckets}) AS INT)")
+def bucket(key: str | Sequence[str], n_buckets: int) -> Column:
+    """The hash bucket, from 0, of one or several columns. It is independent of the hash that Spark shuffles by."""
+    columns = key if isinstance(key, str) else ", ".join(key)
+    return F.expr(f"int(pmod(xxhash64({columns}), {n_buckets}))")
 
 
 def each_of(count: int) -> Column:
@@ -32,15 +34,18 @@ def each_of(count: int) -> Column:
     return F.expr(f"explode(sequence(0, {count - 1}))")
 
 
+@dataclass(frozen=True)
 class Grid:
-    """Tiles for work on people by movies: people are hashed into shards and movies into blocks.
+    """Tiles for work on people by movies: the columns ``person`` are hashed into shards, and movies into blocks."""
 
-    ``person`` is the column that identifies one, or several separated by commas.
-    """
+    person: Sequence[str]
+    n_shards: int
+    n_blocks: int
 
-    def __init__(self, person: str, n_shards: int, n_blocks: int):
-        self.person, self.n_shards, self.n_blocks = person, n_shards, n_blocks
-        self.n_tiles = n_shards * n_blocks
+    @property
+    def n_tiles(self) -> int:
+        """One per shard and block."""
+        return self.n_shards * self.n_blocks
 
     def by_person(self, frame: DataFrame) -> DataFrame:
         """Send each row to all tiles of its person."""
@@ -78,11 +83,17 @@ def map_tiles(step: Callable[..., Iterable[Columns]], schema: str, n_tiles: int,
             outputs = step(**_separate(pa.Table.from_batches(received), columns))
             yield from _joined((pa.record_batch(dict(output)) for output in outputs), _BATCH_ROWS)
 
-    frames = list(inputs.values())
-    if len(frames) > 1:
-        frames = [frame.withColumn("_input", F.lit(number)) for number, frame in enumerate(frames)]
-    rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-    return rows.repartitionById(n_tiles, "tile").drop("tile").mapInArrow(run, schema)
+    return _together(list(inputs.values())).repartitionById(n_tiles, "tile").drop("tile").mapInArrow(run, schema)
+
+
+def _together(frames: list[DataFrame]) -> DataFrame:
+    if len(frames) == 1:
+        return frames[0]
+    tagged = [frame.withColumn("_input", F.lit(number)) for number, frame in enumerate(frames)]
+    rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
+    # Spark takes quadratic time to hand a run of null arrays to Arrow, so other inputs' arrays are left empty instead.
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    return rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in arrays})
 
 
 def _separate(rows: pa.Table, columns: Mapping[str, list[str]]) -> dict[str, pa.Table]:

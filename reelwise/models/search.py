@@ -28,7 +28,7 @@ def best_products(queries: DataFrame, movies: DataFrame, excluded: DataFrame, n:
     """
     spark = queries.sparkSession
     n_blocks = pieces(movies.count() * _BLOCK_SHARE, task_rows(spark))
-    grid = Grid("query_id", shard_count(spark, queries.count() * n), n_blocks)
+    grid = Grid(["query_id"], shard_count(spark, queries.count() * n), n_blocks)
     products = map_tiles(
         partial(_search_tile, n=n, slack=10.0**-places),
         "query_id bigint, movie_id bigint, product double",
@@ -57,5 +57,6 @@ def _search_tile(queries: pa.Table, movies: pa.Table, excluded: pa.Table, n: int
         products = query_vectors[top : top + height] @ movie_vectors.T
         first, last = barred.searchsorted([top * width, (top + height) * width])
         products.ravel()[barred[first:last] - top * width] = -np.inf
-        row, column = np.nonzero(products > np.partition(products, nth, axis=1)[:, [nth]] - slack)
+        in_the_running = products > np.partition(products, nth, axis=1)[:, [nth]] - slack
+        row, column = np.divmod(np.flatnonzero(in_the_running), width)
         yield {"query_id": query_ids[top + row], "movie_id": movie_ids[column], "product": products[row, column]}

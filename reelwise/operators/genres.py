@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join, shuffle_join
+from reelwise.cluster.joins import Lookup, lookup_join, shuffle_join
 from reelwise.cluster.ranking import top_per_group
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.formatting import genre_line, leader_entry
@@ -42,8 +42,9 @@ def top_users_per_genre(stats: DataFrame, k: int = LEADERS, by: Sequence[str] =
 
 def attach_user_stats(leaders: DataFrame, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Complete a leaderboard with each leader's overall count and mean. Nobody else's ratings are shuffled."""
-    own_ratings = lookup_join(usable(ratings), materialize(leaders), [*by, "user_id"])
-    return own_ratings.groupBy(*leaders.columns).agg(*count_sum_mean("total")).select(*by, *LEADERBOARD_COLUMNS)
+    board, key = Lookup(materialize(leaders)), [*by, "user_id"]
+    totals = user_stats(board.join(usable(ratings), key, "left_semi"), by)
+    return board.join(totals, key, hot_keys=False).select(*by, *LEADERBOARD_COLUMNS)
 
 
 def genre_top_users(ratings: DataFrame, movies: DataFrame, k: int = LEADERS, by: Sequence[str] = ()) -> DataFrame:

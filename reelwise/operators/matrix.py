@@ -14,6 +14,9 @@ from reelwise.operators.ratings import GUEST_USER, usable
 
 USERS_PER_BLOCK = 100_000
 
+# The mean of equal ratings such as 3.3 can miss them by this share, which a cosine would blow up to 1 or -1.
+_ROUNDING_NOISE = 1e-12
+
 
 def rating_matrix(ratings: DataFrame, strict: bool = False) -> DataFrame:
     """The cells ``(movie_id, user_id, rating, n_rows, last_ts)``; the last two describe the pair's log rows.
@@ -57,7 +60,8 @@ def with_deviations(cells: DataFrame) -> DataFrame:
     ``deviation`` is null for zero cells, for the guest account and for users whose mean is not positive.
     """
     mean = F.expr("avg(nullif(rating, 0D))").over(Window.partitionBy("user_id"))
-    deviation = f"IF(user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0, rating - user_mean, NULL)"
+    difference = f"IF(abs(rating - user_mean) < {_ROUNDING_NOISE} * user_mean, 0D, rating - user_mean)"
+    deviation = f"IF(user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0, {difference}, NULL)"
     return cells.withColumn("user_mean", mean).withColumn("deviation", F.expr(deviation))
 
 

@@ -10,7 +10,7 @@ from reelwise.functions.numeric import SIMILARITY_PLACES, rounded
 from reelwise.operators.catalog import attach_titles, distinct_genres, movie_titles
 from reelwise.operators.profiles import profile_anchors, profile_slots
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
-from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, similarity_row
+from reelwise.operators.similarity import UNDEFINED, CenteredMatrix
 
 RECOMMENDATIONS = "profile_id bigint, rank int, movie_id bigint, title string, prediction double"
 PROFILE_LENGTH = 15
@@ -33,10 +33,12 @@ def titled_lists(lists: DataFrame, titles: DataFrame) -> DataFrame:
 def similarity_lookup(slots: DataFrame, matrix: CenteredMatrix, movie_id: int) -> DataFrame:
     """``(profile_id, anchor_id, sim)`` of one movie in each profile where it is a candidate; -2 where undefined."""
     is_the_movie = F.col("movie_id") == movie_id
-    anchors = profile_anchors(slots, matrix.movies).where(matrix.movies.where(is_the_movie).exists())
+    if_rated = matrix.movies.where(is_the_movie)
+    anchors = profile_anchors(slots, matrix.movies).where(if_rated.exists())
     have_seen_it = slots.where(is_the_movie).select("profile_id").distinct()
     open_anchors = shuffle_join(anchors, have_seen_it, "profile_id", "left_anti")
-    looked_up = lookup_join(open_anchors, materialize(similarity_row(matrix.deviations, movie_id)), "anchor_id", "left")
+    row = matrix.similarities_to(if_rated).selectExpr("movie_id AS anchor_id", "sim")
+    looked_up = lookup_join(open_anchors, materialize(row), "anchor_id", "left")
     return looked_up.select("profile_id", "anchor_id", F.coalesce("sim", F.lit(UNDEFINED)).alias("sim"))
 
 

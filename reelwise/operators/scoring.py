@@ -145,7 +145,7 @@ class Scorer:
         limit = task_rows(spark)
         n_blocks = max(pieces(n_movies * n_anchors, limit), min(core_count(spark), pieces(n_movies, 256)))
         n_shards = max(pieces(n_slots * pieces(n_movies, n_blocks), _REUSE * limit), pieces(n_slots, limit))
-        return Grid("profile_id, stretch", n_shards, n_blocks)
+        return Grid(["profile_id", "stretch"], n_shards, n_blocks)
 
 
 def _as_slots(anchors: DataFrame) -> DataFrame:

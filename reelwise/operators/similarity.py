@@ -25,6 +25,9 @@ SIMILARITY_MATRIX = "movie_a bigint, movie_b bigint, n_common bigint, sim double
 # Stands for an undefined similarity in exports that have no nulls.
 UNDEFINED = -2.0
 
+# Up to this many anchors, as in a single profile, a join is cheaper than the tiled product.
+JOINED_ANCHORS = 24
+
 
 def adjusted_cosine() -> Column:
     """The similarity from the columns ``xy``, ``xx`` and ``yy``."""
@@ -58,6 +61,8 @@ class CenteredMatrix:
         """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors`` to all other movies with
         a common user. A pair is computed once, however many rows name its movies."""
         distinct = anchor_lookup(anchors)
+        if distinct.n_rows <= JOINED_ANCHORS:
+            return cosines_by_join(self.deviations, distinct)
         return from_anchors(cosine_pairs(self.deviations, distinct), distinct)
 
 
@@ -107,9 +112,9 @@ def similarity_of(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:
     return sums.select(*pair, "n_common", adjusted_cosine().alias("sim"))
 
 
-def similarity_row(deviations: DataFrame, movie_id: int) -> DataFrame:
-    """``(anchor_id, n_common, sim)`` of one movie to each other movie with a common user."""
-    raters = deviations.where(F.col("movie_id") == movie_id).select("user_id", "deviation")
-    others = deviations.where(F.col("movie_id") != movie_id)
-    anchors = others.selectExpr("user_id", "movie_id AS anchor_id", "deviation AS anchor_deviation")
-    return similarity_of(shuffle_join(anchors, raters, "user_id"), ["anchor_id"])
+def cosines_by_join(deviations: DataFrame, anchors: Lookup) -> DataFrame:
+    """``(anchor_id, movie_id, n_common, sim)`` for a few ``anchors``: a deviation meets at most one row per anchor."""
+    of_anchors = anchors.join(deviations, "movie_id", "left_semi")
+    of_anchors = of_anchors.selectExpr("user_id", "movie_id AS anchor_id", "deviation AS anchor_deviation")
+    aligned = shuffle_join(of_anchors, deviations, "user_id").where("movie_id != anchor_id")
+    return similarity_of(aligned, ["anchor_id", "movie_id"])

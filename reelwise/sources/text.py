@@ -79,7 +79,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", *split).agg(F.max("_row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*split))
     shifts = splits.select(*split, (last_line - F.col("last_row")).alias("_shift"))
-    return lookup_join(lines, shifts, split).selectExpr("file_name", "_row + _shift AS line_no", "raw_line")
+    shifted = lookup_join(lines, materialize(shifts), split)
+    return shifted.selectExpr("file_name", "_row + _shift AS line_no", "raw_line")
 
 
 def _with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -117,7 +118,7 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
     """Type profile files and add each line's ``pos``, from 0. A file ends at its first bad line."""
     typed = parse_ratings(numbered_lines)
     ends = typed.where("reason IS NOT NULL").groupBy("file_name").agg(F.min("line_no").alias("_end"))
-    ended = lookup_join(typed, ends, "file_name", "left")
+    ended = lookup_join(typed, materialize(ends), "file_name", "left")
     return ended.withColumns(
         {"pos": F.expr("int(line_no - 1)"), "reason": F.expr(f"IF(line_no > _end, '{AFTER_BAD_LINE}', reason)")}
     ).drop("_end", "user_id", "ts")

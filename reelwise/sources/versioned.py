@@ -136,6 +136,8 @@ class ChangeTable(VersionedFolder, ABC):
 
     @contextmanager
     def new_version(self, label: str) -> Iterator[Version]:
+        if label == _WHOLE:
+            raise ValueError(f"the label {label!r} is reserved")
         if len(self._live_versions()) >= self._compact_after:
             self.compact()
         with super().new_version(label) as version:
@@ -154,6 +156,9 @@ class ChangeTable(VersionedFolder, ABC):
         """The complete versions that hold changes, oldest first."""
         return [version for version in self.versions() if version.label != _WHOLE]
 
+    def find(self, label: str) -> Version | None:
+        return None if label == _WHOLE else super().find(label)
+
     def stored_row_count(self) -> int:
         """How many rows a read has to combine, from the files' metadata."""
         return self._scan(self._live_versions(), self.schema).count()

@@ -1,25 +1,20 @@
 """Live rankings: the genre leaderboard, the weekly trending charts and personal recommendations."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelwise.cluster.joins import Lookup, lookup_join
-from reelwise.cluster.ranking import top_per_group
 from reelwise.cluster.scratch import materialize
-from reelwise.functions.dates import utc_week
 from reelwise.operators.catalog import movie_genres, movie_titles
 from reelwise.operators.genres import LEADERBOARD, LEADERS
 from reelwise.operators.profiles import profile_slots
-from reelwise.operators.ratings import usable
 from reelwise.operators.recommendations import RECOMMENDATIONS, titled_lists
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
 from reelwise.operators.similarity import CenteredMatrix
 from reelwise.operators.tallies import advance_leaderboard, rating_tallies
+from reelwise.operators.trends import CHART_LENGTH, trending_charts, weekly_counts
 from reelwise.sources.versioned import ROWS, KeyedTable, MergeTable, VersionedFolder
 from reelwise.streaming.runner import LiveTable, for_each_batch, pass_over, upsert_once
 
-CHART_LENGTH = 10
-
 _CHARTS = "week_start date, rank int, movie_id bigint, n_ratings bigint, n_before bigint"
 _SLOTS = "profile_id bigint, pos int, movie_id bigint, rating double"
 
@@ -48,8 +43,7 @@ def live_trending_movies(ratings: DataFrame, path: str, every: str | None = None
     A rating, however late, changes the chart of its own week and of the next. Only those are published again.
     """
     spark = ratings.sparkSession
-    dated = usable(ratings).withColumn("week_start", utc_week("ts")).where("week_start IS NOT NULL")
-    weekly = dated.groupBy("week_start", "movie_id").agg(F.count("*").alias("n_ratings"))
+    weekly = weekly_counts(ratings)
     counts = KeyedTable(spark, f"{path}/counts", weekly.schema.toDDL(), ["week_start", "movie_id"])
     charts = KeyedTable(spark, f"{path}/table", _CHARTS, ["week_start"])
 
@@ -68,15 +62,6 @@ def _shifted(weeks: DataFrame, first: int, last: int) -> DataFrame:
     return shifts.selectExpr("date_add(week_start, 7 * shift) AS week_start").distinct()
 
 
-def trending_charts(counts: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
-    """The charts of ``(week_start, movie_id, n_ratings)`` rows, by growth over the calendar week before."""
-    earlier = F.lag(F.struct("week_start", "n_ratings")).over(Window.partitionBy("movie_id").orderBy("week_start"))
-    n_before = F.expr("IF(earlier.week_start = date_sub(week_start, 7), earlier.n_ratings, 0)")
-    rising = counts.withColumn("earlier", earlier).withColumn("n_before", n_before).where("n_ratings > n_before")
-    top = top_per_group(rising, ["week_start"], [F.expr("n_before - n_ratings"), "movie_id"], n)
-    return top.select("week_start", "rank", "movie_id", "n_ratings", "n_before")
-
-
 def live_recommendations(
     profiles: DataFrame,
     ratings: DataFrame,

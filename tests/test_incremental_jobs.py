@@ -37,8 +37,9 @@ def test_a_merge_table_remembers_its_labels_through_compactions(spark, tmp_path)
         table.add_once(label, spark.range(1, 2))
     assert rows(table.read()) == [(4,)]
     assert table.stored_row_count() == 2
-    with pytest.raises(ValueError, match="label"):
-        table.add_once("../elsewhere", spark.range(1))
+    for label in "../elsewhere", "whole":
+        with pytest.raises(ValueError, match="label"):
+            table.add_once(label, spark.range(1))
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 2, 0, 1]])

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from reelwise.functions.numeric import floor_divide, rounded
 from reelwise.functions.parsing import parse_decimal, parse_integer
 from reelwise.operators.profiles import profile_slots
 from reelwise.operators.scoring import Scorer
-from reelwise.operators.similarity import CenteredMatrix
+from reelwise.operators.similarity import JOINED_ANCHORS, CenteredMatrix
+from reelwise.plans.common_sql import CELLS, LOG, SIMS
+from reelwise.plans.inputs import matrix_of
 from tests.samples import frame, profile_of
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 few = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 user_movie_halves = st.tuples(st.integers(0, 6), st.integers(1, 12), st.integers(0, 10))
@@ -87,3 +90,11 @@ def test_predictions_are_bounded_unseen_and_independent_of_layout_and_other_prof
         assert movie not in dict(profiles[number])
         assert abs(prediction) <= max(rating for _, rating in profiles[number])
     assert predict(log[::-1] + log, profile_of(0, profiles[0])[::-1]) == [row for row in together if row[0] == 0]
+
+
+@pytest.mark.parametrize("n_anchors", [JOINED_ANCHORS, JOINED_ANCHORS + 1])
+def test_similarities_are_the_same_by_join_and_by_tiles(spark, odd_data, as_if_huge, n_anchors):
+    sims = matrix_of(spark, odd_data).similarities_to(spark.range(n_anchors).toDF("movie_id"))
+    statement = f"""WITH {LOG}, {CELLS}, {SIMS}
+        SELECT anchor_id, movie_id, n_common, sim FROM sims WHERE anchor_id BETWEEN 0 AND {n_anchors - 1}"""
+    assert_matches_sql(sims, odd_data, statement)

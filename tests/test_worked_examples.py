@@ -93,6 +93,11 @@ def test_similarity_counts_only_common_raters(spark):
     assert rows(similarity_of(co_ratings(matrix.deviations, pairs), pairs.columns)) == rows(matrix.all_pairs())
 
 
+def test_a_rater_who_rates_everything_alike_gives_no_similarity(spark):
+    matrix = CenteredMatrix.of_ratings(ratings_of(spark, {1: dict.fromkeys([1, 2, 3], 3.3)}))
+    assert rows(matrix.all_pairs()) == [(1, 2, 1, None), (1, 3, 1, None), (2, 3, 1, None)]
+
+
 def test_zeros_and_the_guest_count_in_statistics_but_not_in_similarity(spark):
     ratings = ratings_of(spark, {0: {1: 5, 2: 1}, 1: {1: 0, 2: 4}, 2: {1: -1, 2: 0.5}})
     assert rows(user_stats(ratings)) == [(0, 2, 6.0, 3.0), (1, 2, 4.0, 2.0), (2, 2, -0.5, -0.25)]
