@@ -45,8 +45,21 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new ratings files to a typed table."""
-    loaded = loading.load_ratings(spark, args.source, args.table, args.strict)
-    print(f"{loaded.rows.count()} ratings, {loaded.quarantine.count()} lines in quarantine")
+    _print_counts(loading.load_ratings(spark, args.source, args.table, args.strict))
+
+
+def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a catalog file as a typed table."""
+    _print_counts(loading.load_catalog(spark, args.source, args.table, args.strict))
+
+
+def _load_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store profile files as a typed table."""
+    _print_counts(loading.load_profiles(spark, args.source, args.table))
+
+
+def _print_counts(loaded: loading.Loaded) -> None:
+    print(f"rows: {loaded.rows.count()}, lines in quarantine: {loaded.quarantine.count()}")
 
 
 def _check_ratings(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -86,8 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     recommend = command("recommend", _recommend, "input_dir", "profiles", "output_dir")
     recommend.add_argument("--neighbors", type=int, default=NEIGHBORS, help="profile movies behind a prediction")
     recommend.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
-    load = command("load-ratings", _load_ratings, "source", "table")
-    for job in genres, recommend, load:
+    ratings = command("load-ratings", _load_ratings, "source", "table")
+    catalog = command("load-catalog", _load_catalog, "source", "table")
+    command("load-profiles", _load_profiles, "source", "table")
+    for job in genres, recommend, ratings, catalog:
         job.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
 
     command("check-ratings", _check_ratings, "source")

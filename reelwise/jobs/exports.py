@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.dates import utc_year, within_years
 from reelwise.operators.genres import LEADERBOARD, LEADERS, genre_top_users
+from reelwise.operators.matrix import rating_matrix
 from reelwise.operators.profiles import profile_anchors
 from reelwise.operators.scoring import Scorer
 from reelwise.operators.similarity import CenteredMatrix
@@ -19,6 +20,11 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
         return version.write(ROWS, rows)
 
 
+def write_rating_matrix(ratings: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Store the cells ``(movie_id, user_id, rating, n_rows)``. With ``strict``, a repeated pair fails the run."""
+    return write_snapshot(rating_matrix(ratings, strict).drop("last_ts"), path)
+
+
 def similarity_slices(spark: SparkSession, path: str) -> KeyedTable:
     """The table of similarity slices. A slice holds the similarities of one anchor to all its profile's candidates."""
     schema = "profile_id bigint, anchor_id bigint, movie_id bigint, sim double"

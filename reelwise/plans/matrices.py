@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.cluster.scratch import scratch_path
-from reelwise.jobs.exports import write_snapshot
+from reelwise.jobs.exports import write_rating_matrix, write_snapshot
 from reelwise.operators import catalog, components, estimates, likes, links, matrix
 from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table
@@ -11,7 +11,7 @@ from reelwise.sources.tables import read_table
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored movie-by-user matrix with one value per cell."""
-    return write_snapshot(cells_of(spark, data_dir).drop("last_ts"), scratch_path(spark, "matrix"))
+    return write_rating_matrix(read_table(spark, data_dir, "ratings"), scratch_path(spark, "matrix"))
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,18 +124,32 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
     ).drop("_end", "user_id", "ts")
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """``(user_id, movie_id, rating, ts)`` of the good lines of ratings files."""
-    return parse_ratings(read_lines(spark, path)).where("reason IS NULL").select("user_id", "movie_id", "rating", "ts")
+def read_ratings(spark: SparkSession, path: str, header: bool = False, strict: bool = True) -> DataFrame:
+    """``(user_id, movie_id, rating, ts)`` of ratings files. A bad line fails the job if ``strict``, else is skipped."""
+    good = _good_lines(parse_ratings(_read_body(spark, path, header)), strict)
+    return good.select("user_id", "movie_id", "rating", "ts")
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """``(movie_id, title, genres)`` of the good lines of a catalog file."""
-    return parse_catalog(read_lines(spark, path)).where("reason IS NULL").select("movie_id", "title", "genres")
+def read_catalog(spark: SparkSession, path: str, header: bool = False, strict: bool = True) -> DataFrame:
+    """``(movie_id, title, genres)`` of a catalog file. A bad line fails the job if ``strict``, else is skipped."""
+    return _good_lines(parse_catalog(_read_body(spark, path, header)), strict).select("movie_id", "title", "genres")
+
+
+def _read_body(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    return read_numbered_lines(spark, path).where("line_no > 1") if header else read_lines(spark, path)
+
+
+def _good_lines(parsed: DataFrame, strict: bool) -> DataFrame:
+    if not strict:
+        return parsed.where("reason IS NULL")
+    # Every column is guarded, or a later filter could drop a bad line before the check sees it.
+    error = F.raise_error(F.concat_ws(": ", "file_name", "reason", "raw_line"))
+    guarded = [F.when(F.isnull("reason"), F.col(name)).otherwise(error).alias(name) for name in parsed.columns]
+    return parsed.select(*guarded).where("movie_id IS NOT NULL")
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """``(profile_id, pos, movie_id, rating)`` of profile files, with the file's name as the id."""
+    """``(profile_id, pos, movie_id, rating)`` of profile files, each up to its first bad line; the id is its name."""
     kept = parse_profiles(read_numbered_lines(spark, path)).where("reason IS NULL")
     return kept.selectExpr("file_name AS profile_id", "pos", "movie_id", "rating")
 

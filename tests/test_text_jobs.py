@@ -4,10 +4,12 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reelwise.cli import main
 from reelwise.jobs import reports
 from reelwise.jobs.loading import BadLineError, load_catalog, load_profiles, load_ratings
+from reelwise.operators.ratings import user_stats
 from reelwise.operators.recommendations import recommend
 from reelwise.sources.tables import read_table
 from reelwise.sources.text import read_catalog, read_numbered_lines, read_profiles, read_ratings, write_lines
@@ -56,12 +58,19 @@ def append(path, line):
 
 
 def test_text_files_feed_the_operators_directly(spark, inputs):
-    append(inputs / "ratings.csv", "bad line")
     ratings, movies = read_ratings(spark, f"{inputs}/ratings.csv"), read_catalog(spark, f"{inputs}/movies.csv")
     lists = recommend(ratings, movies, read_profiles(spark, f"{inputs}/*.txt"), n=2)
     assert rows(lists) == [("me.txt", 1, 50, "Delta (1994)", 2.0), ("me.txt", 2, 30, "Gamma (1992)", 1.5)]
 
 
+@pytest.mark.parametrize("read, good", [(read_ratings, (1, 2, 3.0, None)), (read_catalog, (1, "2", "3"))])
+def test_a_header_fails_a_direct_read_unless_it_is_declared_or_tolerated(spark, source, read, good):
+    (source / "a.csv").write_text("first,second,third\n1,2,3\n")
+    with pytest.raises(SparkRuntimeException, match="a.csv: bad_id: first,second,third"):
+        read(spark, str(source)).select("movie_id").count()
+    assert rows(read(spark, str(source), header=True)) == rows(read(spark, str(source), strict=False)) == [good]
+
+
 def test_every_rating_line_ends_in_the_table_or_the_quarantine(spark, source, tmp_path):
     (source / "a b+c.csv").write_bytes(b"user,movie,rating\r\n01,2,3.5\r\n1,2\r\n1,2,NaN,4\r\n")
     (source / "z.csv.gz").write_bytes(gzip.compress(b"1,3, 4 ,77,web"))
@@ -174,6 +183,22 @@ def test_a_strict_recommendation_run_fails_on_bad_input(spark, inputs, tmp_path,
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "command, file_name, n_rows",
+    [("load-ratings", "ratings.csv", 13), ("load-catalog", "movies.csv", 7), ("load-profiles", "me.txt", 2)],
+)
+def test_the_load_commands_tell_what_they_kept(spark, inputs, tmp_path, capsys, command, file_name, n_rows):
+    append(inputs / file_name, "bad line")
+    assert main([command, str(inputs / file_name), str(tmp_path / "table")]) == 0
+    assert capsys.readouterr().out == f"rows: {n_rows}, lines in quarantine: 1\n"
+
+
+def test_a_strict_read_fails_even_under_an_operator_that_would_ignore_the_line(spark, inputs):
+    append(inputs / "ratings.csv", "bad line")
+    with pytest.raises(SparkRuntimeException, match="bad line"):
+        user_stats(read_ratings(spark, f"{inputs}/ratings.csv")).collect()
+
+
 def test_the_file_check_sets_the_exit_status(spark, inputs):
     assert main(["check-ratings", str(inputs / "ratings.csv")]) == 0
     append(inputs / "ratings.csv", "bad line")
