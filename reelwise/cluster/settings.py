@@ -21,6 +21,12 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions Spark hashes a shuffle into."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` it takes to hold ``total``; at least one."""
     return max(1, -(-total // size))

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import reelwise
+from reelwise.cluster.settings import shuffle_partitions
 from reelwise.functions.arrays import run_starts
 
 # Tasks carry the few functions they need, so executors work without the package installed.
@@ -29,6 +30,17 @@ def bucket(key: str | Sequence[str], n_buckets: int) -> Column:
     return F.expr(f"int(pmod(xxhash64({columns}), {n_buckets}))")
 
 
+def aligned_bucket(spark: SparkSession, key: str, n_buckets: int) -> Column:
+    """An equally even hash bucket that follows Spark's own shuffle.
+
+    If a table was written after a shuffle on ``key``, each of its files falls into a few buckets. Regrouping it then
+    moves a few large blocks per task rather than a tiny one for every bucket.
+    """
+    n_partitions = shuffle_partitions(spark)
+    position = f"pmod(hash({key}), {n_partitions}) * {n_buckets}L + pmod(xxhash64({key}), {n_buckets})"
+    return F.expr(f"int(({position}) DIV {n_partitions})")
+
+
 def each_of(count: int) -> Column:
     """Repeat a row once for each number from 0 to ``count`` - 1."""
     return F.expr(f"explode(sequence(0, {count - 1}))")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import broadcast_bytes, pieces, shard_count
-from reelwise.cluster.tiles import Columns, bucket, map_tiles
+from reelwise.cluster.tiles import Columns, aligned_bucket, map_tiles
 from reelwise.functions.arrays import to_matrix, to_vectors
 
 Panel = TypeVar("Panel")
@@ -86,7 +86,8 @@ class _BroadcastGram(Gram[np.ndarray]):
 
     def __init__(self, entries: DataFrame, n_shards: int, n_movies: int):
         self.n_movies, self._n_shards = n_movies, n_shards
-        sharded = entries.select("user_id", "movie_id", "value", bucket("user_id", n_shards).alias("tile"))
+        shard = aligned_bucket(entries.sparkSession, "user_id", n_shards)
+        sharded = entries.select("user_id", "movie_id", "value", shard.alias("tile"))
         schema = "movie_ids binary, users binary, movies binary, entries binary"
         self._blocks = materialize(map_tiles(_pack, schema, n_shards, entries=sharded))
         self._movie_ids = np.empty(0, np.int64)

@@ -48,6 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choice = F.expr(f"min_by(first_node, {order.format('first_node')})")
         merge = Lookup(materialize(ends.groupBy("end_node").agg(choice).toDF("node", "label")))
         merges.append(merge)
+        # Relabel one end and turn the edge around, twice.
         for _ in range(2):
             edges = merge.join(edges, "node").selectExpr("other AS node", "label AS other")
         edges = materialize(edges.where("node != other").distinct())

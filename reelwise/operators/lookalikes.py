@@ -35,6 +35,7 @@ def lookalike_users(
     Reported values are exact, and a pair at the threshold is missed with the small chance that the bands leave.
     Accounts with the very same movies are hashed and compared as one, and told apart only in the result.
     """
+    # A user has at most one cell per movie, which bounds these arrays.
     baskets = cells.groupBy("user_id").agg(F.expr("sort_array(collect_list(movie_id)) AS movie_ids"))
     baskets = baskets.where(f"size(movie_ids) >= {min_movies:d}")
     users = materialize(baskets.selectExpr("*", "unhex(md5(string(movie_ids))) AS set_id"))
@@ -105,7 +106,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch], bands: int, hashes_per_band: i
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash."""
+    """The SplitMix64 hash, with its published constants (Steele, Lea and Flood, OOPSLA 2014)."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import Lookup
 from reelwise.cluster.settings import pieces, task_rows
-from reelwise.cluster.tiles import Columns, bucket, bundled, each_of, map_tiles, unbundled
+from reelwise.cluster.tiles import Columns, aligned_bucket, bucket, bundled, each_of, map_tiles, unbundled
 from reelwise.functions.arrays import run_starts
 
 # An entry is shuffled once per block, while more blocks leave fewer partial sums to add up.
@@ -75,7 +75,7 @@ def pair_sums(
 def _into_tiles(rows: DataFrame, n_blocks: int, n_shards: int) -> tuple[DataFrame, int]:
     """Send the entries of a shard and block to its tile with every block. ``side`` is -1 in the lower of two
     blocks, 1 in the higher and 0 where a block meets itself. Those tiles are half the work and come last."""
-    part = bucket("group_id", n_shards) * n_blocks + bucket("item", n_blocks)
+    part = aligned_bucket(rows.sparkSession, "group_id", n_shards) * n_blocks + bucket("item", n_blocks)
     parts = bundled(rows.withColumn("part", part), "part")
     placed = parts.selectExpr("*", f"int(part DIV {n_blocks}) AS shard", f"part % {n_blocks} AS own")
     n_mixed = n_blocks * (n_blocks - 1) // 2

@@ -25,7 +25,10 @@ def profile_slots(profiles: DataFrame) -> DataFrame:
 
 
 def profile_arrays(slots: DataFrame) -> DataFrame:
-    """Each profile as parallel lists ``movie_ids`` and ``ratings`` in slot order, and their printed forms."""
+    """Each profile as parallel lists ``movie_ids`` and ``ratings`` in slot order, and their printed forms.
+
+    A row holds a whole profile, so this is for export and display. Scoring never builds these lists.
+    """
     lists = slots.groupBy("profile_id").agg(F.expr("sort_array(collect_list(struct(pos, movie_id, rating))) AS slots"))
     arrays = lists.selectExpr("profile_id", "slots.movie_id AS movie_ids", "slots.rating AS ratings")
     return arrays.withColumns(

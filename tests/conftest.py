@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         session_builder("reelwise-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that anything that leans on the session's time zone shows.

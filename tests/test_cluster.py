@@ -13,6 +13,8 @@ from reelwise.cluster.joins import Groups, Lookup
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from reelwise.cluster.settings import BROADCAST_BYTES, TASK_ROWS
+from reelwise.cluster.tiles import aligned_bucket
+from reelwise.operators.matrix import centered_ratings, rating_matrix
 from reelwise.operators.pairs import pair_sums
 from tests.support import configured, rows
 
@@ -69,6 +71,23 @@ def test_a_crowded_group_is_joined_whole_in_several_tasks(spark, fixed_partition
     assert largest_share(joined) < 0.4
 
 
+def test_aligned_buckets_are_even_and_few_per_partition(spark, fixed_partitions):
+    shuffled = spark.range(20_000).repartition("id")
+    placed = shuffled.select(F.spark_partition_id().alias("task"), aligned_bucket(spark, "id", 20).alias("bucket"))
+    assert dict(rows(placed.groupBy("bucket").count())) == pytest.approx(dict.fromkeys(range(20), 1000), rel=0.15)
+    assert max(n for _, n in rows(placed.distinct().groupBy("task").count())) == 3
+
+
+def test_a_hot_user_and_a_hot_movie_leave_the_centered_matrix_balanced(spark, fixed_partitions):
+    log = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 1, id % 5000) AS user_id",
+        "IF(id % 3 = 1, 1, pmod(xxhash64(id), 200)) AS movie_id",
+        "double(id % 5 + 1) AS rating",
+        "id AS ts",
+    )
+    assert largest_share(centered_ratings(rating_matrix(log))) < 0.15
+
+
 @pytest.mark.parametrize("n", [0, 1, 5000])
 def test_rows_are_numbered_across_partitions(spark, fixed_partitions, n):
     values = spark.range(n).selectExpr("int(id % 3 = 0) AS level", "id")
