@@ -42,3 +42,9 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", ["genre_top_users", "recommend_movies", "ranked_predictions"])
+def test_the_main_queries_on_more_data(spark, medium_data, name):
+    query, statement = STATED[name]
+    assert_matches_sql(query(spark, medium_data), medium_data, statement)
