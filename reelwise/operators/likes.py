@@ -57,11 +57,12 @@ def frequent_liked_sets(likes: DataFrame, min_users: int = MIN_USERS, min_percen
     n_users, n_likes = baskets.selectExpr("count_if(n >= 2)", "coalesce(sum(n), 0)").first()
     is_frequent = f"n_users >= {max(min_users, ceil(n_users * min_percent / 100))}"
 
+    well_liked = likes.groupBy("movie_id").agg(F.count("*").alias("n_users")).where(is_frequent)
+    likes = lookup_join(likes, materialize(well_liked), "movie_id", "left_semi")
     pairs = pair_sums(likes, "user_id", "movie_id").selectExpr("array(item_a, item_b) AS ids", "n_common AS n_users")
     levels = [materialize(pairs.where(is_frequent))]
     n_shards = shard_count(likes.sparkSession, n_likes)
-    in_a_pair = levels[0].selectExpr("explode(ids) AS movie_id").distinct()
-    bitmaps = _fan_bitmaps(lookup_join(likes, in_a_pair, "movie_id", "left_semi"), n_shards)
+    bitmaps = _fan_bitmaps(likes, n_shards)
     # A frequent set of k + 1 movies needs k + 1 frequent sets of k.
     while levels[-1].count() > len(levels) + 1:
         proposed = _larger_sets(levels[-1], levels[0]).withColumn("tile", each_of(n_shards))
@@ -87,7 +88,8 @@ def _larger_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _fan_bitmaps(likes: DataFrame, n_shards: int) -> DataFrame:
     """``(tile, movie_id, bits)``: one bit for each user of a shard, set if they like the movie."""
-    sharded = likes.withColumn("shard", bucket("user_id", n_shards)).withColumn("tile", F.col("shard"))
+    shard = bucket("user_id", n_shards)
+    sharded = likes.withColumns({"shard": shard, "tile": shard})
     return materialize(map_tiles(_pack_bits, "tile int, movie_id bigint, bits array<bigint>", n_shards, likes=sharded))
 
 
