@@ -64,3 +64,9 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application has written."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.cluster import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -32,3 +33,46 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that a job of many passes needs only for a while; a ``with`` block frees those that are left.
+
+    A table's shuffle files go as soon as it is written, so the job holds the disk of one pass rather than of all.
+    ``options`` are passed to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, **options: str):
+        self.spark = spark
+        self._options = options
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._paths)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the table is freed."""
+        path = scratch_path(self.spark, "pass")
+        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
+        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            frame.write.options(**self._options).parquet(path)
+        finally:
+            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Store a result, which lasts until the application ends."""
+        table = self.store(frame)
+        del self._paths[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned."""
+        for table in tables:
+            files.remove(self.spark, self._paths.pop(table))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import Lookup, lookup_join
-from reelwise.cluster.scratch import materialize
+from reelwise.cluster.scratch import Scratch, materialize
 
 _PASSES_BY_ID = 3
 
@@ -38,24 +38,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     collapses a well-connected graph at once. After that the order is random (Boegeholz et al., "In-database
     Connected Component Analysis", ICDE 2020), with which even a long chain needs only logarithmically many passes.
     """
-    merges = []
-    for number in count():
-        order = "{}" if number < _PASSES_BY_ID else f"xxhash64({number}, {{}})"
-        ends = edges.selectExpr(
-            "explode(array(node, other)) AS end_node",
-            f"IF({order.format('node')} < {order.format('other')}, node, other) AS first_node",
-        )
-        choice = F.expr(f"min_by(first_node, {order.format('first_node')})")
-        merge = Lookup(materialize(ends.groupBy("end_node").agg(choice).toDF("node", "label")))
-        merges.append(merge)
-        # Relabel one end and turn the edge around, twice.
-        for _ in range(2):
-            edges = merge.join(edges, "node").selectExpr("other AS node", "label AS other")
-        edges = materialize(edges.where("node != other").distinct())
-        if edges.isEmpty():
-            break
-
-    labels = merges[0].table.toDF("origin", "node")
-    for merge in merges[1:]:
-        labels = merge.join(labels, "node", "left").selectExpr("origin", "coalesce(label, node) AS node")
-    return materialize(labels.toDF("node", "label"))
+    with Scratch(edges.sparkSession) as scratch:
+        merges = []
+        for number in count():
+            merge = Lookup(scratch.store(_first_neighbors(edges, number)))
+            merges.append(merge)
+            # Relabel one end and turn the edge around, twice.
+            merged = edges
+            for _ in range(2):
+                merged = merge.join(merged, "node").selectExpr("other AS node", "label AS other")
+            merged = scratch.store(merged.where("node != other").distinct())
+            if number:
+                scratch.free(edges)
+            edges = merged
+            if edges.isEmpty():
+                break
+
+        labels = merges[0].table.toDF("origin", "node")
+        for merge in merges[1:]:
+            labels = merge.join(labels, "node", "left").selectExpr("origin", "coalesce(label, node) AS node")
+        return scratch.keep(labels.toDF("node", "label"))
+
+
+def _first_neighbors(edges: DataFrame, pass_number: int) -> DataFrame:
+    order = "{}" if pass_number < _PASSES_BY_ID else f"xxhash64({pass_number}, {{}})"
+    ends = edges.selectExpr(
+        "explode(array(node, other)) AS end_node",
+        f"IF({order.format('node')} < {order.format('other')}, node, other) AS first_node",
+    )
+    choice = F.expr(f"min_by(first_node, {order.format('first_node')})")
+    return ends.groupBy("end_node").agg(choice).toDF("node", "label")
