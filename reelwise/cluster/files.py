@@ -49,10 +49,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
+    file_system.mkdirs(target.getParent())
     if not file_system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {path}")
 

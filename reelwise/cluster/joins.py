@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import broadcast_bytes
+from reelwise.cluster.scratch import materialize_measured
+from reelwise.cluster.settings import broadcast_bytes, pieces
 
 Keys = str | Sequence[str]
 
@@ -16,17 +16,19 @@ ROWS_PER_CHUNK = 500
 
 
 def _value_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+        element = field.dataType.elementType
+        element_bytes = 16 + 8 * len(element) if isinstance(element, StructType) else 8
+        return f"24 + {element_bytes}L * coalesce(array_size(`{field.name}`), 0)"
     return "8"
 
 
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The rows and the bytes in memory of a table of numbers, strings and numeric arrays, from one scan."""
+def _measures(table: DataFrame) -> list[Column]:
+    """The rows and the bytes in memory of a table of numbers, strings and arrays of numbers or of records of them."""
     row_bytes = " + ".join(["16", *map(_value_bytes, table.schema)])
-    return tuple(table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
+    return [F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -58,14 +60,20 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner"
 class Lookup:
     """A table that is measured once, then broadcast if it is small and shuffled if it is not.
 
-    Measuring scans the table, so one that is costly to compute should be materialized first.
+    Measuring scans the table, so one that is costly to compute should be :meth:`stored` instead. A caller that
+    knows the ``size``, in rows and bytes, can pass it.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, size: Sequence[int] | None = None):
         self.table = table
-        self.n_rows, n_bytes = _measure(table)
+        self.n_rows, n_bytes = size or table.agg(*_measures(table)).first()
         self.is_small = n_bytes <= broadcast_bytes(table.sparkSession)
 
+    @classmethod
+    def stored(cls, frame: DataFrame) -> "Lookup":
+        """Compute ``frame`` once into a scratch table, and measure it on the way."""
+        return cls(*materialize_measured(frame, *_measures(frame)))
+
     def join(self, facts: DataFrame, on: Keys, how: str = "inner", hot_keys: bool = True) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is inner, left, left_semi or left_anti.
 
@@ -81,6 +89,20 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner"
     return Lookup(table).join(facts, on, how, hot_keys)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that surely have none, without shuffling ``rows``.
+
+    Each key sets one bit of a filter that is sized to the broadcast limit, however many keys there are.
+    """
+    n_words = pieces(broadcast_bytes(rows.sparkSession), 32)
+    word = F.expr(f"pmod(shiftright(xxhash64({', '.join(on)}), 6), {n_words})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({', '.join(on)}) & 63))")
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 class Groups:
     """A stored table of distinct rows, many per ``key``, for joins whose result is much larger than their input.
 
@@ -89,7 +111,7 @@ class Groups:
 
     def __init__(self, table: DataFrame, key: str, rows_per_chunk: int = ROWS_PER_CHUNK):
         chunks = table.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_chunk:d}) AS _chunks"))
-        self._crowded = Lookup(materialize(chunks.where("_chunks > 1")))
+        self._crowded = Lookup.stored(chunks.where("_chunks > 1"))
         self._key = key
         chunk = F.pmod(F.xxhash64(*table.columns), F.col("_chunks"))
         self._chunked = self._with_chunk_count(table).select(*table.columns, chunk.alias("_chunk"))

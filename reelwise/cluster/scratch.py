@@ -4,7 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelwise.cluster import files
 
@@ -35,6 +35,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with the values of some aggregates that are taken on the way rather than by another job."""
+    observation = Observation()
+    return materialize(frame.observe(observation, *aggregates)), list(observation.get.values())
+
+
 class Scratch:
     """Tables that a job of many passes needs only for a while; a ``with`` block frees those that are left.
 

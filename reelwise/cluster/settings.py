@@ -27,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def writer_count(spark: SparkSession) -> int:
+    """Tasks for writing many files. Small files are slow to create, however few their rows, so all cores take part."""
+    return max(core_count(spark), shuffle_partitions(spark))
+
+
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` it takes to hold ``total``; at least one."""
     return max(1, -(-total // size))
