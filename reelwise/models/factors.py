@@ -1,24 +1,23 @@
-"""Latent-factor models, trained with Spark's alternating least squares (ALS)."""
+"""Latent-factor models, trained by alternating least squares."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
-from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import shard_count, task_rows
+from reelwise.cluster.settings import shard_count
 from reelwise.cluster.threads import in_parallel
 from reelwise.cluster.tiles import Columns, bucket, map_tiles
 from reelwise.functions.arrays import run_starts, to_matrix, to_vectors
 from reelwise.functions.numeric import PREDICTION_PLACES, SIMILARITY_PLACES, on_star_scale, rounded
+from reelwise.models.least_squares import Objective, ShardedCells
 from reelwise.models.search import best_products
 from reelwise.operators.scoring import LIST_LENGTH
 from reelwise.sources.versioned import Version
@@ -32,7 +31,6 @@ CHOICE_CONFIDENCE = 3.0
 # A bias is a mean over the cells and this many imagined neutral ones.
 BIAS_PRIOR = 5
 
-_MAX_USERS = 2**31 - 1
 _USERS = "user_id bigint, bias double, vector array<double>"
 _MOVIES = "movie_id bigint, n_cells bigint, bias double, vector array<double>"
 
@@ -124,68 +122,38 @@ def _fit_profiles(evidence: pa.Table, penalty: float) -> Iterator[Columns]:
 
 
 class FactorTrainer:
-    """The stored cells ``(user_id, movie_id, rating)``, prepared once for any number of fits.
+    """The stored cells ``(user_id, movie_id, rating)``, prepared once for any number of fits."""
 
-    ALS wants 32-bit ids, so users and movies are numbered. It also solves each movie in a single task, so a movie
-    with more cells than a task should hold is trained as several stand-ins that share out its users. Each
-    movie deals them out differently, which keeps all stand-ins in one taste space.
-    """
-
-    def __init__(self, cells: DataFrame, cells_per_stand_in: int | None = None):
+    def __init__(self, cells: DataFrame):
         self._spark = cells.sparkSession
-        stand_ins = _stand_ins(cells, cells_per_stand_in or task_rows(self._spark))
-        totals = stand_ins.where("part = 0").selectExpr("sum(n_cells)", "sum(stars) / sum(n_cells)").first()
-        self.n_cells, self.mean = totals[0] or 0, totals[1] or 0.0
-        bias = F.expr(f"(stars - n_cells * {self.mean}D) / (n_cells + {BIAS_PRIOR})")
-        self._stand_ins = stand_ins.withColumn("bias", bias)
-        self._users, self._residuals = self._take_out_biases(cells)
+        totals = materialize(cells.groupBy("movie_id").agg(F.expr("count(*) AS n_cells"), F.expr("sum(rating) AS stars")))
+        n_movies, n_cells, stars = totals.selectExpr("count(*)", "sum(n_cells)", "sum(stars)").first()
+        self.n_cells, self.mean = n_cells or 0, stars / n_cells if n_cells else 0.0
+        movie_bias = f"(stars - n_cells * {self.mean}D) / (n_cells + {BIAS_PRIOR}) AS bias"
+        self._movies = totals.selectExpr("movie_id", "n_cells", movie_bias)
+
+        offsets = lookup_join(cells, self._movies, "movie_id")
+        offsets = offsets.selectExpr("user_id", "movie_id", f"rating - {self.mean}D - bias AS offset")
+        user_bias = F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias")
+        self._users = materialize(offsets.groupBy("user_id").agg(user_bias))
+        residuals = shuffle_join(offsets, self._users, "user_id")
+        residuals = residuals.selectExpr("user_id", "movie_id", "offset - bias AS value")
+        self._residuals = ShardedCells(residuals, self.n_cells, n_movies)
 
     def fit_ratings(self, n_factors: int = FACTORS, penalty: float = PENALTY, passes: int = PASSES) -> FactorModel:
         """A model of the stars: vectors that explain what the biases leave over."""
-        return self._fit(ALS(rank=n_factors, regParam=penalty, maxIter=passes), self._residuals, F.avg)
+        return self._fit(Objective(n_factors, penalty), passes)
 
     def fit_choices(
         self, n_factors: int = CHOICE_FACTORS, penalty: float = PENALTY, passes: int = PASSES
     ) -> FactorModel:
-        """A model of who rates what, regardless of stars (Hu, Koren and Volinsky, ICDM 2008), for ``rank_by_taste``."""
-        als = ALS(rank=n_factors, regParam=penalty, maxIter=passes, implicitPrefs=True, alpha=CHOICE_CONFIDENCE)
-        # A user chooses a movie by choosing any one of its stand-ins, so their vectors add up.
-        return self._fit(als, self._residuals.withColumn("rating", F.lit(1.0)), F.sum)
-
-    def _take_out_biases(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The numbered users with their biases, and the cells as ALS takes them, less the mean and both biases."""
-        movies = self._stand_ins.where("part = 0").select("movie_id", "item", "n_parts", "bias")
-        offsets = lookup_join(cells, movies, "movie_id").selectExpr(
-            "user_id",
-            "int(item + pmod(xxhash64(user_id, movie_id), n_parts)) AS item",
-            f"rating - {self.mean}D - bias AS offset",
-        )
-        biases = offsets.groupBy("user_id").agg(F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias"))
-        users = with_row_number(biases, ["user_id"], "number")
-        residuals = shuffle_join(offsets, users, "user_id").selectExpr(
-            f"IF(number <= {_MAX_USERS}, int(number), raise_error('ALS takes at most {_MAX_USERS} users')) AS user",
-            "item",
-            "float(offset - bias) AS rating",
-        )
-        return users, materialize(residuals)
+        """A model of who rates what, regardless of stars, for ``rank_by_taste``."""
+        return self._fit(Objective(n_factors, penalty, CHOICE_CONFIDENCE), passes)
 
-    def _fit(self, als: ALS, examples: DataFrame, reunite: Callable[[Column], Column]) -> FactorModel:
+    def _fit(self, objective: Objective, passes: int) -> FactorModel:
         spark = self._spark
         if not self.n_cells:
             return FactorModel(self.mean, spark.createDataFrame([], _USERS), spark.createDataFrame([], _MOVIES))
-        fitted = als.setSeed(0).setNumBlocks(shard_count(spark, self.n_cells)).fit(examples)
-
-        users = shuffle_join(self._users, fitted.userFactors.toDF("number", "features"), "number")
-        users = users.selectExpr("user_id", "bias", "CAST(features AS array<double>) AS vector")
-        parts = self._stand_ins.join(fitted.itemFactors.toDF("item", "features"), "item")
-        vector = F.array(*(reunite(F.col("features")[i]) for i in range(fitted.rank)))
-        movies = parts.groupBy("movie_id", "n_cells", "bias").agg(vector.alias("vector"))
+        users, movies = self._residuals.fit(objective, passes)
+        users, movies = shuffle_join(self._users, users, "user_id"), shuffle_join(self._movies, movies, "movie_id")
         return FactorModel(self.mean, *in_parallel(spark, partial(materialize, users), partial(materialize, movies)))
-
-
-def _stand_ins(cells: DataFrame, cells_each: int) -> DataFrame:
-    """A row for each ``part`` of each movie, with the movie's totals. A movie's ``item`` numbers are consecutive."""
-    totals = cells.groupBy("movie_id").agg(F.count("*").alias("n_cells"), F.sum("rating").alias("stars"))
-    parted = totals.withColumn("n_parts", F.ceil(F.col("n_cells") / cells_each))
-    parts = parted.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
-    return with_row_number(parts, ["movie_id", "part"], "item")

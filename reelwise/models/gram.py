@@ -1,10 +1,11 @@
 """Products with ``G = B'B``, where ``B`` is a sparse user-by-movie matrix that stays on the cluster.
 
-The solvers work on *panels*: matrices with a row per movie and a few columns. While a panel is small enough to
-broadcast it is a NumPy array, and a product is one scan of ``B`` without a shuffle. Beyond that it is a table,
+The solvers work on *panels*: matrices with a row per movie and a few columns. While all of a solver's panels fit the
+broadcast limit they are NumPy arrays, and a product is one scan of ``B`` without a shuffle. Beyond that each is a table,
 and a product is two joins.
 """
 
+import weakref
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
-from reelwise.cluster.scratch import materialize
+from reelwise.cluster.scratch import Scratch, materialize
 from reelwise.cluster.settings import broadcast_bytes, pieces, shard_count
 from reelwise.cluster.tiles import Columns, aligned_bucket, map_tiles
 from reelwise.functions.arrays import to_matrix, to_vectors
@@ -54,8 +55,8 @@ class Gram(ABC, Generic[Panel]):
         """``hstack(panels) @ weights``."""
 
 
-def gram_of(entries: DataFrame, n_entries: int, n_movies: int, width: int = 1) -> Gram:
-    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B`` and panels of ``width`` columns."""
+def gram_of(entries: DataFrame, n_entries: int, n_movies: int, width: int) -> Gram:
+    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, and a solver that holds ``width`` columns in all."""
     spark = entries.sparkSession
     if 8 * n_movies * (1 + width) <= broadcast_bytes(spark):
         return _BroadcastGram(entries, shard_count(spark, n_entries), n_movies)
@@ -144,25 +145,32 @@ def _multiply(blocks: pa.RecordBatch, shared: Broadcast) -> np.ndarray:
 
 
 class _JoinGram(Gram[tuple[DataFrame, int]]):
-    """A panel is a stored table ``(movie_id, vector)`` and its number of columns."""
+    """A panel is a stored table ``(movie_id, vector)`` and its number of columns; it is freed when no longer used."""
 
     def __init__(self, entries: DataFrame, n_movies: int):
         self.n_movies = n_movies
         self._entries = materialize(entries.select("user_id", "movie_id", "value"))
+        self._scratch = Scratch(entries.sparkSession)
+
+    def _stored(self, table: DataFrame) -> DataFrame:
+        stored = self._scratch.store(table)
+        view = stored.select("*")
+        weakref.finalize(view, self._scratch.free, stored).atexit = False
+        return view
 
     def panel(self, table: DataFrame) -> tuple[DataFrame, int]:
-        stored = materialize(table)
+        stored = self._stored(table)
         return stored, len(stored.first()["vector"])
 
     def table(self, panel: tuple[DataFrame, int]) -> DataFrame:
-        return panel[0]
+        return materialize(panel[0])
 
     def times(self, panel: tuple[DataFrame, int]) -> tuple[DataFrame, int]:
         table, width = panel
         weighted_sum = F.array(*(F.expr(f"sum(value * vector[{i}])") for i in range(width))).alias("vector")
         for known, wanted in ("movie_id", "user_id"), ("user_id", "movie_id"):
             joined = lookup_join(self._entries, table, known, hot_keys=known == "movie_id")
-            table = materialize(joined.groupBy(wanted).agg(weighted_sum))
+            table = self._stored(joined.groupBy(wanted).agg(weighted_sum))
         return table, width
 
     def inner(self, panels: Sequence[tuple[DataFrame, int]], other: tuple[DataFrame, int]) -> np.ndarray:
@@ -183,7 +191,7 @@ class _JoinGram(Gram[tuple[DataFrame, int]]):
                 yield pa.record_batch({"movie_id": batch["movie_id"], "vector": vectors})
 
         combined = self._side_by_side(panels)[0].mapInArrow(product, "movie_id bigint, vector array<double>")
-        return materialize(combined), weights.shape[1]
+        return self._stored(combined), weights.shape[1]
 
     @staticmethod
     def _side_by_side(panels: Sequence[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:

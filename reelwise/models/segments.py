@@ -1,9 +1,10 @@
 """Audience segments: clusters of users by the mix of genres that they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.ranking import with_row_number
@@ -13,9 +14,6 @@ from reelwise.operators.catalog import distinct_genres
 CLUSTERS = 8
 MIN_CELLS = 5
 
-# K-means copies its centers to every task. Genres beyond this many share dimensions.
-_MAX_DIMENSIONS = 1024
-
 
 def genre_mixes(cells: DataFrame, movies: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
     """``(user_id, n_cells, genre, share)`` of users with ``min_cells`` movies that have a genre; shares add up to 1."""
@@ -52,12 +50,16 @@ def taste_clusters(mixes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, Data
 
 
 def _assign_clusters(mixes: DataFrame, k: int) -> DataFrame:
+    """Every genre is a dimension of its own. A user's vector is sparse, so it costs only the genres that they rate."""
     genres = with_row_number(mixes.select("genre").distinct(), ["genre"], "number")
-    width = min(genres.count(), _MAX_DIMENSIONS)
+    width = genres.count()
     if not width:
         return mixes.selectExpr("user_id", "0 AS cluster")
-    shares = ", ".join(f"sum(IF(number % {width} = {i}, share, 0D))" for i in range(width))
-    arrays = lookup_join(mixes, genres, "genre").groupBy("user_id").agg(F.expr(f"array({shares}) AS shares"))
-    vectors = materialize(arrays).withColumn("features", array_to_vector("shares"))
+    entries = F.expr("sort_array(collect_list(struct(int(number - 1) AS place, share))) AS entries")
+    users = materialize(lookup_join(mixes, genres, "genre").groupBy("user_id").agg(entries))
+    # No built-in function makes a sparse vector, but one can be parsed from its JSON form.
+    sparse = f"struct(0 AS type, {width} AS size, entries.place AS indices, entries.share AS `values`)"
+    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT()))
+    vectors = users.withColumn("features", parsed["vector"])
     model = KMeans(k=k, seed=0, tol=1e-3, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("user_id", "cluster")

@@ -10,6 +10,8 @@ MAX_PASSES = 500
 # Columns per pass, and passes between restarts, of the eigenvalue search.
 BLOCK_WIDTH = 20
 BLOCKS_KEPT = 20
+# The panels that a step of either solver works on, beside those that it keeps.
+WORKING_PANELS = 5
 
 
 def solve(gram: Gram, right_side: DataFrame, tolerance: float = 1e-10) -> DataFrame:

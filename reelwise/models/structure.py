@@ -9,7 +9,7 @@ from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import on_star_scale
 from reelwise.models.gram import gram_of
-from reelwise.models.solvers import BLOCK_WIDTH, largest_eigenvalues, solve
+from reelwise.models.solvers import BLOCK_WIDTH, BLOCKS_KEPT, WORKING_PANELS, largest_eigenvalues, solve
 
 DAMPING = 0.85
 BIAS_PENALTY = 10.0
@@ -26,7 +26,8 @@ def _balance(edges: DataFrame, movies: DataFrame) -> DataFrame:
     """
     n_movies, n_edges = movies.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     weighted = lookup_join(edges, movies.select("movie_id", "own_weight"), "movie_id")
-    gram = gram_of(weighted.withColumn("value", F.expr("sqrt(user_weight / own_weight)")), n_edges, n_movies)
+    entries = weighted.withColumn("value", F.expr("sqrt(user_weight / own_weight)"))
+    gram = gram_of(entries, n_edges, n_movies, WORKING_PANELS)
     scaled = solve(gram, movies.selectExpr("movie_id", "target / sqrt(own_weight) AS value"))
     return movies.join(scaled, "movie_id").withColumn("x", F.expr("solution / sqrt(own_weight)"))
 
@@ -81,7 +82,8 @@ def singular_values(deviations: DataFrame, count: int = SINGULAR_VALUES) -> Data
     squares, shares = np.zeros(count), pa.nulls(count, pa.float64())
     if energy:
         width = max(count, BLOCK_WIDTH)
-        gram = gram_of(deviations.withColumn("value", F.col("deviation")), n_entries, n_movies, width)
+        entries = deviations.withColumn("value", F.col("deviation"))
+        gram = gram_of(entries, n_entries, n_movies, width * (BLOCKS_KEPT + WORKING_PANELS))
         noise = f"transform(sequence(1, {width}), i -> xxhash64(movie_id, i) / 1e19) AS vector"
         squares = largest_eigenvalues(gram, movies.selectExpr("movie_id", noise), count)
         shares = np.minimum(np.cumsum(squares) / energy, 1.0)

@@ -17,7 +17,7 @@ from reelwise.sources.tables import read_table, read_tables
 from reelwise.sources.versioned import VersionedFolder
 from tests import brute_force
 from tests.samples import log_of, odd_tables, profile_of, write_tables
-from tests.support import assert_same_rows, configured, rows
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, rows
 
 LEARNED = [
     learning.factor_profile_recommendations,
@@ -153,7 +153,7 @@ def test_next_movie_lists_beat_the_most_rated_movies(spark, medium_data, tmp_pat
     assert metrics == pytest.approx({"hit_rate": personal, "most_rated_hit_rate": popular})
 
 
-def test_movies_that_are_split_into_stand_ins_keep_their_meaning(spark):
+def test_movies_that_are_spread_over_many_shards_keep_their_meaning(spark):
     """Two camps rate all movies but one each, and disagree on every one."""
 
     def stars(user, movie):
@@ -161,13 +161,23 @@ def test_movies_that_are_split_into_stand_ins_keep_their_meaning(spark):
 
     schema = "user_id bigint, movie_id bigint, rating double"
     known = [(user, movie, stars(user, movie)) for user in range(1, 241) for movie in range(7) if movie != user % 7]
-    with configured(spark, {TASK_ROWS: "100"}):
+    with configured(spark, {TASK_ROWS: "1600"}):
         model = FactorTrainer(spark.createDataFrame(known, schema)).fit_ratings(n_factors=2)
     unknown = spark.createDataFrame([(user, user % 7, stars(user, user % 7)) for user in range(1, 241)], schema)
     assert model.movies.count() == 7
     assert rmse([guess - rating for rating, guess in rows(model.predict(unknown), "rating", "prediction")]) < 0.5
 
 
+@pytest.mark.parametrize("fit", [FactorTrainer.fit_ratings, FactorTrainer.fit_choices])
+def test_the_size_of_tasks_does_not_change_a_factor_model(spark, odd_data, fit):
+    cells = experiments.stored_opinions(read_table(spark, odd_data, "ratings"))
+    in_one_shard = fit(FactorTrainer(cells), passes=3)
+    with configured(spark, AS_IF_HUGE | {TASK_ROWS: "1600"}):
+        in_many = fit(FactorTrainer(cells), passes=3)
+    assert_same_rows(rows(in_many.movies), rows(in_one_shard.movies))
+    assert_same_rows(rows(in_many.users), rows(in_one_shard.users))
+
+
 def distances_to_means(result, data_dir):
     """Check the users and their distances, and return each user's cluster and distance to every cluster's mean."""
     genres = brute_force.genres_by_movie(data_dir)
@@ -194,6 +204,16 @@ def test_clusters_are_tight_and_their_sizes_are_written(spark, medium_data, tmp_
     assert dict(rows(written)) == Counter(row[2] for row in result)
 
 
+def test_audiences_stay_apart_among_thousands_of_genres(spark, tmp_path):
+    """Eight audiences each keep to one genre, and one user's movie has 8,192 genres, with theirs 1,024 apart."""
+    movies = [(movie, None, f"{1024 * (movie % 8):04d}") for movie in range(40)]
+    movies.append((40, None, "|".join(f"{genre:04d}" for genre in range(8192))))
+    log = {user: dict.fromkeys(range(user % 8, 40, 8), 3) for user in range(1, 1201)} | {5000: dict.fromkeys(range(41), 3)}
+    data = write_tables(tmp_path, ratings=log_of(log), movies=movies)
+    labels = {(user % 8, cluster) for user, cluster in rows(learning.user_taste_clusters(spark, data), "user_id", "cluster")[:-1]}
+    assert sorted(cluster for _, cluster in labels) == list(range(8))
+
+
 def test_clusters_of_odd_rows(spark, odd_data, as_if_huge):
     distances_to_means(rows(learning.user_taste_clusters(spark, odd_data)), odd_data)
 
