@@ -1,88 +1,110 @@
-"""Rating campaigns: waves of throwaway accounts that push or sink one movie."""
+"""Rating campaigns: waves of throwaway accounts that push or sink movies."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
-from reelwise.cluster.scratch import materialize
+from reelwise.cluster.joins import Lookup, lookup_join, shuffle_join
+from reelwise.cluster.scratch import Scratch, materialize
 from reelwise.functions.dates import utc_week
 from reelwise.operators.ratings import GUEST_USER, usable
 
+_WEEK = ["movie_id", "direction", "week"]
+
 
 @dataclass(frozen=True)
 class CampaignRules:
-    """What makes a vote suspect, and when a week of such votes on a movie is a campaign."""
+    """What makes a week of extreme votes a burst, an account suspect, and a run of bursts a campaign."""
 
-    max_movies: int = 2
-    """An account with more rated movies than this is no throwaway."""
     push_from: float = 4.5
     sink_up_to: float = 1.0
-    min_accounts: int = 5
-    """The suspect votes that a week needs in one direction."""
     min_surge: float = 2.0
-    """How many times the movie's median weekly number of voters they must be, or else ..."""
+    """A burst has this many times the movie's median weekly votes in its direction, and at least so many, or else ..."""
     min_dominance: float = 0.9
-    """... what share of all who voted in that week, which catches a movie that has no quiet weeks."""
+    """... this share of all who voted in that week, which catches a movie that has no quiet weeks."""
+    min_burst_share: float = 0.5
+    """An account is suspect if this share of its votes lies in bursts, on however many movies, or else ..."""
+    min_padded_share: float = 0.1
+    """... this share, if the others are filler: cast in no other weeks than those."""
+    min_accounts: int = 5
+    """The suspect votes that the first week of a campaign needs."""
     min_share: float = 0.25
-    """The share of that week's voters that they must be in any case. A premiere draws regular raters too."""
+    """The share of that week's voters that they must be. A premiere draws regular raters too."""
 
 
 def detect_rating_campaigns(ratings: DataFrame, rules: CampaignRules = CampaignRules()) -> DataFrame:
     """One row per campaign and account in it.
 
-    A vote is suspect when a throwaway account gives an extreme rating. Consecutive weeks in which such votes
-    flood a movie in one direction form a campaign. Columns: the campaign's ``movie_id``, ``direction`` ('push' or
+    A campaign begins with a burst of extreme votes on a movie that comes largely from accounts with little else to
+    their name, and lasts while burst follows burst. Columns: the campaign's ``movie_id``, ``direction`` ('push' or
     'sink'), ``first_week``, ``last_week`` and ``n_accounts``; the account's ``user_id``, its mean ``rating`` of the
     movie and ``n_ratings``, how often it voted. Votes without a time cannot be placed and are never flagged.
     """
-    votes = materialize(_votes(ratings, rules))
-    weeks = materialize(_campaign_weeks(votes, rules))
-    flagged = lookup_join(votes.where("direction IS NOT NULL"), weeks, ["movie_id", "direction", "week"])
+    with Scratch(ratings.sparkSession) as scratch:
+        votes = scratch.store(_votes(ratings, rules))
+        bursts = Lookup.stored(_bursts(votes, rules))
+        suspects = scratch.keep(_suspect_votes(votes, bursts, rules))
+    flagged = Lookup.stored(_campaign_weeks(bursts.table, suspects, rules)).join(suspects, _WEEK)
     return flagged.select(
         "movie_id", "direction", "first_week", "last_week", "n_accounts", "user_id", "rating", "n_ratings"
     )
 
 
 def _votes(ratings: DataFrame, rules: CampaignRules) -> DataFrame:
-    """One vote per account and movie, dated by its first rating, with a ``direction`` if it is suspect."""
+    """One vote per account and movie, dated by its first rating, with a ``direction`` if it is extreme."""
     votes = (
         usable(ratings)
         .where(f"user_id > {GUEST_USER} AND rating != 0")
         .groupBy("user_id", "movie_id")
         .agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_ratings"), F.expr("min(ts) AS first_ts"))
     )
-    direction = f"""CASE WHEN count(*) OVER (PARTITION BY user_id) > {rules.max_movies} THEN NULL
-                         WHEN rating >= {rules.push_from} THEN 'push'
-                         WHEN rating <= {rules.sink_up_to} THEN 'sink' END"""
-    judged = votes.withColumns({"direction": F.expr(direction), "week": utc_week("first_ts")})
-    return judged.where("week IS NOT NULL").drop("first_ts")
+    direction = f"CASE WHEN rating >= {rules.push_from} THEN 'push' WHEN rating <= {rules.sink_up_to} THEN 'sink' END"
+    return votes.withColumns({"direction": F.expr(direction), "week": utc_week("first_ts")}).drop("first_ts")
 
 
-def _campaign_weeks(votes: DataFrame, rules: CampaignRules) -> DataFrame:
-    """The flooded weeks, each with its campaign. Windows run over a movie's weeks, never over its votes."""
-    weekly = votes.groupBy("movie_id", "week").agg(
+def _bursts(votes: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The bursts with all ``n_voters`` of their week. Windows run over a movie's weeks, never over its votes."""
+    weekly = votes.where("week IS NOT NULL").groupBy("movie_id", "week").agg(
         F.expr("count(*) AS n_voters"),
         F.expr("count_if(direction = 'push') AS n_push"),
         F.expr("count_if(direction = 'sink') AS n_sink"),
     )
-    flooded = (
-        weekly.withColumn("usual", F.expr("percentile(n_voters, 0.5) OVER (PARTITION BY movie_id)"))
-        .selectExpr("*", "stack(2, 'push', n_push, 'sink', n_sink) AS (direction, n)")
-        .where(f"n >= {rules.min_accounts} AND n >= {rules.min_share} * n_voters")
-        .where(f"n >= {rules.min_surge} * usual OR n >= {rules.min_dominance} * n_voters")
+    return (
+        weekly.selectExpr("*", "stack(2, 'push', n_push, 'sink', n_sink) AS (direction, n)")
+        .withColumn("usual", F.expr("percentile(n, 0.5) OVER (PARTITION BY movie_id, direction)"))
+        .where(f"n >= {rules.min_surge} AND (n >= {rules.min_surge} * usual OR n >= {rules.min_dominance} * n_voters)")
+        .select(*_WEEK, "n_voters")
+    )
+
+
+def _suspect_votes(votes: DataFrame, bursts: Lookup, rules: CampaignRules) -> DataFrame:
+    """The votes in bursts that come from suspect accounts."""
+    marked = bursts.join(votes, _WEEK, "left").withColumn("in_burst", F.isnotnull("n_voters"))
+    return (
+        marked.withColumn("share", F.expr("avg(int(in_burst)) OVER (PARTITION BY user_id)"))
+        .where(f"share >= {min(rules.min_burst_share, rules.min_padded_share)}")
+        .withColumn("in_burst_week", F.expr("bool_or(in_burst) OVER (PARTITION BY user_id, week)"))
+        .withColumn("is_padded", F.expr("bool_and(in_burst_week) OVER (PARTITION BY user_id)"))
+        .where(f"in_burst AND (is_padded OR share >= {rules.min_burst_share})")
+        .select(*votes.columns)
     )
-    # Consecutive weeks keep the same distance to their place among the flooded weeks.
+
+
+def _campaign_weeks(bursts: DataFrame, suspects: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The bursts from the first flooded one of an unbroken run on, each with its campaign."""
+    counted = shuffle_join(bursts, suspects.groupBy(*_WEEK).agg(F.count("*").alias("n")), _WEEK)
+    # Consecutive weeks keep the same distance to their place among the bursts.
     streak = "date_sub(week, 7 * row_number() OVER (PARTITION BY movie_id, direction ORDER BY week))"
-    campaign = "OVER (PARTITION BY movie_id, direction, streak)"
-    return flooded.withColumn("streak", F.expr(streak)).selectExpr(
-        "movie_id",
-        "direction",
-        "week",
-        f"min(week) {campaign} AS first_week",
-        f"max(week) {campaign} AS last_week",
-        f"sum(n) {campaign} AS n_accounts",
+    run = "PARTITION BY movie_id, direction, streak"
+    flooded = f"n >= {rules.min_accounts} AND n >= {rules.min_share} * n_voters"
+    runs = counted.withColumn("streak", F.expr(streak))
+    begun = runs.withColumn("begun", F.expr(f"bool_or({flooded}) OVER ({run} ORDER BY week)")).where("begun")
+    return begun.selectExpr(
+        *_WEEK,
+        f"min(week) OVER ({run}) AS first_week",
+        f"max(week) OVER ({run}) AS last_week",
+        f"sum(n) OVER ({run}) AS n_accounts",
     )
 
 

@@ -44,6 +44,17 @@ def test_exactly_the_planted_accounts_are_flagged(spark, planted):
     assert rows(flagged, "user_id", "n_ratings") == [(user, 2 if user // 1000 == 2 else 1) for user in accounts]
 
 
+def test_several_targets_filler_and_a_fading_tail_do_not_hide_a_campaign(spark, tmp_path):
+    regulars = [(user, movie, 1.0 + user % 5, in_week((user // 5 + movie) % 60)) for user in range(1, 301) for movie in range(9)]
+    threefold = [(1000 + n, movie, 5.0, in_week(3)) for n in range(500) for movie in (0, 1, 2)]
+    padded = [(2000 + n, movie, 0.5 if movie == 3 else 3.0, in_week(9)) for n in range(40) for movie in (3, 5, 6, 7, 8)]
+    weeks = [week for week, size in enumerate([80, 40, 20, 9, 4, 3, 2], 12) for _ in range(size)]
+    fading = [(3000 + n, 4, 5.0, in_week(week)) for n, week in enumerate(weeks)]
+    data = write_tables(tmp_path, ratings=regulars + threefold + padded + fading)
+    expected = [row[:2] for row in threefold + padded + fading if row[2] != 3.0]
+    assert rows(quality.detect_rating_campaigns(spark, data), "user_id", "movie_id") == expected
+
+
 def test_impact_compares_means_with_and_without_the_accounts(spark, planted, as_if_huge):
     assert rows(quality.campaign_impact(spark, planted)) == [
         (PUSHED, 2, 80, 192, 750 / 192, 112, 360 / 112),
