@@ -5,11 +5,14 @@ every line ends up in exactly one of the two.
 """
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.cluster.joins import Lookup, shuffle_join
+from reelwise.cluster.scratch import materialize
 from reelwise.sources import text
 from reelwise.sources.versioned import QUARANTINE, ROWS, Version, VersionedFolder
 
@@ -19,6 +22,10 @@ PROFILE_ROWS = "file_name string, pos int, movie_id bigint, rating double"
 # Ratings files are not numbered, which would take a second scan, so their bad lines have no line_no.
 BAD_LINES = "file_name string, line_no bigint, raw_line string, reason string"
 
+_FILES = "files"
+_FILE_ROWS = "uri string, size bigint, modified timestamp, load int"
+_NEWEST_LOAD = "max(load) OVER (PARTITION BY uri)"
+
 log = logging.getLogger(__name__)
 
 
@@ -27,24 +34,57 @@ class BadLineError(ValueError):
 
 
 class Loaded(NamedTuple):
-    """A typed table and the lines that were kept out of it."""
+    """A typed table, the lines that were kept out of it, and the files that could not be read for their names."""
 
     rows: DataFrame
     quarantine: DataFrame
+    skipped: Sequence[str] = ()
 
 
 def load_ratings(spark: SparkSession, source: str, table: str, strict: bool = False) -> Loaded:
-    """Add the ratings files under ``source`` to ``table``, except those whose paths it has loaded before."""
-    folder = VersionedFolder(spark, table)
-    lines = text.read_lines(spark, source)
-    known = {path for version in folder.versions() for path in version.read_note("files")}
-    new = sorted(set(text.input_paths(lines)) - known)
-    if new:
+    """Bring ``table`` up to date with the ratings files under ``source``.
+
+    A file is known by its path, size and time of modification. One that has changed is loaded again, and its earlier
+    lines no longer count. One that has gone or been emptied keeps its rows.
+    """
+    folder, skipped = VersionedFolder(spark, table), _skipped_files(spark, source, strict)
+    known = folder.read_all(_FILES, _FILE_ROWS).withColumn("newest", F.expr(_NEWEST_LOAD)).where("load = newest")
+    new = materialize(shuffle_join(text.list_files(spark, source), known, ["uri", "size", "modified"], "left_anti"))
+    # Spark's scan needs the paths of this load's files in any case.
+    paths = [path for (path,) in new.select("path").collect()]
+    if paths:
         with folder.new_version("load") as version:
-            _store(version, text.parse_ratings(text.read_lines(spark, source, new) if known else lines), strict)
-            version.write_note("files", new)
-    log.info("loaded %d new ratings files into %s", len(new), table)
-    return Loaded(folder.read_all(ROWS, RATING_ROWS), folder.read_all(QUARANTINE, BAD_LINES))
+            lines = text.read_lines(spark, source, paths if folder.versions() else None)
+            _store(version, text.parse_ratings(lines).withColumn("load", F.lit(version.number)), strict)
+            version.write(_FILES, new.withColumn("load", F.lit(version.number)))
+    log.info("loaded %d new or changed ratings files into %s", len(paths), table)
+
+    loads = folder.read_all(_FILES, _FILE_ROWS).withColumn("newest", F.expr(_NEWEST_LOAD))
+    replaced = Lookup.stored(loads.where("load < newest").select("uri", "load"))
+
+    def current(part: str, schema: str) -> DataFrame:
+        stored = folder.read_all(part, f"{schema}, uri string, load int")
+        return (replaced.join(stored, ["uri", "load"], "left_anti") if replaced.n_rows else stored).drop("uri", "load")
+
+    return Loaded(current(ROWS, RATING_ROWS), current(QUARANTINE, BAD_LINES), skipped)
+
+
+def load_ratings_once(spark: SparkSession, source: str, table: str, strict: bool = False) -> Loaded:
+    """Store all ratings files under ``source`` as the new version of ``table``, for a job that will not come back."""
+    skipped = _skipped_files(spark, source, strict)
+    with VersionedFolder(spark, table).new_version("load") as version:
+        _store(version, text.parse_ratings(text.read_lines(spark, source).drop("uri")), strict)
+    return Loaded(version.read(ROWS, RATING_ROWS), version.read(QUARANTINE, BAD_LINES), skipped)
+
+
+def _skipped_files(spark: SparkSession, source: str, strict: bool) -> list[str]:
+    skipped = text.hidden_files(spark, source)
+    for path in skipped:
+        complaint = f"{path} is not read, because its name starts with '_' or '.'"
+        if strict:
+            raise BadLineError(complaint)
+        log.warning(complaint)
+    return skipped
 
 
 def load_catalog(spark: SparkSession, source: str, table: str, strict: bool = False) -> Loaded:

@@ -25,7 +25,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, SCHEMAS["rating_updates"], _latest_ratings)
+        self.table = MergeTable(spark, path, SCHEMAS["rating_updates"], ["user_id", "movie_id"], _latest_ratings)
 
     def initialize(self, ratings: DataFrame) -> None:
         """Start from a rating log, which counts as delivery 0."""
@@ -64,7 +64,7 @@ class CurrentCatalog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "movie_id bigint, title string, genres string, revision_id bigint, is_initial boolean"
-        self.table = MergeTable(spark, path, schema, _latest_revisions)
+        self.table = MergeTable(spark, path, schema, ["movie_id"], _latest_revisions)
 
     def initialize(self, movies: DataFrame) -> None:
         """Start from a catalog, keeping each movie's least row by title and then genres, nulls last."""

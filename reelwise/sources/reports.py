@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from reelwise.cluster import files
-from reelwise.cluster.settings import task_count
+from reelwise.cluster.settings import writer_count
 
 
 def write_genre_report(lines: DataFrame, path: str) -> None:
@@ -21,6 +21,5 @@ def write_genre_report(lines: DataFrame, path: str) -> None:
 
 def write_recommendation_lists(lines: DataFrame, path: str, profile: str = "file_name") -> None:
     """Write each profile's ``line`` values in ``rank`` order as one text file in ``path/<profile>=<value>``."""
-    n_tasks = task_count(lines.sparkSession, lines.count())
-    ordered = lines.repartition(n_tasks, profile).sortWithinPartitions(profile, "rank")
+    ordered = lines.repartition(writer_count(lines.sparkSession), profile).sortWithinPartitions(profile, "rank")
     ordered.select(profile, "line").write.partitionBy(profile).text(path)

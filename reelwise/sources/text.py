@@ -10,16 +10,15 @@ writes them: ``file_name=<name>/part-*``, read in name order.
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelwise.cluster import files
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup
 from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import task_count
+from reelwise.cluster.settings import writer_count
 from reelwise.functions.parsing import parse_decimal, parse_integer
 from reelwise.sources.tables import FILES_PER_BATCH
 
@@ -35,25 +34,36 @@ AFTER_BAD_LINE = "after_bad_line"
 
 # Spark reports a file's name percent-encoded.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# A line ends at LF or CR LF. Left to itself, Spark would also end one at a bare CR.
+_RAW_LINE = "IF(endswith(line, '\\r'), left(line, length(line) - 1), line) AS raw_line"
 
 
 def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, only: Sequence[str] | None = None
 ) -> DataFrame:
     source = path if only is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in only]
+    reader = reader.option("lineSep", "\n")
     if files.has_match(spark, f"{path}/file_name=*"):
-        return reader.schema("raw_line string, file_name string").option("basePath", path).text(source)
-    return reader.schema("raw_line string").text(source).selectExpr("*", _FILE_NAME)
+        lines = reader.schema("line string, file_name string").option("basePath", path).text(source)
+        return lines.selectExpr(_RAW_LINE, "file_name")
+    return reader.schema("line string").text(source).selectExpr(_RAW_LINE, _FILE_NAME)
 
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """``file_name`` and ``raw_line`` of every line under ``path``, or of ``only`` some of its files."""
-    return _scan(spark, spark.read, path, only).select("file_name", "raw_line")
+    """``uri``, ``file_name`` and ``raw_line`` of every line under ``path``, or of ``only`` some of its files."""
+    return _scan(spark, spark.read, path, only).selectExpr("_metadata.file_path AS uri", "file_name", "raw_line")
 
 
-def input_paths(lines: DataFrame) -> list[str]:
-    """The paths of the files that ``lines`` is read from."""
-    return [unquote(uri) for uri in lines.inputFiles()]
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(uri, path, size, modified)`` of the files that :func:`read_lines` reads, without opening them."""
+    listed = spark.read.format("binaryFile").load(path)
+    return listed.selectExpr("_metadata.file_path AS uri", "path", "length AS size", "modificationTime AS modified")
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds that Spark will not read for its name, other than Spark's own markers and checksums."""
+    hidden = files.matches(spark, f"{path}/[_.]*")
+    return [name for name in hidden if not name.endswith(("/_SUCCESS", ".crc"))]
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -79,7 +89,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", *split).agg(F.max("_row").alias("last_row"), F.count("*").alias("n_lines"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*split))
     shifts = splits.select(*split, (last_line - F.col("last_row")).alias("_shift"))
-    shifted = lookup_join(lines, materialize(shifts), split)
+    shifted = Lookup.stored(shifts).join(lines, split)
     return shifted.selectExpr("file_name", "_row + _shift AS line_no", "raw_line")
 
 
@@ -118,7 +128,7 @@ def parse_profiles(numbered_lines: DataFrame) -> DataFrame:
     """Type profile files and add each line's ``pos``, from 0. A file ends at its first bad line."""
     typed = parse_ratings(numbered_lines)
     ends = typed.where("reason IS NOT NULL").groupBy("file_name").agg(F.min("line_no").alias("_end"))
-    ended = lookup_join(typed, materialize(ends), "file_name", "left")
+    ended = Lookup.stored(ends).join(typed, "file_name", "left")
     return ended.withColumns(
         {"pos": F.expr("int(line_no - 1)"), "reason": F.expr(f"IF(line_no > _end, '{AFTER_BAD_LINE}', reason)")}
     ).drop("_end", "user_id", "ts")
@@ -157,7 +167,6 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(numbered_lines: DataFrame, path: str) -> None:
     """Write ``file_name``, ``line_no`` and ``raw_line`` rows as text files, large ones in several parts."""
     order = ["file_name", "line_no"]
-    # Many small files are slow to create, however few their lines, so all cores take part.
-    n_tasks = task_count(numbered_lines.sparkSession, numbered_lines.count())
+    n_tasks = writer_count(numbered_lines.sparkSession)
     ordered = numbered_lines.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(path)

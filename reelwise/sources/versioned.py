@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.cluster import files
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import lookup_join, split_by_keys
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -159,10 +159,6 @@ class ChangeTable(VersionedFolder, ABC):
     def find(self, label: str) -> Version | None:
         return None if label == _WHOLE else super().find(label)
 
-    def stored_row_count(self) -> int:
-        """How many rows a read has to combine, from the files' metadata."""
-        return self._scan(self._live_versions(), self.schema).count()
-
     def _live_versions(self) -> list[Version]:
         versions = self.versions()
         first = max((i for i, version in enumerate(versions) if version.label == _WHOLE), default=0)
@@ -177,15 +173,15 @@ class ChangeTable(VersionedFolder, ABC):
 
 
 class MergeTable(ChangeTable):
-    """A table whose changes are combined by an aggregation, such as a sum or a maximum per key.
+    """A table whose changes are combined by an aggregation, such as a sum or a maximum per ``key``.
 
     ``merge`` keeps the schema and must accept its own output. The order of versions then does not matter.
     The rows within one version are expected to be merged already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform, **options):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Transform, **options):
         super().__init__(spark, path, schema, **options)
-        self.merge = merge
+        self.key, self.merge = key, merge
 
     def add_once(self, label: str, changes: DataFrame) -> DataFrame:
         """Store ``changes`` unless a version with this label is complete, and return a scan of that version's rows."""
@@ -199,8 +195,11 @@ class MergeTable(ChangeTable):
         return self.merge(restrict(self._scan(self._live_versions(), self.schema)).unionByName(changes))
 
     def _combine(self, versions: Sequence[Version], restrict: Transform) -> DataFrame:
-        rows = restrict(self._scan(versions, self.schema))
-        return self.merge(rows) if len(versions) > 1 else rows
+        base, later = (restrict(self._scan(some, self.schema)) for some in (versions[:1], versions[1:]))
+        if len(versions) < 2:
+            return base
+        touched, untouched = split_by_keys(base, later, self.key)
+        return untouched.unionByName(self.merge(touched.unionByName(later)))
 
 
 class KeyedTable(ChangeTable):

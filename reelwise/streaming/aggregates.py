@@ -32,7 +32,8 @@ def live_rating_matrix(ratings: DataFrame, path: str, every: str | None = None)
     The matrix is nearly as large as the log, too large to keep a second time as streaming state. A batch's cells
     are merged into the stored ones instead.
     """
-    table = MergeTable(ratings.sparkSession, f"{path}/table", rating_matrix(ratings).schema.toDDL(), merge_cells)
+    schema = rating_matrix(ratings).schema.toDDL()
+    table = MergeTable(ratings.sparkSession, f"{path}/table", schema, ["movie_id", "user_id"], merge_cells)
     query = for_each_batch(ratings, lambda batch, label: table.add_once(label, rating_matrix(batch)), path, every)
     return LiveTable(table.read, (query,))
 

@@ -1,40 +1,60 @@
-"""From arriving ratings files to a typed table in which no rating stands twice."""
+"""From arriving ratings files to a typed table in which no rating stands twice.
 
-from collections.abc import Iterator
+The stream keeps no state: the table itself tells what has been seen. It is partitioned by time, and a repeat has the
+time of its original, so a batch reads only the partitions that it touches.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelwise.cluster import files
+from reelwise.cluster.scratch import Scratch
+from reelwise.functions.dates import SECONDS_PER_DAY
 from reelwise.sources.tables import RATINGS
 from reelwise.sources.text import parse_ratings
-from reelwise.streaming.runner import LiveTable, start
+from reelwise.sources.versioned import QUARANTINE, Version, VersionedFolder, read_parquet
+from reelwise.streaming.runner import LiveTable, for_each_batch
+
+_TABLE = "ratings"
+_COLUMNS = ("user_id", "movie_id", "rating", "ts")
+# Periods of 30 days. Their numbers wrap around after 84 years, so that absurd times cannot make ever more folders.
+_PERIOD = f"coalesce(pmod(ts DIV {30 * SECONDS_PER_DAY}, 1024), -1) AS period"
 
 
 def ingest_ratings(lines: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Append each new ``(user_id, movie_id, rating, ts)`` in a stream of lines to ``<path>/ratings``.
 
-    Bad lines are appended to ``<path>/quarantine`` with their file and the reason.
+    Bad lines are appended to ``<path>/quarantine`` with their file and the reason. A batch commits its files for both
+    at once and then moves them into place, which a restart finishes if it has to.
     """
     spark = lines.sparkSession
-    parsed = parse_ratings(lines)
-    ratings = parsed.where("reason IS NULL").select("user_id", "movie_id", "rating", "ts")
-    outputs = {
-        "ratings": ratings.mapInArrow(_without_nearby_copies, RATINGS).dropDuplicates(),
-        "quarantine": parsed.where("reason IS NOT NULL").select("file_name", "raw_line", "reason"),
-    }
-    queries = tuple(
-        start(spark, _appending(rows, f"{path}/{name}"), f"{path}/checkpoint/{name}", every)
-        for name, rows in outputs.items()
-    )
-    return LiveTable(lambda: spark.read.schema(RATINGS).parquet(f"{path}/ratings"), queries)
-
-
-def _appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", path)
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no step before its shuffle, so a flood of one row would all go to one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    batches = VersionedFolder(spark, f"{path}/batches")
+
+    def take_in(batch: DataFrame, label: str) -> None:
+        if not (version := batches.find(label)):
+            with Scratch(batch.sparkSession) as scratch, batches.new_version(label) as version:
+                parsed = parse_ratings(batch).withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
+                parsed = scratch.store(parsed)
+                new = unseen_ratings(parsed.where("reason IS NULL"), f"{path}/{_TABLE}")
+                new.hint("rebalance", "period").write.partitionBy("period").parquet(version.part_path(_TABLE))
+                version.write(QUARANTINE, parsed.where("reason IS NOT NULL").select("file_name", "raw_line", "reason"))
+        _move_into_place(spark, version, path)
+
+    def read() -> DataFrame:
+        return read_parquet(spark, RATINGS, [f"{path}/{_TABLE}"]).select(*_COLUMNS)
+
+    return LiveTable(read, (for_each_batch(lines, take_in, path, every),))
+
+
+def unseen_ratings(ratings: DataFrame, table: str) -> DataFrame:
+    """The distinct stored ``ratings`` that the folder ``table`` lacks, with their ``period``."""
+    dated = ratings.selectExpr(*_COLUMNS, _PERIOD)
+    touched = [f"{table}/period={period}" for (period,) in dated.select("period").distinct().collect()]
+    seen = read_parquet(ratings.sparkSession, RATINGS, touched).hint("merge")
+    return dated.distinct().join(seen, [dated[name].eqNullSafe(seen[name]) for name in _COLUMNS], "left_anti")
+
+
+def _move_into_place(spark: SparkSession, version: Version, path: str) -> None:
+    for part, pattern in (_TABLE, "period=*/part-*"), (QUARANTINE, "part-*"):
+        for written in files.matches(spark, f"{version.part_path(part)}/{pattern}"):
+            files.publish(spark, written, f"{path}/{written.rpartition('/part=')[2]}")

@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise.cluster.joins import Lookup, lookup_join
-from reelwise.cluster.scratch import materialize
+from reelwise.cluster.joins import Lookup
+from reelwise.cluster.scratch import Scratch
 from reelwise.operators.catalog import movie_genres, movie_titles
 from reelwise.operators.genres import LEADERBOARD, LEADERS
 from reelwise.operators.profiles import profile_slots
 from reelwise.operators.recommendations import RECOMMENDATIONS, titled_lists
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
-from reelwise.operators.similarity import CenteredMatrix
+from reelwise.operators.similarity import CenteredMatrix, both_directions
 from reelwise.operators.tallies import advance_leaderboard, rating_tallies
 from reelwise.operators.trends import CHART_LENGTH, trending_charts, weekly_counts
+from reelwise.sources.buckets import BUCKET, Buckets
 from reelwise.sources.versioned import ROWS, KeyedTable, MergeTable, VersionedFolder
 from reelwise.streaming.runner import LiveTable, for_each_batch, pass_over, upsert_once
 
 _CHARTS = "week_start date, rank int, movie_id bigint, n_ratings bigint, n_before bigint"
-_SLOTS = "profile_id bigint, pos int, movie_id bigint, rating double"
+_SLOTS = f"profile_id bigint, pos int, movie_id bigint, rating double, {BUCKET}"
+_SIMS = f"anchor_id bigint, movie_id bigint, sim double, {BUCKET}"
+_BY_PROFILE = Buckets("profile_id")
+_BY_ANCHOR = Buckets("anchor_id")
 
 
 def live_genre_top_users(
@@ -73,19 +77,29 @@ def live_recommendations(
 ) -> LiveTable:
     """Each profile's titled list for its rows so far, from a stream of profile rows and a fixed rating log.
 
-    The similarity matrix is computed once at the start, so a batch costs nothing that grows with the log.
+    The similarities are computed at the first start and kept beside the checkpoint, by anchor, as the rows so far are by
+    profile. A batch reads only those of its own profiles, and a restart never reads the log.
     """
     spark = profiles.sparkSession
-    matrix = CenteredMatrix.of_ratings(ratings)
-    pairs = materialize(matrix.all_pairs().drop("n_common"))
-    arrived = MergeTable(spark, f"{path}/slots", _SLOTS, lambda slots: slots)
+    model = VersionedFolder(spark, f"{path}/model")
+    if not model.versions():
+        with model.new_version("similarities") as version:
+            matrix = CenteredMatrix.of_ratings(ratings)
+            pairs = matrix.all_pairs().where("sim IS NOT NULL").drop("n_common")
+            version.write("sims", _BY_ANCHOR.gathered(both_directions(pairs, "anchor_id", "movie_id")))
+            version.write("rated", matrix.movies)
+    sims, rated = model.read_latest("sims", _SIMS), model.read_latest("rated", "movie_id bigint")
+    arrived = MergeTable(spark, f"{path}/slots", _SLOTS, ["profile_id"], _BY_PROFILE.sorted)
     lists = KeyedTable(spark, f"{path}/table", RECOMMENDATIONS, ["profile_id"])
 
     def publish(new_slots: DataFrame, label: str) -> None:
-        touched = arrived.add_once(label, new_slots).select("profile_id").distinct()
-        if not lists.find(label):
-            slots = lookup_join(arrived.read(), touched, "profile_id", "left_semi")
-            scorer = Scorer.of_stored_pairs(slots, matrix.movies, pairs)
-            lists.upsert(label, titled_lists(scorer.top_predictions(k, n), movie_titles(movies)), cleared=touched)
+        touched = arrived.add_once(label, _BY_PROFILE.gathered(new_slots)).select("profile_id").distinct()
+        if lists.find(label):
+            return
+        with Scratch(spark) as scratch:
+            slots = scratch.store(arrived.read(_BY_PROFILE.of_keys_in(touched)).drop("bucket"))
+            needed = _BY_ANCHOR.of_keys_in(slots.selectExpr("movie_id AS anchor_id"))(sims)
+            top = Scorer(slots, rated, needed).top_predictions(k, n)
+            lists.upsert(label, titled_lists(top, movie_titles(movies)), cleared=touched)
 
     return LiveTable(lists.read, (for_each_batch(profile_slots(profiles), publish, path, every),))

@@ -30,13 +30,13 @@ def test_a_keyed_table_replaces_and_clears_keys_through_compactions(spark, tmp_p
 
 def test_a_merge_table_remembers_its_labels_through_compactions(spark, tmp_path):
     def total(parts):
-        return parts.selectExpr("sum(id) AS id")
+        return parts.groupBy("key").sum("id").toDF("key", "id")
 
-    table = MergeTable(spark, str(tmp_path), "id bigint", total, compact_after=2)
+    table = MergeTable(spark, str(tmp_path), "key string, id bigint", ["key"], total, compact_after=2)
     for label in "abcabd":
-        table.add_once(label, spark.range(1, 2))
-    assert rows(table.read()) == [(4,)]
-    assert table.stored_row_count() == 2
+        table.add_once(label, spark.range(1, 2).selectExpr(f"explode(array('all', '{label}')) AS key", "id"))
+    assert rows(table.read()) == [("a", 1), ("all", 4), ("b", 1), ("c", 1), ("d", 1)]
+    assert [version.label for version in table.versions()[-2:]] == ["whole", "d"]
     for label in "../elsewhere", "whole":
         with pytest.raises(ValueError, match="label"):
             table.add_once(label, spark.range(1))
@@ -90,7 +90,7 @@ def test_swapping_the_terms_of_changed_users_equals_a_rebuild(spark, odd_data, t
     ratings, updates = read_tables(spark, odd_data, "ratings", "rating_updates")
     # One user comes to rate everything alike, and another sinks to a negative mean and so drops out.
     flattening = frame(spark, "ratings", log_of({400: dict.fromkeys(range(800, 806), 5), 401: {806: -99}}))
-    store = SimilarityStore(spark, str(tmp_path), rebuild_share=1.0)
+    store = SimilarityStore(spark, str(tmp_path))
     initial = rows(store.add("initial", ratings))
     with stopped_before_commit():
         store.add("first", updates)

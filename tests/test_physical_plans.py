@@ -4,12 +4,19 @@ import re
 
 import pytest
 
+from reelwise.cluster.joins import split_by_keys
+from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import BROADCAST_BYTES
 from reelwise.functions.dates import within_years
+from reelwise.jobs.merges import CurrentRatings
 from reelwise.operators.genres import top_users_per_genre
 from reelwise.plans import activity, matrices, recommending
+from reelwise.sources.buckets import Buckets
 from reelwise.sources.tables import read_table
-from tests.support import configured
+from reelwise.sources.text import stream_lines
+from reelwise.streaming.ingest import ingest_ratings, unseen_ratings
+from tests.samples import DAY, frame
+from tests.support import configured, rows
 
 
 @pytest.fixture
@@ -54,3 +61,38 @@ def test_similarities_are_never_broadcast_on_an_estimate(spark, small_data, plan
     with configured(spark, {BROADCAST_BYTES: "0"}):
         for query in recommending.neighbor_count_sweep, recommending.profile_similarity:
             assert "Broadcast" not in plan_of(query(spark, small_data))
+
+
+def test_a_merged_table_passes_its_unchanged_rows_through(spark, tmp_path, capsys):
+    current = CurrentRatings(spark, str(tmp_path))
+    current.initialize(frame(spark, "ratings", [(user, 1, 3.0, 0) for user in range(50)]))
+    current.merge(1, frame(spark, "ratings", [(7, 1, 4.0, 1)]))
+    current.read().explain()
+    passed_through = capsys.readouterr().out.split("Union")[1].split("FileScan")[0]
+    assert "BroadcastHashJoin" in passed_through and not re.search("Exchange|Aggregate|Sort", passed_through)
+
+
+def test_a_key_filter_sorts_out_nearly_all_other_keys(spark):
+    maybe, surely_not = split_by_keys(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert surely_not.where("id % 100 = 0").isEmpty()
+    assert 1000 <= maybe.count() == 100_000 - surely_not.count() < 1020
+
+
+def test_a_read_of_few_keys_pushes_their_buckets_to_the_scan(spark, plan_of):
+    layout = Buckets("id")
+    wanted = layout.of_keys_in(spark.range(3))(materialize(layout.gathered(spark.range(5000))))
+    assert re.search(r"PushedFilters: \[In\(bucket, \[\d+,\d+,\d+\]", plan_of(wanted))
+    assert rows(wanted, "id") == [(0,), (1,), (2,)]
+
+
+def test_ingest_compares_a_batch_only_with_its_own_periods(spark, tmp_path, plan_of):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/a.csv").write_text(f"1,1,3,0\n1,1,3,{40 * DAY}\n")
+    live = ingest_ratings(stream_lines(spark, str(tmp_path / "drop")), str(tmp_path / "live"))
+    live.result()
+    [query] = live.queries
+    assert not query.lastProgress["stateOperators"]
+    new = unseen_ratings(frame(spark, "ratings", [(1, 1, 3.0, 0), (1, 1, 3.0, 1)]), str(tmp_path / "live/ratings"))
+    assert [path.split("/")[-2] for path in new.inputFiles()] == ["period=0"]
+    assert not re.search("EvalPython|InArrow", plan_of(new))
+    assert rows(new, "ts") == [(1,)]

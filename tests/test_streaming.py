@@ -71,6 +71,16 @@ def test_late_ratings_can_empty_the_next_weeks_chart(spark, tmp_path):
     assert [(str(week), *rest) for week, *rest in rows(charts)] == [("1970-01-05", 1, 5, 2, 0)]
 
 
+def test_a_restart_reuses_the_stored_similarities(spark, odd_data, tmp_path):
+    ratings, movies = read_tables(spark, odd_data, "ratings", "movies")
+    all_rows = odd_tables()["profile_ratings"]
+    for delivered, log in (all_rows[:20], ratings), (all_rows[20:], ratings.where("raise_error('read') = 1")):
+        deliver(tmp_path, "profile_ratings", delivered)
+        stream = stream_table(spark, str(tmp_path), "profile_ratings")
+        lists = rankings.live_recommendations(stream, log, movies, str(tmp_path / "live")).result()
+    assert_matches_sql(lists, odd_data, updating_sql.STREAM_PROFILE_RECOMMENDATIONS)
+
+
 def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path):
     deliver(tmp_path, "ratings", [(1, 5, 3.0, 7), (1, 6, 4.0, None)])
     live = aggregates.live_user_stats(stream_table(spark, str(tmp_path), "ratings"), str(tmp_path / "live"), "1 second")
