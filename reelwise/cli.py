@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.jobs import loading, reports
 from reelwise.operators.audit import check_rating_files
 from reelwise.operators.genres import LEADERS
+from reelwise.operators.recommendations import PROBE_MOVIE
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS
 from reelwise.plans import activity, learning, matrices, quality, recommending, text_files, updating
 from reelwise.session import session_builder
@@ -43,8 +44,16 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{VersionedFolder(spark, args.output_dir).latest().path}/{reports.LISTS}")
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print each profile as it was read, one movie's similarities to it, and its recommendations."""
+    options = args.movie, args.strict, args.neighbors, args.length
+    lines = reports.recommendation_console(spark, args.input_dir, args.profiles, *options)
+    for row in lines.orderBy("file_name", "line_no").toLocalIterator():
+        print(row.line)
+
+
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add new ratings files to a typed table."""
+    """Add new and changed ratings files to a typed table."""
     _print_counts(loading.load_ratings(spark, args.source, args.table, args.strict))
 
 
@@ -97,12 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     genres = command("genre-report", _genre_report, "input_dir", "output_dir")
     genres.add_argument("--leaders", type=int, default=LEADERS, help="users per genre")
     recommend = command("recommend", _recommend, "input_dir", "profiles", "output_dir")
-    recommend.add_argument("--neighbors", type=int, default=NEIGHBORS, help="profile movies behind a prediction")
-    recommend.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
+    show = command("show", _show, "input_dir", "profiles")
+    show.add_argument("--movie", type=int, default=PROBE_MOVIE, help="the movie whose similarities are printed")
+    for job in recommend, show:
+        job.add_argument("--neighbors", type=int, default=NEIGHBORS, help="profile movies behind a prediction")
+        job.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
     ratings = command("load-ratings", _load_ratings, "source", "table")
     catalog = command("load-catalog", _load_catalog, "source", "table")
     command("load-profiles", _load_profiles, "source", "table")
-    for job in genres, recommend, ratings, catalog:
+    for job in genres, recommend, show, ratings, catalog:
         job.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
 
     command("check-ratings", _check_ratings, "source")

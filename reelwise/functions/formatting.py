@@ -9,6 +9,10 @@ LEADER_ENTRY = "%s::%s::%s::%s::%s"
 GENRE_LINE = "(%s,%s)"
 RECOMMENDATION_LINE = "%s. ->%s<-%s's predicted rating is: %s"
 UNTITLED_LINE = "not found:%s"
+RATING_MATRIX_LINE = "The user matrix has %s rows and %s columns"
+SIMILARITY_MATRIX_LINE = "SIM_MATRIX. Rows: %s Columns: %s"
+SIMILARITY_ROW_LINE = "%s: (%s,%s,%s)"
+OWN_RATINGS_LINE = "My ratings: %s"
 
 # Spark prints very small and very large doubles with an exponent, and then not always with the fewest
 # digits. For those, find the shortest scientific form that reads back and move its decimal point.
@@ -33,9 +37,9 @@ def plain_decimals(column: str) -> Column:
     return F.expr(f"transform({column}, element -> {_PLAIN_DECIMAL.format(x='element')})")
 
 
-def bracketed(values: Column) -> Column:
+def bracketed(values: Column, separator: str = ", ") -> Column:
     """An array as ``[a, b, c]``."""
-    return F.concat(F.lit("["), F.array_join(values.cast("array<string>"), ", "), F.lit("]"))
+    return F.concat(F.lit("["), F.array_join(values.cast("array<string>"), separator), F.lit("]"))
 
 
 def user_line() -> Column:

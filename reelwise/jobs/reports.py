@@ -1,4 +1,4 @@
-"""The two end-to-end jobs, from text files to text reports.
+"""The end-to-end jobs, from text files to text reports.
 
 An input folder holds ``ratings.csv``, a file or a folder of files, and ``movies.csv``.
 """
@@ -7,16 +7,20 @@ import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.cluster import files
+from reelwise.cluster.ranking import rank_per_group
 from reelwise.cluster.scratch import materialize, scratch_path
 from reelwise.cluster.threads import in_parallel
-from reelwise.functions.formatting import recommendation_line
-from reelwise.jobs.loading import Loaded, load_catalog, load_profiles, load_ratings
+from reelwise.functions import formatting
+from reelwise.functions.formatting import bracketed, plain_decimals
+from reelwise.jobs.loading import Loaded, load_catalog, load_profiles, load_ratings_once
 from reelwise.operators.catalog import attach_titles, first_titles
 from reelwise.operators.genres import LEADERS, genre_report_lines, genre_top_users
 from reelwise.operators.matrix import matrix_shape
-from reelwise.operators.profiles import similarity_matrix_shape
+from reelwise.operators.profiles import profile_arrays, similarity_matrix_shape
+from reelwise.operators.recommendations import PROBE_MOVIE, similarity_lookup
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
 from reelwise.operators.similarity import CenteredMatrix
 from reelwise.sources.reports import write_genre_report, write_recommendation_lists
@@ -43,7 +47,7 @@ def genre_report(
         raise FileExistsError(report)
     ratings, catalog = in_parallel(
         spark,
-        partial(load_ratings, spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict),
+        partial(load_ratings_once, spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict),
         partial(load_catalog, spark, f"{input_dir}/{CATALOG_FILE}", scratch_path(spark, "catalog")),
     )
     with VersionedFolder(spark, output_dir).new_version("run") as run:
@@ -68,9 +72,63 @@ def recommendation_report(
     the rating and similarity matrices. With ``strict``, a bad rating or catalog line or a repeated user and movie
     fails the run.
     """
+    loaded, matrix, scorer, titles = _prepare(spark, input_dir, profiles_path, strict)
+    with VersionedFolder(spark, output_dir).new_version("run") as run:
+        lines, *_ = in_parallel(
+            spark,
+            lambda: _write_lists(run, _printed_lists(scorer, titles, k, n)),
+            lambda: _keep_bad_lines(run, *loaded),
+            lambda: _report_sizes(run, matrix, scorer.slots),
+        )
+    return lines
+
+
+def recommendation_console(
+    spark: SparkSession,
+    input_dir: str,
+    profiles_path: str,
+    movie_id: int = PROBE_MOVIE,
+    strict: bool = False,
+    k: int = NEIGHBORS,
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """``(file_name, line_no, line)``: what a person at the console is shown for each profile file.
+
+    That is the size of the rating matrix, the profile's movies, the size of its similarity matrix, the similarities of
+    ``movie_id`` if it is a candidate, the profile's ratings, and the list of :func:`recommendation_report`.
+    """
+    _, matrix, scorer, titles = _prepare(spark, input_dir, profiles_path, strict)
+    lists, shape, shapes, looked_up = in_parallel(
+        spark,
+        partial(_printed_lists, scorer, titles, k, n),
+        matrix_shape(matrix.cells).first,
+        partial(similarity_matrix_shape, scorer.slots, matrix.movies),
+        partial(similarity_lookup, scorer.slots, matrix, movie_id),
+    )
+    row = looked_up.groupBy("profile_id").agg(F.expr("sort_array(collect_list(struct(anchor_id, sim))) AS row"))
+    anchor_ids = F.col("row.anchor_id")
+    sparse = F.array_max(anchor_ids) + 1, bracketed(anchor_ids, ","), bracketed(plain_decimals("row.sim"), ",")
+    as_read = profile_arrays(scorer.slots)
+    heading = [
+        (as_read, F.lit(formatting.RATING_MATRIX_LINE % (shape.n_rows, shape.col_extent or 0))),
+        (as_read, F.col("movies_line")),
+        (shapes, F.format_string(formatting.SIMILARITY_MATRIX_LINE, "row_extent", "col_extent")),
+        (row, F.format_string(formatting.SIMILARITY_ROW_LINE, F.lit(movie_id), *sparse)),
+        (as_read, F.format_string(formatting.OWN_RATINGS_LINE, "ratings_line")),
+    ]
+    lines = lists.select("file_name", "rank", "line")
+    for place, (source, line) in enumerate(heading, -len(heading)):
+        lines = lines.union(source.select("profile_id", F.lit(place), line))
+    return rank_per_group(lines, ["file_name"], ["rank"], "line_no").select("file_name", "line_no", "line")
+
+
+def _prepare(
+    spark: SparkSession, input_dir: str, profiles_path: str, strict: bool
+) -> tuple[list[Loaded], CenteredMatrix, Scorer, DataFrame]:
+    """The three loaded inputs, and the matrix, scorer and titles that they give."""
 
     def load_matrix() -> tuple[Loaded, CenteredMatrix]:
-        loaded = load_ratings(spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict)
+        loaded = load_ratings_once(spark, f"{input_dir}/{RATINGS_FILE}", scratch_path(spark, "ratings"), strict)
         return loaded, CenteredMatrix.of_ratings(loaded.rows, strict)
 
     (ratings, matrix), catalog, profiles = in_parallel(
@@ -80,19 +138,16 @@ def recommendation_report(
         partial(load_profiles, spark, profiles_path, scratch_path(spark, "profiles")),
     )
     scorer = Scorer.of_matrix(profiles.rows.withColumnRenamed("file_name", "profile_id"), matrix)
-    with VersionedFolder(spark, output_dir).new_version("run") as run:
-        lines, *_ = in_parallel(
-            spark,
-            lambda: _write_lists(run, attach_titles(scorer.top_predictions(k, n), first_titles(catalog.rows))),
-            lambda: _keep_bad_lines(run, ratings, catalog, profiles),
-            lambda: _report_sizes(run, matrix, scorer.slots),
-        )
-    return lines
+    return [ratings, catalog, profiles], matrix, scorer, first_titles(catalog.rows)
+
+
+def _printed_lists(scorer: Scorer, titles: DataFrame, k: int, n: int) -> DataFrame:
+    printed = attach_titles(scorer.top_predictions(k, n), titles).withColumn("line", formatting.recommendation_line())
+    return printed.selectExpr("profile_id AS file_name", "rank", "movie_id", "prediction", "line")
 
 
-def _write_lists(run: Version, titled: DataFrame) -> DataFrame:
-    printed = titled.withColumn("line", recommendation_line())
-    lines = run.write(ROWS, printed.selectExpr("profile_id AS file_name", "rank", "movie_id", "prediction", "line"))
+def _write_lists(run: Version, printed: DataFrame) -> DataFrame:
+    lines = run.write(ROWS, printed)
     write_recommendation_lists(lines, f"{run.path}/{LISTS}")
     return lines
 

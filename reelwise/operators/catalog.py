@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.cluster.joins import Lookup
 from reelwise.functions.parsing import genre_tokens
 
 
@@ -28,10 +29,10 @@ def first_titles(catalog: DataFrame) -> DataFrame:
 
 def attach_titles(rows: DataFrame, titles: DataFrame, movie: str = "movie_id", name: str = "title") -> DataFrame:
     """Add the title of column ``movie`` as ``name``. A movie without one keeps its row, with null."""
-    return rows.join(titles.selectExpr(f"movie_id AS {movie}", f"title AS {name}"), movie, "left")
+    return Lookup.stored(titles.selectExpr(f"movie_id AS {movie}", f"title AS {name}")).join(rows, movie, "left")
 
 
 def missing_titles(lists: DataFrame, titles: DataFrame) -> DataFrame:
     """The rows of ``lists`` whose movie has no title; ``in_catalog`` tells whether ``titles`` has its id."""
-    found = lists.join(titles.withColumn("in_catalog", F.lit(True)), "movie_id", "left")
+    found = Lookup.stored(titles.withColumn("in_catalog", F.lit(True))).join(lists, "movie_id", "left")
     return found.where("title IS NULL").selectExpr(*lists.columns, "in_catalog IS NOT NULL AS in_catalog")

@@ -1,4 +1,4 @@
-"""Connected components of the graph in which a cell joins its user to its movie."""
+"""The graph in which a cell joins its user to its movie: its connected components and its dense core."""
 
 from itertools import count
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.scratch import Scratch, materialize
 
+CORE_CELLS = 10
+
 _PASSES_BY_ID = 3
 
 
@@ -31,6 +33,25 @@ def rating_graph_components(cells: DataFrame) -> DataFrame:
     return lookup_join(nodes, materialize(components), "label").select("kind", "id", "component", "n_users", "n_movies")
 
 
+def dense_core(cells: DataFrame, k: int = CORE_CELLS) -> DataFrame:
+    """The largest set of cells in which every user and movie has ``k``, with ``user_cells`` and ``movie_cells``.
+
+    Each pass drops the users with too few cells and then the movies, until no movie goes. A movie's cells are only
+    counted, never brought together.
+    """
+    cells, stored = cells.select("movie_id", "user_id", "rating"), []
+    with Scratch(cells.sparkSession) as scratch:
+        while True:
+            counted = cells.withColumn("user_cells", F.count("*").over(Window.partitionBy("user_id")))
+            cells = scratch.store(counted.where(f"user_cells >= {k:d}").drop("movie_cells"))
+            sizes = scratch.store(cells.groupBy("movie_id").agg(F.count("*").alias("movie_cells")))
+            scratch.free(*stored)
+            stored, dense = [cells, sizes], Lookup(sizes.where(f"movie_cells >= {k:d}"))
+            cells = dense.join(cells, "movie_id")
+            if dense.n_rows == sizes.count():
+                return scratch.keep(cells)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every end of the stored edges ``(node, other)``; connected nodes share a label.
 

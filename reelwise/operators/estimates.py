@@ -1,4 +1,4 @@
-"""Estimates from sketches and samples, whose size does not grow with the log."""
+"""Answers that cost less than the exact query: from sketches of fixed size, or by skipping what cannot matter."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -6,13 +6,15 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup
+from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.dates import utc_year
 from reelwise.operators.catalog import movie_genres
 from reelwise.operators.genres import genre_ratings
+from reelwise.operators.pairs import pair_sums
 from reelwise.operators.ratings import usable
-from reelwise.operators.similarity import cosine_pairs
+from reelwise.operators.similarity import adjusted_cosine
 
 PERCENTS = (25, 50, 75, 90, 99)
 
@@ -60,28 +62,27 @@ def heavy_keys(ratings: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def strongly_similar_movies(
-    deviations: DataFrame, min_sim: float = 0.5, min_common: int = 10, min_overlap: float = 0.05, raters: int = 2000
+    deviations: DataFrame, min_sim: float = 0.5, min_common: int = 10, min_overlap: float = 0.05
 ) -> DataFrame:
-    """``(movie_a, movie_b, sim_estimate)`` of the pairs that are likely to reach ``min_sim``, with ``min_common``
-    common users who make up ``min_overlap`` of each movie's raters. ``deviations`` should be stored.
+    """``(movie_a, movie_b, sim_estimate)`` of the pairs that reach ``min_sim``, with ``min_common`` common users who
+    make up ``min_overlap`` of each movie's raters. ``deviations`` should be stored.
 
-    Each movie keeps a sample of about ``raters`` users. All movies draw by the same hash of the user, so a pair
-    keeps its common users at the rate of its more popular movie: about ``min_overlap * raters`` of them or more.
-    Movies with fewer raters are exact. For sampled pairs the thresholds give way by two standard errors.
+    Every rater counts, and only pairs that cannot qualify are skipped: those with a movie of too few raters, and those
+    whose sizes are too far apart. Movies are put into bands of size that are 1 / ``min_overlap`` wide, and a band is
+    multiplied only with itself and the next. So the long tail never meets the hits, where most of the products lie.
     """
     sizes = deviations.groupBy("movie_id").agg(F.count("*").alias("n")).where(f"n >= {min_common:d}")
-    sizes = materialize(sizes)
-    draw = "shiftrightunsigned(xxhash64(user_id, 'sample'), 11) / pow(2, 53)"
-    sample = lookup_join(deviations, sizes, "movie_id").where(f"{draw} * n < {raters:d}")
-    pairs = cosine_pairs(materialize(sample.select("movie_id", "user_id", "deviation")))
-    pairs = pairs.where(f"n_common >= {min_common:d} AND sim > 0")
-    pairs = lookup_join(pairs, sizes.toDF("movie_a", "n_a"), "movie_a")
-    pairs = lookup_join(pairs, sizes.toDF("movie_b", "n_b"), "movie_b")
-    judged = pairs.selectExpr(
-        "*",
-        f"{min_overlap} * least(greatest(n_a, n_b), {raters}) AS needed",
-        f"IF(greatest(n_a, n_b) > {raters}, 2, 0) AS leeway",
-    )
-    supported = "n_common >= needed - leeway * sqrt(needed)"
-    similar = f"sim >= {min_sim} - leeway * {1 - min_sim**2} / sqrt(n_common)"
-    return judged.where(f"{supported} AND {similar}").selectExpr("movie_a", "movie_b", "sim AS sim_estimate")
+    # A little wider than needed, so that rounding cannot put two movies that qualify two bands apart.
+    sizes = Lookup.stored(sizes.withColumn("band", F.floor(F.log(1.001 / min_overlap, F.col("n") / min_common))))
+    # An item stands for a movie as a member of its own band or as a guest in the band below.
+    roles = sizes.table.selectExpr("*", "explode(array(0, 1)) AS guest").where("band >= guest")
+    items = Lookup(with_row_number(roles, ["movie_id", "guest"], "item"))
+    entries = items.join(deviations, "movie_id")
+    entries = materialize(entries.selectExpr("concat(user_id, '/', band - guest) AS meeting", "item", "deviation"))
+    members = Lookup(items.table.where("guest = 0").selectExpr("item", "true AS is_anchor"))
+    sums = pair_sums(entries, "meeting", "item", "deviation", anchors=members)
+    pairs = sums.withColumn("sim", adjusted_cosine()).where(f"n_common >= {min_common:d} AND sim >= {min_sim}D")
+    for side in "ab":
+        named = items.join(pairs.withColumnRenamed(f"item_{side}", "item"), "item").drop("item", "band", "guest")
+        pairs = named.where(f"n_common >= {min_overlap} * n").drop("n").withColumnRenamed("movie_id", f"movie_{side}")
+    return pairs.selectExpr("movie_a", "movie_b", "sim AS sim_estimate")

@@ -54,20 +54,24 @@ def user_means(cells: DataFrame) -> DataFrame:
     return cells.where("rating != 0").groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
 
 
-def with_deviations(cells: DataFrame) -> DataFrame:
+def less_mean(mean: str) -> Column:
+    """``rating`` less the column ``mean``, or exactly 0 where only rounding sets them apart."""
+    return F.expr(f"IF(abs(rating - {mean}) < {_ROUNDING_NOISE} * abs({mean}), 0D, rating - {mean})")
+
+
+def with_deviations(cells: DataFrame, exclude_users: Sequence[int] = ()) -> DataFrame:
     """All cells with ``user_mean`` and ``deviation``, the rating less that mean.
 
-    ``deviation`` is null for zero cells, for the guest account and for users whose mean is not positive.
+    ``deviation`` is null for zero cells, the guest account, ``exclude_users`` and users whose mean is not positive.
     """
     mean = F.expr("avg(nullif(rating, 0D))").over(Window.partitionBy("user_id"))
-    difference = f"IF(abs(rating - user_mean) < {_ROUNDING_NOISE} * user_mean, 0D, rating - user_mean)"
-    deviation = f"IF(user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0, {difference}, NULL)"
-    return cells.withColumn("user_mean", mean).withColumn("deviation", F.expr(deviation))
+    counts = F.expr(f"user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0") & ~F.col("user_id").isin(*exclude_users)
+    return cells.withColumn("user_mean", mean).withColumn("deviation", F.when(counts, less_mean("user_mean")))
 
 
-def centered_ratings(cells: DataFrame) -> DataFrame:
+def centered_ratings(cells: DataFrame, exclude_users: Sequence[int] = ()) -> DataFrame:
     """``(movie_id, user_id, user_mean, deviation)`` of the cells that have a deviation."""
-    centered = with_deviations(opinions(cells)).where("deviation IS NOT NULL")
+    centered = with_deviations(opinions(cells), exclude_users).where("deviation IS NOT NULL")
     return centered.select("movie_id", "user_id", "user_mean", "deviation")
 
 

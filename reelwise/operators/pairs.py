@@ -6,7 +6,7 @@ multiplies two blocks of one shard in memory. It returns one row per pair of ite
 the pair. A popular item is spread over the shards and a large group over the blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import Lookup
-from reelwise.cluster.settings import pieces, task_rows
+from reelwise.cluster.settings import core_count, pieces, task_rows
 from reelwise.cluster.tiles import Columns, aligned_bucket, bucket, bundled, each_of, map_tiles, unbundled
 from reelwise.functions.arrays import run_starts
 
 # An entry is shuffled once per block, while more blocks leave fewer partial sums to add up.
 _MIN_BLOCKS = 4
+_LEAST_SHARD = 50_000
 _PRODUCTS_PER_CHUNK = 1 << 15
 
 # What a group adds to a pair, given its values x of item_a and y of item_b.
@@ -43,19 +44,21 @@ def pair_sums(
     value: str | None = None,
     count_nonzero: bool = False,
     anchors: Lookup | None = None,
+    size: Sequence[int] | None = None,
 ) -> DataFrame:
     """``(item_a, item_b, n_common)`` for every ``item_a < item_b`` that share a group.
 
     With a ``value`` column, x for ``item_a`` and y for ``item_b``, the sums ``xy``, ``xx`` and ``yy`` follow, and with
     ``count_nonzero`` also ``n_x`` and ``n_y``. Given ``anchors``, distinct items with ``is_anchor`` true, only pairs
-    with at least one anchor are computed. ``entries`` has one row per group and item, without nulls. It is scanned
-    twice, so it should be stored.
+    with at least one anchor are computed. ``entries`` has one row per group and item, without nulls. Unless its
+    ``size`` is given, as bounds on its items and rows, it is scanned twice and should be stored.
     """
     terms = [] if value is None else ["xy", "xx", "yy", *(["n_x", "n_y"] if count_nonzero else [])]
-    n_items, n_entries = entries.groupBy(item).count().selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    n_items, n_entries = size or entries.groupBy(item).count().selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     limit = task_rows(entries.sparkSession)
     n_blocks = max(_MIN_BLOCKS, pieces(_MIN_BLOCKS * n_items, limit))
-    n_shards = pieces(2 * n_entries, n_blocks * limit)
+    for_every_core = pieces(core_count(entries.sparkSession), n_blocks * (n_blocks + 1) // 2)
+    n_shards = max(pieces(2 * n_entries, n_blocks * limit), min(for_every_core, pieces(n_entries, _LEAST_SHARD)))
 
     columns = [f"{group} AS group_id", f"{item} AS item", *([f"{value} AS value"] if terms else [])]
     if anchors is None:

@@ -8,7 +8,7 @@ other rated movies. Throughout, ``rated`` is a stored table with one ``movie_id`
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.settings import pieces, task_count
 from reelwise.cluster.tiles import bucket, each_of
@@ -83,8 +83,8 @@ def similarity_matrix_shape(slots: DataFrame, rated: DataFrame) -> DataFrame:
     Candidates are not listed. With rated movies numbered from the greatest id down, a profile's greatest
     candidate is the one at the first place that none of its anchors holds.
     """
-    places = with_row_number(rated.select("movie_id"), [F.desc("movie_id")], "place")
-    anchors = lookup_join(slots.select("profile_id", "movie_id").distinct(), places, "movie_id")
+    places = Lookup(with_row_number(rated.select("movie_id"), [F.desc("movie_id")], "place"))
+    anchors = places.join(slots.select("profile_id", "movie_id").distinct(), "movie_id")
     own_place = F.row_number().over(Window.partitionBy("profile_id").orderBy("place"))
     shapes = (
         anchors.withColumn("own_place", own_place)
@@ -95,6 +95,6 @@ def similarity_matrix_shape(slots: DataFrame, rated: DataFrame) -> DataFrame:
             F.expr("count_if(place = own_place) + 1 AS place"),
         )
     )
-    return lookup_join(shapes, places, "place").selectExpr(
-        "profile_id", f"{rated.count()} - n_anchors AS n_rows", "n_anchors", "movie_id + 1 AS row_extent", "col_extent"
+    return places.join(shapes, "place").selectExpr(
+        "profile_id", f"{places.n_rows} - n_anchors AS n_rows", "n_anchors", "movie_id + 1 AS row_extent", "col_extent"
     )

@@ -1,5 +1,7 @@
 """Recommendation lists for personal profiles, and reports about them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,25 @@ from reelwise.operators.similarity import UNDEFINED, CenteredMatrix
 RECOMMENDATIONS = "profile_id bigint, rank int, movie_id bigint, title string, prediction double"
 PROFILE_LENGTH = 15
 SHELF_LENGTH = 5
+# The movie whose similarities are looked up as a spot check.
+PROBE_MOVIE = 78499
 
 
 def recommend(
-    ratings: DataFrame, movies: DataFrame, profiles: DataFrame, k: int = NEIGHBORS, n: int = LIST_LENGTH
+    ratings: DataFrame,
+    movies: DataFrame,
+    profiles: DataFrame,
+    k: int = NEIGHBORS,
+    n: int = LIST_LENGTH,
+    strict: bool = False,
+    exclude_users: Sequence[int] = (),
 ) -> DataFrame:
-    """Item-based collaborative filtering: each profile's ``n`` best unseen movies, from ``k`` neighbors each."""
-    scorer = Scorer.of_matrix(profile_slots(profiles), CenteredMatrix.of_ratings(ratings))
+    """Item-based collaborative filtering: each profile's ``n`` best unseen movies, from ``k`` neighbors each.
+
+    With ``strict``, a repeated user and movie is an error. ``exclude_users`` have no say in similarity.
+    """
+    matrix = CenteredMatrix.of_ratings(ratings, strict, exclude_users=exclude_users)
+    scorer = Scorer.of_matrix(profile_slots(profiles), matrix)
     return titled_lists(scorer.top_predictions(k, n), movie_titles(movies))
 
 

@@ -26,7 +26,7 @@ from reelwise.cluster.tiles import Columns, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import locate, rounded, run_starts, to_vectors
 from reelwise.functions.numeric import PREDICTION_PLACES, SIMILARITY_PLACES
 from reelwise.operators.profiles import profile_anchors
-from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, anchor_lookup, from_anchors
+from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, anchor_lookup
 
 NEIGHBORS = 10
 LIST_LENGTH = 50
@@ -55,25 +55,30 @@ class Scorer:
     """The candidates of ``slots`` among the ``rated`` movies, with the similarities ``sims`` to score them by.
 
     ``sims`` has rows ``(anchor_id, movie_id, n_common, sim)`` for at least the slots' movies. ``seen`` lists the
-    ``(profile_id, movie_id)`` that are no candidates, by default those of the slots.
+    ``(profile_id, movie_id)`` that are no candidates, by default those of the slots. ``sizes`` are the numbers of
+    slots, of their distinct movies and of rated movies, if the caller knows them.
     """
 
-    def __init__(self, slots: DataFrame, rated: DataFrame, sims: DataFrame, seen: DataFrame | None = None):
+    def __init__(
+        self,
+        slots: DataFrame,
+        rated: DataFrame,
+        sims: DataFrame,
+        seen: DataFrame | None = None,
+        sizes: Sequence[int] | None = None,
+    ):
         self.slots = slots
         self.rated = rated
         self.sims = sims
         self.seen = (slots if seen is None else seen).select("profile_id", "movie_id").distinct()
+        self._sizes = sizes
 
     @classmethod
     def of_matrix(cls, slots: DataFrame, matrix: CenteredMatrix, seen: DataFrame | None = None) -> "Scorer":
         """A scorer that computes just the similarities that ``slots`` need."""
-        rated, sims = in_parallel(slots.sparkSession, lambda: matrix.movies, lambda: matrix.similarities_to(slots))
-        return cls(slots, rated, sims, seen)
-
-    @classmethod
-    def of_stored_pairs(cls, slots: DataFrame, rated: DataFrame, pairs: DataFrame) -> "Scorer":
-        """A scorer that reads a stored similarity matrix ``(movie_a, movie_b, sim)`` and never touches the log."""
-        return cls(slots, rated, from_anchors(pairs, anchor_lookup(slots)))
+        steps = slots.count, partial(anchor_lookup, slots), lambda: matrix.size
+        n_slots, anchors, (n_movies, _) = in_parallel(slots.sparkSession, *steps)
+        return cls(slots, matrix.movies, matrix.similarities_to(anchors), seen, (n_slots, anchors.n_rows, n_movies))
 
     def predictions(self, k: int = NEIGHBORS) -> DataFrame:
         """``(profile_id, movie_id, prediction)`` of all candidates."""
@@ -140,11 +145,14 @@ class Scorer:
 
     def _grid(self) -> Grid:
         spark = self.slots.sparkSession
-        sizes = self.slots.agg(F.count("*"), F.count_distinct("movie_id"))
-        (n_slots, n_anchors), n_movies = in_parallel(spark, sizes.first, self.rated.count)
-        limit = task_rows(spark)
-        n_blocks = max(pieces(n_movies * n_anchors, limit), min(core_count(spark), pieces(n_movies, 256)))
-        n_shards = max(pieces(n_slots * pieces(n_movies, n_blocks), _REUSE * limit), pieces(n_slots, limit))
+        sizes = self._sizes or (*self.slots.agg(F.count("*"), F.count_distinct("movie_id")).first(), self.rated.count())
+        (n_slots, n_anchors, n_movies), limit, cores = sizes, task_rows(spark), core_count(spark)
+        n_blocks = max(pieces(n_movies * n_anchors, limit), min(cores, pieces(n_movies, 256)))
+        n_shards = max(
+            pieces(n_slots * pieces(n_movies, n_blocks), _REUSE * limit),
+            pieces(n_slots, limit),
+            min(pieces(cores, n_blocks), pieces(n_slots, _SLOTS_PER_STRETCH)),
+        )
         return Grid(["profile_id", "stretch"], n_shards, n_blocks)
 
 

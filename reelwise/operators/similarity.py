@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import Lookup, lookup_join, shuffle_join
-from reelwise.cluster.scratch import materialize
+from reelwise.cluster.joins import Groups, Lookup, shuffle_join
+from reelwise.cluster.scratch import materialize, materialize_measured
 from reelwise.functions.numeric import SIMILARITY_PLACES, rounded
 from reelwise.operators.matrix import rated_movies, rating_matrix, with_deviations
 from reelwise.operators.pairs import pair_sums
@@ -37,44 +37,57 @@ def adjusted_cosine() -> Column:
 
 
 class CenteredMatrix:
-    """The cells of a rating matrix with their deviations, computed once for everything that follows from them."""
+    """The cells of a rating matrix with their deviations, computed once for everything that follows from them.
 
-    def __init__(self, cells: DataFrame):
-        self.cells = materialize(with_deviations(cells).select("movie_id", "user_id", "rating", "deviation"))
+    Like the guest account, ``exclude_users`` have no say in similarity.
+    """
+
+    def __init__(self, cells: DataFrame, exclude_users: Sequence[int] = ()):
+        centered = with_deviations(cells, exclude_users)
+        self.cells = materialize(centered.select("movie_id", "user_id", "rating", "deviation"))
         self.deviations = self.cells.where("deviation IS NOT NULL")
 
     @classmethod
-    def of_ratings(cls, ratings: DataFrame, strict: bool = False) -> "CenteredMatrix":
+    def of_ratings(cls, ratings: DataFrame, strict: bool = False, **options) -> "CenteredMatrix":
         """The matrix of a rating log. With ``strict``, a repeated user and movie is an error."""
-        return cls(rating_matrix(ratings, strict))
+        return cls(rating_matrix(ratings, strict), **options)
 
     @cached_property
+    def _counted(self) -> tuple[DataFrame, list[int]]:
+        size = F.expr("count(*) AS n_movies"), F.expr("coalesce(sum(n_raters), 0) AS n_cells")
+        return materialize_measured(rated_movies(self.cells), *size)
+
+    @property
     def movies(self) -> DataFrame:
         """``(movie_id, n_raters)`` of every movie with a cell."""
-        return materialize(rated_movies(self.cells))
+        return self._counted[0]
+
+    @property
+    def size(self) -> list[int]:
+        """The numbers of movies and of nonzero cells."""
+        return self._counted[1]
 
     def all_pairs(self) -> DataFrame:
         """``(movie_a, movie_b, n_common, sim)`` for all ``movie_a < movie_b`` with a common user."""
-        return cosine_pairs(self.deviations)
+        return self._pairs(None)
 
-    def similarities_to(self, anchors: DataFrame) -> DataFrame:
-        """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors`` to all other movies with
-        a common user. A pair is computed once, however many rows name its movies."""
-        distinct = anchor_lookup(anchors)
+    def similarities_to(self, anchors: DataFrame | Lookup) -> DataFrame:
+        """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors``, or in their
+        :func:`anchor_lookup`, to all other movies with a common user. A pair is computed once."""
+        distinct = anchors if isinstance(anchors, Lookup) else anchor_lookup(anchors)
         if distinct.n_rows <= JOINED_ANCHORS:
             return cosines_by_join(self.deviations, distinct)
-        return from_anchors(cosine_pairs(self.deviations, distinct), distinct)
-
+        return from_anchors(self._pairs(distinct), distinct)
 
-def cosine_pairs(deviations: DataFrame, anchors: Lookup | None = None) -> DataFrame:
-    """``(movie_a, movie_b, n_common, sim)`` of stored deviations, for all pairs or those with one of ``anchors``."""
-    sums = pair_sums(deviations, "user_id", "movie_id", "deviation", anchors=anchors)
-    return sums.select("item_a", "item_b", "n_common", adjusted_cosine()).toDF("movie_a", "movie_b", "n_common", "sim")
+    def _pairs(self, anchors: Lookup | None) -> DataFrame:
+        sums = pair_sums(self.deviations, "user_id", "movie_id", "deviation", anchors=anchors, size=self.size)
+        named = sums.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"})
+        return named.select("movie_a", "movie_b", "n_common", adjusted_cosine().alias("sim"))
 
 
 def anchor_lookup(rows: DataFrame) -> Lookup:
     """``(movie_id, is_anchor)`` of the distinct movies of ``rows``."""
-    return Lookup(rows.select("movie_id").distinct().withColumn("is_anchor", F.lit(True)))
+    return Lookup.stored(rows.select("movie_id").distinct().withColumn("is_anchor", F.lit(True)))
 
 
 def from_anchors(pairs: DataFrame, anchors: Lookup) -> DataFrame:
@@ -92,13 +105,24 @@ def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
-def co_ratings(deviations: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The evidence for chosen pairs: each row of ``pairs``, which names ``movie_id`` and ``anchor_id``, with
-    every ``user_id`` who has both a ``deviation`` and an ``anchor_deviation``."""
-    of_movie = lookup_join(deviations.select("movie_id", "user_id", "deviation"), pairs, "movie_id")
-    of_anchor = deviations.selectExpr("movie_id AS anchor_id", "user_id", "deviation AS anchor_deviation")
-    aligned = shuffle_join(of_movie, of_anchor, ["anchor_id", "user_id"])
-    return aligned.select(*pairs.columns, "user_id", "deviation", "anchor_deviation")
+def co_ratings(deviations: DataFrame, slots: DataFrame) -> DataFrame:
+    """``(movie_id, anchor_id, user_id, deviation, anchor_deviation)``: the evidence behind all of the profiles' lists.
+
+    There is a row for every common user of an anchor and a candidate, once however many profiles have that pair. A
+    user with very many movies is spread over several tasks.
+    """
+    listed = materialize(slots.select("profile_id", "movie_id").distinct())
+    anchors = Lookup.stored(listed.groupBy("movie_id").agg(F.count("*").alias("n_profiles")))
+    of_anchors = anchors.join(deviations, "movie_id", "left_semi")
+    of_anchors = of_anchors.selectExpr("user_id", "movie_id AS anchor_id", "deviation AS anchor_deviation")
+    aligned = Groups(deviations.select("user_id", "movie_id", "deviation"), "user_id").join(of_anchors)
+
+    # A movie that stands in every profile of an anchor is a candidate in none of them.
+    together = pair_sums(listed, "profile_id", "movie_id").toDF("movie_a", "movie_b", "n_common")
+    always = anchors.join(both_directions(together, "movie_id", "other_id"), "movie_id").where("n_common = n_profiles")
+    unneeded = Lookup.stored(always.selectExpr("movie_id AS anchor_id", "other_id AS movie_id"))
+    needed = unneeded.join(aligned.where("movie_id != anchor_id"), ["movie_id", "anchor_id"], "left_anti")
+    return needed.select("movie_id", "anchor_id", "user_id", "deviation", "anchor_deviation")
 
 
 def similarity_of(aligned: DataFrame, pair: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.cluster.scratch import scratch_path
 from reelwise.functions.formatting import user_line
 from reelwise.jobs.exports import write_yearly_leaderboards
-from reelwise.operators import catalog, estimates, genres, ratings
+from reelwise.operators import catalog, estimates, genres, journeys, ratings
 from reelwise.sources.tables import read_table, read_tables
 
 
@@ -88,3 +88,8 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies and accounts that dominate the log, with estimated counts."""
     return estimates.heavy_keys(read_table(spark, data_dir, "ratings"))
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new raters come back in every later month, and how much they rate."""
+    return journeys.rater_retention(read_table(spark, data_dir, "ratings"))

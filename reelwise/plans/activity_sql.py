@@ -58,3 +58,11 @@ MOVIE_STATS = f"""{_WITH}
 SELECT movie_id, min(title) AS title, count(rating) AS n_ratings, count(DISTINCT user_id) AS n_users,
        avg(rating) AS mean_rating, median(rating) AS median_rating, round(stddev_pop(rating), 9) AS stddev_rating
 FROM titles FULL JOIN log USING (movie_id) GROUP BY movie_id"""
+
+RATER_RETENTION = f"""WITH {LOG},
+dated AS (SELECT user_id, date_trunc('month', {UTC_TIME}) AS month FROM log WHERE user_id >= 1 AND ts IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS first_month FROM dated GROUP BY user_id),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM cohorts GROUP BY first_month)
+SELECT strftime(first_month, '%Y-%m') AS cohort, date_diff('month', first_month, month)::INT AS month_no, cohort_size,
+       count(DISTINCT user_id) AS n_active, count(*) AS n_ratings, count(DISTINCT user_id) / cohort_size AS retention
+FROM dated JOIN cohorts USING (user_id) JOIN sizes USING (first_month) GROUP BY first_month, month, cohort_size"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.cluster.scratch import scratch_path
 from reelwise.jobs.exports import write_rating_matrix, write_snapshot
-from reelwise.operators import catalog, components, estimates, likes, links, matrix
+from reelwise.operators import catalog, components, estimates, journeys, likes, links, matrix
 from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table
 
@@ -50,8 +50,15 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.similar_movies(links.movie_links(matrix_of(spark, data_dir).all_pairs()), titles)
 
 
+def rated_next_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A titled 'what to watch next' list for every movie, from the order in which people rated."""
+    titles = catalog.movie_titles(read_table(spark, data_dir, "movies"))
+    titled = catalog.attach_titles(journeys.rated_next(read_table(spark, data_dir, "ratings")), titles, "next_id")
+    return titled.select("movie_id", "rank", "next_id", "title", "n_users", "share")
+
+
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly similar, well-supported pairs of movies, from a bounded sample of each movie's raters."""
+    """Strongly similar, well-supported pairs of movies, without multiplying movies of very different sizes."""
     return estimates.strongly_similar_movies(matrix_of(spark, data_dir).deviations)
 
 
@@ -68,3 +75,8 @@ def frequent_liked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of users and movies that no chain of ratings connects."""
     return components.rating_graph_components(matrix.opinions(cells_of(spark, data_dir)))
+
+
+def rating_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dense core of the rating matrix, in which every user and movie has ten cells or more."""
+    return write_snapshot(components.dense_core(matrix.opinions(cells_of(spark, data_dir))), scratch_path(spark, "core"))

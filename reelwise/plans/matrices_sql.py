@@ -51,3 +51,19 @@ sets AS (
 SELECT array_to_string(ids, ',') AS movie_ids, len(ids)::INT AS n_movies, len(fans) AS n_users,
        len(fans) / (SELECT n FROM keen) AS support
 FROM sets WHERE len(ids) >= 2"""
+
+RATED_NEXT_MOVIES = f"""WITH {LOG}, {TITLES},
+timed AS (
+    SELECT user_id, movie_id, min(ts) AS first_ts FROM log WHERE user_id >= 1
+    GROUP BY ALL HAVING max(rating) <> 0 AND min(ts) IS NOT NULL),
+moments AS (
+    SELECT user_id, if(count(*) = 1, min(movie_id), NULL) AS movie_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY first_ts) AS place
+    FROM timed GROUP BY user_id, first_ts),
+moves AS (
+    SELECT a.movie_id, b.movie_id AS next_id, count(*) AS n_users
+    FROM moments a JOIN moments b ON a.user_id = b.user_id AND a.place + 1 = b.place
+    WHERE a.movie_id IS NOT NULL AND b.movie_id IS NOT NULL GROUP BY ALL)
+SELECT m.movie_id, (row_number() OVER (PARTITION BY m.movie_id ORDER BY n_users DESC, next_id))::INT AS rank,
+       next_id, title, n_users, n_users / sum(n_users) OVER (PARTITION BY m.movie_id) AS share
+FROM moves m LEFT JOIN titles ON next_id = titles.movie_id QUALIFY rank <= 10"""

@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.cluster.joins import shuffle_join
 from reelwise.cluster.scratch import materialize, scratch_path
 from reelwise.jobs.experiments import evaluate_neighbors
 from reelwise.jobs.exports import write_similarity_slices, write_snapshot
-from reelwise.operators import catalog, holdout, links, profiles, recommendations, similarity
+from reelwise.operators import catalog, holdout, links, peers, profiles, recommendations, similarity
+from reelwise.operators.recommendations import PROBE_MOVIE
 from reelwise.operators.scoring import Scorer
 from reelwise.plans.activity import genre_top_users, movie_titles
 from reelwise.plans.inputs import cells_of, matrix_of
 from reelwise.sources.tables import read_table, read_tables
 
-# The movie whose similarities are looked up as a spot check.
-PROBE_MOVIE = 78499
-
 
 def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_slots(read_table(spark, data_dir, "profile_ratings"))
@@ -60,11 +57,8 @@ def profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raters behind each profile's first recommendation: all who rated both it and a profile movie."""
-    slots, matrix = _slots(spark, data_dir), matrix_of(spark, data_dir)
-    winners = Scorer.of_matrix(slots, matrix).top_predictions(n=1).select("profile_id", "movie_id")
-    pairs = shuffle_join(winners, profiles.profile_anchors(slots, matrix.movies), "profile_id")
-    return similarity.co_ratings(matrix.deviations, materialize(pairs.select("movie_id", "anchor_id").distinct()))
+    """The raters behind all recommendations: everyone who rated both a profile movie and one of its candidates."""
+    return similarity.co_ratings(matrix_of(spark, data_dir).deviations, _slots(spark, data_dir))
 
 
 def similarity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +108,13 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_with_fallback(rows, matrix_of(spark, data_dir))
 
 
+def recommend_from_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 titled movies per profile, from the users whose taste is closest to it."""
+    lists = peers.recommend_from_similar_users(cells_of(spark, data_dir), read_table(spark, data_dir, "profile_ratings"))
+    titled = catalog.attach_titles(lists, movie_titles(spark, data_dir))
+    return titled.select("profile_id", "rank", "movie_id", "title", "n_neighbors", "prediction")
+
+
 def recommend_for_genre_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 unseen movies for each user who leads a genre."""
     return recommendations.recommend_for_users(genre_top_users(spark, data_dir), matrix_of(spark, data_dir))

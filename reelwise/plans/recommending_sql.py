@@ -27,7 +27,7 @@ FROM candidates c JOIN slots s USING (profile_id) WHERE s.movie_id IN (SELECT mo
 PROFILE_SIMILARITY = f"{_WITH} SELECT profile_id, movie_id, pos, anchor_id, n_common, sim FROM slot_sims"
 
 CO_RATINGS = f"""{_WITH},
-pairs AS (SELECT DISTINCT movie_id, anchor_id FROM lists JOIN anchors USING (profile_id) WHERE rank = 1)
+pairs AS (SELECT DISTINCT movie_id, anchor_id FROM slot_sims)
 SELECT x.movie_id, anchor_id, x.user_id, x.deviation, y.deviation AS anchor_deviation
 FROM pairs JOIN deviations x USING (movie_id) JOIN deviations y ON y.movie_id = anchor_id AND y.user_id = x.user_id"""
 
@@ -168,3 +168,27 @@ sums AS (
 SELECT cutoff, n_users, hits, hits / nullif(n_users, 0) AS hit_rate, reciprocal / nullif(n_users, 0) AS mrr,
        gain / nullif(n_users, 0) AS ndcg
 FROM sums"""
+
+RECOMMEND_FROM_SIMILAR_USERS = f"""WITH {LOG}, {TITLES}, {SLOTS}, {CELLS},
+theirs AS (
+    SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS y
+    FROM cells WHERE user_id >= 1 AND rating <> 0),
+own AS (
+    SELECT profile_id, movie_id, avg(stars) OVER (PARTITION BY profile_id) AS mean,
+           stars - avg(stars) OVER (PARTITION BY profile_id) AS x
+    FROM (SELECT profile_id, movie_id, max(rating) AS stars FROM slots GROUP BY ALL) WHERE stars <> 0),
+weights AS (
+    SELECT profile_id, user_id, mean,
+           round(sum(x * y) / nullif(sqrt(sum(x * x) * sum(y * y)), 0) * count(*) / (count(*) + 50), 9) AS weight
+    FROM own JOIN theirs USING (movie_id) GROUP BY ALL),
+peers AS (
+    SELECT * FROM weights WHERE weight > 0
+    QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY weight DESC, user_id) <= 50),
+offers AS (
+    SELECT profile_id, movie_id, count(*)::INT AS n_neighbors,
+           round(mean + sum(weight * y) / sum(weight), 6) + 0 AS prediction
+    FROM peers JOIN theirs USING (user_id) GROUP BY profile_id, movie_id, mean HAVING count(*) >= 2)
+SELECT profile_id, (row_number() OVER (PARTITION BY profile_id ORDER BY prediction DESC, movie_id))::INT AS rank,
+       movie_id, title, n_neighbors, prediction
+FROM offers ANTI JOIN profile_ratings USING (profile_id, movie_id) LEFT JOIN titles USING (movie_id)
+QUALIFY rank <= 50"""

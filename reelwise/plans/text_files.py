@@ -65,6 +65,12 @@ def recommendation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recommendation_report(spark, folder, f"{folder}/{_PROFILES}", scratch_path(spark, "report"))
 
 
+def recommendation_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the console shows for each profile: matrix sizes, the profile, a spot check and the list."""
+    folder = _restore_files(spark, data_dir, *_LINE_TABLES)
+    return reports.recommendation_console(spark, folder, f"{folder}/{_PROFILES}")
+
+
 def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ratings of the ratings files, taken in as a stream."""
     folder = _restore_files(spark, data_dir, reports.RATINGS_FILE)

@@ -48,12 +48,39 @@ SELECT genre, '(' || genre || ',['
               || '])' AS line
 FROM leaderboard GROUP BY genre"""
 
-RECOMMENDATION_REPORT_JOB = f"""{_WITH}, {CELLS}, {PREDICTIONS},
-titles AS (SELECT movie_id, arg_min(title, line_no) AS title FROM catalog WHERE title IS NOT NULL GROUP BY movie_id)
-SELECT profile_id AS file_name, rank, movie_id, prediction,
-       coalesce((rank - 1) || '. ->' || movie_id || '<-' || title || '''s predicted rating is: '
-                || regexp_replace(printf('%.6f', prediction), '0{{1,5}}$', ''),
-                'not found:' || movie_id) AS line
-FROM lists LEFT JOIN titles USING (movie_id)"""
+_WITH_LISTS = f"""{_WITH}, {CELLS}, {PREDICTIONS},
+titles AS (SELECT movie_id, arg_min(title, line_no) AS title FROM catalog WHERE title IS NOT NULL GROUP BY movie_id),
+report AS (
+    SELECT profile_id AS file_name, rank, movie_id, prediction,
+           coalesce((rank - 1) || '. ->' || movie_id || '<-' || title || '''s predicted rating is: '
+                    || regexp_replace(printf('%.6f', prediction), '0{{1,5}}$', ''),
+                    'not found:' || movie_id) AS line
+    FROM lists LEFT JOIN titles USING (movie_id))"""
+
+RECOMMENDATION_REPORT_JOB = f"{_WITH_LISTS} SELECT * FROM report"
+
+RECOMMENDATION_CONSOLE_JOB = f"""{_WITH_LISTS},
+printed AS (
+    SELECT DISTINCT profile_id AS file_name, -5 AS place,
+           (SELECT 'The user matrix has ' || count(DISTINCT movie_id) || ' rows and '
+                   || coalesce(max(user_id) + 1, 0) || ' columns' FROM cells) AS line
+    FROM slots
+    UNION ALL
+    SELECT profile_id, -4, '[' || string_agg(movie_id, ', ' ORDER BY pos) || ']' FROM slots GROUP BY profile_id
+    UNION ALL
+    SELECT profile_id, -3, 'SIM_MATRIX. Rows: ' || (max(movie_id) + 1) || ' Columns: ' || (max(anchor_id) + 1)
+    FROM anchors JOIN candidates USING (profile_id) GROUP BY profile_id
+    UNION ALL
+    SELECT profile_id, -2,
+           '78499: (' || (max(anchor_id) + 1) || ',[' || string_agg(anchor_id, ',' ORDER BY anchor_id) || '],['
+           || string_agg(regexp_replace(printf('%.9f', coalesce(sim, -2)), '0{{1,8}}$', ''), ',' ORDER BY anchor_id)
+           || '])'
+    FROM anchors JOIN candidates USING (profile_id) LEFT JOIN sims USING (movie_id, anchor_id)
+    WHERE movie_id = 78499 GROUP BY profile_id
+    UNION ALL
+    SELECT profile_id, -1, 'My ratings: [' || string_agg(rating, ', ' ORDER BY pos) || ']' FROM slots GROUP BY profile_id
+    UNION ALL
+    SELECT file_name, rank, line FROM report)
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY place))::INT AS line_no, line FROM printed"""
 
 STREAM_RATING_INGEST = f"{_WITH} SELECT DISTINCT user_id, movie_id, rating, ts FROM log"

@@ -12,6 +12,15 @@ DAY = 86400
 NEW_YEAR_2021 = 1609459200
 BIG_ID = 2**53 + 1
 
+MOVIES = [
+    (10, "Alpha, The (1990)", "Action|Drama"),
+    (20, "Beta (1991)", "Drama"),
+    (30, "Gamma (1992)", "Action"),
+    (40, 'Say "Hi" (1993)', "Comedy"),
+    (50, "Delta (1994)", "(no genres listed)"),
+    (60, "Bare", None),
+    (70, "Unrated (1995)", "Horror"),
+]
 FOUR_RATERS = {
     1: {10: 5, 20: 1, 30: 4, 40: 2},
     2: {10: 4, 20: 2, 30: 5, 40: 1},

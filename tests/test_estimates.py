@@ -76,7 +76,7 @@ def test_strongly_similar_movies_are_found(spark, data):
     assert_similar_movies(matrices.approx_similar_movies(spark, data), data)
 
 
-def test_strongly_similar_movies_are_found_when_every_movie_is_sampled(spark, tmp_path):
+def test_strongly_similar_movies_count_every_rater(spark, tmp_path):
     rng = random.Random(3)
     tastes = {user: [rng.gauss(0, 1) for _ in range(4)] for user in range(1, 15_000)}
     log = {
@@ -85,7 +85,18 @@ def test_strongly_similar_movies_are_found_when_every_movie_is_sampled(spark, tm
     }
     data = write_tables(tmp_path, ratings=log_of(log))
     reported, exact = assert_similar_movies(strongly_similar_movies(matrix_of(spark, data).deviations), data)
-    assert len(reported) > 20 and all(sim != exact[pair] for pair, sim in reported.items())
+    assert len(reported) > 20 and reported == pytest.approx({pair: exact[pair] for pair in reported}, abs=2e-9)
+
+
+def test_strongly_similar_movies_are_found_across_bands_of_size(spark, tmp_path):
+    """Each movie is rated by the first users up to its size, who all agree with themselves on these movies."""
+    sizes = {1: 10, 2: 11, 3: 200, 4: 220, 5: 4000, 6: 4400, 7: 4401}
+    log = {
+        user: {movie: 1 + 4 * (user % 2) for movie, size in sizes.items() if user <= size} | {100 + user: 3}
+        for user in range(1, 4402)
+    }
+    found = strongly_similar_movies(matrix_of(spark, write_tables(tmp_path, ratings=log_of(log))).deviations)
+    assert rows(found) == [(a, b, 1.0) for a in sizes for b in sizes if a < b and 20 * sizes[a] >= sizes[b]]
 
 
 def assert_lookalikes(spark, data):

@@ -95,6 +95,37 @@ def test_loading_again_adds_only_new_files(spark, source, tmp_path):
     assert load() == load() == [(1,), (1,), (2,)]
 
 
+def test_a_grown_or_rewritten_file_replaces_its_earlier_lines(spark, source, tmp_path):
+    def load():
+        loaded = load_ratings(spark, str(source), str(tmp_path / "table"))
+        return [user for (user,) in rows(loaded.rows, "user_id")], loaded.quarantine.count()
+
+    changing = source / "a 5%.csv"
+    changing.write_text("1,2,3\n")
+    (source / "steady.csv").write_text("9,2,3\n")
+    assert load() == ([1, 9], 0)
+    append(changing, "2,2,3\noops!")
+    assert load() == load() == ([1, 2, 9], 1)
+    changing.write_text("4,2,3\n5,2,3\n6,2,3\n")
+    assert load() == ([4, 5, 6, 9], 0)
+
+
+def test_a_file_with_a_hidden_name_is_reported(spark, source, tmp_path):
+    for name in "a.csv", "_b.csv", "_SUCCESS":
+        (source / name).write_text("1,2,3\n")
+    [skipped] = load_ratings(spark, str(source), str(tmp_path / "table")).skipped
+    assert skipped.endswith("/_b.csv")
+    with pytest.raises(BadLineError, match="_b.csv is not read"):
+        load_ratings(spark, str(source), str(tmp_path / "table"), strict=True)
+
+
+def test_a_bare_carriage_return_ends_no_line(spark, source, tmp_path):
+    (source / "a.csv").write_bytes(b"1,2,3\r4,5,2\r\n7,8,1\r\n")
+    loaded = load_ratings(spark, str(source), str(tmp_path / "table"))
+    assert rows(loaded.rows) == [("a.csv", 7, 8, 1.0, None)]
+    assert rows(loaded.quarantine, "raw_line") == [("1,2,3\r4,5,2",)]
+
+
 def test_a_strict_load_fails_and_leaves_the_table_unchanged(spark, source, tmp_path):
     (source / "a.csv").write_text("1,2,3\n1,2,three,4\n")
     with pytest.raises(BadLineError, match="a.csv: bad_rating: '1,2,three,4'"):
@@ -172,6 +203,22 @@ def test_a_rerun_after_a_stop_writes_the_same_list_once(spark, inputs, tmp_path)
     assert rows(spark.read.parquet(str(run / "part=similarity_matrix_shapes"))) == [("me.txt", 5, 2, 100, 21)]
 
 
+def test_the_console_shows_the_profile_a_chosen_movie_and_the_list(spark, inputs, capsys):
+    command = ["show", str(inputs), str(inputs / "me.txt"), "--movie", "50"]
+    assert main(command) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "The user matrix has 7 rows and 5 columns",
+        "[10, 20]",
+        "SIM_MATRIX. Rows: 100 Columns: 21",
+        "50: (21,[10,20],[-2.0,1.0])",
+        "My ratings: [5.0, 2.0]",
+        *LIST.splitlines(),
+    ]
+    append(inputs / "ratings.csv", "1,10,2")
+    with pytest.raises(Exception, match="more than once"):
+        main([*command, "--strict"])
+
+
 @pytest.mark.parametrize(
     "file_name, line, complaint",
     [("ratings.csv", "1,10", "short"), ("movies.csv", "x,y", "bad_id"), ("ratings.csv", "1,10,2", "more than once")],

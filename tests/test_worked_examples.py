@@ -8,19 +8,10 @@ from reelwise.operators.genres import genre_report_lines, genre_top_users
 from reelwise.operators.matrix import rating_matrix
 from reelwise.operators.ratings import user_stats
 from reelwise.operators.recommendations import recommend
-from reelwise.operators.similarity import CenteredMatrix, co_ratings, similarity_of
-from tests.samples import FOUR_RATERS, FOUR_RATERS_REPORT, frame, log_of, profile_of
-from tests.support import rows
-
-MOVIES = [
-    (10, "Alpha, The (1990)", "Action|Drama"),
-    (20, "Beta (1991)", "Drama"),
-    (30, "Gamma (1992)", "Action"),
-    (40, 'Say "Hi" (1993)', "Comedy"),
-    (50, "Delta (1994)", "(no genres listed)"),
-    (60, "Bare", None),
-    (70, "Unrated (1995)", "Horror"),
-]
+from reelwise.operators.similarity import CenteredMatrix, similarity_of
+from reelwise.plans import recommending
+from tests.samples import FOUR_RATERS, FOUR_RATERS_REPORT, MOVIES, frame, log_of, profile_of
+from tests.support import assert_same_rows, rows
 
 # One user with a mean of 3, so that all defined similarities are 1 or -1.
 TWO_CAMPS = {1: dict.fromkeys([*range(1, 9), 101], 4) | dict.fromkeys([*range(9, 16), 102, 103], 2), 2: {104: 5}}
@@ -89,8 +80,11 @@ def test_similarity_counts_only_common_raters(spark):
     assert similarities[10, 60] == (1, None)
     assert (10, 50) not in similarities
 
-    pairs = matrix.all_pairs().selectExpr("movie_a AS movie_id", "movie_b AS anchor_id")
-    assert rows(similarity_of(co_ratings(matrix.deviations, pairs), pairs.columns)) == rows(matrix.all_pairs())
+
+def test_the_co_ratings_add_up_to_every_similarity_of_the_profiles(spark, odd_data):
+    sims = recommending.profile_similarity(spark, odd_data).select("movie_id", "anchor_id", "n_common", "sim")
+    summed = similarity_of(recommending.co_ratings(spark, odd_data), ["movie_id", "anchor_id"])
+    assert_same_rows(rows(summed), rows(sims.distinct()))
 
 
 def test_a_rater_who_rates_everything_alike_gives_no_similarity(spark):
@@ -109,3 +103,10 @@ def test_a_repeated_cell_takes_the_highest_rating_or_fails_a_strict_run(spark):
     assert rows(rating_matrix(ratings)) == [(7, 1, 4.0, 2, 9)]
     with pytest.raises(SparkRuntimeException, match="user 1 rated movie 7 more than once"):
         rating_matrix(ratings, strict=True).select("movie_id").collect()
+    with pytest.raises(Exception, match="more than once"):
+        recommend(ratings, frame(spark, "movies", MOVIES), frame(spark, "profile_ratings", []), strict=True)
+
+
+def test_an_excluded_user_has_no_say_but_their_movies_stay_candidates(spark):
+    [found] = lists_for(spark, FOUR_RATERS, [(10, 5), (20, 2)], exclude_users=[3])
+    assert [(movie, stars) for movie, _, stars in found] == [(30, 1.5), (50, 0), (60, 0), (99, 0), (40, -1.5)]
