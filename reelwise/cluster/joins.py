@@ -14,6 +14,8 @@ Keys = str | Sequence[str]
 SALTS = 16
 ROWS_PER_CHUNK = 500
 
+_ID_SALTS = 4096
+
 
 def _value_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -57,6 +59,12 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner"
     return shuffle_join(facts.withColumn("_salt", salt), copies, [*_listed(on), "_salt"], how).drop("_salt")
 
 
+def id_salt(rows: DataFrame) -> Column:
+    """A salt from a row's integer columns. In a key, it spreads the rows of a hot one and costs others nothing."""
+    ids = [F.col(f"`{name}`") for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    return F.pmod(F.xxhash64(F.lit(0), *ids), F.lit(_ID_SALTS))
+
+
 class Lookup:
     """A table that is measured once, then broadcast if it is small and shuffled if it is not.
 

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -41,6 +43,19 @@ def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFra
     return materialize(frame.observe(observation, *aggregates)), list(observation.get.values())
 
 
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of the block's queries. Only the thread that turns this on turns it off."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 class Scratch:
     """Tables that a job of many passes needs only for a while; a ``with`` block frees those that are left.
 
@@ -62,12 +77,8 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`, until the table is freed."""
         path = scratch_path(self.spark, "pass")
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _cleaning_shuffles(frame.sparkSession):
             frame.write.options(**self._options).parquet(path)
-        finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
         table = self.spark.read.schema(frame.schema).parquet(path)
         self._paths[table] = path
         return table

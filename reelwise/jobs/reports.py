@@ -18,7 +18,6 @@ from reelwise.functions.formatting import bracketed, plain_decimals
 from reelwise.jobs.loading import Loaded, load_catalog, load_profiles, load_ratings_once
 from reelwise.operators.catalog import attach_titles, first_titles
 from reelwise.operators.genres import LEADERS, genre_report_lines, genre_top_users
-from reelwise.operators.matrix import matrix_shape
 from reelwise.operators.profiles import profile_arrays, similarity_matrix_shape
 from reelwise.operators.recommendations import PROBE_MOVIE, similarity_lookup
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
@@ -98,11 +97,10 @@ def recommendation_console(
     ``movie_id`` if it is a candidate, the profile's ratings, and the list of :func:`recommendation_report`.
     """
     _, matrix, scorer, titles = _prepare(spark, input_dir, profiles_path, strict)
-    lists, shape, shapes, looked_up = in_parallel(
+    lists, shapes, looked_up = in_parallel(
         spark,
         partial(_printed_lists, scorer, titles, k, n),
-        matrix_shape(matrix.cells).first,
-        partial(similarity_matrix_shape, scorer.slots, matrix.movies),
+        partial(similarity_matrix_shape, scorer.slots, matrix.movies, matrix.size[0]),
         partial(similarity_lookup, scorer.slots, matrix, movie_id),
     )
     row = looked_up.groupBy("profile_id").agg(F.expr("sort_array(collect_list(struct(anchor_id, sim))) AS row"))
@@ -110,7 +108,7 @@ def recommendation_console(
     sparse = F.array_max(anchor_ids) + 1, bracketed(anchor_ids, ","), bracketed(plain_decimals("row.sim"), ",")
     as_read = profile_arrays(scorer.slots)
     heading = [
-        (as_read, F.lit(formatting.RATING_MATRIX_LINE % (shape.n_rows, shape.col_extent or 0))),
+        (as_read, F.lit(formatting.RATING_MATRIX_LINE % (matrix.shape["n_rows"], matrix.shape["col_extent"] or 0))),
         (as_read, F.col("movies_line")),
         (shapes, F.format_string(formatting.SIMILARITY_MATRIX_LINE, "row_extent", "col_extent")),
         (row, F.format_string(formatting.SIMILARITY_ROW_LINE, F.lit(movie_id), *sparse)),
@@ -157,7 +155,7 @@ def _keep_bad_lines(run: Version, *inputs: Loaded) -> None:
 
 
 def _report_sizes(run: Version, matrix: CenteredMatrix, slots: DataFrame) -> None:
-    shape = matrix_shape(matrix.cells).first().asDict()
+    shape = matrix.shape
     run.write_note("rating_matrix_shape", shape)
-    run.write("similarity_matrix_shapes", similarity_matrix_shape(slots, matrix.movies))
+    run.write("similarity_matrix_shapes", similarity_matrix_shape(slots, matrix.movies, shape["n_rows"]))
     log.info("rating matrix: %s; similarity matrices: %s", shape, run.part_path("similarity_matrix_shapes"))

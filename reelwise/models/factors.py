@@ -126,7 +126,8 @@ class FactorTrainer:
 
     def __init__(self, cells: DataFrame):
         self._spark = cells.sparkSession
-        totals = materialize(cells.groupBy("movie_id").agg(F.expr("count(*) AS n_cells"), F.expr("sum(rating) AS stars")))
+        sums = F.expr("count(*) AS n_cells"), F.expr("sum(rating) AS stars")
+        totals = materialize(cells.groupBy("movie_id").agg(*sums))
         n_movies, n_cells, stars = totals.selectExpr("count(*)", "sum(n_cells)", "sum(stars)").first()
         self.n_cells, self.mean = n_cells or 0, stars / n_cells if n_cells else 0.0
         movie_bias = f"(stars - n_cells * {self.mean}D) / (n_cells + {BIAS_PRIOR}) AS bias"

@@ -1,7 +1,7 @@
 """Products with ``G = B'B``, where ``B`` is a sparse user-by-movie matrix that stays on the cluster.
 
 The solvers work on *panels*: matrices with a row per movie and a few columns. While all of a solver's panels fit the
-broadcast limit they are NumPy arrays, and a product is one scan of ``B`` without a shuffle. Beyond that each is a table,
+broadcast limit they are NumPy arrays, and a product is one scan of ``B`` without a shuffle. Otherwise each is a table,
 and a product is two joins.
 """
 
@@ -56,7 +56,7 @@ class Gram(ABC, Generic[Panel]):
 
 
 def gram_of(entries: DataFrame, n_entries: int, n_movies: int, width: int) -> Gram:
-    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, and a solver that holds ``width`` columns in all."""
+    """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, and a solver with ``width`` columns in all."""
     spark = entries.sparkSession
     if 8 * n_movies * (1 + width) <= broadcast_bytes(spark):
         return _BroadcastGram(entries, shard_count(spark, n_entries), n_movies)

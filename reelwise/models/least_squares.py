@@ -49,7 +49,7 @@ class Objective:
         return np.column_stack([*products, *targets, np.bincount(owner)])
 
     def solve(self, terms: np.ndarray, everyone: np.ndarray | None) -> np.ndarray:
-        """The best vector for each row of summed :meth:`terms`. ``everyone`` has the products of the whole other side."""
+        """The best vector for each row of summed :meth:`terms`. ``everyone`` sums the whole other side's products."""
         products, targets, counts = np.split(terms, [len(self.pairs), -1], axis=1)
         if self.confidence is not None:
             products, targets = everyone + self.confidence * products, (1 + self.confidence) * targets
@@ -61,7 +61,7 @@ class Objective:
 
 
 class ShardedCells:
-    """``n_cells`` rows ``(user_id, movie_id, value)`` on ``n_movies`` movies, stored by shard for any number of fits."""
+    """``n_cells`` rows ``(user_id, movie_id, value)`` on ``n_movies`` movies, stored by shard for many fits."""
 
     def __init__(self, cells: DataFrame, n_cells: int, n_movies: int):
         self._n_shards, self._n_movies = shard_count(cells.sparkSession, _ROWS_PER_CELL * n_cells), n_movies

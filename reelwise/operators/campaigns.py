@@ -20,7 +20,7 @@ class CampaignRules:
     push_from: float = 4.5
     sink_up_to: float = 1.0
     min_surge: float = 2.0
-    """A burst has this many times the movie's median weekly votes in its direction, and at least so many, or else ..."""
+    """A burst has this many votes, and this many times the movie's weekly median in its direction, or else ..."""
     min_dominance: float = 0.9
     """... this share of all who voted in that week, which catches a movie that has no quiet weeks."""
     min_burst_share: float = 0.5

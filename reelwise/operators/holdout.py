@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import Lookup, shuffle_join
+from reelwise.cluster.joins import Lookup, Lookup, shuffle_join
 from reelwise.cluster.ranking import top_per_group, with_row_number
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import PREDICTION_PLACES, rounded
@@ -44,8 +44,9 @@ def neighbor_predictions(holdout: Holdout, neighbor_counts: Sequence[int] = (NEI
     sims = CenteredMatrix(holdout.train).all_pairs().select("movie_a", "movie_b", "sim")
     asked = shuffle_join(holdout.train.withColumnRenamed("movie_id", "anchor_id"), holdout.held, "user_id")
     pairs = asked.selectExpr("*", "least(movie_id, anchor_id) AS movie_a", "greatest(movie_id, anchor_id) AS movie_b")
-    # Both sides are freshly shuffled, so adaptive execution splits a pair that many users ask for.
-    answered = shuffle_join(pairs, sims, ["movie_a", "movie_b"], "left")
+    pair = ["movie_a", "movie_b"]
+    needed = Lookup.stored(shuffle_join(sims, pairs.select(*pair).distinct(), pair, "left_semi"))
+    answered = needed.join(pairs, pair, "left")
     order = [F.desc_nulls_last("sim"), "anchor_id"]
     nearest = top_per_group(answered, ["user_id"], order, max(neighbor_counts), "place")
     sums = (

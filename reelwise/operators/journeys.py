@@ -32,13 +32,14 @@ def rated_next(ratings: DataFrame, n: int = NEXT_MOVIES) -> DataFrame:
 def rater_retention(ratings: DataFrame) -> DataFrame:
     """``(cohort, month_no, cohort_size, n_active, n_ratings, retention)`` for each month in which a cohort rated.
 
-    A user's cohort is the UTC month of their first rating, and ``month_no`` counts calendar months from there. The guest
+    A user's cohort is the UTC month of their first rating, from which ``month_no`` counts calendar months. The guest
     account and ratings without a time are left out.
     """
     dated = usable(ratings).where(f"user_id > {GUEST_USER}").withColumn("day", utc_day("ts")).where("day IS NOT NULL")
     active = dated.groupBy("user_id", F.expr("12 * year(day) + month(day) - 1 AS month")).count()
     placed = active.withColumn("first_month", F.expr("min(month) OVER (PARTITION BY user_id)"))
-    months = placed.groupBy("first_month", "month").agg(F.expr("count(*) AS n_active"), F.expr("sum(count) AS n_ratings"))
+    counts = F.expr("count(*) AS n_active"), F.expr("sum(count) AS n_ratings")
+    months = placed.groupBy("first_month", "month").agg(*counts)
     return months.withColumn("cohort_size", F.expr("max(n_active) OVER (PARTITION BY first_month)")).selectExpr(
         "format_string('%04d-%02d', floor(first_month / 12), pmod(first_month, 12) + 1) AS cohort",
         "month - first_month AS month_no",

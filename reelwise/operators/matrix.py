@@ -45,8 +45,9 @@ def opinions(cells: DataFrame) -> DataFrame:
 
 
 def rated_movies(cells: DataFrame) -> DataFrame:
-    """``movie_id`` of every movie with a cell, and ``n_raters``, its number of nonzero cells."""
-    return cells.groupBy("movie_id").agg(F.expr("count_if(rating != 0) AS n_raters"))
+    """Every ``movie_id`` with a cell: its nonzero cells ``n_raters``, all its ``n_cells``, and its ``last_user``."""
+    figures = "count_if(rating != 0) AS n_raters", "count(*) AS n_cells", "max(user_id) AS last_user"
+    return cells.groupBy("movie_id").agg(*map(F.expr, figures))
 
 
 def user_means(cells: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def with_deviations(cells: DataFrame, exclude_users: Sequence[int] = ()) -> Data
     ``deviation`` is null for zero cells, the guest account, ``exclude_users`` and users whose mean is not positive.
     """
     mean = F.expr("avg(nullif(rating, 0D))").over(Window.partitionBy("user_id"))
-    counts = F.expr(f"user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0") & ~F.col("user_id").isin(*exclude_users)
+    counts = F.expr(f"user_id > {GUEST_USER} AND rating != 0 AND user_mean > 0")
+    counts &= ~F.col("user_id").isin(*exclude_users)
     return cells.withColumn("user_mean", mean).withColumn("deviation", F.when(counts, less_mean("user_mean")))
 
 
@@ -82,15 +84,11 @@ def movie_vectors(cells: DataFrame, users_per_block: int = USERS_PER_BLOCK) -> D
     return blocks.selectExpr("movie_id", "block", "cells.user_id AS user_ids", "cells.rating AS ratings")
 
 
-def _extents(row: str, column: str) -> Sequence[Column]:
-    return F.expr(f"max({row}) + 1 AS row_extent"), F.expr(f"max({column}) + 1 AS col_extent")
-
-
 def matrix_shape(cells: DataFrame) -> DataFrame:
     """One row with the numbers of rated movies and of cells, and the greatest movie and user id plus 1."""
-    rows = cells.groupBy("movie_id").agg(F.count("*").alias("n_cells"), F.max("user_id").alias("last_user"))
-    counts = F.expr("count(*) AS n_rows"), F.expr("coalesce(sum(n_cells), 0) AS n_cells")
-    return rows.agg(*counts, *_extents("movie_id", "last_user"))
+    counts = "count(*) AS n_rows", "coalesce(sum(n_cells), 0) AS n_cells"
+    extents = "max(movie_id) + 1 AS row_extent", "max(last_user) + 1 AS col_extent"
+    return rated_movies(cells).selectExpr(*counts, *extents)
 
 
 def column_summary(cells: DataFrame) -> DataFrame:

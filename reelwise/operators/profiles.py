@@ -77,13 +77,14 @@ def _with_candidates(rows: DataFrame, slots: DataFrame, rated: DataFrame) -> Dat
     return spread.selectExpr(*rows.columns, "explode(array_except(movie_ids, coalesce(seen_ids, array()))) AS movie_id")
 
 
-def similarity_matrix_shape(slots: DataFrame, rated: DataFrame) -> DataFrame:
+def similarity_matrix_shape(slots: DataFrame, rated: DataFrame, n_movies: int | None = None) -> DataFrame:
     """Per profile with anchors and candidates: their numbers and their greatest ids plus 1.
 
     Candidates are not listed. With rated movies numbered from the greatest id down, a profile's greatest
-    candidate is the one at the first place that none of its anchors holds.
+    candidate is the one at the first place that none of its anchors holds. Given ``n_movies``, they are not counted.
     """
-    places = Lookup(with_row_number(rated.select("movie_id"), [F.desc("movie_id")], "place"))
+    n_movies = rated.count() if n_movies is None else n_movies
+    places = Lookup(with_row_number(rated.select("movie_id"), [F.desc("movie_id")], "place"), (n_movies, 32 * n_movies))
     anchors = places.join(slots.select("profile_id", "movie_id").distinct(), "movie_id")
     own_place = F.row_number().over(Window.partitionBy("profile_id").orderBy("place"))
     shapes = (

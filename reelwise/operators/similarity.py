@@ -54,18 +54,25 @@ class CenteredMatrix:
 
     @cached_property
     def _counted(self) -> tuple[DataFrame, list[int]]:
-        size = F.expr("count(*) AS n_movies"), F.expr("coalesce(sum(n_raters), 0) AS n_cells")
-        return materialize_measured(rated_movies(self.cells), *size)
+        figures = "count(*) AS n_movies", "sum(n_cells) AS n", "max(movie_id) AS last_movie", "max(last_user) AS last"
+        return materialize_measured(rated_movies(self.cells), *map(F.expr, figures))
 
     @property
     def movies(self) -> DataFrame:
         """``(movie_id, n_raters)`` of every movie with a cell."""
-        return self._counted[0]
+        return self._counted[0].select("movie_id", "n_raters")
 
     @property
-    def size(self) -> list[int]:
-        """The numbers of movies and of nonzero cells."""
-        return self._counted[1]
+    def size(self) -> tuple[int, int]:
+        """The numbers of movies and of cells."""
+        n_movies, n_cells, *_ = self._counted[1]
+        return n_movies, n_cells or 0
+
+    @property
+    def shape(self) -> dict[str, int | None]:
+        """The values of :func:`~reelwise.operators.matrix.matrix_shape`, without another pass."""
+        extents = [None if last is None else last + 1 for last in self._counted[1][2:]]
+        return dict(zip(("n_rows", "n_cells", "row_extent", "col_extent"), (*self.size, *extents)))
 
     def all_pairs(self) -> DataFrame:
         """``(movie_a, movie_b, n_common, sim)`` for all ``movie_a < movie_b`` with a common user."""

@@ -79,4 +79,5 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dense core of the rating matrix, in which every user and movie has ten cells or more."""
-    return write_snapshot(components.dense_core(matrix.opinions(cells_of(spark, data_dir))), scratch_path(spark, "core"))
+    core = components.dense_core(matrix.opinions(cells_of(spark, data_dir)))
+    return write_snapshot(core, scratch_path(spark, "core"))

@@ -110,7 +110,8 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_from_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 titled movies per profile, from the users whose taste is closest to it."""
-    lists = peers.recommend_from_similar_users(cells_of(spark, data_dir), read_table(spark, data_dir, "profile_ratings"))
+    rows = read_table(spark, data_dir, "profile_ratings")
+    lists = peers.recommend_from_similar_users(cells_of(spark, data_dir), rows)
     titled = catalog.attach_titles(lists, movie_titles(spark, data_dir))
     return titled.select("profile_id", "rank", "movie_id", "title", "n_neighbors", "prediction")
 

@@ -78,7 +78,8 @@ printed AS (
     FROM anchors JOIN candidates USING (profile_id) LEFT JOIN sims USING (movie_id, anchor_id)
     WHERE movie_id = 78499 GROUP BY profile_id
     UNION ALL
-    SELECT profile_id, -1, 'My ratings: [' || string_agg(rating, ', ' ORDER BY pos) || ']' FROM slots GROUP BY profile_id
+    SELECT profile_id, -1, 'My ratings: [' || string_agg(rating, ', ' ORDER BY pos) || ']'
+    FROM slots GROUP BY profile_id
     UNION ALL
     SELECT file_name, rank, line FROM report)
 SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY place))::INT AS line_no, line FROM printed"""

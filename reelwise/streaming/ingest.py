@@ -32,7 +32,7 @@ def ingest_ratings(lines: DataFrame, path: str, every: str | None = None) -> Liv
 
     def take_in(batch: DataFrame, label: str) -> None:
         if not (version := batches.find(label)):
-            with Scratch(batch.sparkSession) as scratch, batches.new_version(label) as version:
+            with Scratch(spark) as scratch, batches.new_version(label) as version:
                 parsed = parse_ratings(batch).withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
                 parsed = scratch.store(parsed)
                 new = unseen_ratings(parsed.where("reason IS NULL"), f"{path}/{_TABLE}")

@@ -7,7 +7,7 @@ from reelwise.cluster.scratch import Scratch
 from reelwise.operators.catalog import movie_genres, movie_titles
 from reelwise.operators.genres import LEADERBOARD, LEADERS
 from reelwise.operators.profiles import profile_slots
-from reelwise.operators.recommendations import RECOMMENDATIONS, titled_lists
+from reelwise.operators.recommendations import RECOMMENDATIONS
 from reelwise.operators.scoring import LIST_LENGTH, NEIGHBORS, Scorer
 from reelwise.operators.similarity import CenteredMatrix, both_directions
 from reelwise.operators.tallies import advance_leaderboard, rating_tallies
@@ -77,7 +77,7 @@ def live_recommendations(
 ) -> LiveTable:
     """Each profile's titled list for its rows so far, from a stream of profile rows and a fixed rating log.
 
-    The similarities are computed at the first start and kept beside the checkpoint, by anchor, as the rows so far are by
+    The similarities are computed at the first start and kept beside the checkpoint by anchor, as the rows so far are by
     profile. A batch reads only those of its own profiles, and a restart never reads the log.
     """
     spark = profiles.sparkSession
@@ -89,6 +89,7 @@ def live_recommendations(
             version.write("sims", _BY_ANCHOR.gathered(both_directions(pairs, "anchor_id", "movie_id")))
             version.write("rated", matrix.movies)
     sims, rated = model.read_latest("sims", _SIMS), model.read_latest("rated", "movie_id bigint")
+    titles = Lookup.stored(movie_titles(movies))
     arrived = MergeTable(spark, f"{path}/slots", _SLOTS, ["profile_id"], _BY_PROFILE.sorted)
     lists = KeyedTable(spark, f"{path}/table", RECOMMENDATIONS, ["profile_id"])
 
@@ -100,6 +101,6 @@ def live_recommendations(
             slots = scratch.store(arrived.read(_BY_PROFILE.of_keys_in(touched)).drop("bucket"))
             needed = _BY_ANCHOR.of_keys_in(slots.selectExpr("movie_id AS anchor_id"))(sims)
             top = Scorer(slots, rated, needed).top_predictions(k, n)
-            lists.upsert(label, titled_lists(top, movie_titles(movies)), cleared=touched)
+            lists.upsert(label, titles.join(top, "movie_id", "left"), cleared=touched)
 
     return LiveTable(lists.read, (for_each_batch(profile_slots(profiles), publish, path, every),))

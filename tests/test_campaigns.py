@@ -45,7 +45,9 @@ def test_exactly_the_planted_accounts_are_flagged(spark, planted):
 
 
 def test_several_targets_filler_and_a_fading_tail_do_not_hide_a_campaign(spark, tmp_path):
-    regulars = [(user, movie, 1.0 + user % 5, in_week((user // 5 + movie) % 60)) for user in range(1, 301) for movie in range(9)]
+    regulars = [
+        (user, movie, 1.0 + user % 5, in_week((user // 5 + movie) % 60)) for user in range(1, 301) for movie in range(9)
+    ]
     threefold = [(1000 + n, movie, 5.0, in_week(3)) for n in range(500) for movie in (0, 1, 2)]
     padded = [(2000 + n, movie, 0.5 if movie == 3 else 3.0, in_week(9)) for n in range(40) for movie in (3, 5, 6, 7, 8)]
     weeks = [week for week, size in enumerate([80, 40, 20, 9, 4, 3, 2], 12) for _ in range(size)]

@@ -208,9 +208,11 @@ def test_audiences_stay_apart_among_thousands_of_genres(spark, tmp_path):
     """Eight audiences each keep to one genre, and one user's movie has 8,192 genres, with theirs 1,024 apart."""
     movies = [(movie, None, f"{1024 * (movie % 8):04d}") for movie in range(40)]
     movies.append((40, None, "|".join(f"{genre:04d}" for genre in range(8192))))
-    log = {user: dict.fromkeys(range(user % 8, 40, 8), 3) for user in range(1, 1201)} | {5000: dict.fromkeys(range(41), 3)}
+    log = {user: dict.fromkeys(range(user % 8, 40, 8), 3) for user in range(1, 1201)}
+    log[5000] = dict.fromkeys(range(41), 3)
     data = write_tables(tmp_path, ratings=log_of(log), movies=movies)
-    labels = {(user % 8, cluster) for user, cluster in rows(learning.user_taste_clusters(spark, data), "user_id", "cluster")[:-1]}
+    audiences = learning.user_taste_clusters(spark, data).where("user_id != 5000")
+    labels = {(user % 8, cluster) for user, cluster in rows(audiences, "user_id", "cluster")}
     assert sorted(cluster for _, cluster in labels) == list(range(8))
 
 

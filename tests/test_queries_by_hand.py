@@ -5,7 +5,7 @@ The raters' means are 3, 3, 3.5 and 3, so their deviations are
     user 1: +2 (movie 10), -2 (20), +1 (30), -1 (40)        user 3: +0.5 (20), +1.5 (50), -2 (99)
     user 2: +1 (movie 10), -1 (20), +2 (30), -2 (40)        user 4: 0 (10), 0 (60)
 
-and the only positive similarities are 0.8 for 10 and 30 and for 20 and 40, from two raters, and 1 for 20 and 50, from one.
+and the only positive similarities are 0.8 for 10 and 30 and for 20 and 40 (two raters), and 1 for 20 and 50 (one).
 The one profile gives movie 10 five stars and movie 20 two.
 """
 
@@ -120,7 +120,7 @@ EXPECTED = {
 WITH_HOLDOUT = log_of(FOUR_RATERS | {5: {10: 5, 20: 2, 81: 3, 82: 4, 40: 1}})
 # Eight users like something: seven movie 1, six of them movie 2, and five of those movie 3.
 FANS = log_of({user: {1: 4, 2: 5, 3: 4.5} for user in range(6)} | {6: {1: 4, 2: 4, 3: 3.5}, 7: {1: 5}, 8: {9: 5}})
-FAULTY = [(1, 10, 4.0, 0), (1, 10, 3.25, 40 * DAY), (0, 99, 0.0, 1), (2, 20, 2.0, None), (2, 20, 2.0, None), (3, 10, NAN, 2)]
+FAULTY = [(1, 10, 4.0, 0), (1, 10, 3.25, 40 * DAY), (0, 99, 0.0, 1), (3, 10, NAN, 2)] + [(2, 20, 2.0, None)] * 2
 
 ON_OTHER_LOGS = {
     "similarity_lookup": (log_of({1: {10: 5, 78499: 1}, 2: {20: 3}}), [(1, 10, -1), (1, 20, -2)]),
@@ -134,7 +134,10 @@ ON_OTHER_LOGS = {
             *[(2, 1, 6, 1, 8 / 7), (3, 1, 5, 1, 8 / 7), (3, 2, 5, 1, 8 / 6)],
         ],
     ),
-    "frequent_liked_sets": (FANS, [("1,2", 2, 6, 1), ("1,3", 2, 5, 5 / 6), ("2,3", 2, 5, 5 / 6), ("1,2,3", 3, 5, 5 / 6)]),
+    "frequent_liked_sets": (
+        FANS,
+        [("1,2", 2, 6, 1), ("1,3", 2, 5, 5 / 6), ("2,3", 2, 5, 5 / 6), ("1,2,3", 3, 5, 5 / 6)],
+    ),
     "rating_log_audit": (
         FAULTY,
         [("1970-01", 3, 1, 1, 0, 1, 1, 1, 1), ("1970-02", 1, 0, 0, 1, 0, 0, 1, 1), ("unknown", 2, 0, 0, 0, 0, 0, 2, 0)],
