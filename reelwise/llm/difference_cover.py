@@ -21,17 +21,16 @@ from reelwise.cluster.settings import pieces
 from reelwise.llm.exchange import Records, bucket_count, pack, parcels, per_key, per_row, unpack
 from reelwise.llm.texts import mixed
 
-_DIRECT_DEPTH = 4
+_DIRECT_DEPTH = 8
 _SAMPLES_PER_BUCKET = 64
 # A bucket owns this many times more names than its expected size, so it can hand them out without asking the others.
 _HEADROOM = 8
-_BYTE_SYMBOLS = 257
 
 
 class SuffixSorter:
     """Sorts the suffixes of blocks shorter than ``stride``, a multiple of 3; ``key * stride + offset`` is a position.
 
-    A sort of more than ``wave`` records shuffles one range of keys after the other, which bounds the disk in use.
+    A sort of more than ``wave`` records shuffles a share of the buckets at a time, which bounds the disk in use.
     """
 
     def __init__(self, scratch: Scratch, stride: int, wave: int):
@@ -44,39 +43,38 @@ class SuffixSorter:
         depth: int,
         choose: Callable[..., Records],
         visit: Callable[[Records], pa.RecordBatch],
+        weight: int = 1,
     ) -> DataFrame:
         """Call ``visit`` on consecutive ranges of the suffix array, and return the parcels that it makes.
 
-        The symbols are bytes plus 1. ``choose`` gets a block's symbols and further columns, and returns the offsets of
-        the suffixes of interest and any columns to go with them. ``visit`` gets the positions and those columns.
+        ``choose`` gets a block's symbols and further columns, and returns the offsets of the suffixes of interest and
+        any columns to go with them. ``visit`` gets the positions and those columns, and needs as much memory for a
+        suffix as for ``weight`` plain records.
         """
-
-        def reduced(key: int, symbols: bytes) -> pa.RecordBatch:
-            # Three bytes read as a number are in sorted order already, so they are their own name.
-            string = unpack(symbols)[0]
-            first, second, third = _tuples(string, _sample(len(string)), 3)
-            names = (first * _BYTE_SYMBOLS + second) * _BYTE_SYMBOLS + third + 1
-            return pa.record_batch({"key": [key], "symbols": [pack(names)]})
-
-        names = per_row(blocks.select("key", "symbols"), reduced, "key long, symbols binary")
-        ranked = self._attach(blocks, self._ranks(names, pieces(2 * n_symbols, 3), pieces(depth, 3)), "ranks")
-        visited = self._merge(ranked, n_symbols, choose, lambda _, columns: visit(columns))
+        ranked = self._with_sample_ranks(blocks, n_symbols, depth)
+        visited = self._merge(ranked, n_symbols, choose, lambda _, columns: visit(columns), weight)
         return reduce(DataFrame.union, visited)
 
+    def _with_sample_ranks(self, blocks: DataFrame, n_symbols: int, depth: int) -> DataFrame:
+        """The blocks with the ``ranks`` of their sampled suffixes, which are those of the suffixes of their names."""
+        n_sampled = pieces(2 * n_symbols, 3)
+        triples = self._name(blocks.select("key", "symbols"), n_sampled, _sample, 3)
+        names = self._attach(blocks.select("key"), triples, "symbols")
+        ranks = self._ranks(names, n_sampled, pieces(depth, 3))
+        self._scratch.free(names)
+        return self._attach(blocks, ranks, "ranks")
+
     def _ranks(self, blocks: DataFrame, n_symbols: int, depth: int) -> list[DataFrame]:
         """Parcels for the blocks with the position and rank of every suffix."""
         if depth <= _DIRECT_DEPTH:
             return self._name(blocks, n_symbols, np.arange, depth)
-        n_sampled, stride, room = pieces(2 * n_symbols, 3), self._stride, self._room(n_symbols)
-        names = self._attach(blocks.select("key"), self._name(blocks, n_sampled, _sample, 3), "symbols")
-        sample_ranks = self._ranks(names, n_sampled, pieces(depth, 3))
-        self._scratch.free(names)
+        stride, room = self._stride, self._room(n_symbols)
 
         def number(bucket: int, columns: Records) -> pa.RecordBatch:
             positions = columns[0]
             return parcels(positions // stride, positions, bucket * room + _within(np.arange(len(positions)), room))
 
-        ranked = self._attach(blocks, sample_ranks, "ranks")
+        ranked = self._with_sample_ranks(blocks, n_symbols, depth)
         return self._merge(ranked, n_symbols, lambda string: [np.arange(len(string))], number)
 
     def _name(self, blocks: DataFrame, n_tuples: int, offsets_of: Callable, width: int) -> list[DataFrame]:
@@ -88,7 +86,7 @@ class SuffixSorter:
             offsets = offsets_of(len(string))
             return [key * stride + offsets, *_tuples(string, offsets, width)]
 
-        splitters = self._splitters(blocks, n_tuples, tuples, width)
+        splitters = self._splitters(blocks, n_tuples, tuples, width, load=n_tuples)
 
         def place(key: int, symbols: bytes) -> Records:
             positions, *keys = tuples(key, symbols)
@@ -108,7 +106,9 @@ class SuffixSorter:
 
         return self._sort(blocks, n_tuples, place, name)
 
-    def _merge(self, ranked: DataFrame, n_symbols: int, choose: Callable, visit: Callable) -> list[DataFrame]:
+    def _merge(
+        self, ranked: DataFrame, n_symbols: int, choose: Callable, visit: Callable, weight: int = 1
+    ) -> list[DataFrame]:
         """Sort the chosen suffixes of blocks whose sample is ranked, and free those blocks."""
         stride = self._stride
 
@@ -118,7 +118,8 @@ class SuffixSorter:
             return [key * stride + offsets, rank[offsets], string[offsets], rank[offsets + 1]]
 
         # The splitters are suffixes at offset 1 modulo 3: the sample meets them by rank, the rest one symbol later.
-        splitters = self._splitters(ranked.select("key", "symbols", "ranks"), n_symbols, pivots, 3, share=3)
+        strings = ranked.select("key", "symbols", "ranks")
+        splitters = self._splitters(strings, n_symbols // 3, pivots, 3, load=weight * n_symbols)
         by_rank, by_symbol = splitters[:1], splitters[1:, np.lexsort(splitters[:0:-1])]
 
         def place(key: int, symbols: bytes, *others: bytes) -> Records:
@@ -145,10 +146,10 @@ class SuffixSorter:
     def _room(self, n_records: int) -> int:
         return _HEADROOM * (pieces(n_records, bucket_count(self._scratch.spark, n_records)) + _SAMPLES_PER_BUCKET)
 
-    def _splitters(self, blocks: DataFrame, n_records: int, keys: Callable, width: int, share: int = 1) -> np.ndarray:
-        """Keys that cut the records into even buckets; ``keys`` gives the position and key of one in ``share``."""
-        n_buckets = bucket_count(self._scratch.spark, n_records)
-        one_in = pieces(n_records, share * n_buckets * _SAMPLES_PER_BUCKET)
+    def _splitters(self, blocks: DataFrame, n_keys: int, keys: Callable, width: int, load: int) -> np.ndarray:
+        """Cut points for ``load`` records, drawn from the ``n_keys`` positions and keys that ``keys`` gives."""
+        n_buckets = bucket_count(self._scratch.spark, load)
+        one_in = pieces(n_keys, n_buckets * _SAMPLES_PER_BUCKET)
 
         def draw(*block: object) -> pa.RecordBatch:
             positions, *columns = keys(*block)

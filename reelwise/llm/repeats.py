@@ -3,8 +3,9 @@
 1. A screen that loses nothing sets aside the text that cannot be part of a repeat. Equal windows have the same least
    hash among their shorter substrings (winnowing), so only passages around such a hash that recurs go on.
 2. Identical passages enter the suffix array once, which takes the weight off large groups of copies.
-3. The difference-cover algorithm sorts the passages' suffixes. Those that begin with the same window are then
-   adjacent, and all but the earliest are repeats. Adjacent windows are compared by a 64-bit fingerprint.
+3. The passages are read as strings of short phrases, and the difference-cover algorithm sorts their suffixes.
+4. Adjacent suffixes are compared. Where they share a long prefix, an exact check of the few bytes around it tells which
+   windows are equal, and all but the earliest of those are repeats. Bytes are compared by 64-bit fingerprints.
 """
 
 from collections.abc import Iterator
@@ -21,13 +22,15 @@ from reelwise.cluster.settings import pieces, task_rows
 from reelwise.functions.arrays import run_starts
 from reelwise.llm import exchange
 from reelwise.llm.difference_cover import SuffixSorter
-from reelwise.llm.exchange import Records, pack, parcels, unpack
+from reelwise.llm.exchange import Records, in_blocks, pack, parcels, unpack
+from reelwise.llm.phrases import Phrasing
 from reelwise.llm.rows import identified, total, utf8
-from reelwise.llm.texts import Texts, bounds_of, byte_class, mixed, octets, owners, ranges
+from reelwise.llm.texts import Texts, bounds_of, byte_class, owners, ranges, sliding, window_fingerprints
 
 _SCREEN_BYTES = 1 << 15
-# A suffix takes about 20 bytes on its way, so the suffixes of one wave take less disk than the corpus's own text.
-_CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT = 20
+_WINDOWS_PER_SUFFIX = 8
+# A suffix takes up to 80 bytes on its way, so the suffixes of one wave take no more disk than the corpus's own text.
+_CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT = 80
 
 
 def with_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -75,32 +78,14 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     return with_repeats(docs, window).withColumn("text", text).where(untouched | (F.col("text") != "")).drop("repeats")
 
 
-def window_fingerprints(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive bytes, by doubling."""
-    reach = min(width, 8)
-    hashes = octets(data)[: max(len(data) - reach + 1, 0)] << (64 - 8 * reach)
-    while reach < width:
-        step = min(reach, width - reach)
-        hashes, reach = mixed(hashes[:-step] + reach) + hashes[step:], reach + step
-    return mixed(hashes)
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = extreme(values[:-step], values[step:]), reach + step
-    return values
-
-
 def _anchors(texts: Texts, window: int, anchor: int) -> Records:
     """Text, hash and offset of each string of ``anchor`` bytes whose hash is the least in some window."""
     choices, found = window - anchor + 1, [np.zeros((2, 0), np.int64)]
     margin = np.full(choices - 1, np.iinfo(np.int64).min)
     for start in range(0, len(texts.data) - window + 1, _SCREEN_BYTES):
         hashes = window_fingerprints(texts.data[start : start + _SCREEN_BYTES + window - 1], anchor)
-        least = np.concatenate([margin, _sliding(np.minimum, hashes, choices), margin])
-        chosen = np.flatnonzero(hashes == _sliding(np.maximum, least, choices))
+        least = np.concatenate([margin, sliding(np.minimum, hashes, choices), margin])
+        chosen = np.flatnonzero(hashes == sliding(np.maximum, least, choices))
         found.append(np.stack([start + chosen, hashes[chosen]]))
     offsets, hashes = np.concatenate(found, axis=1)
     offsets, once = np.unique(offsets, return_index=True)
@@ -137,43 +122,47 @@ def _windows_per_passage(scratch: Scratch) -> int:
 
 def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_bytes: int) -> DataFrame:
     """``(doc_id, start, end)`` for the runs of windows that the stored ``passages`` also hold earlier."""
-    spark, n_symbols = scratch.spark, total(passages, "length")
-    block_bytes = exchange.task_records(spark)
+    spark, phrasing = scratch.spark, Phrasing(window)
+    block_bytes = 2 * exchange.task_records(spark)
     stride = 3 * pieces(block_bytes + window + 1, 3)
+    n_ranges = exchange.bucket_count(spark, total(passages, "length") // _WINDOWS_PER_SUFFIX)
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, rows in exchange.in_blocks(batches, "length", block_bytes):
-            symbols = pack(Texts.of(rows["passage"]).data.astype(np.int64) + 1)
+        for key, rows in in_blocks(batches, "length", block_bytes):
+            data = Texts.of(rows["passage"]).data
+            symbols = phrasing.symbols(data)
             layout = pack(*(rows[name].to_numpy() for name in ("doc_id", "start", "length")))
-            yield pa.record_batch({"key": [key], "symbols": [symbols], "layout": [layout]})
+            block = {"key": key, "symbols": pack(symbols), "data": data.tobytes(), "layout": layout, "size": len(symbols)}
+            yield pa.RecordBatch.from_pylist([block])
 
-    def whole_windows(symbols: np.ndarray, layout: bytes) -> Records:
-        lengths = unpack(layout)[2]
-        offsets = ranges(bounds_of(lengths)[:-1], lengths - window + 1)
-        return offsets, window_fingerprints((symbols - 1).astype(np.uint8), window)[offsets]
+    def with_windows(_: np.ndarray, data: bytes, layout: bytes) -> Records:
+        return phrasing.suffixes(np.frombuffer(data, np.uint8), unpack(layout)[2])
 
     def compare_adjacent(columns: Records) -> pa.RecordBatch:
-        positions, fingerprints = columns
-        starts = run_starts(fingerprints)
-        earliest = np.minimum.reduceat(positions, starts)
-        later = np.sort(positions[positions != np.repeat(earliest, np.diff(starts, append=len(positions)))])
-        # The first and last run may go on in other buckets, so their earliest meet again, under negative keys.
-        ends = np.unique([0, len(starts) - 1])
-        undecided = fingerprints[starts[ends]]
-        rivals = parcels(undecided | np.iinfo(np.int64).min, earliest[ends], undecided)
-        return pa.concat_batches([parcels(later // stride, later), rivals])
+        run = np.cumsum(np.diff(columns[1], prepend=columns[1][0]) != 0)
+        # The first and last run of equal prefixes may go on in other buckets.
+        is_open = (run == 0) | (run == run[-1])
+        matched = np.flatnonzero(is_open | (np.bincount(run)[run] > 1))
+        suffix, offsets, fingerprints = phrasing.windows(*(column[matched] for column in columns[1:]))
+        positions = (columns[0][matched] // stride * stride)[suffix] + offsets
+        is_later = _is_later(positions, fingerprints)
+        undecided = is_open[matched][suffix] & ~is_later
+        rivals = parcels(-1 - fingerprints[undecided] % n_ranges, positions[undecided], fingerprints[undecided])
+        return pa.concat_batches([as_runs(positions[is_later]), rivals])
 
     def compare_across(_: int, records: np.ndarray) -> pa.RecordBatch:
-        positions, fingerprints = records[:, np.lexsort(records)]
-        later = np.delete(positions, run_starts(fingerprints))
-        return parcels(later // stride, later)
+        return as_runs(records[0][_is_later(*records)])
+
+    def as_runs(positions: np.ndarray) -> pa.RecordBatch:
+        firsts = run_starts(positions - np.arange(len(positions)))
+        return parcels(*np.divmod(positions[firsts], stride), np.diff(firsts, append=len(positions)))
 
     def as_spans(block: pa.Table, received: pa.Table) -> pa.Table:
         doc_ids, starts, lengths = unpack(block["layout"][0].as_py())
         bounds = bounds_of(lengths)
         repeated = np.zeros(bounds[-1], np.uint8)
         if len(received):
-            repeated[unpack(*received["payload"].to_pylist())[0] % stride] = 1
+            repeated[ranges(*unpack(*received["payload"].to_pylist()))] = 1
         runs = Texts(repeated, bounds).words(byte_class(b"\1"))
         passage = owners(runs.bounds)
         shift = starts[passage] - bounds[passage]
@@ -181,17 +170,26 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
         return pa.table({"doc_id": doc_ids[passage], "start": runs.starts + shift, "end": ends})
 
     # Blocks are numbered in the corpus's order, so that a lower position is an earlier one.
-    ordered = passages.repartitionByRange(exchange.bucket_count(spark, n_symbols // 4), "doc_id", "start")
-    ordered = ordered.sortWithinPartitions("doc_id", "start")
-    blocks = scratch.store(ordered.mapInArrow(as_blocks, "key long, symbols binary, layout binary"))
-    wave = max(n_bytes // _CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT, 4 * task_rows(spark))
-    sorter = SuffixSorter(scratch, stride, wave)
-    found = sorter.visit_in_order(blocks, n_symbols, window, whole_windows, compare_adjacent)
+    ordered = passages.repartitionByRange(n_ranges, "doc_id", "start").sortWithinPartitions("doc_id", "start")
+    schema = "key long, symbols binary, data binary, layout binary, size long"
+    blocks = scratch.store(ordered.mapInArrow(as_blocks, schema))
+    sorter = SuffixSorter(scratch, stride, wave=max(n_bytes // _CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT, task_rows(spark)))
+    found = sorter.visit_in_order(
+        blocks.drop("size"), total(blocks, "size"), phrasing.core, with_windows, compare_adjacent, _WINDOWS_PER_SUFFIX
+    )
     later = found.where("key >= 0").union(exchange.per_key(found.where("key < 0"), compare_across))
     by_block = blocks.select("key", "layout").groupBy("key").cogroup(later.groupBy("key"))
     return by_block.applyInArrow(as_spans, "doc_id long, start long, end long")
 
 
+def _is_later(positions: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """Whether a lower position has the same fingerprint."""
+    kinds = pa.array(fingerprints).dictionary_encode()
+    kind, earliest = kinds.indices.to_numpy(), np.full(len(kinds.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kind, positions)
+    return positions > earliest[kind]
+
+
 def _maximal(spans: DataFrame) -> DataFrame:
     """``(doc_id, repeats)``, with spans that overlap or touch made one."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

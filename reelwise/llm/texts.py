@@ -76,6 +76,25 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<i8", padded, strides=(1,))
 
 
+def window_fingerprints(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive bytes, by doubling."""
+    reach = min(width, 8)
+    hashes = octets(data)[: max(len(data) - reach + 1, 0)] << (64 - 8 * reach)
+    while reach < width:
+        step = min(reach, width - reach)
+        hashes, reach = mixed(hashes[:-step] + reach) + hashes[step:], reach + step
+    return mixed(hashes)
+
+
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
+
+
 @dataclass(frozen=True)
 class Spans:
     """Non-empty spans of a batch's bytes; those of text ``i`` are numbered from ``bounds[i]`` to ``bounds[i + 1]``."""
