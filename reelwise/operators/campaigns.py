@@ -23,12 +23,19 @@ class CampaignRules:
     """A burst has this many votes, and this many times the movie's weekly median in its direction, or else ..."""
     min_dominance: float = 0.9
     """... this share of all who voted in that week, which catches a movie that has no quiet weeks."""
+    max_other_votes: int = 1
+    """An account is suspect if all but this many of its votes lie in bursts, on however many movies."""
     min_burst_share: float = 0.5
-    """An account is suspect if this share of its votes lies in bursts, on however many movies, or else ..."""
+    """It may have more filler if this share of its votes lies in bursts, or else ..."""
     min_padded_share: float = 0.1
-    """... this share, if the others are filler: cast in no other weeks than those."""
+    """... this share, and all its other votes were cast in the same weeks."""
+    min_tilt: float = 4.0
+    """Accounts with filler look like newcomers, so they count only where their direction's share of the voters lies
+    this many standard errors above its usual one, and halfway from there to 1. Growth brings votes of all kinds."""
     min_accounts: int = 5
     """The suspect votes that the first week of a campaign needs."""
+    min_onset: float = 3.0
+    """How many times the weekly median they must be, unless they are dominant."""
     min_share: float = 0.25
     """The share of that week's voters that they must be. A premiere draws regular raters too."""
 
@@ -70,23 +77,28 @@ def _bursts(votes: DataFrame, rules: CampaignRules) -> DataFrame:
         F.expr("count_if(direction = 'push') AS n_push"),
         F.expr("count_if(direction = 'sink') AS n_sink"),
     )
+    own, noise = "OVER (PARTITION BY movie_id, direction)", f"{rules.min_tilt} * sqrt(share * (1 - share) / n_voters)"
     return (
         weekly.selectExpr("*", "stack(2, 'push', n_push, 'sink', n_sink) AS (direction, n)")
-        .withColumn("usual", F.expr("percentile(n, 0.5) OVER (PARTITION BY movie_id, direction)"))
+        .withColumn("usual", F.expr(f"percentile(n, 0.5) {own}"))
+        .withColumn("share", F.expr(f"percentile((n + 0.5) / (n_voters + 1), 0.5) {own}"))
         .where(f"n >= {rules.min_surge} AND (n >= {rules.min_surge} * usual OR n >= {rules.min_dominance} * n_voters)")
-        .select(*_WEEK, "n_voters")
+        .withColumn("is_tilted", F.expr(f"n / n_voters - share >= greatest({noise}, (1 - share) / 2)"))
+        .select(*_WEEK, "n_voters", "usual", "is_tilted")
     )
 
 
 def _suspect_votes(votes: DataFrame, bursts: Lookup, rules: CampaignRules) -> DataFrame:
     """The votes in bursts that come from suspect accounts."""
     marked = bursts.join(votes, _WEEK, "left").withColumn("in_burst", F.isnotnull("n_voters"))
+    own = "OVER (PARTITION BY user_id)"
+    with_filler = f"share >= IF(is_padded, {rules.min_padded_share}, {rules.min_burst_share})"
     return (
-        marked.withColumn("share", F.expr("avg(int(in_burst)) OVER (PARTITION BY user_id)"))
-        .where(f"share >= {min(rules.min_burst_share, rules.min_padded_share)}")
+        marked.selectExpr("*", f"avg(int(in_burst)) {own} AS share", f"count_if(NOT in_burst) {own} AS n_others")
+        .where("share > 0")
         .withColumn("in_burst_week", F.expr("bool_or(in_burst) OVER (PARTITION BY user_id, week)"))
-        .withColumn("is_padded", F.expr("bool_and(in_burst_week) OVER (PARTITION BY user_id)"))
-        .where(f"in_burst AND (is_padded OR share >= {rules.min_burst_share})")
+        .withColumn("is_padded", F.expr(f"bool_and(in_burst_week) {own}"))
+        .where(f"in_burst AND (n_others <= {rules.max_other_votes} OR is_tilted AND {with_filler})")
         .select(*votes.columns)
     )
 
@@ -97,7 +109,8 @@ def _campaign_weeks(bursts: DataFrame, suspects: DataFrame, rules: CampaignRules
     # Consecutive weeks keep the same distance to their place among the bursts.
     streak = "date_sub(week, 7 * row_number() OVER (PARTITION BY movie_id, direction ORDER BY week))"
     run = "PARTITION BY movie_id, direction, streak"
-    flooded = f"n >= {rules.min_accounts} AND n >= {rules.min_share} * n_voters"
+    steep = f"n >= {rules.min_onset} * usual OR n >= {rules.min_dominance} * n_voters"
+    flooded = f"n >= {rules.min_accounts} AND n >= {rules.min_share} * n_voters AND ({steep})"
     runs = counted.withColumn("streak", F.expr(streak))
     begun = runs.withColumn("begun", F.expr(f"bool_or({flooded}) OVER ({run} ORDER BY week)")).where("begun")
     return begun.selectExpr(

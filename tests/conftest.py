@@ -42,6 +42,11 @@ def medium_data():
     return _sample_data("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return _sample_data("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())

@@ -57,6 +57,23 @@ def test_several_targets_filler_and_a_fading_tail_do_not_hide_a_campaign(spark,
     assert rows(quality.detect_rating_campaigns(spark, data), "user_id", "movie_id") == expected
 
 
+def test_a_rush_of_newcomers_who_rate_as_others_do_is_no_campaign(spark, tmp_path):
+    weeks = [week for week in range(30) for _ in range(20)] + [30] * 400
+    stars = [2.0, 3.0, 4.0, 4.5, 5.0]
+    times = dict(enumerate(map(in_week, weeks), 1))
+    log = [(user, movie, stars[(user + movie) % 5], ts) for user, ts in times.items() for movie in range(6)]
+    assert rows(quality.detect_rating_campaigns(spark, write_tables(tmp_path, ratings=log))) == []
+
+
+def test_the_sample_has_three_long_waves_in_both_directions_on_one_movie(spark, large_data):
+    """On less data, the tail of a wave is a vote or two a week and cannot be told from chance."""
+    flagged = quality.detect_rating_campaigns(spark, large_data)
+    columns = "first_week", "direction", "movie_id", "datediff(last_week, first_week)"
+    waves = rows(flagged.selectExpr(*columns).distinct())
+    assert [direction for _, direction, _, _ in waves] == ["push", "sink"] * 3
+    assert len({movie for _, _, movie, _ in waves}) == 1 and all(days >= 42 for *_, days in waves)
+
+
 def test_impact_compares_means_with_and_without_the_accounts(spark, planted, as_if_huge):
     assert rows(quality.campaign_impact(spark, planted)) == [
         (PUSHED, 2, 80, 192, 750 / 192, 112, 360 / 112),
