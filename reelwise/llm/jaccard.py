@@ -22,6 +22,7 @@ from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import pieces
 from reelwise.llm import exchange
 from reelwise.llm.divide_skip import InvertedLists
+from reelwise.llm.exchange import in_blocks
 from reelwise.llm.rows import identified, total, with_text_columns
 from reelwise.llm.texts import Texts, mixed, owners, sums, word_windows
 from reelwise.operators.components import connected_components
@@ -114,7 +115,8 @@ class _Index:
         )
         spread = scratch.store(spread.where("spread").drop("spread"))
         self.prefixes = scratch.store(shuffle_join(prefixes, spread, "shingle").drop("centrality"))
-        self.directory = scratch.store(self.prefixes.select("shingle", "shard", "leader_id").distinct())
+        entries = self.prefixes.groupBy("shingle", "shard", "leader_id")
+        self.directory = scratch.store(entries.agg(F.min("n_shingles").alias("least"), F.max("reach").alias("most")))
         scratch.free(prefixes, spread)
 
     def _classes(self, docs: DataFrame, width: int) -> DataFrame:
@@ -138,7 +140,7 @@ class _Index:
         limit = self._shard_shingles()
 
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, rows in exchange.in_blocks(batches, "n_shared", limit):
+            for shard, rows in in_blocks(batches, "n_shared", limit):
                 yield rows.append_column("shard", pa.array(np.full(len(rows), shard)))
 
         # Similar sets mostly have the same least fingerprint, so most links are found within a shard.
@@ -153,7 +155,11 @@ class _Index:
         return pieces(exchange.task_records(self._scratch.spark), 2)
 
     def _prefixes(self) -> DataFrame:
-        """Each set's rarest shingles, so many that two sets that link must have one of them in common."""
+        """Each set's rarest shingles, so many that two sets that link must have one of them in common.
+
+        If a shingle is the rarest that they share, only those from it on can overlap. That is enough for a partner of at
+        most ``reach`` shingles (the positional filter).
+        """
         prefix = f"n_shared - ({self._percent} * n_shingles + 99) DIV 100 + 1"
         postings = self.sets.selectExpr("doc_id", "explode(shingles) AS shingle")
         # Most shingles are in just two sets. They come first, and only the others need to be told their count.
@@ -163,7 +169,9 @@ class _Index:
         sets = shuffle_join(self.sets, frequent, "doc_id", "left")
         by_rarity = "IF(frequent IS NULL, shingles, concat(array_except(shingles, frequent), frequent))"
         centrality = "n_shared / n_shingles + pmod(xxhash64(doc_id), 1000000) * 1e-12 AS centrality"
-        return sets.selectExpr("doc_id", "shard", centrality, f"explode(slice({by_rarity}, 1, {prefix})) AS shingle")
+        placed = sets.selectExpr("*", f"posexplode(slice({by_rarity}, 1, {prefix})) AS (place, shingle)")
+        reach = f"(n_shared - place) * {100 + self._percent} DIV {self._percent} - n_shingles AS reach"
+        return placed.selectExpr("doc_id", "shard", "shingle", "n_shingles", reach, centrality)
 
     def all_visits(self) -> DataFrame:
         """``(doc_id, shard)``: every set goes to every shard that might hold a partner."""
@@ -183,8 +191,13 @@ class _Index:
         return self._visits_by(shuffle_join(prefixes, largest, "shingle").where("label != largest"))
 
     def _visits_by(self, prefixes: DataFrame) -> DataFrame:
-        travellers = self._scratch.store(prefixes.selectExpr("doc_id", "shingle", "shard AS home"))
-        return shuffle_join(travellers, self.directory, "shingle").where("shard != home").select("doc_id", "shard")
+        travellers = self._scratch.store(prefixes.selectExpr("doc_id", "shingle", "n_shingles", "reach", "shard AS home"))
+        # The entries that suit none of a shingle's travellers go before they meet each of them.
+        fits = "least <= reach AND n_shingles <= most"
+        asked = travellers.groupBy("shingle").agg(F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach"))
+        entries = shuffle_join(self.directory, asked, "shingle").where(fits).select("shingle", "shard", "least", "most")
+        visits = shuffle_join(travellers, self._scratch.store(entries), "shingle").where(f"shard != home AND {fits}")
+        return visits.select("doc_id", "shard")
 
     def search(self, sets: DataFrame, visits: DataFrame, spanning: bool) -> DataFrame:
         """The links that the visits find. A shard with many visitors is searched by as many more tasks."""
