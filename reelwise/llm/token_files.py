@@ -19,17 +19,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.settings import shard_count
 from reelwise.llm.exchange import bulky_scratch
 from reelwise.llm.huffman import CanonicalCode, code_lengths
 from reelwise.llm.rows import with_computed, with_text_columns
-from reelwise.llm.texts import BATCH_BYTES, Spans, Texts, bounds_of, lists, ranges, runs_up_to
+from reelwise.llm.texts import BATCH_BYTES, Texts, bounds_of, lists, ranges, runs_up_to
 
 _ID_BYTES = 4
-_REMEMBERED_IDS = 6_000_000
+_REMEMBERED_IDS = 10_000_000
 _WORDS_PER_CALL = 200
 # A file holds this many times as many ids as a numeric task holds rows.
 _FILE_FACTOR = 4
@@ -70,7 +70,9 @@ class _WordEncoder:
     """Remembers the ids of the words it has seen, by fingerprint, and starts afresh when they get too many."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        # No word holds a line break, so as a token of its own it can keep many words apart in one call.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer, self._break_id = tokenizer, tokenizer.token_to_id("\n")
         self._forget()
 
     def _forget(self) -> None:
@@ -85,24 +87,26 @@ class _WordEncoder:
         examples = np.zeros(len(distinct), np.int64)
         examples[numbers] = np.arange(len(numbers))
         new = np.searchsorted(self._known, distinct) == np.searchsorted(self._known, distinct, "right")
-        self._learn(distinct[new], words, examples[new])
+        self._learn(distinct[new], words.texts(examples[new]))
         entries = np.searchsorted(self._known, distinct)
         lengths = self._lengths[entries][numbers]
         return self._ids[ranges(self._starts[entries][numbers], lengths)], bounds_of(lengths)[words.bounds]
 
-    def _learn(self, fingerprints: np.ndarray, words: Spans, chosen: np.ndarray) -> None:
-        spelled = [word.decode(errors="replace") for word in words.texts(chosen)]
-        ids, lengths = [], np.zeros(len(spelled), np.int32)
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+    def _learn(self, fingerprints: np.ndarray, words: Texts) -> None:
+        lines = np.insert(words.data, words.bounds[1:], ord("\n"))
+        cuts = (words.bounds + np.arange(len(words) + 1))[_WORDS_PER_CALL::_WORDS_PER_CALL]
+        ids = []
+        for some in np.split(lines, cuts):
+            text = some.tobytes().decode(errors="replace")
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        breaks = np.flatnonzero(ids == self._break_id)
+        lengths = np.diff(breaks, prepend=-1) - 1
         places = np.searchsorted(self._known, fingerprints)
         self._known = np.insert(self._known, places, fingerprints)
         self._starts = np.insert(self._starts, places, len(self._ids) + bounds_of(lengths)[:-1])
         self._lengths = np.insert(self._lengths, places, lengths)
-        self._ids = np.append(self._ids, np.array(ids, np.uint32))
+        self._ids = np.append(self._ids, np.delete(ids, breaks))
 
 
 def write_token_files(tokens: DataFrame, path: str, max_bits: int = 18, block: int = 256) -> None:
