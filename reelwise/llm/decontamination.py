@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import broadcast_bytes, pieces
 from reelwise.functions.arrays import locate
-from reelwise.llm.rows import total, utf8, with_text_columns
+from reelwise.llm.rows import span_total, total, utf8, with_text_columns
 from reelwise.llm.suffix_index import SuffixIndex
 from reelwise.llm.texts import ALPHANUMERIC, BATCH_BYTES, Texts, bounds_of, covered, lists, owners, ranges, runs_up_to
 
@@ -38,7 +38,7 @@ class _Items:
 
 
 class _Shard:
-    """Some documents with their suffix array. A word that the benchmark lacks ends a match, as a document's end does."""
+    """Some documents with their suffix array. A match ends with its document, or at a word the benchmark lacks."""
 
     def __init__(self, texts: Texts, items: _Items):
         words = texts.lowered().words(ALPHANUMERIC)
@@ -94,8 +94,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         filter(starts, (at, i) -> i = 0 OR at > ends[i - 1]),
         filter(ends, (at, i) -> i = size(ends) - 1 OR at < starts[i + 1]),
         (a, b) -> struct(a AS start, b AS end)) AS hits"""
-    found = search(found, last).selectExpr("*", *ends).selectExpr("row.*", "n_words", hits, "sort_array(named) AS items")
-    found = found.withColumn("n_hit", F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit.end - hit.start))
+    found = search(found, last).selectExpr("*", *ends)
+    found = found.selectExpr("row.*", "n_words", hits, "sort_array(named) AS items")
+    found = found.withColumn("n_hit", span_total("hits"))
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent:d} * n_words"))
 
 
@@ -122,8 +123,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 5) -
                 earliest = np.minimum.reduceat(shard.index.suffixes[ranges(firsts, sizes)], bounds_of(sizes)[:-1])
                 (document, offset), item = shard.locate(earliest[interval]), owners(items.bounds)[starts]
                 where = {"item_id": items.ids.take(item), "item_offset": starts - items.bounds[item]}
-                match = {"n_words": shard.longest[starts], "doc_id": rows["doc_id"].take(document), "doc_offset": offset}
-                yield pa.record_batch(where | match)
+                match = {"n_words": shard.longest[starts], "doc_id": rows["doc_id"].take(document)}
+                yield pa.record_batch(where | match | {"doc_offset": offset})
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     schema = "item_id string, item_offset long, n_words long, doc_id long, doc_offset long"

@@ -15,7 +15,7 @@ _PROBE_COST = 0.0085
 
 
 class InvertedLists:
-    """For each token, the ascending numbers of the sets that hold it; set ``i`` is ``tokens[bounds[i]:bounds[i+1]]``."""
+    """For each token, the ascending numbers of the sets that hold it. The sets lie between the ``bounds``."""
 
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
         order = np.argsort(tokens, kind="stable")

@@ -10,14 +10,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _CONTENT = frozenset({"article", "main"})
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-_LAYOUT = frozenset("html body div section ul ol dl table tr figure address details summary fieldset center br hr".split())
+_LAYOUT = frozenset(
+    "html body div section ul ol dl table tr figure address details summary fieldset center br hr".split()
+)
 _BLOCKS = _PROSE | _CONTENT | _FURNITURE | _LAYOUT
 
 # Roles, and first words of classes and ids, that name something around an article.
 _FURNITURE_NAMES = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|top|global|user|reader)[-_]?)?"
     r"(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social"
-    r"|related|comments?|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|contentinfo)"
+    r"|related|comments?|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?"
+    r"|header|masthead|footer|contentinfo)"
     r"(?:$|[\s_-])",
     re.IGNORECASE,
 )

@@ -52,7 +52,7 @@ class CanonicalCode:
         self._id_ahead, self._length_ahead = np.repeat(ids, shares), np.repeat(lengths, shares)
 
     def encode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Texts, np.ndarray, np.ndarray]:
-        """Each sequence's bits, filled up to whole bytes; all checkpoints; and where each sequence's checkpoints start."""
+        """Each sequence's bits, filled up to whole bytes; all checkpoints; and where those of each sequence start."""
         ids = ids.astype(np.intp)
         offsets = bounds_of(self._length_of[ids])
         n_blocks = -(-np.diff(bounds) // self.block)
@@ -61,7 +61,7 @@ class CanonicalCode:
 
         byte_bounds = bounds_of((np.diff(offsets[bounds]) + 7) >> 3)
         places = offsets[:-1] + np.repeat(8 * byte_bounds[:-1] - offsets[bounds[:-1]], np.diff(bounds))
-        # A word goes into a 64-bit frame that starts at its 32-bit cell, and the frame's second half into the next cell.
+        # A word goes into a 64-bit frame that starts at its 32-bit cell, and the frame's second half into the next.
         starts = run_starts(places >> 5)
         frames = np.bitwise_or.reduceat(self._word_of[ids] >> (places & 31).view(np.uint64), starts)
         cells = np.zeros(byte_bounds[-1] // 4 + 2, np.uint32)

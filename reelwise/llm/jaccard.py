@@ -114,13 +114,14 @@ class _Index:
             F.expr("min(shard) != max(shard) AS spread"), F.expr("max_by(doc_id, centrality) AS leader_id")
         )
         spread = scratch.store(spread.where("spread").drop("spread"))
-        self.prefixes = scratch.store(shuffle_join(prefixes, spread, "shingle").drop("centrality"))
+        self.prefixes = scratch.store(lookup_join(prefixes, spread, "shingle").drop("centrality"))
         entries = self.prefixes.groupBy("shingle", "shard", "leader_id")
         self.directory = scratch.store(entries.agg(F.min("n_shingles").alias("least"), F.max("reach").alias("most")))
         scratch.free(prefixes, spread)
 
     def _classes(self, docs: DataFrame, width: int) -> DataFrame:
-        digests = with_text_columns(docs, partial(_set_digests, width=width), "n_shingles long, digest long, check long")
+        schema = "n_shingles long, digest long, check long"
+        digests = with_text_columns(docs, partial(_set_digests, width=width), schema)
         digests = self._scratch.store(digests.drop("text"))
         shared = digests.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id"), F.count("*"))
         shared = self._scratch.store(shared.toDF("digest", "check", "class_id", "n").where("n > 1").drop("n"))
@@ -157,14 +158,14 @@ class _Index:
     def _prefixes(self) -> DataFrame:
         """Each set's rarest shingles, so many that two sets that link must have one of them in common.
 
-        If a shingle is the rarest that they share, only those from it on can overlap. That is enough for a partner of at
+        If a shingle is the rarest that they share, only those from it on can overlap. That suits a partner of at
         most ``reach`` shingles (the positional filter).
         """
         prefix = f"n_shared - ({self._percent} * n_shingles + 99) DIV 100 + 1"
         postings = self.sets.selectExpr("doc_id", "explode(shingles) AS shingle")
         # Most shingles are in just two sets. They come first, and only the others need to be told their count.
         counts = self._scratch.store(postings.groupBy("shingle").count().where("count > 2"))
-        frequent = shuffle_join(postings, counts, "shingle").groupBy("doc_id")
+        frequent = lookup_join(postings, counts, "shingle").groupBy("doc_id")
         frequent = frequent.agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS frequent"))
         sets = shuffle_join(self.sets, frequent, "doc_id", "left")
         by_rarity = "IF(frequent IS NULL, shingles, concat(array_except(shingles, frequent), frequent))"
@@ -188,15 +189,17 @@ class _Index:
         groups = prefixes.groupBy("shingle", "label").count().groupBy("shingle")
         largest = groups.agg(F.expr("max(struct(count, label)).label AS largest"), F.expr("count(*) AS n_groups"))
         largest = self._scratch.store(largest.where("n_groups > 1"))
-        return self._visits_by(shuffle_join(prefixes, largest, "shingle").where("label != largest"))
+        return self._visits_by(lookup_join(prefixes, largest, "shingle").where("label != largest"))
 
     def _visits_by(self, prefixes: DataFrame) -> DataFrame:
-        travellers = self._scratch.store(prefixes.selectExpr("doc_id", "shingle", "n_shingles", "reach", "shard AS home"))
+        travellers = prefixes.selectExpr("doc_id", "shingle", "n_shingles", "reach", "shard AS home")
+        travellers = self._scratch.store(travellers)
         # The entries that suit none of a shingle's travellers go before they meet each of them.
         fits = "least <= reach AND n_shingles <= most"
-        asked = travellers.groupBy("shingle").agg(F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach"))
+        extremes = F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach")
+        asked = travellers.groupBy("shingle").agg(*extremes)
         entries = shuffle_join(self.directory, asked, "shingle").where(fits).select("shingle", "shard", "least", "most")
-        visits = shuffle_join(travellers, self._scratch.store(entries), "shingle").where(f"shard != home AND {fits}")
+        visits = lookup_join(travellers, self._scratch.store(entries), "shingle").where(f"shard != home AND {fits}")
         return visits.select("doc_id", "shard")
 
     def search(self, sets: DataFrame, visits: DataFrame, spanning: bool) -> DataFrame:

@@ -31,7 +31,8 @@ _FOREIGN_SHARE = 0.02
 # How often a declaration is believed to be right before any is seen.
 _DECLARED_RIGHT = 0.8
 _SPACE = ord(" ")
-_FOLDED = np.array([v if v > 127 else ord(chr(v).lower()) if chr(v).isalpha() else _SPACE for v in range(256)], np.uint8)
+# Letters in lower case, the bytes of other scripts as they are, and all else as a space.
+_FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in bytes(range(256)).lower()], "u1")
 
 
 @dataclass(frozen=True)

@@ -121,7 +121,9 @@ class Lattice:
         has reached, which is exactly the best that it can still gain, so complete paths come out in order. Among equals
         the newest goes on, which makes the first path the one in ``ids``.
         """
-        (firsts, lasts), (forward, entering, n_entering), (tails, weights, pieces) = self._ends, self._nodes, self._edges
+        firsts, lasts = self._ends
+        forward, entering, n_entering = self._nodes
+        tails, weights, pieces = self._edges
         age = count(0, -1)
         heap = [(-sum(forward[lasts[string]] for string in strings), 0, len(strings) - 1, lasts[strings[-1]], None)]
         while heap:

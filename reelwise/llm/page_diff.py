@@ -8,10 +8,10 @@ from page to page, as adverts and comments do, and the prose of a marked article
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import id_salt, lookup_join, shuffle_join
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import Scratch
 from reelwise.llm.html_lines import Line, html_lines
@@ -28,30 +28,33 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A page without a host or neighbor is judged by its markup alone, and null or empty html gives an empty text. Every
     row stays, repeated rows get the same text, and columns with the names of new ones are replaced.
     """
-    url = F.col("url")
-    keyed = pages.drop("text", "n_shared_lines").select(
+    url, pages = F.col("url"), pages.drop("text", "n_shared_lines")
+    keyed = pages.select(
         F.struct("*").alias("row"),
+        id_salt(pages).alias("salt"),
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         F.md5(F.concat(F.md5(utf8("html")), host_of(url), path_of(url))).alias("page"),
     )
     with Scratch(pages.sparkSession) as scratch:
-        hosted = keyed.where("host != ''").select("host", "path", "page", "row.html")
+        hosted = keyed.where("host != ''").select("host", "path", "page", "salt", "row.html")
         outlines = with_text_columns(hosted, _outlines, "lines array<long>, eligible array<boolean>", "html")
-        outlines = scratch.store(outlines.drop("html").dropDuplicates(["page"]))
-        shared = scratch.keep(_shared_lines(outlines))
-    joined = lookup_join(keyed, shared, "page", "left", hot_keys=False)
+        outlines = scratch.store(outlines.drop("html"))
+        # Copies of a page are compared once, and get the result in as many places as their salts say.
+        shared = _shared_lines(outlines.drop("salt").dropDuplicates(["page"]))
+        shared = scratch.keep(shuffle_join(shared, outlines.select("page", "salt").distinct(), "page"))
+    joined = lookup_join(keyed, shared, ["page", "salt"], "left", hot_keys=False)
     numbers = F.coalesce("shared", F.array())
     return joined.select(
         "row.*",
-        F.arrow_udf(_main_texts, "string")(utf8("row.html"), numbers).alias("text"),
+        _main_text(utf8("row.html"), numbers).alias("text"),
         F.size(numbers).cast("long").alias("n_shared_lines"),
     )
 
 
 def with_marked_text(pages: DataFrame) -> DataFrame:
     """Add or replace ``text``: the main text as far as each page's own markup tells, which needs no shuffle."""
-    return with_text_columns(pages, lambda htmls: {"text": [_main_text(html, []) for html in htmls]}, "text string", "html")
+    return pages.withColumn("text", _main_text(utf8("html"), F.array().cast("array<int>")))
 
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
@@ -96,15 +99,18 @@ def _differences(lines: pa.Array, eligible: pa.Array, neighbors: pa.Array) -> pa
     return pa.array(list(map(shared, lines, eligible, neighbors)), pa.list_(pa.int32()))
 
 
-def _main_texts(htmls: pa.Array, shared: pa.Array) -> pa.Array:
-    return pa.array([_main_text(html.as_py(), numbers.as_py()) for html, numbers in zip(htmls, shared)], pa.string())
+def _main_text(html: Column, shared: Column) -> Column:
+    def remaining(page: pa.BinaryScalar, numbers: pa.ListScalar) -> str:
+        lines, kept = _read(page.as_py())
+        for number in numbers.as_py():
+            kept[number] &= lines[number].in_article and lines[number].prose
+        return "\n".join(line.text for line, stays in zip(lines, kept) if stays)
 
+    @F.arrow_udf("string")
+    def main_text(pages: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(list(map(remaining, pages, numbers)), pa.string())
 
-def _main_text(html: bytes, shared: list[int]) -> str:
-    lines, kept = _read(html)
-    for number in shared:
-        kept[number] &= lines[number].in_article and lines[number].prose
-    return "\n".join(line.text for line, stays in zip(lines, kept) if stays)
+    return main_text(html, shared)
 
 
 def on_common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Every window has a cut among its first few bytes, at the least hash of the bytes there, and the phrases run from cut to
 cut. The phrases from that cut on that first reach ``core`` bytes depend on the window alone. So the suffixes of equal
-windows are neighbors in a suffix array of phrases, which is some eight times shorter than one of bytes, and what is left
+windows are neighbors in a suffix array of phrases, some eight times shorter than one of bytes, and what is left
 to compare are the *flanks*: the few bytes before the cut and after the core.
 """
 
@@ -33,7 +33,7 @@ class Phrasing:
     def suffixes(self, data: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """A record for each cut that has windows within one of the consecutive passages of these ``lengths``.
 
-        The columns are the phrase's number, the hash of its core, the cut's offset, how far its first window starts before
+        It has the phrase's number, the hash of its core, the cut's offset, how far its first window starts before
         it, the number of its windows, and the flanks as words of eight bytes.
         """
         cut, windows = self._cuts(data), ranges(bounds_of(lengths)[:-1], lengths - self._window + 1)

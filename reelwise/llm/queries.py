@@ -18,7 +18,7 @@ from reelwise.llm import (
     toxicity,
     urls,
 )
-from reelwise.llm.rows import utf8
+from reelwise.llm.rows import span_total, utf8
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -64,7 +64,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fused_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page and of every document, whose source stands for its host; a row has one of the two ids."""
+    """The language of every page and of every document, whose source stands for its host. A row has either id."""
     docs, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "pages"))
     origin = {"host": urls.host_of(F.col("url")), "declared": language.declared_language(F.col("html"))}
     crawled = page_diff.with_marked_text(pages).withColumns(origin).select("page_id", "text", *origin)
@@ -136,7 +136,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.with_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        span_total("repeats").alias("n_removed"),
         F.expr("bigint(size(repeats)) AS n_spans"),
         F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
     )

@@ -132,8 +132,8 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
             data = Texts.of(rows["passage"]).data
             symbols = phrasing.symbols(data)
             layout = pack(*(rows[name].to_numpy() for name in ("doc_id", "start", "length")))
-            block = {"key": key, "symbols": pack(symbols), "data": data.tobytes(), "layout": layout, "size": len(symbols)}
-            yield pa.RecordBatch.from_pylist([block])
+            block = {"key": key, "symbols": pack(symbols), "data": data.tobytes(), "layout": layout}
+            yield pa.RecordBatch.from_pylist([block | {"size": len(symbols)}])
 
     def with_windows(_: np.ndarray, data: bytes, layout: bytes) -> Records:
         return phrasing.suffixes(np.frombuffer(data, np.uint8), unpack(layout)[2])

@@ -68,3 +68,8 @@ def identified(docs: DataFrame) -> DataFrame:
 def total(frame: DataFrame, value: Column | str) -> int:
     """The sum of a column; 0 without rows."""
     return frame.agg(F.sum(value)).first()[0] or 0
+
+
+def span_total(spans: str) -> Column:
+    """The length of an array of ``(start, end)`` ranges together."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda length, span: length + span["end"] - span["start"])

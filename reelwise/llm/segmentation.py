@@ -36,7 +36,8 @@ def alternative_ids(alternative: Column, ids: str = "ids") -> Column:
     """All ids of one of the ``alternatives``."""
 
     def edited(so_far: Column, edit: Column) -> Column:
-        return F.concat(F.slice(so_far, 1, edit["start"]), edit["ids"], F.slice(so_far, edit["end"] + 1, F.size(so_far)))
+        before, after = F.slice(so_far, 1, edit["start"]), F.slice(so_far, edit["end"] + 1, F.size(so_far))
+        return F.concat(before, edit["ids"], after)
 
     return F.aggregate(F.reverse(alternative["edits"]), F.col(ids), edited)
 

@@ -26,7 +26,7 @@ class SuffixIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where each pattern belongs among the suffixes, and the most symbols that it shares with one.
 
-        The patterns are slices of ``source``. The place is before the suffixes that begin with the pattern, or past them.
+        Patterns are slices of ``source``. The place is before the suffixes that begin with the pattern, or past them.
         """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.suffixes))
         low_shared, high_shared = np.zeros((2, len(starts)), np.int64)
@@ -47,7 +47,7 @@ class SuffixIndex:
         return low, np.maximum(low_shared, high_shared)
 
     def intervals(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first suffix and size of each distinct interval that begins with a pattern, and each pattern's interval."""
+        """The start and size of each distinct interval of suffixes that begin with a pattern, and each pattern's."""
         ends = np.stack([self.search(source, starts, lengths, past)[0] for past in (False, True)], axis=1)
         distinct, numbers = np.unique(ends, axis=0, return_inverse=True)
         return distinct[:, 0], distinct[:, 1] - distinct[:, 0], numbers.ravel()

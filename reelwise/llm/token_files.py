@@ -127,7 +127,8 @@ def write_token_files(tokens: DataFrame, path: str, max_bits: int = 18, block: i
         def encode(column: pa.Array) -> dict:
             ids = Texts.of(column)
             bits, *checkpoints = code.encode(ids.data.view("<u4"), ids.bounds // _ID_BYTES)
-            return {"n_tokens": np.diff(ids.bounds) // _ID_BYTES, "checkpoints": lists(*checkpoints), "bits": bits.column()}
+            n_tokens = np.diff(ids.bounds) // _ID_BYTES
+            return {"n_tokens": n_tokens, "checkpoints": lists(*checkpoints), "bits": bits.column()}
 
         coded = with_computed(plain, F.col("ids"), encode, "n_tokens long, checkpoints array<long>, bits binary")
         coded = scratch.store(coded.drop("ids"))

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import id_salt, lookup_join
 from reelwise.cluster.scratch import Scratch
 
-# Words that mark the hosts of gambling, drug, adult, tracking and spam sites, and the endings of files that hold no text.
+# Words that mark the hosts of gambling, drug, adult, tracking and spam sites, and the endings of files without text.
 UNWANTED_PATTERNS = (
     "^casino^*/",
     "^bets^*/",
@@ -34,6 +34,8 @@ UNWANTED_PATTERNS = (
 )
 
 _ADDED = ("host", "path", "rule", "pattern", "verdict")
+# The salt spreads the pages of one address, however many they are.
+_ADDRESS = ("host", "path", "salt")
 _SEPARATOR = r"(?:\A|[^a-z0-9]|\z)"
 
 
@@ -62,7 +64,7 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
 
 
 def judge_urls(pages: DataFrame, sites: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the site ``rule`` and the ``pattern`` that fit it, and a ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the site ``rule`` and ``pattern`` that fit, and a ``verdict``.
 
     Both tables have a ``verdict``, ``allow`` or ``block``, and a ``rule``. A site rule such as ``example.com/en/`` fits
     its host and all subdomains if the path starts with its own. A pattern fits anywhere in host and path, in any case,
@@ -73,10 +75,12 @@ def judge_urls(pages: DataFrame, sites: DataFrame, patterns: DataFrame) -> DataF
     A null url, or one without ``://``, has an empty host and path. Rules that are null, empty or without a verdict are
     ignored. Every row stays, repeated or not, and columns with the names of new ones are replaced.
     """
-    url = F.col("url")
-    located = pages.drop(*_ADDED).select(F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path"))
+    url, salt = F.col("url"), id_salt(pages.drop(*_ADDED))
+    located = pages.drop(*_ADDED).select(
+        F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path"), salt.alias("salt")
+    )
     with Scratch(pages.sparkSession) as scratch:
-        addresses = scratch.store(located.select("host", "path").distinct())
+        addresses = scratch.store(located.select(*_ADDRESS).distinct())
         # Every address has the empty token, under which the rules without a literal one are filed.
         own = F.array_union(F.split(_ascii_lower(F.concat("host", "path")), "[^a-z0-9]+"), F.array(F.lit("")))
         tokens = addresses.select("*", F.explode(own).alias("token"))
@@ -85,15 +89,13 @@ def judge_urls(pages: DataFrame, sites: DataFrame, patterns: DataFrame) -> DataF
         target = F.expr("concat(host, IF(path = '' AND NOT is_site, '/', path))")
         fitting = candidates.where(F.rlike(target, F.col("expression")))
         ranked = F.struct(F.length("rule").alias("length"), "verdict", "rule")
-        winners = fitting.groupBy("host", "path").agg(
-            F.max(F.when(F.col("is_site"), ranked)).alias("site"), F.max(F.when(~F.col("is_site"), ranked)).alias("other")
+        winners = fitting.groupBy(*_ADDRESS).agg(
+            F.max(F.when(F.col("is_site"), ranked)).alias("site"),
+            F.max(F.when(~F.col("is_site"), ranked)).alias("other"),
         )
-        winners = scratch.keep(
-            winners.selectExpr(
-                "host", "path", "site.rule", "other.rule AS pattern", "coalesce(site.verdict, other.verdict) AS verdict"
-            )
-        )
-    judged = lookup_join(located, winners, ["host", "path"], "left", hot_keys=False).fillna("allow", "verdict")
+        verdict = "coalesce(site.verdict, other.verdict) AS verdict"
+        winners = scratch.keep(winners.selectExpr(*_ADDRESS, "site.rule", "other.rule AS pattern", verdict))
+    judged = lookup_join(located, winners, _ADDRESS, "left", hot_keys=False).fillna("allow", "verdict")
     return judged.select("row.*", *_ADDED)
 
 
@@ -113,7 +115,8 @@ def _escaped(text: Column, spared: str = "") -> Column:
 def _compiled(rules: DataFrame, is_site: bool, expression: Column, whole_tokens: str) -> DataFrame:
     tokens = F.regexp_extract_all(_ascii_lower(F.col("rule")), F.lit(whole_tokens), 0)
     usable = rules.where("rule != '' AND verdict IN ('allow', 'block')")
-    return usable.select("verdict", "rule").withColumns({"is_site": F.lit(is_site), "expression": expression, "tokens": tokens})
+    compiled = {"is_site": F.lit(is_site), "expression": expression, "tokens": tokens}
+    return usable.select("verdict", "rule").withColumns(compiled)
 
 
 def _site_rules(sites: DataFrame) -> DataFrame:

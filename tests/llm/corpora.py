@@ -22,7 +22,8 @@ def table(spark, rows, schema="doc_id long, text string"):
     """The rows as a DataFrame of a few partitions."""
     types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
     fields = pa.schema([(name, types[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(3)
 
 
 def numbered(spark, texts):

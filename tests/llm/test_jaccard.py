@@ -69,7 +69,8 @@ def test_every_link_between_different_sets_is_listed(spark, tiny_tasks):
     pairs, classes = jaccard.similar_pairs(table(spark, texts.items()), width=3, percent=60)
     leaders = {class_id: texts[class_id] for _, class_id in rows(classes, "doc_id", "class_id")}
     assert rows(pairs) == sorted((*pair, *sizes) for pair, sizes in plain.links(leaders, 3, 60).items())
-    assert all(plain.shingles(texts[a], 3) == plain.shingles(texts[b], 3) for a, b in rows(classes, "doc_id", "class_id"))
+    for doc_id, class_id in rows(classes, "doc_id", "class_id"):
+        assert plain.shingles(texts[doc_id], 3) == plain.shingles(texts[class_id], 3)
 
 
 def test_the_threshold_is_inclusive_and_odd_rows_are_settled(spark):

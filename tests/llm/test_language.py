@@ -64,7 +64,8 @@ def test_a_declaration_that_everyone_makes_tells_nothing(spark, model):
 
 def test_unknown_and_odd_texts_are_rejected(spark, model):
     texts = [None, "", "12 + 3", "совсем другой язык", sample("bb", 1, 500_000)]
-    docs = table(spark, [(None, text, "x", "y") for text in texts * 2], "doc_id long, text string, language string, own string")
+    given = [(None, text, "x", "y") for text in texts * 2]
+    docs = table(spark, given, "doc_id long, text string, language string, own string")
     found = language.identify_languages(docs, model, F.lit(None))
     assert rows(found, "language", "accepted", "own") == [("bb", True, "y")] * 2 + [("und", False, "y")] * 8
 

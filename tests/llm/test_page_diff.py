@@ -29,7 +29,9 @@ def main_texts(spark, pages):
 def test_the_marked_elements_are_a_longest_common_subsequence(own, other):
     @cache
     def longest(i, j):
-        return i and j and max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
+        if not (i and j):
+            return 0
+        return max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
 
     marked, rest = np.array(own, int)[on_common_subsequence(np.array(own, int), np.array(other, int))], iter(other)
     assert len(marked) == longest(len(own), len(other)) and all(element in rest for element in marked)
@@ -54,14 +56,16 @@ def test_a_template_without_markup_is_found_by_the_nearest_page(spark, tiny_task
     pages += [("http://b.test/news/1", unmarked("Home", "alone"))]
     expected = [f"story {n}" for n in range(30)] + ["offer 1", "offer 2"]
     found = main_texts(spark, pages)
-    assert found[:32] == expected and sorted(found[32].split("\n")) == ["Cart", "offer 3"] and found[33] == "Home\nalone"
+    assert found[:32] == expected
+    assert sorted(found[32].split("\n")) == ["Cart", "offer 3"] and found[33] == "Home\nalone"
 
 
 def test_markup_settles_what_comparison_cannot(spark):
     def page(n):
         return f"""<header>Site {n}</header><div class="cookie-notice">c{n}</div><main><article>
             <header><h1>Title {n}</h1></header><p>Quoted everywhere.</p><div>Tell a friend</div><div>Body {n}</div>
-            <aside>more {n}</aside><form>f{n}</form><section id=comments><p>opinion {n}</p></section></article></main>"""
+            <aside>more {n}</aside><form>f{n}</form><section id=comments><p>opinion {n}</p></section>
+            </article></main>"""
 
     found = main_texts(spark, [(f"https://a.test/{n}", page(n)) for n in range(2)])
     assert found == [f"Title {n}\nQuoted everywhere.\nBody {n}" for n in range(2)]
@@ -76,7 +80,8 @@ def test_a_mirror_takes_nothing_away(spark):
 def test_the_sample_pages_give_their_articles(spark, medium_data):
     expected = []
     for page in stored(medium_data, "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1].replace("<b>", ""))
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(queries.page_main_texts(spark, medium_data), "page_id", "url", "text", "n_chars") == sorted(expected)
@@ -84,7 +89,7 @@ def test_the_sample_pages_give_their_articles(spark, medium_data):
 
 def test_odd_rows_and_empty_tables(spark):
     long, url = prose(400_000, 1), "http://a.test/"
-    given = [(None, None, "<p>x"), (1, url, None), (2, url, ""), (3, url, "<i>" * 5000 + long), (4, "?", "y"), (4, "?", "y")]
+    given = [(None, None, "<p>x"), (1, url, None), (2, url, ""), (3, url, "<i>" * 5000 + long)] + [(4, "?", "y")] * 2
     found = extract_main_text(table(spark, given, PAGES).selectExpr("*", "1 AS text", "2 AS host", "3 AS row"))
     expected = [(None, "x"), (1, ""), (2, ""), (3, long), (4, "y"), (4, "y")]
     assert rows(found, "page_id", "text", "host", "row") == [(*row, 2, 3) for row in expected]

@@ -28,7 +28,7 @@ def test_the_sample_corpus_matches_brute_force(spark, small_data):
 def test_hot_periodic_and_borderline_repeats_across_many_buckets(spark, tiny_tasks):
     passage, long = prose(60, 1, syllables="ta ke mo"), prose(400, 2)
     texts = [*ODD_TEXTS, "ab" * 700, "x" * 100, long, long[:900] + "!" + long[900:], long]
-    texts += [f"<{passage[:99]}>", f"[{passage[:99]}]", f"({passage[:100]})", f"{passage[:100]}", passage[:50], passage[50:]]
+    texts += [f"<{passage[:99]}>", f"[{passage[:99]}]", f"({passage[:100]})", passage[:100], passage[:50], passage[50:]]
     texts += [f"{prose(9, seed)} {passage} {prose(9, -seed)}" for seed in range(10, 35)]
     ids = random.Random(3).sample(range(-(2**62), 2**62 - 1), len(texts))
     assert_exact(spark, dict(zip(ids, texts)), 100)

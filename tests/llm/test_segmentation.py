@@ -36,7 +36,8 @@ def every_segmentation(library, text):
 
 
 def spelled_out(encoded):
-    return by_id(encoded.withColumn("others", F.transform("alternatives", lambda one: segmentation.alternative_ids(one))))
+    others = F.transform("alternatives", lambda one: segmentation.alternative_ids(one))
+    return by_id(encoded.withColumn("others", others))
 
 
 @pytest.mark.parametrize("n_best", [1, 3, 12])
@@ -44,7 +45,8 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, model_path, library
     scores = Vocabulary(model_path).scores
     found = spelled_out(segmentation.encode(numbered(spark, SHORT_TEXTS), model_path, n_best))
     for doc_id, text in enumerate(SHORT_TEXTS):
-        row, every = found[doc_id], {ids: scores[list(ids)].sum() / SCORE_UNIT for ids in every_segmentation(library, text)}
+        row = found[doc_id]
+        every = {ids: scores[list(ids)].sum() / SCORE_UNIT for ids in every_segmentation(library, text)}
         paths = [tuple(ids) for ids in [row["ids"], *row["others"]]]
         reported = [row["score"], *(other["score"] for other in row["alternatives"])]
         assert reported == sorted(every.values(), reverse=True)[:n_best] == [every[path] for path in paths]
@@ -57,7 +59,8 @@ def test_every_segmentation_decodes_to_its_text(spark, model_path, library, smal
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
         assert {row["decoded"], *map(library.decode, [row["ids"], *row["others"]])} == {text or ""}
-    assert sum(len(row["ids"]) for row in found.values()) < 1.03 * sum(len(library.encode(text or "")) for text in texts)
+    by_merges = sum(len(library.encode(text or "")) for text in texts)
+    assert sum(len(row["ids"]) for row in found.values()) < 1.03 * by_merges
 
 
 def test_a_text_is_encoded_alike_in_any_company(spark, model_path):

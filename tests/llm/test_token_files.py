@@ -19,7 +19,8 @@ from tests.support import rows
 
 def library_ids(name, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
-    return [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes() for text in texts]
+    encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+    return [np.array([*encoding.ids, 2], "<u4").tobytes() for encoding in encodings]
 
 
 @settings(deadline=None)
@@ -56,7 +57,8 @@ def test_any_block_decodes_on_its_own(code, sequences):
     for own, data, first in zip(sequences, bits, bounds):
         for number, start in enumerate(range(0, len(own), 7)):
             block = own[start : start + 7]
-            alone = code.decode_blocks(np.frombuffer(data, np.uint8), checkpoints[[first + number]], np.array([len(block)]))
+            offset = checkpoints[[first + number]]
+            alone = code.decode_blocks(np.frombuffer(data, np.uint8), offset, np.array([len(block)]))
             assert alone.tolist() == block
 
 

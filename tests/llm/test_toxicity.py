@@ -50,7 +50,8 @@ def test_sentences_combine_by_noisy_or(spark, model):
 def test_held_out_labels_of_the_sample_are_predicted(spark, medium_data):
     found = by_id(queries.toxicity_scores(spark, medium_data))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
-    unseen = [(row["toxic"], found[row["doc_id"]]["predicted"]) for row in stored(medium_data, "labels") if found[row["doc_id"]]["held_out"]]
+    labelled = [(row["toxic"], found[row["doc_id"]]) for row in stored(medium_data, "labels")]
+    unseen = [(toxic, row["predicted"]) for toxic, row in labelled if row["held_out"]]
     truth, predicted = np.array(unseen, bool).T
     assert predicted[truth].mean() >= 0.6 and predicted[~truth].mean() <= 0.05
 
@@ -64,7 +65,8 @@ def test_a_bounded_sample_is_enough_for_the_weights(spark, tiny_tasks):
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     given = [(None, text, "x") for text in ODD_TEXTS * 2] + [(1, "harmless. " * 300_000 + "ZXQV", "x")]
     found = with_toxicity(table(spark, given, "doc_id long, text string, score string"), model)
-    assert rows(found.selectExpr("doc_id", "score >= 0.3", "size(offending)")) == [(None, False, 0)] * 16 + [(1, True, 1)]
+    judged = found.selectExpr("doc_id", "score >= 0.3", "size(offending)")
+    assert rows(judged) == [(None, False, 0)] * 16 + [(1, True, 1)]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1), (1, 0)]])

@@ -64,21 +64,26 @@ def test_the_index_loses_no_rule(spark, tiny_tasks):
     def drawn(parts, most):
         return "".join(chance.choices(parts.split(), k=chance.randint(1, most)))
 
-    addresses = [f"x://{drawn('a b ab . . - É', 6)}/{drawn('a B ab / . _ + ( $ ?', 5)}"[: 4 + n % 14] for n in range(600)]
-    sites = [(chance.choice(["allow", "block"]), drawn("a b ab .", 3) + drawn("/a /B / /+", 2)[: n % 5]) for n in range(60)]
-    patterns = [(chance.choice(["allow", "block"]), drawn("a B ab / . * ^ ^ _ + ( $", 5) + "|" * (n % 4 == 0)) for n in range(150)]
+    whole = [f"x://{drawn('a b ab . . - É', 6)}/{drawn('a B ab / . _ + ( $ ?', 5)}" for _ in range(600)]
+    addresses = [url[: 4 + n % 14] for n, url in enumerate(whole)]
+    verdicts = "allow", "block"
+    sites = [(chance.choice(verdicts), drawn("a b ab .", 3) + drawn("/a /B / /+", 2)[: n % 5]) for n in range(60)]
+    parts = "a B ab / . * ^ ^ _ + ( $"
+    patterns = [(chance.choice(verdicts), drawn(parts, 5) + "|" * (n % 4 == 0)) for n in range(150)]
     assert judged(spark, addresses, sites, patterns) == [plain_verdict(url, sites, patterns) for url in addresses]
 
 
 def test_a_rule_is_filed_under_its_rarest_token(spark):
-    rules = spark.createDataFrame([("first", ["com", "rare"]), ("second", ["com"]), ("third", [])], "rule string, tokens array<string>")
+    given = [("a", ["com", "rare"]), ("b", ["com"]), ("c", [])]
+    rules = spark.createDataFrame(given, "rule string, tokens array<string>")
     tokens = table(spark, [("com",), ("com",), ("rare",)], "token string")
     with Scratch(spark) as scratch:
-        assert rows(urls.index_by_rarest_token(rules, tokens, scratch)) == [("first", "rare"), ("second", "com"), ("third", "")]
+        assert rows(urls.index_by_rarest_token(rules, tokens, scratch)) == [("a", "rare"), ("b", "com"), ("c", "")]
 
 
 def test_odd_rows_and_empty_tables(spark):
     pages = table(spark, [(None, "a://b/" + "c" * 100_000, "x", "y")] * 2, f"{PAGES}, Host string, token string")
-    found = urls.judge_urls(pages, urls.rule_table(spark, [("block", "b"), (None, "b/"), ("allow", None)]), urls.rule_table(spark, []))
+    sites = urls.rule_table(spark, [("block", "b"), (None, "b/"), ("allow", None)])
+    found = urls.judge_urls(pages, sites, urls.rule_table(spark, []))
     assert rows(found, "page_id", "token", "host", "verdict") == [(None, "y", "b", "block")] * 2
     assert judged(spark, [], queries.SITE_RULES, []) == []
