@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -44,28 +44,28 @@ def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFra
 
 
 @contextmanager
-def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove the shuffle files of the block's queries. Only the thread that turns this on turns it off."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block. Of several threads, only the one that changed a setting restores it."""
+    changed = {key: before for key, value in settings.items() if (before := spark.conf.get(key)) != value}
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for key, before in changed.items():
+            spark.conf.set(key, before)
 
 
 class Scratch:
     """Tables that a job of many passes needs only for a while; a ``with`` block frees those that are left.
 
     A table's shuffle files go as soon as it is written, so the job holds the disk of one pass rather than of all.
-    ``options`` are passed to the Parquet writer.
+    Session ``settings`` apply while a table is computed, and ``options`` are passed to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, **options: str):
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None, **options: str):
         self.spark = spark
-        self._options = options
+        self._settings, self._options = {_SHUFFLE_CLEANUP: "true", **(settings or {})}, options
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
@@ -77,7 +77,7 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`, until the table is freed."""
         path = scratch_path(self.spark, "pass")
-        with _cleaning_shuffles(frame.sparkSession):
+        with _configured(frame.sparkSession, self._settings):
             frame.write.options(**self._options).parquet(path)
         table = self.spark.read.schema(frame.schema).parquet(path)
         self._paths[table] = path

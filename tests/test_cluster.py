@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.cluster import files
 from reelwise.cluster.joins import Groups, Lookup
 from reelwise.cluster.ranking import with_row_number
-from reelwise.cluster.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from reelwise.cluster.scratch import CHECKPOINT_DIR, Scratch, materialize, scratch_path
 from reelwise.cluster.settings import BROADCAST_BYTES, TASK_ROWS
 from reelwise.cluster.tiles import aligned_bucket
 from reelwise.operators.matrix import centered_ratings, rating_matrix
@@ -115,3 +116,26 @@ def test_pair_sums_equal_a_loop_over_all_pairs(spark, limit, anchors):
     with configured(spark, {TASK_ROWS: limit}):
         sums = pair_sums(entries, "g", "i", "v", count_nonzero=True, anchors=marked)
     assert rows(sums) == sorted((*pair, *totals) for pair, totals in expected.items())
+
+
+def test_scratch_tables_go_when_freed_and_results_stay(spark):
+    def folder_of(table):
+        return table.inputFiles()[0].rpartition("/")[0]
+
+    settings = spark.conf.getAll
+    with Scratch(spark) as scratch:
+        early, late, result = scratch.store(spark.range(1)), scratch.store(spark.range(2)), scratch.keep(spark.range(3))
+        scratch.free(early)
+        assert [files.exists(spark, folder_of(table)) for table in (early, late)] == [False, True]
+    assert not files.exists(spark, folder_of(late))
+    assert result.count() == 3
+    assert all(spark.conf.get(key) == value for key, value in settings.items())
+
+
+def test_a_stored_lookup_is_measured_like_any_other(spark):
+    for table in spark.range(100).selectExpr("id", "repeat('x', 100) AS text"), spark.range(0):
+        for limit in 13_199, 13_200:
+            with configured(spark, {BROADCAST_BYTES: str(limit)}):
+                scanned, stored = Lookup(table), Lookup.stored(table)
+            assert (stored.n_rows, stored.is_small) == (scanned.n_rows, scanned.is_small)
+            assert stored.is_small == (limit == 13_200 or not stored.n_rows)
