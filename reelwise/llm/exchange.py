@@ -24,10 +24,11 @@ PARCELS = "key long, payload binary"
 # A record has up to this many columns, so a task holds as many times fewer of them than of plain rows.
 _RECORD_WIDTH = 6
 _BLOCK_BITS = 20
+_ARROW_BYTES = 3 << 20
 
 
 def bulky_scratch(spark: SparkSession) -> Scratch:
-    """Scratch space for tables with large values: compressed well, in row groups that stay small."""
+    """Scratch space for tables with large values: compressed well, in row groups and batches that stay small."""
     options = {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": "1",
@@ -35,7 +36,7 @@ def bulky_scratch(spark: SparkSession) -> Scratch:
         "parquet.page.size.row.check.min": "1",
         "parquet.enable.dictionary": "false",
     }
-    return Scratch(spark, **options)
+    return Scratch(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ARROW_BYTES)}, **options)
 
 
 def task_records(spark: SparkSession) -> int:

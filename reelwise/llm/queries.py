@@ -80,9 +80,8 @@ def nbest_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmented(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_pieces, ids, score, alternatives, round_trip)`` for every row."""
-    decoded = segmentation.decode(segmentation.encode(docs.select("doc_id", "text"), model_path), model_path)
-    round_trip = "decoded = coalesce(text, '') AS round_trip"
-    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_pieces", "ids", "score", "alternatives", round_trip)
+    encoded = segmentation.encode(docs.select("doc_id", "text"), model_path, verify=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_pieces", "ids", "score", "alternatives", "round_trip")
 
 
 def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

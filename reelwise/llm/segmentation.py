@@ -10,6 +10,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +22,25 @@ _EDIT = "struct<start int, end int, ids array<int>>"
 _COLUMNS = f"ids array<int>, score double, alternatives array<struct<score double, edits array<{_EDIT}>>>"
 
 
-def encode(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, n_best: int = 4, verify: bool = False) -> DataFrame:
     """Add the best segmentation's ``ids`` and log probability ``score``, and the next best as ``alternatives``.
 
     An alternative is its score and the ranges of ``ids`` that it replaces; :func:`alternative_ids` spells it out. There
     are ``n_best - 1`` unless the text has fewer, and ties are settled alike in any batch. The text is not normalized,
     so decoding gives it back exactly. Null and empty texts have no ids, and a text may be of any length. Every row is
     encoded alone, repeated or not. Columns with the names of new ones are replaced.
+
+    With ``verify``, the ids are decoded again in the same task, and ``round_trip`` tells whether that gave the text.
     """
-    return with_text_columns(docs, partial(_encode, vocabulary=Vocabulary(model_path), n_best=n_best), _COLUMNS)
+    vocabulary = Vocabulary(model_path)
+
+    def step(texts: Texts) -> dict:
+        encoded = _encode(texts, vocabulary, n_best)
+        if verify:
+            encoded["round_trip"] = pc.equal(_decode(encoded["ids"], vocabulary)["decoded"], texts.column())
+        return encoded
+
+    return with_text_columns(docs, step, _COLUMNS + ", round_trip boolean" * verify)
 
 
 def alternative_ids(alternative: Column, ids: str = "ids") -> Column:
