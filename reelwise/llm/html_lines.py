@@ -57,7 +57,8 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._places, self._open, self._parts = [_Place()], Counter(), []
+        self._places, self._open = [_Place()], Counter()
+        self._parts, self._place = [], _Place()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -76,9 +77,9 @@ class _LineReader(HTMLParser):
         furniture = named or tag in _FURNITURE and not (tag == "header" and self._open["article"])
         hidden = tag in _HIDDEN or "hidden" in given or furniture and tag not in _BLOCKS
         prose = outer.prose if tag not in _BLOCKS else tag in _PROSE or content
-        self._places.append(
-            _Place(tag, outer.hidden or hidden, outer.furniture or furniture, outer.in_article or content, prose)
-        )
+        # Some sites wrap the whole page in a form or a layout named after its sidebar.
+        furniture |= outer.furniture and tag != "main"
+        self._places.append(_Place(tag, outer.hidden or hidden, furniture, outer.in_article or content, prose))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.cluster.scratch import scratch_path
 from reelwise.llm import (
@@ -23,7 +24,7 @@ from reelwise.llm.rows import span_total, utf8
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
@@ -43,8 +44,9 @@ SITE_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``, with just those columns and types."""
+    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -62,7 +62,7 @@ def test_a_template_without_markup_is_found_by_the_nearest_page(spark, tiny_task
 
 def test_markup_settles_what_comparison_cannot(spark):
     def page(n):
-        return f"""<header>Site {n}</header><div class="cookie-notice">c{n}</div><main><article>
+        return f"""<header>Site {n}</header><div class="cookie-notice">c{n}</div><form><main><article>
             <header><h1>Title {n}</h1></header><p>Quoted everywhere.</p><div>Tell a friend</div><div>Body {n}</div>
             <aside>more {n}</aside><form>f{n}</form><section id=comments><p>opinion {n}</p></section>
             </article></main>"""

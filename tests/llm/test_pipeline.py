@@ -1,3 +1,5 @@
+from threading import Event, Thread
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -5,6 +7,7 @@ import pytest
 import corpus_pipeline
 from reelwise.cluster.scratch import materialize
 from tests.llm.corpora import by_id, prose, table
+from tests.support import rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(30, 1)
@@ -46,6 +49,23 @@ def test_the_sample_corpus_ends_as_tokens(spark, small_data):
     assert 140 < len(found) < 195 and all(row["round_trip"] and row["n_pieces"] for row in found.values())
 
 
+def test_no_result_depends_on_shuffle_files_that_get_lost(spark, small_data):
+    """All shuffle output vanishes again and again, as it does with a lost executor."""
+    expected, finished = rows(corpus_pipeline.run(spark, small_data)), Event()
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor_id = spark.sparkContext._jsc.sc().env().executorId()
+
+    def lose_output():
+        while not finished.wait(0.9):
+            tracker.removeOutputsOnExecutor(executor_id)
+
+    Thread(target=lose_output).start()
+    try:
+        assert rows(corpus_pipeline.run(spark, small_data)) == expected
+    finally:
+        finished.set()
+
+
 def test_an_empty_corpus(spark, folder):
     table(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
