@@ -1,25 +1,23 @@
 """Find benchmark text in a training corpus: every test suffix is searched in the suffix array of every shard.
 
 Words are runs of letters and digits, with A to Z in lower case, and are compared by 64-bit fingerprints. A shard is a
-few megabytes of documents and is indexed by the task that reads it, so the corpus is never shuffled. The benchmark
+megabyte of documents and is indexed by the task that reads it, so the corpus is never shuffled. The benchmark
 travels to the shards in blocks that respect the broadcast limit; each block takes one pass over the corpus.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import broadcast_bytes, pieces
 from reelwise.functions.arrays import locate
-from reelwise.llm.rows import span_total, total, utf8, with_text_columns
+from reelwise.llm.rows import Batches, in_slices, map_batches, span_total, total, utf8, with_text_columns
 from reelwise.llm.suffix_index import SuffixIndex
-from reelwise.llm.texts import ALPHANUMERIC, BATCH_BYTES, Texts, bounds_of, covered, lists, owners, ranges, runs_up_to
+from reelwise.llm.texts import ALPHANUMERIC, Texts, bounds_of, covered, lists, owners, ranges
 
 _LEAST_BLOCK_BYTES = 1 << 12
 _SUFFIXES_PER_SEARCH = 1 << 18
@@ -113,26 +111,24 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 5) -
     ``doc_id`` and offset is named. Odd rows are taken as in :func:`with_contamination`.
     """
 
-    def search(batches: Iterator[pa.RecordBatch], items: _Items) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_up_to(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-                rows = batch[run].sort_by("doc_id", null_placement="at_start")
-                shard = _Shard(Texts.of(rows["text"]), items)
-                starts = np.flatnonzero(shard.longest >= max(min_words, 1))
-                firsts, sizes, interval = shard.index.intervals(items.symbols, starts, shard.longest[starts])
-                earliest = np.minimum.reduceat(shard.index.suffixes[ranges(firsts, sizes)], bounds_of(sizes)[:-1])
-                (document, offset), item = shard.locate(earliest[interval]), owners(items.bounds)[starts]
-                where = {"item_id": items.ids.take(item), "item_offset": starts - items.bounds[item]}
-                match = {"n_words": shard.longest[starts], "doc_id": rows["doc_id"].take(document)}
-                yield pa.record_batch(where | match | {"doc_offset": offset})
+    def search(batches: Batches, items: _Items) -> Batches:
+        for rows in in_slices(batches):
+            rows = rows.sort_by("doc_id", null_placement="at_start")
+            shard = _Shard(Texts.of(rows["text"]), items)
+            starts = np.flatnonzero(shard.longest >= max(min_words, 1))
+            firsts, sizes, interval = shard.index.intervals(items.symbols, starts, shard.longest[starts])
+            earliest = np.minimum.reduceat(shard.index.suffixes[ranges(firsts, sizes)], bounds_of(sizes)[:-1])
+            (document, offset), item = shard.locate(earliest[interval]), owners(items.bounds)[starts]
+            where = {"item_id": items.ids.take(item), "item_offset": starts - items.bounds[item]}
+            match = {"n_words": shard.longest[starts], "doc_id": rows["doc_id"].take(document), "doc_offset": offset}
+            yield pa.record_batch(where | match)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     schema = "item_id string, item_offset long, n_words long, doc_id long, doc_offset long"
     best = F.expr("min_by(struct(n_words, doc_id, doc_offset), struct(-n_words, doc_id, doc_offset)) AS best")
 
     def best_in(block: DataFrame) -> DataFrame:
-        items = _Items(block.toArrow())
-        matches = texts.mapInArrow(lambda batches: search(batches, items), schema)
+        matches = map_batches(texts, partial(search, items=_Items(block.toArrow())), schema)
         return Scratch(docs.sparkSession).keep(best_of(matches))
 
     def best_of(matches: DataFrame) -> DataFrame:

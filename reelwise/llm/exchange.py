@@ -7,15 +7,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import pieces, shard_count, task_rows
 from reelwise.functions.arrays import locate, run_starts
-from reelwise.llm.rows import utf8
-from reelwise.llm.texts import BATCH_BYTES, Texts, lists, mixed, runs_up_to
+from reelwise.llm.memory import release_memory
+from reelwise.llm.rows import Batches, in_slices, map_batches, utf8
+from reelwise.llm.texts import Texts, lists, mixed, runs_up_to
 
 Records = Sequence[np.ndarray]
 
@@ -90,7 +90,9 @@ def per_key(sent: DataFrame, step: Callable[[int, np.ndarray], pa.RecordBatch],
     """Shuffle parcels, and call ``step`` with each key and all its records."""
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(step(group["key"][0].as_py(), unpack(*group["payload"].to_pylist())))
+        result = step(group["key"][0].as_py(), unpack(*group["payload"].to_pylist()))
+        release_memory()
+        return pa.table(result)
 
     return sent.groupBy("key").applyInArrow(run, schema)
 
@@ -98,12 +100,12 @@ def per_key(sent: DataFrame, step: Callable[[int, np.ndarray], pa.RecordBatch],
 def per_row(frame: DataFrame, step: Callable[..., pa.RecordBatch], schema: str = PARCELS) -> DataFrame:
     """Call ``step`` with the values of each row of a table whose rows are large."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in zip(*batch.columns):
                 yield step(*(value.as_py() for value in row))
 
-    return frame.mapInArrow(run, schema)
+    return map_batches(frame, run, schema)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], weight: str, limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -128,13 +130,12 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
     """
     n_buckets = bucket_count(docs.sparkSession, expected)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_up_to(pc.binary_length(batch["text"]).to_numpy(), 2 * BATCH_BYTES):
-                doc_ids = batch["doc_id"][run].to_numpy()
-                owner, fingerprints, *values = occurrences(Texts.of(batch["text"][run]))
-                salted = fingerprints + _surplus(fingerprints) * mixed(doc_ids[:1] + 1)
-                yield parcels(mixed(salted) % n_buckets, doc_ids[owner], fingerprints, *values)
+    def send(batches: Batches) -> Batches:
+        for rows in in_slices(batches, limit=_ARROW_BYTES):
+            doc_ids = rows["doc_id"].to_numpy()
+            owner, fingerprints, *values = occurrences(Texts.of(rows["text"]))
+            salted = fingerprints + _surplus(fingerprints) * mixed(doc_ids[:1] + 1)
+            yield parcels(mixed(salted) % n_buckets, doc_ids[owner], fingerprints, *values)
 
     def sift(_: int, records: np.ndarray) -> pa.RecordBatch:
         ordered = np.sort(records[1])
@@ -149,7 +150,7 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
 
     # With its rows in a fixed order, a retried task forms the same batches and so chooses the same buckets.
     texts = docs.select(docs["doc_id"].cast("long"), utf8().alias("text")).sortWithinPartitions("doc_id")
-    return per_key(per_key(texts.mapInArrow(send, PARCELS), sift), gather, "doc_id long, found array<long>")
+    return per_key(per_key(map_batches(texts, send, PARCELS), sift), gather, "doc_id long, found array<long>")
 
 
 def _surplus(fingerprints: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@
 Shingles are compared by 64-bit fingerprints. No list, candidate or partner is capped.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,7 @@ from reelwise.cluster.settings import pieces
 from reelwise.llm import exchange
 from reelwise.llm.divide_skip import InvertedLists
 from reelwise.llm.exchange import in_blocks
-from reelwise.llm.rows import identified, total, with_text_columns
+from reelwise.llm.rows import Batches, identified, map_batches, total, with_text_columns
 from reelwise.llm.texts import Texts, mixed, owners, sums, word_windows
 from reelwise.operators.components import connected_components
 
@@ -140,7 +139,7 @@ class _Index:
     def _sharded(self, sets: DataFrame) -> DataFrame:
         limit = self._shard_shingles()
 
-        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def number(batches: Batches) -> Batches:
             for shard, rows in in_blocks(batches, "n_shared", limit):
                 yield rows.append_column("shard", pa.array(np.full(len(rows), shard)))
 
@@ -148,7 +147,7 @@ class _Index:
         order = F.col("shingles")[0], "doc_id"
         n_ranges = exchange.bucket_count(self._scratch.spark, total(sets, "n_shared"))
         ordered = sets.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
-        sharded = self._scratch.store(ordered.mapInArrow(number, f"{sets.schema.toDDL()}, shard long"))
+        sharded = self._scratch.store(map_batches(ordered, number, f"{sets.schema.toDDL()}, shard long"))
         self._scratch.free(sets)
         return sharded
 

@@ -7,7 +7,7 @@ reliability of declarations come from grouped sums of what the texts alone say,
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import materialize
-from reelwise.llm.rows import utf8, with_text_columns
-from reelwise.llm.texts import BATCH_BYTES, Texts, bounds_of, runs_up_to, sums
+from reelwise.llm.rows import Batches, in_slices, map_batches, utf8, with_text_columns
+from reelwise.llm.texts import Texts, bounds_of, sums
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -72,18 +72,17 @@ def train_trigram_model(docs: DataFrame) -> TrigramModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         totals = defaultdict(int)
-        for batch in batches:
-            for language in pc.unique(batch["lang"]).to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for run in runs_up_to(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
-                    totals[language] += np.bincount(_trigrams(Texts.of(texts[run]))[0], minlength=_BUCKETS)
+        for rows in in_slices(batches):
+            for language in pc.unique(rows["lang"]).to_pylist():
+                texts = Texts.of(rows["text"].filter(pc.equal(rows["lang"], language)))
+                totals[language] += np.bincount(_trigrams(texts)[0], minlength=_BUCKETS)
         for language, seen in totals.items():
             buckets = np.flatnonzero(seen)
             yield pa.record_batch({"cell": (languages.index(language) + 1) * _BUCKETS + buckets, "n": seen[buckets]})
 
-    cells = labelled.select("lang", utf8().alias("text")).mapInArrow(count, "cell long, n long")
+    cells = map_batches(labelled.select("lang", utf8().alias("text")), count, "cell long, n long")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages) + 1, _BUCKETS))
     counts[0] = 1

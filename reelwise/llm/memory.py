@@ -1,0 +1,13 @@
+"""Keeping Python workers small between tasks."""
+
+import ctypes
+import sys
+
+import pyarrow as pa
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, which would otherwise stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

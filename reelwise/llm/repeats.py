@@ -8,7 +8,6 @@
    windows are equal, and all but the earliest of those are repeats. Bytes are compared by 64-bit fingerprints.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +23,7 @@ from reelwise.llm import exchange
 from reelwise.llm.difference_cover import SuffixSorter
 from reelwise.llm.exchange import Records, in_blocks, pack, parcels, unpack
 from reelwise.llm.phrases import Phrasing
-from reelwise.llm.rows import identified, total, utf8
+from reelwise.llm.rows import Batches, identified, map_batches, total, utf8
 from reelwise.llm.texts import Texts, bounds_of, byte_class, owners, ranges, sliding, window_fingerprints
 
 _SCREEN_BYTES = 1 << 15
@@ -127,7 +126,7 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
     stride = 3 * pieces(block_bytes + window + 1, 3)
     n_ranges = exchange.bucket_count(spark, total(passages, "length") // _WINDOWS_PER_SUFFIX)
 
-    def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_blocks(batches: Batches) -> Batches:
         for key, rows in in_blocks(batches, "length", block_bytes):
             data = Texts.of(rows["passage"]).data
             symbols = phrasing.symbols(data)
@@ -172,7 +171,7 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
     # Blocks are numbered in the corpus's order, so that a lower position is an earlier one.
     ordered = passages.repartitionByRange(n_ranges, "doc_id", "start").sortWithinPartitions("doc_id", "start")
     schema = "key long, symbols binary, data binary, layout binary, size long"
-    blocks = scratch.store(ordered.mapInArrow(as_blocks, schema))
+    blocks = scratch.store(map_batches(ordered, as_blocks, schema))
     sorter = SuffixSorter(scratch, stride, wave=max(n_bytes // _CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT, task_rows(spark)))
     found = sorter.visit_in_order(
         blocks.drop("size"), total(blocks, "size"), phrasing.core, with_windows, compare_adjacent, _WINDOWS_PER_SUFFIX

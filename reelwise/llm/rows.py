@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 
 from reelwise.cluster.joins import Lookup
 from reelwise.cluster.scratch import materialize
+from reelwise.llm.memory import release_memory
 from reelwise.llm.texts import BATCH_BYTES, Texts, runs_up_to
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def utf8(column: str = "text") -> Column:
     """The bytes of a text; none for null."""
@@ -23,14 +26,13 @@ def utf8(column: str = "text") -> Column:
 def with_computed(frame: DataFrame, source: Column, step: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``step`` computes from a binary or array ``source`` without nulls.
 
-    ``step`` gets a few megabytes at a time. The other columns never leave the JVM, and those with the name of a new
+    ``step`` gets about a megabyte at a time. The other columns never leave the JVM, and those with the name of a new
     column are replaced.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
-    @F.arrow_udf(fields)
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             size = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
             for run in runs_up_to(size(batch).to_numpy(), BATCH_BYTES):
@@ -38,6 +40,11 @@ def with_computed(frame: DataFrame, source: Column, step: Callable[[pa.Array], M
                 arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
+    @F.arrow_udf(fields)
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        release_memory()
+
     held = f"computed_{uuid4().hex}"
     computed = frame.withColumn(held, compute(source)).drop(*fields.names)
     # Unlike a projection, a generator keeps a later filter from being pushed down into a second call of the step.
@@ -49,6 +56,23 @@ def with_text_columns(frame: DataFrame, step: Callable[[Texts], Mapping], schema
     return with_computed(frame, utf8(text), lambda column: step(Texts.of(column)), schema)
 
 
+def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, after which the worker shrinks again."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        release_memory()
+
+    return frame.mapInArrow(run, schema)
+
+
+def in_slices(batches: Batches, column: str = "text", limit: int = BATCH_BYTES) -> Batches:
+    """The batches cut into runs of rows with up to ``limit`` bytes in a binary column."""
+    for batch in batches:
+        for run in runs_up_to(pc.binary_length(batch[column]).to_numpy(), limit):
+            yield batch[run]
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that relate documents to each other by their ids.
 

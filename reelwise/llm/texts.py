@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def byte_class(members: bytes) -> np.ndarray:

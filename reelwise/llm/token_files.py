@@ -12,8 +12,6 @@ tables, so that Spark commits them and any file system can hold them:
     The length of each id's code word, and the block size. It is written last, and so marks the folder as complete.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +23,7 @@ from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.settings import shard_count
 from reelwise.llm.exchange import bulky_scratch
 from reelwise.llm.huffman import CanonicalCode, code_lengths
-from reelwise.llm.rows import with_computed, with_text_columns
+from reelwise.llm.rows import Batches, in_slices, map_batches, with_computed, with_text_columns
 from reelwise.llm.texts import BATCH_BYTES, Texts, bounds_of, lists, ranges, runs_up_to
 
 _ID_BYTES = 4
@@ -118,7 +116,7 @@ def write_token_files(tokens: DataFrame, path: str, max_bits: int = 18, block: i
     spark = tokens.sparkSession
     with bulky_scratch(spark) as scratch:
         plain = scratch.store(tokens.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids"))
-        counts = plain.select("ids").mapInArrow(_count_ids, "token_id long, n long").groupBy("token_id")
+        counts = map_batches(plain.select("ids"), _count_ids, "token_id long, n long").groupBy("token_id")
         # At most one row per id of the vocabulary.
         counts = counts.agg(F.sum("n").alias("n")).toArrow().sort_by("token_id")
         token_ids, lengths = counts["token_id"].to_numpy(), code_lengths(counts["n"].to_numpy(), max_bits)
@@ -137,7 +135,7 @@ def write_token_files(tokens: DataFrame, path: str, max_bits: int = 18, block: i
         n_files = shard_count(spark, int(counts["n"].to_numpy().sum()) // _FILE_FACTOR)
         ordered = coded.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
         ordered = ordered.withColumn("shard", F.spark_partition_id())
-        placed = ordered.mapInArrow(_with_offsets, f"{ordered.schema.toDDL()}, offset long")
+        placed = map_batches(ordered, _with_offsets, f"{ordered.schema.toDDL()}, offset long")
         placed.write.option("parquet.block.size", 16 << 20).parquet(f"{path}/data", compression="none")
 
     # One row per file.
@@ -154,7 +152,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     words = spark.read.parquet(f"{path}/code").toArrow()
     code = CanonicalCode(words["token_id"].to_numpy(), words["n_bits"].to_numpy(), pc.max(words["block"]).as_py() or 1)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             for run in runs_up_to(batch["n_tokens"].to_numpy(), BATCH_BYTES):
                 rows = batch[run]
@@ -167,17 +165,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     data = data.selectExpr(
         "doc_id", "before + offset AS start", "n_tokens", "bigint(length(bits)) AS n_coded_bytes", "checkpoints", "bits"
     )
-    return data.mapInArrow(decode, "doc_id long, start long, n_tokens long, n_coded_bytes long, ids binary")
+    return map_batches(data, decode, "doc_id long, start long, n_tokens long, n_coded_bytes long, ids binary")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in runs_up_to(pc.binary_length(batch["ids"]).to_numpy(), _ID_BYTES * BATCH_BYTES):
-            counts = np.bincount(Texts.of(batch["ids"][run]).data.view("<u4"))
-            yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _count_ids(batches: Batches) -> Batches:
+    for rows in in_slices(batches, "ids", _ID_BYTES * BATCH_BYTES):
+        counts = np.bincount(Texts.of(rows["ids"]).data.view("<u4"))
+        yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_offsets(batches: Batches) -> Batches:
     reached = 0
     for batch in batches:
         *offsets, reached = reached + bounds_of(batch["n_tokens"].to_numpy())

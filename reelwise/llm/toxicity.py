@@ -6,7 +6,6 @@ any. A document is toxic if one of its sentences is, or by a small leak that sta
     P(toxic) = 1 - (1 - leak) · Π (1 - p(sentence))
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,18 +19,8 @@ from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import pieces
 from reelwise.functions.arrays import locate, run_starts
-from reelwise.llm.rows import total, utf8, with_text_columns
-from reelwise.llm.texts import (
-    ALPHANUMERIC,
-    BATCH_BYTES,
-    NOT_SPACE,
-    Texts,
-    byte_class,
-    lists,
-    mixed,
-    octets,
-    runs_up_to,
-)
+from reelwise.llm.rows import Batches, in_slices, map_batches, total, utf8, with_text_columns
+from reelwise.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, byte_class, lists, mixed, octets
 
 _SENTENCE_ENDS = byte_class(b".!?")
 _STEM_BYTES = (4, 6)
@@ -106,19 +95,18 @@ def _telling_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     if n_toxic in (0, n_docs):
         return np.zeros(0, np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_up_to(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-                texts, toxic = Texts.of(batch["text"][run]), np.array(batch["toxic"][run])
-                offsets, fingerprints = _candidates(texts)
-                numbered = pa.array(fingerprints).dictionary_encode()
-                owner = np.searchsorted(texts.bounds, offsets, "right") - 1
-                pairs = np.sort(numbered.indices.to_numpy().astype(np.int64) * len(texts) + owner)
-                cue, owner = np.divmod(pairs[run_starts(pairs)], len(texts))
-                counts = [np.bincount(some, minlength=len(numbered.dictionary)) for some in (cue, cue[toxic[owner]])]
-                yield pa.record_batch([numbered.dictionary, *counts], ["cue", "n", "bad"])
-
-    counts = labelled.select("text", "toxic").mapInArrow(count, "cue long, n long, bad long")
+    def count(batches: Batches) -> Batches:
+        for rows in in_slices(batches):
+            texts, toxic = Texts.of(rows["text"]), np.array(rows["toxic"])
+            offsets, fingerprints = _candidates(texts)
+            numbered = pa.array(fingerprints).dictionary_encode()
+            owner = np.searchsorted(texts.bounds, offsets, "right") - 1
+            pairs = np.sort(numbered.indices.to_numpy().astype(np.int64) * len(texts) + owner)
+            cue, owner = np.divmod(pairs[run_starts(pairs)], len(texts))
+            counts = [np.bincount(some, minlength=len(numbered.dictionary)) for some in (cue, cue[toxic[owner]])]
+            yield pa.record_batch([numbered.dictionary, *counts], ["cue", "n", "bad"])
+
+    counts = map_batches(labelled.select("text", "toxic"), count, "cue long, n long, bad long")
     counts = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     n, bad, rate = F.col("n"), F.col("bad"), n_toxic / n_docs
     evidence = 2 * (bad * F.log(bad / n / rate) + F.coalesce((n - bad) * F.log((1 - bad / n) / (1 - rate)), F.lit(0)))
