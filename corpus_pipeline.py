@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train_trigram_model(docs)
     if model.languages == [language.UNDETERMINED]:
         return docs.select(*COLUMNS)
-    return language.identify_languages(docs, model, F.col("source"), carry=COLUMNS).where("accepted").select(*COLUMNS)
+    return language.drop_rejected(docs.select(*COLUMNS), model, F.col("source"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.scratch import materialize
 from reelwise.llm.rows import Batches, in_slices, map_batches, utf8, with_text_columns
 from reelwise.llm.texts import Texts, bounds_of, sums
@@ -158,6 +158,18 @@ def identify_languages(
     return judged.withColumn("accepted", accepted)
 
 
+def drop_rejected(rows: DataFrame, model: TrigramModel, host: Column, **options) -> DataFrame:
+    """The rows that :func:`identify_languages` accepts by text and host, with exactly their own columns.
+
+    Only a digest of each row is carried along, so the texts are never stored a second time.
+    """
+    digest = F.md5(F.concat_ws(" ", F.md5(utf8()), host))
+    keyed = rows.select(F.struct("*").alias("row"), "text", host.alias("host"), digest.alias("digest"))
+    judged = identify_languages(keyed, model, F.col("host"), carry=["digest"], **options)
+    rejected = Lookup.stored(judged.where("NOT accepted").select("digest").distinct())
+    return rejected.join(keyed, "digest", "left_anti").select("row.*")
+
+
 def _last_labels(count: int) -> Column:
     """The end of the host's name, if that is less than all of it."""
     return F.nullif(F.substring_index("host", ".", -count), F.col("host"))
