@@ -23,11 +23,13 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def with_computed(frame: DataFrame, source: Column, step: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
+def with_computed(
+    frame: DataFrame, source: Column, step: Callable[[pa.Array], Mapping], schema: str, limit: int = BATCH_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``step`` computes from a binary or array ``source`` without nulls.
 
-    ``step`` gets about a megabyte at a time. The other columns never leave the JVM, and those with the name of a new
-    column are replaced.
+    ``step`` gets whole rows of up to ``limit`` bytes or elements at a time. The other columns never leave the JVM, and
+    those with the name of a new column are replaced.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
@@ -35,7 +37,7 @@ def with_computed(frame: DataFrame, source: Column, step: Callable[[pa.Array], M
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             size = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-            for run in runs_up_to(size(batch).to_numpy(), BATCH_BYTES):
+            for run in runs_up_to(size(batch).to_numpy(), limit):
                 columns = step(batch[run])
                 arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
@@ -51,9 +53,11 @@ def with_computed(frame: DataFrame, source: Column, step: Callable[[pa.Array], M
     return computed.select("*", F.inline(F.array(held))).drop(held)
 
 
-def with_text_columns(frame: DataFrame, step: Callable[[Texts], Mapping], schema: str, text: str = "text") -> DataFrame:
+def with_text_columns(
+    frame: DataFrame, step: Callable[[Texts], Mapping], schema: str, text: str = "text", limit: int = BATCH_BYTES
+) -> DataFrame:
     """:func:`with_computed` for a step on the whole texts of a column, in which null counts as empty."""
-    return with_computed(frame, utf8(text), lambda column: step(Texts.of(column)), schema)
+    return with_computed(frame, utf8(text), lambda column: step(Texts.of(column)), schema, limit)
 
 
 def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:

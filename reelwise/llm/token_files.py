@@ -51,7 +51,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, word_by_word: bo
         ended = np.insert(ids, bounds[1:], end_id).astype("<u4")
         return {"ids": Texts(ended.view(np.uint8), _ID_BYTES * (bounds + np.arange(len(bounds)))).column()}
 
-    return with_text_columns(docs, encode, "ids binary")
+    # Every batch copies the remembered words once, so batches are larger than usual.
+    return with_text_columns(docs, encode, "ids binary", limit=4 * BATCH_BYTES)
 
 
 class _TextEncoder:
