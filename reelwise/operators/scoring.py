@@ -26,7 +26,7 @@ from reelwise.cluster.tiles import Columns, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import locate, rounded, run_starts, to_vectors
 from reelwise.functions.numeric import PREDICTION_PLACES, SIMILARITY_PLACES
 from reelwise.operators.profiles import profile_anchors
-from reelwise.operators.similarity import UNDEFINED, CenteredMatrix, anchor_lookup
+from reelwise.operators.similarity import UNDEFINED, Anchors, CenteredMatrix
 
 NEIGHBORS = 10
 LIST_LENGTH = 50
@@ -76,9 +76,9 @@ class Scorer:
     @classmethod
     def of_matrix(cls, slots: DataFrame, matrix: CenteredMatrix, seen: DataFrame | None = None) -> "Scorer":
         """A scorer that computes just the similarities that ``slots`` need."""
-        steps = slots.count, partial(anchor_lookup, slots), lambda: matrix.size
-        n_slots, anchors, (n_movies, _) = in_parallel(slots.sparkSession, *steps)
-        return cls(slots, matrix.movies, matrix.similarities_to(anchors), seen, (n_slots, anchors.n_rows, n_movies))
+        anchors, (n_movies, _) = in_parallel(slots.sparkSession, partial(Anchors, slots), lambda: matrix.size)
+        sizes = anchors.n_slots, anchors.n_rows, n_movies
+        return cls(slots, matrix.movies, matrix.similarities_to(anchors), seen, sizes)
 
     def predictions(self, k: int = NEIGHBORS) -> DataFrame:
         """``(profile_id, movie_id, prediction)`` of all candidates."""

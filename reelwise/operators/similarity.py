@@ -36,6 +36,15 @@ def adjusted_cosine() -> Column:
     return F.nanvl(cosine, F.lit(None))
 
 
+class Anchors(Lookup):
+    """``(movie_id, is_anchor)`` of the distinct movies of ``slots``, of which there are ``n_slots``."""
+
+    def __init__(self, slots: DataFrame):
+        figures = F.expr("count(*) AS n_movies"), F.expr("coalesce(sum(count), 0) AS n_slots")
+        movies, (n_movies, self.n_slots) = materialize_measured(slots.groupBy("movie_id").count(), *figures)
+        super().__init__(movies.selectExpr("movie_id", "true AS is_anchor"), (n_movies, 32 * n_movies))
+
+
 class CenteredMatrix:
     """The cells of a rating matrix with their deviations, computed once for everything that follows from them.
 
@@ -78,10 +87,10 @@ class CenteredMatrix:
         """``(movie_a, movie_b, n_common, sim)`` for all ``movie_a < movie_b`` with a common user."""
         return self._pairs(None)
 
-    def similarities_to(self, anchors: DataFrame | Lookup) -> DataFrame:
-        """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors``, or in their
-        :func:`anchor_lookup`, to all other movies with a common user. A pair is computed once."""
-        distinct = anchors if isinstance(anchors, Lookup) else anchor_lookup(anchors)
+    def similarities_to(self, anchors: DataFrame | Anchors) -> DataFrame:
+        """``(anchor_id, movie_id, n_common, sim)`` from each ``movie_id`` in ``anchors`` to all other movies with
+        a common user. A pair is computed once, however many rows name its movies."""
+        distinct = anchors if isinstance(anchors, Anchors) else Anchors(anchors)
         if distinct.n_rows <= JOINED_ANCHORS:
             return cosines_by_join(self.deviations, distinct)
         return from_anchors(self._pairs(distinct), distinct)
@@ -92,11 +101,6 @@ class CenteredMatrix:
         return named.select("movie_a", "movie_b", "n_common", adjusted_cosine().alias("sim"))
 
 
-def anchor_lookup(rows: DataFrame) -> Lookup:
-    """``(movie_id, is_anchor)`` of the distinct movies of ``rows``."""
-    return Lookup.stored(rows.select("movie_id").distinct().withColumn("is_anchor", F.lit(True)))
-
-
 def from_anchors(pairs: DataFrame, anchors: Lookup) -> DataFrame:
     """A similarity matrix as seen from ``anchors``: rows ``(anchor_id, movie_id, ...)``."""
     directed = anchors.join(both_directions(pairs, "movie_id", "other_id"), "movie_id", "left_semi", hot_keys=False)
