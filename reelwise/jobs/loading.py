@@ -54,7 +54,7 @@ def load_ratings(spark: SparkSession, source: str, table: str, strict: bool = Fa
     paths = [path for (path,) in new.select("path").collect()]
     if paths:
         with folder.new_version("load") as version:
-            lines = text.read_lines(spark, source, paths if folder.versions() else None)
+            lines = text.read_lines(spark, source, paths)
             _store(version, text.parse_ratings(lines).withColumn("load", F.lit(version.number)), strict)
             version.write(_FILES, new.withColumn("load", F.lit(version.number)))
     log.info("loaded %d new or changed ratings files into %s", len(paths), table)

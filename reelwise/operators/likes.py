@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import shard_count
+from reelwise.cluster.settings import pieces, shard_count, task_rows
 from reelwise.cluster.tiles import Columns, bucket, each_of, map_tiles
 from reelwise.functions.arrays import locate, to_matrix, to_vectors
 from reelwise.operators.pairs import pair_sums
@@ -65,8 +65,7 @@ def frequent_liked_sets(likes: DataFrame, min_users: int = MIN_USERS, min_percen
     bitmaps = _fan_bitmaps(likes, n_shards)
     # A frequent set of k + 1 movies needs k + 1 frequent sets of k.
     while levels[-1].count() > len(levels) + 1:
-        proposed = _larger_sets(levels[-1], levels[0]).withColumn("tile", each_of(n_shards))
-        counts = map_tiles(_count_fans, "ids array<bigint>, n bigint", n_shards, bitmaps=bitmaps, sets=proposed)
+        counts = _fans_by_shard(materialize(_larger_sets(levels[-1], levels[0])), len(levels) + 2, bitmaps, n_shards)
         levels.append(materialize(counts.groupBy("ids").agg(F.sum("n").alias("n_users")).where(is_frequent)))
 
     return reduce(DataFrame.unionByName, levels).selectExpr(
@@ -77,6 +76,16 @@ def frequent_liked_sets(likes: DataFrame, min_users: int = MIN_USERS, min_percen
     )
 
 
+def _fans_by_shard(sets: DataFrame, size: int, bitmaps: DataFrame, n_shards: int) -> DataFrame:
+    """``(ids, n)`` for each shard. The sets of ``size`` movies are cut into blocks that fit in a task."""
+    n_blocks = pieces(sets.count() * size, task_rows(sets.sparkSession))
+    tile = F.expr(f"shard * {n_blocks} + block AS tile")
+    sets = sets.select("ids", bucket("ids", n_blocks).alias("block"), each_of(n_shards).alias("shard"))
+    bitmaps = bitmaps.withColumnRenamed("tile", "shard").withColumn("block", each_of(n_blocks))
+    inputs = {"bitmaps": bitmaps.select("movie_id", "bits", tile), "sets": sets.select("ids", tile)}
+    return map_tiles(_count_fans, "ids array<bigint>, n bigint", n_shards * n_blocks, **inputs)
+
+
 def _larger_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Extend each ascending set by a frequent partner of its last movie that also fits in that movie's place."""
     ends = sets.selectExpr("ids", "element_at(ids, -1) AS last_id")

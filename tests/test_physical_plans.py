@@ -9,8 +9,10 @@ from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import BROADCAST_BYTES
 from reelwise.functions.dates import within_years
 from reelwise.jobs.merges import CurrentRatings
+from reelwise.operators import pairs, scoring
 from reelwise.operators.genres import top_users_per_genre
 from reelwise.plans import activity, matrices, recommending
+from reelwise.plans.inputs import matrix_of
 from reelwise.sources.buckets import Buckets
 from reelwise.sources.tables import read_table
 from reelwise.sources.text import stream_lines
@@ -96,3 +98,18 @@ def test_ingest_compares_a_batch_only_with_its_own_periods(spark, tmp_path, plan
     assert [path.split("/")[-2] for path in new.inputFiles()] == ["period=0"]
     assert not re.search("EvalPython|InArrow", plan_of(new))
     assert rows(new, "ts") == [(1,)]
+
+
+def test_task_counts_follow_the_cores(spark, small_data, plan_of, monkeypatch):
+    def tile_counts(cores):
+        for module in pairs, scoring:
+            monkeypatch.setattr(module, "core_count", lambda _: cores)
+        products = pairs.pair_sums(matrix.deviations, "user_id", "movie_id", size=(6000, 5_000_000))
+        scorer = scoring.Scorer(slots, matrix.movies, sims, sizes=(15_000, 500, 6000))
+        plans = map(plan_of, (products, scorer.predictions()))
+        return [int(re.search(r"direct_shuffle_partition_id\(.*\), (\d+)\)", plan)[1]) for plan in plans]
+
+    matrix, slots = matrix_of(spark, small_data), read_table(spark, small_data, "profile_ratings")
+    sims = materialize(matrix.similarities_to(slots))
+    assert tile_counts(8) == [10, 8]
+    assert min(tile_counts(1000)) >= 1000
