@@ -127,6 +127,7 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
     ``occurrences`` gives the columns text number, fingerprint and optionally a value, which otherwise is the
     fingerprint. There are about ``expected`` in all. A batch sends two occurrences of a frequent fingerprint to its
     bucket and the others, which prove each other's recurrence, to a bucket of its own choice; so none gets hot.
+    Documents without an id take no part.
     """
     n_buckets = bucket_count(docs.sparkSession, expected)
 
@@ -149,7 +150,7 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
         return pa.record_batch({"doc_id": doc_ids[starts], "found": lists(values, np.append(starts, len(values)))})
 
     # With its rows in a fixed order, a retried task forms the same batches and so chooses the same buckets.
-    texts = docs.select(docs["doc_id"].cast("long"), utf8().alias("text")).sortWithinPartitions("doc_id")
+    texts = docs.select(docs["doc_id"].cast("long"), utf8().alias("text")).dropna().sortWithinPartitions("doc_id")
     return per_key(per_key(map_batches(texts, send, PARCELS), sift), gather, "doc_id long, found array<long>")
 
 

@@ -25,6 +25,9 @@ _FURNITURE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+# Python refuses numbers of thousands of digits, and any of eight is already beyond the last character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Line(NamedTuple):
     """A block's text; whether it is furniture such as a menu or advert; in an article; and in a prose element."""
@@ -47,7 +50,7 @@ def html_lines(html: str) -> list[Line]:
     """The lines in page order, with character references decoded and white space as single spaces."""
     reader = _LineReader()
     # A marked section is no HTML, and makes some versions of the parser raise; as a declaration it is skipped.
-    reader.feed(html.replace("<![", "<!"))
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!")))
     reader.close()
     reader.end_line()
     return reader.lines

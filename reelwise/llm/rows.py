@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reelwise.cluster.joins import Lookup
-from reelwise.cluster.scratch import materialize
 from reelwise.llm.memory import release_memory
 from reelwise.llm.texts import BATCH_BYTES, Texts, runs_up_to
 
@@ -80,11 +79,11 @@ def in_slices(batches: Batches, column: str = "text", limit: int = BATCH_BYTES)
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that relate documents to each other by their ids.
 
-    A row without an id is left out. Of rows that share an id, one with the greatest text stands for it, so a repeated
-    row counts once. Only such rows are shuffled.
+    Of rows that share an id, one with the greatest text stands for it, so a repeated row counts once. Only such rows
+    are shuffled. Rows without an id all stay; they cannot be referred to, so nothing is removed from or for them.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    repeated = Lookup(materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    counts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated = Lookup.stored(counts.where("count > 1").select("doc_id"))
     if not repeated.n_rows:
         return docs
     plain = [F.col(f"`{name}`") for name, kind in docs.dtypes if kind in ("string", "bigint", "int")]

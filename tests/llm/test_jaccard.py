@@ -77,8 +77,8 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_settled(spark):
     first, second = list("abcdefgh"), list("ijklmnopqrs")
     texts = [" ".join(own) for own in (first, first[:7], second, second[:9])]
     given = [(doc_id, text, "x") for doc_id, text in enumerate([*texts, None, None, prose(30_000, 1)])]
-    docs = table(spark, [*given, given[0], (None, "no id", None)], "doc_id long, text string, component_id string")
-    assert by_id(jaccard.drop_near_duplicates(docs)).keys() == {0, 2, 3, 4, 5, 6}
+    docs = table(spark, [*given, given[0], (None, texts[2], None)], "doc_id long, text string, component_id string")
+    assert by_id(jaccard.drop_near_duplicates(docs)).keys() == {0, 2, 3, 4, 5, 6, None}
 
 
 def test_an_empty_table(spark):

@@ -43,6 +43,7 @@ def test_the_marked_elements_are_a_longest_common_subsequence(own, other):
         ("<p>a <b>b\n c</b>d&amp;&#x65; &lt;p&gt;<p>next<br>line", ["a b cd&e <p>", "next", "line"]),
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><li>1<li>2', ["1", "2"]),
         ("<div hidden>no</div></b></p><![odd[ x ]>yes <span class=ad>no</span>1 < 2", ["yes 1 < 2"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", ["A\ufffd\ufffd"], id="absurd references"),
     ],
 )
 def test_markup_becomes_lines(page, lines):

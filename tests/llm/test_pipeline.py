@@ -38,7 +38,7 @@ def test_every_stage_takes_effect(spark, folder):
         docs = materialize(stage(spark, docs, folder))
         assert docs.columns == list(corpus_pipeline.COLUMNS)
         left.append({row.doc_id for row in docs.collect()})
-    assert left == [{0, 3, 4, 5, 6, 7, None}, {0, 4, 5, 6, 7}, {0, 4, 5, 6, 7}, {0, 4, 5, 7}]
+    assert left == [{0, 3, 4, 5, 6, 7, None}, {0, 4, 5, 6, 7, None}, {0, 4, 5, 6, 7, None}, {0, 4, 5, 7, None}]
     kept = by_id(docs)
     assert [kept[doc_id]["text"] for doc_id in (0, 4, 5)] == [texts[0], texts[4], f"{prose(100, 5)}!"]
     assert kept[5]["n_chars"] == len(kept[5]["text"])

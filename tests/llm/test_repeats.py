@@ -67,7 +67,7 @@ def test_wide_columns_become_one_key():
 def test_removal_keeps_whole_characters_and_settles_odd_rows(spark):
     shared = prose(30, 4)
     rows = [(1, f"{shared}é", "a"), (2, f"one {shared}è two", "b"), (3, shared, "c"), (4, None, None), (5, "", "e")]
-    rows += [rows[0], (None, "no id", "f"), (6, "lesser", "g"), (6, "more", "h")]
+    rows += [rows[0], (None, shared, "f"), (6, "lesser", "g"), (6, "more", "h")]
     found = by_id(repeats.remove_repeats(table(spark, rows, "doc_id long, text string, start string")))
     assert {doc_id: (row["text"], row["start"]) for doc_id, row in found.items()} == {
         1: (f"{shared}é", "a"),
@@ -75,6 +75,7 @@ def test_removal_keeps_whole_characters_and_settles_odd_rows(spark):
         4: (None, None),
         5: ("", "e"),
         6: ("more", "h"),
+        None: (shared, "f"),
     }
 
 
