@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.cluster.scratch import Scratch
+from reelwise.cluster.scratch import Scratch, materialize
 from reelwise.cluster.settings import broadcast_bytes, pieces
 from reelwise.functions.arrays import locate
 from reelwise.llm.rows import Batches, in_slices, map_batches, span_total, total, utf8, with_text_columns
@@ -129,7 +129,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 5) -
 
     def best_in(block: DataFrame) -> DataFrame:
         matches = map_batches(texts, partial(search, items=_Items(block.toArrow())), schema)
-        return Scratch(docs.sparkSession).keep(best_of(matches))
+        return materialize(best_of(matches))
 
     def best_of(matches: DataFrame) -> DataFrame:
         return matches.groupBy("item_id", "item_offset").agg(best).select("item_id", "item_offset", "best.*")

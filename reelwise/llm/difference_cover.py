@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import pieces
-from reelwise.llm.exchange import Records, bucket_count, pack, parcels, per_key, per_row, unpack
+from reelwise.llm.exchange import Records, Route, bucket_count, pack, parcels, per_key, per_row, unpack
 from reelwise.llm.texts import mixed
 
 _DIRECT_DEPTH = 8
@@ -31,10 +31,11 @@ class SuffixSorter:
     """Sorts the suffixes of blocks shorter than ``stride``, a multiple of 3; ``key * stride + offset`` is a position.
 
     A sort of more than ``wave`` records shuffles a share of the buckets at a time, which bounds the disk in use.
+    ``route`` leads to the buckets and back to the blocks.
     """
 
-    def __init__(self, scratch: Scratch, stride: int, wave: int):
-        self._scratch, self._stride, self._wave = scratch, stride, wave
+    def __init__(self, scratch: Scratch, route: Route, stride: int, wave: int):
+        self._scratch, self._route, self._stride, self._wave = scratch, route, stride, wave
 
     def visit_in_order(
         self,
@@ -68,18 +69,19 @@ class SuffixSorter:
         """Parcels for the blocks with the position and rank of every suffix."""
         if depth <= _DIRECT_DEPTH:
             return self._name(blocks, n_symbols, np.arange, depth)
-        stride, room = self._stride, self._room(n_symbols)
+        route, stride, room = self._route, self._stride, self._room(n_symbols)
 
         def number(bucket: int, columns: Records) -> pa.RecordBatch:
             positions = columns[0]
-            return parcels(positions // stride, positions, bucket * room + _within(np.arange(len(positions)), room))
+            ranks = bucket * room + _within(np.arange(len(positions)), room)
+            return route.parcels(positions // stride, positions, ranks)
 
         ranked = self._with_sample_ranks(blocks, n_symbols, depth)
         return self._merge(ranked, n_symbols, lambda string: [np.arange(len(string))], number)
 
     def _name(self, blocks: DataFrame, n_tuples: int, offsets_of: Callable, width: int) -> list[DataFrame]:
         """Sort the tuples at the given offsets; equal ones get the same name and greater ones a greater name."""
-        stride, room = self._stride, self._room(n_tuples)
+        route, stride, room = self._route, self._stride, self._room(n_tuples)
 
         def tuples(key: int, symbols: bytes) -> Records:
             string = unpack(symbols)[0]
@@ -102,7 +104,7 @@ class SuffixSorter:
             for end, splitter in zip(local[[0, -1]][n_equal > 0], below[n_equal > 0]):
                 names[local == end] = (splitter + 1) * room
             positions = records[0][order]
-            return parcels(positions // stride, positions, names)
+            return route.parcels(positions // stride, positions, names)
 
         return self._sort(blocks, n_tuples, place, name)
 
@@ -164,15 +166,15 @@ class SuffixSorter:
 
     def _sort(self, blocks: DataFrame, n_records: int, place: Callable, step: Callable) -> list[DataFrame]:
         """Send each block's records to the buckets that ``place`` names, and store what ``step`` makes of a bucket."""
-        n_waves = pieces(n_records, self._wave)
+        route, n_waves = self._route, pieces(n_records, self._wave)
 
         def wave(number: int) -> DataFrame:
             def send(*block: object) -> pa.RecordBatch:
                 columns = place(*block)
                 due = np.flatnonzero(columns[0].astype(np.uint32) % n_waves == number) if n_waves > 1 else slice(None)
-                return parcels(*(column[due] for column in columns))
+                return route.parcels(*(column[due] for column in columns))
 
-            return self._scratch.store(per_key(per_row(blocks, send), step))
+            return self._scratch.store(per_key(route.relayed(per_row(blocks, send)), step))
 
         return [wave(number) for number in range(n_waves)]
 
@@ -188,7 +190,7 @@ class SuffixSorter:
             string = np.concatenate([placed[0::3], placed[1::3]]) if column == "symbols" else placed
             return block.append_column(column, pa.array([pack(string)]))
 
-        pairs = blocks.groupBy("key").cogroup(reduce(DataFrame.union, answers).groupBy("key"))
+        pairs = blocks.groupBy("key").cogroup(self._route.relayed(reduce(DataFrame.union, answers)).groupBy("key"))
         attached = self._scratch.store(pairs.applyInArrow(attach, f"{blocks.schema.toDDL()}, {column} binary"))
         self._scratch.free(*answers)
         return attached

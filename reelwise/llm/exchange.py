@@ -3,7 +3,9 @@
 A table of parcels has the columns ``key``, which says where they go, and ``payload``.
 """
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ PARCELS = "key long, payload binary"
 
 # A record has up to this many columns, so a task holds as many times fewer of them than of plain rows.
 _RECORD_WIDTH = 6
+_RECORDS_PER_PARCEL = 128
+_LEAST_FAN_OUT = 8
 _BLOCK_BITS = 20
 _ARROW_BYTES = 3 << 20
 
@@ -86,6 +90,35 @@ def parcels(keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": keys[starts], "payload": pa.array(payloads, pa.binary())})
 
 
+class Route:
+    """The way of parcels to about ``n_keys`` keys.
+
+    A task that wrote to very many keys would make parcels of a record or two. It addresses a bounded number of groups
+    of keys instead, and relays merge each group's parcels and split them further, as many times as that takes.
+    """
+
+    def __init__(self, spark: SparkSession, n_keys: int):
+        self._fan_out = max(_LEAST_FAN_OUT, task_records(spark) // _RECORDS_PER_PARCEL)
+        self._n_relays = next(n for n in itertools.count() if self._fan_out ** (n + 1) >= n_keys)
+
+    def parcels(self, keys: np.ndarray, *columns: np.ndarray, passed: int = 0) -> pa.RecordBatch:
+        """The records as parcels that have ``passed`` so many relays."""
+        if passed == self._n_relays:
+            return parcels(keys, *columns)
+        return parcels(mixed(keys) % self._fan_out ** (passed + 1), keys, *columns)
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """What :meth:`parcels` made, as parcels for the records' own keys."""
+        for passed in range(1, self._n_relays + 1):
+            grouped = sent.hint("rebalance", "key").sortWithinPartitions("key")
+            sent = map_batches(grouped, partial(self._forward, passed=passed), PARCELS)
+        return sent
+
+    def _forward(self, batches: Batches, passed: int) -> Batches:
+        for rows in in_slices(batches, "payload", _ARROW_BYTES):
+            yield self.parcels(*unpack(*rows["payload"].to_pylist()), passed=passed)
+
+
 def per_key(sent: DataFrame, step: Callable[[int, np.ndarray], pa.RecordBatch], schema: str = PARCELS) -> DataFrame:
     """Shuffle parcels, and call ``step`` with each key and all its records."""
 
@@ -130,19 +163,20 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
     Documents without an id take no part.
     """
     n_buckets = bucket_count(docs.sparkSession, expected)
+    route = Route(docs.sparkSession, n_buckets)
 
     def send(batches: Batches) -> Batches:
         for rows in in_slices(batches, limit=_ARROW_BYTES):
             doc_ids = rows["doc_id"].to_numpy()
             owner, fingerprints, *values = occurrences(Texts.of(rows["text"]))
             salted = fingerprints + _surplus(fingerprints) * mixed(doc_ids[:1] + 1)
-            yield parcels(mixed(salted) % n_buckets, doc_ids[owner], fingerprints, *values)
+            yield route.parcels(mixed(salted) % n_buckets, doc_ids[owner], fingerprints, *values)
 
     def sift(_: int, records: np.ndarray) -> pa.RecordBatch:
         ordered = np.sort(records[1])
         again = locate(ordered[1:][ordered[1:] == ordered[:-1]], pa.array(records[1])) >= 0
         doc_ids = records[0][again]
-        return parcels(mixed(doc_ids) % n_buckets, doc_ids, records[-1][again])
+        return route.parcels(mixed(doc_ids) % n_buckets, doc_ids, records[-1][again])
 
     def gather(_: int, records: np.ndarray) -> pa.RecordBatch:
         doc_ids, values = records[:, np.lexsort(records[::-1])]
@@ -151,7 +185,8 @@ def recurring(docs: DataFrame, occurrences: Callable[[Texts], Records], expected
 
     # With its rows in a fixed order, a retried task forms the same batches and so chooses the same buckets.
     texts = docs.select(docs["doc_id"].cast("long"), utf8().alias("text")).dropna().sortWithinPartitions("doc_id")
-    return per_key(per_key(map_batches(texts, send, PARCELS), sift), gather, "doc_id long, found array<long>")
+    sifted = per_key(route.relayed(map_batches(texts, send, PARCELS)), sift)
+    return per_key(route.relayed(sifted), gather, "doc_id long, found array<long>")
 
 
 def _surplus(fingerprints: np.ndarray) -> np.ndarray:

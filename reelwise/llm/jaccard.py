@@ -168,6 +168,7 @@ class _Index:
         frequent = frequent.agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS frequent"))
         sets = shuffle_join(self.sets, frequent, "doc_id", "left")
         by_rarity = "IF(frequent IS NULL, shingles, concat(array_except(shingles, frequent), frequent))"
+        # The hash only settles ties, so that equally typical sets do not each lead another shingle.
         centrality = "n_shared / n_shingles + pmod(xxhash64(doc_id), 1000000) * 1e-12 AS centrality"
         placed = sets.selectExpr("*", f"posexplode(slice({by_rarity}, 1, {prefix})) AS (place, shingle)")
         reach = f"(n_shared - place) * {100 + self._percent} DIV {self._percent} - n_shingles AS reach"
@@ -210,6 +211,7 @@ class _Index:
         hosts = hosts.selectExpr("shard", "explode(sequence(0L, n_turns - 1)) AS turn", *_SET)
         visitors = turns.join(visits, "shard").selectExpr("doc_id", "shard", "pmod(xxhash64(doc_id), n_turns) AS turn")
         visitors = shuffle_join(visitors, sets.select(*_SET), "doc_id")
+        # Renaming gives the visitors columns of their own, though both sides come from one table.
         tiles = hosts.groupBy("shard", "turn").cogroup(visitors.toDF(*visitors.columns).groupBy("shard", "turn"))
         percent = self._percent
         return tiles.applyInArrow(lambda members, queries: _links(members, queries, percent, spanning), _LINKS)

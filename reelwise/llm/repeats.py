@@ -21,7 +21,7 @@ from reelwise.cluster.settings import pieces, task_rows
 from reelwise.functions.arrays import run_starts
 from reelwise.llm import exchange
 from reelwise.llm.difference_cover import SuffixSorter
-from reelwise.llm.exchange import Records, in_blocks, pack, parcels, unpack
+from reelwise.llm.exchange import Records, Route, in_blocks, pack, unpack
 from reelwise.llm.phrases import Phrasing
 from reelwise.llm.rows import Batches, identified, map_batches, total, utf8
 from reelwise.llm.texts import Texts, bounds_of, byte_class, owners, ranges, sliding, window_fingerprints
@@ -124,7 +124,9 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
     spark, phrasing = scratch.spark, Phrasing(window)
     block_bytes = 2 * exchange.task_records(spark)
     stride = 3 * pieces(block_bytes + window + 1, 3)
-    n_ranges = exchange.bucket_count(spark, total(passages, "length") // _WINDOWS_PER_SUFFIX)
+    n_windows = total(passages, "length")
+    n_ranges = exchange.bucket_count(spark, n_windows // _WINDOWS_PER_SUFFIX)
+    route = Route(spark, exchange.bucket_count(spark, n_windows))
 
     def as_blocks(batches: Batches) -> Batches:
         for key, rows in in_blocks(batches, "length", block_bytes):
@@ -146,7 +148,7 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
         positions = (columns[0][matched] // stride * stride)[suffix] + offsets
         is_later = _is_later(positions, fingerprints)
         undecided = is_open[matched][suffix] & ~is_later
-        rivals = parcels(-1 - fingerprints[undecided] % n_ranges, positions[undecided], fingerprints[undecided])
+        rivals = route.parcels(-1 - fingerprints[undecided] % n_ranges, positions[undecided], fingerprints[undecided])
         return pa.concat_batches([as_runs(positions[is_later]), rivals])
 
     def compare_across(_: int, records: np.ndarray) -> pa.RecordBatch:
@@ -154,7 +156,7 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
 
     def as_runs(positions: np.ndarray) -> pa.RecordBatch:
         firsts = run_starts(positions - np.arange(len(positions)))
-        return parcels(*np.divmod(positions[firsts], stride), np.diff(firsts, append=len(positions)))
+        return route.parcels(*np.divmod(positions[firsts], stride), np.diff(firsts, append=len(positions)))
 
     def as_spans(block: pa.Table, received: pa.Table) -> pa.Table:
         doc_ids, starts, lengths = unpack(block["layout"][0].as_py())
@@ -172,11 +174,12 @@ def _repeated_windows(passages: DataFrame, scratch: Scratch, window: int, n_byte
     ordered = passages.repartitionByRange(n_ranges, "doc_id", "start").sortWithinPartitions("doc_id", "start")
     schema = "key long, symbols binary, data binary, layout binary, size long"
     blocks = scratch.store(map_batches(ordered, as_blocks, schema))
-    sorter = SuffixSorter(scratch, stride, wave=max(n_bytes // _CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT, task_rows(spark)))
-    found = sorter.visit_in_order(
+    wave = max(n_bytes // _CORPUS_BYTES_PER_SUFFIX_IN_FLIGHT, task_rows(spark))
+    visited = SuffixSorter(scratch, route, stride, wave).visit_in_order(
         blocks.drop("size"), total(blocks, "size"), phrasing.core, with_windows, compare_adjacent, _WINDOWS_PER_SUFFIX
     )
-    later = found.where("key >= 0").union(exchange.per_key(found.where("key < 0"), compare_across))
+    found = route.relayed(visited)
+    later = found.where("key >= 0").union(route.relayed(exchange.per_key(found.where("key < 0"), compare_across)))
     by_block = blocks.select("key", "layout").groupBy("key").cogroup(later.groupBy("key"))
     return by_block.applyInArrow(as_spans, "doc_id long, start long, end long")
 

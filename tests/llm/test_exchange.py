@@ -25,6 +25,15 @@ def test_words_have_the_same_fingerprint_exactly_when_they_are_the_same(texts):
     assert len(set(zip(expected, words.fingerprints()))) == len(set(expected)) == len(set(words.fingerprints()))
 
 
+def test_relays_bound_the_parcels_of_a_task_and_lose_no_record(spark, tiny_tasks):
+    route, values = exchange.Route(spark, n_keys=500), np.arange(5000)
+    sent = route.parcels(values % 500 - 7, values)
+    assert len(sent) == 8
+    delivered = route.relayed(spark.createDataFrame(pa.table(sent))).collect()
+    found = sorted((value, row.key) for row in delivered for value in exchange.unpack(bytes(row.payload))[0])
+    assert found == [(value, value % 500 - 7) for value in values]
+
+
 def test_a_word_in_every_document_is_found_without_crowding_a_bucket(spark, tiny_tasks, monkeypatch):
     def occurrences(texts):
         words = texts.words()

@@ -45,7 +45,7 @@ def test_suffixes_come_in_order_across_buckets(spark, tiny_tasks):
     strings = [1 + (chance.random(length) < 0.06).astype(np.int64) for length in (1, 2, 3, 4, 598, 599, 600, 800)]
     blocks = table(spark, enumerate(map(exchange.pack, strings)), "key long, symbols binary")
     with exchange.bulky_scratch(spark) as scratch:
-        visited = SuffixSorter(scratch, stride, wave=2000).visit_in_order(
+        visited = SuffixSorter(scratch, exchange.Route(spark, len(strings)), stride, wave=2000).visit_in_order(
             blocks,
             sum(map(len, strings)),
             depth,
