@@ -69,7 +69,7 @@ def strongly_similar_movies(
 
     Every rater counts, and only pairs that cannot qualify are skipped: those with a movie of too few raters, and those
     whose sizes are too far apart. Movies are put into bands of size that are 1 / ``min_overlap`` wide, and a band is
-    multiplied only with itself and the next. So the long tail never meets the hits, where most of the products lie.
+    multiplied only with itself and the next. So the long tail never meets the hits.
     """
     sizes = deviations.groupBy("movie_id").agg(F.count("*").alias("n")).where(f"n >= {min_common:d}")
     # A little wider than needed, so that rounding cannot put two movies that qualify two bands apart.
