@@ -44,10 +44,13 @@ def opinions(cells: DataFrame) -> DataFrame:
     return cells.where(f"user_id > {GUEST_USER} AND rating != 0")
 
 
-def rated_movies(cells: DataFrame) -> DataFrame:
-    """Every ``movie_id`` with a cell: its nonzero cells ``n_raters``, all its ``n_cells``, and its ``last_user``."""
+def rated_movies(cells: DataFrame, *further: str) -> DataFrame:
+    """Every ``movie_id`` with a cell: its nonzero cells ``n_raters``, all its ``n_cells``, and its ``last_user``.
+
+    ``further`` aggregates follow.
+    """
     figures = "count_if(rating != 0) AS n_raters", "count(*) AS n_cells", "max(user_id) AS last_user"
-    return cells.groupBy("movie_id").agg(*map(F.expr, figures))
+    return cells.groupBy("movie_id").agg(*map(F.expr, figures + further))
 
 
 def user_means(cells: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from reelwise.functions.arrays import run_starts
 # An entry is shuffled once per block, while more blocks leave fewer partial sums to add up.
 _MIN_BLOCKS = 4
 _LEAST_SHARD = 50_000
+_PRODUCTS_PER_TILE = 200_000_000
 _PRODUCTS_PER_CHUNK = 1 << 15
 
 # What a group adds to a pair, given its values x of item_a and y of item_b.
@@ -45,20 +46,26 @@ def pair_sums(
     count_nonzero: bool = False,
     anchors: Lookup | None = None,
     size: Sequence[int] | None = None,
+    n_products: int = 0,
 ) -> DataFrame:
     """``(item_a, item_b, n_common)`` for every ``item_a < item_b`` that share a group.
 
     With a ``value`` column, x for ``item_a`` and y for ``item_b``, the sums ``xy``, ``xx`` and ``yy`` follow, and with
     ``count_nonzero`` also ``n_x`` and ``n_y``. Given ``anchors``, distinct items with ``is_anchor`` true, only pairs
     with at least one anchor are computed. ``entries`` has one row per group and item, without nulls. Unless its
-    ``size`` is given, as bounds on its items and rows, it is scanned twice and should be stored.
+    ``size`` is given, as bounds on its items and rows, it is scanned twice and should be stored. If known,
+    ``n_products``, the sum of the groups' squared sizes, keeps large groups from making tasks long.
     """
     terms = [] if value is None else ["xy", "xx", "yy", *(["n_x", "n_y"] if count_nonzero else [])]
     n_items, n_entries = size or entries.groupBy(item).count().selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     limit = task_rows(entries.sparkSession)
     n_blocks = max(_MIN_BLOCKS, pieces(_MIN_BLOCKS * n_items, limit))
     for_every_core = pieces(core_count(entries.sparkSession), n_blocks * (n_blocks + 1) // 2)
-    n_shards = max(pieces(2 * n_entries, n_blocks * limit), min(for_every_core, pieces(n_entries, _LEAST_SHARD)))
+    n_shards = max(
+        pieces(2 * n_entries, n_blocks * limit),
+        pieces(n_products, n_blocks**2 * _PRODUCTS_PER_TILE),
+        min(for_every_core, pieces(n_entries, _LEAST_SHARD)),
+    )
 
     columns = [f"{group} AS group_id", f"{item} AS item", *([f"{value} AS value"] if terms else [])]
     if anchors is None:

@@ -10,6 +10,7 @@ support: a single common user gives 1, -1 or null.
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ class Anchors(Lookup):
         super().__init__(movies.selectExpr("movie_id", "true AS is_anchor"), (n_movies, 32 * n_movies))
 
 
+class _Counts(NamedTuple):
+    movies: DataFrame
+    n_movies: int
+    n_cells: int
+    n_products: int
+    last_movie: int | None
+    last_user: int | None
+
+
 class CenteredMatrix:
     """The cells of a rating matrix with their deviations, computed once for everything that follows from them.
 
@@ -52,8 +62,10 @@ class CenteredMatrix:
     """
 
     def __init__(self, cells: DataFrame, exclude_users: Sequence[int] = ()):
-        centered = with_deviations(cells, exclude_users)
-        self.cells = materialize(centered.select("movie_id", "user_id", "rating", "deviation"))
+        counted = cells.withColumn("user_cells", F.expr("count(*) OVER (PARTITION BY user_id)"))
+        centered = with_deviations(counted, exclude_users)
+        self._stored = materialize(centered.select("movie_id", "user_id", "rating", "deviation", "user_cells"))
+        self.cells = self._stored.drop("user_cells")
         self.deviations = self.cells.where("deviation IS NOT NULL")
 
     @classmethod
@@ -62,25 +74,26 @@ class CenteredMatrix:
         return cls(rating_matrix(ratings, strict), **options)
 
     @cached_property
-    def _counted(self) -> tuple[DataFrame, list[int]]:
-        figures = "count(*) AS n_movies", "sum(n_cells) AS n", "max(movie_id) AS last_movie", "max(last_user) AS last"
-        return materialize_measured(rated_movies(self.cells), *map(F.expr, figures))
+    def _counted(self) -> _Counts:
+        movies = rated_movies(self._stored, "sum(user_cells) AS n_products")
+        totals = "count(*)", "coalesce(sum(n_cells), 0)", "coalesce(sum(n_products), 0)"
+        movies, figures = materialize_measured(movies, *map(F.expr, (*totals, "max(movie_id)", "max(last_user)")))
+        return _Counts(movies.select("movie_id", "n_raters"), *figures)
 
     @property
     def movies(self) -> DataFrame:
         """``(movie_id, n_raters)`` of every movie with a cell."""
-        return self._counted[0].select("movie_id", "n_raters")
+        return self._counted.movies
 
     @property
     def size(self) -> tuple[int, int]:
         """The numbers of movies and of cells."""
-        n_movies, n_cells, *_ = self._counted[1]
-        return n_movies, n_cells or 0
+        return self._counted.n_movies, self._counted.n_cells
 
     @property
     def shape(self) -> dict[str, int | None]:
         """The values of :func:`~reelwise.operators.matrix.matrix_shape`, without another pass."""
-        extents = [None if last is None else last + 1 for last in self._counted[1][2:]]
+        extents = [None if last is None else last + 1 for last in (self._counted.last_movie, self._counted.last_user)]
         return dict(zip(("n_rows", "n_cells", "row_extent", "col_extent"), (*self.size, *extents)))
 
     def all_pairs(self) -> DataFrame:
@@ -96,7 +109,8 @@ class CenteredMatrix:
         return from_anchors(self._pairs(distinct), distinct)
 
     def _pairs(self, anchors: Lookup | None) -> DataFrame:
-        sums = pair_sums(self.deviations, "user_id", "movie_id", "deviation", anchors=anchors, size=self.size)
+        known = {"anchors": anchors, "size": self.size, "n_products": self._counted.n_products}
+        sums = pair_sums(self.deviations, "user_id", "movie_id", "deviation", **known)
         named = sums.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"})
         return named.select("movie_a", "movie_b", "n_common", adjusted_cosine().alias("sim"))
 

@@ -100,11 +100,12 @@ def test_ingest_compares_a_batch_only_with_its_own_periods(spark, tmp_path, plan
     assert rows(new, "ts") == [(1,)]
 
 
-def test_task_counts_follow_the_cores(spark, small_data, plan_of, monkeypatch):
-    def tile_counts(cores):
+def test_task_counts_follow_the_cores_and_the_work(spark, small_data, plan_of, monkeypatch):
+    def tile_counts(cores, n_products=0):
         for module in pairs, scoring:
             monkeypatch.setattr(module, "core_count", lambda _: cores)
-        products = pairs.pair_sums(matrix.deviations, "user_id", "movie_id", size=(6000, 5_000_000))
+        known = {"size": (6000, 5_000_000), "n_products": n_products}
+        products = pairs.pair_sums(matrix.deviations, "user_id", "movie_id", **known)
         scorer = scoring.Scorer(slots, matrix.movies, sims, sizes=(15_000, 500, 6000))
         plans = map(plan_of, (products, scorer.predictions()))
         return [int(re.search(r"direct_shuffle_partition_id\(.*\), (\d+)\)", plan)[1]) for plan in plans]
@@ -113,3 +114,4 @@ def test_task_counts_follow_the_cores(spark, small_data, plan_of, monkeypatch):
     sims = materialize(matrix.similarities_to(slots))
     assert tile_counts(8) == [10, 8]
     assert min(tile_counts(1000)) >= 1000
+    assert tile_counts(8, n_products=30 * 10**9) == [100, 8]
