@@ -6,21 +6,21 @@ any. A document is toxic if one of its sentences is, or by a small leak that sta
     P(toxic) = 1 - (1 - leak) · Π (1 - p(sentence))
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join
 from reelwise.cluster.scratch import Scratch
-from reelwise.cluster.settings import pieces
-from reelwise.functions.arrays import locate, run_starts
+from reelwise.cluster.settings import core_count
+from reelwise.functions.arrays import locate, run_starts, to_matrix, to_vectors
 from reelwise.llm.rows import Batches, in_slices, map_batches, total, utf8, with_text_columns
-from reelwise.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, byte_class, lists, mixed, octets
+from reelwise.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, bounds_of, byte_class, mixed, octets, sums
 
 _SENTENCE_ENDS = byte_class(b".!?")
 _STEM_BYTES = (4, 6)
@@ -31,6 +31,8 @@ _SPARSITY = 0.3
 _PRIOR_LOG_ODDS = np.array([-7.0, -4.0])
 _PRIOR_PRECISION = np.array([2.0, 0.5])
 _STEPS = 500
+# The fit has converged once the log posterior stays within this range for so many steps.
+_CALM_RANGE, _CALM_STEPS = 0.1, 10
 
 
 @dataclass(frozen=True)
@@ -43,27 +45,24 @@ class NoisyOrModel:
     leak: float
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_cues: int = 4096, max_examples: int = 1_000_000
-) -> NoisyOrModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000) -> NoisyOrModel:
     """Learn from the texts that ``labels`` marks by ``(doc_id, toxic)``; nothing but the text is an input.
 
-    The ``max_cues`` most telling cues are chosen by counts over all labelled texts. Their weights are fitted on at most
-    about ``max_examples`` documents and cue occurrences together; beyond that, on a sample of whole documents.
+    Each distinct text counts once. Every cue with enough evidence gets a weight, fitted on all labelled texts. Up to
+    ``max_examples`` texts and cue occurrences together are fitted in local memory; beyond that, each step is a pass on
+    the cluster, which gives the same model.
 
-    Null labels and ids are ignored, and of conflicting labels the toxic one counts. Without labels of both kinds there
-    are no cues, and every text gets the same score.
+    Null labels and ids are ignored, and of conflicting labels for an id or a text the toxic one counts. Without labels
+    of both kinds there are no cues, and every text gets the same score.
     """
     with Scratch(docs.sparkSession) as scratch:
         marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic"))
         texts = docs.select("doc_id", utf8().alias("text"))
-        labelled = scratch.store(lookup_join(texts, scratch.store(marks), "doc_id", hot_keys=False))
-        cues = _telling_cues(labelled, max_cues)
-        bags = with_text_columns(labelled, partial(_bags, cues=cues), "sentences array<long>, cues array<long>")
-        bags = scratch.store(bags.drop("text"))
-        one_in = pieces(total(bags, F.size("cues") + 1), max_examples)
-        sample = bags.where(f"pmod(xxhash64(doc_id), {one_in}) = 0").toArrow().sort_by("doc_id")
-    *weights, bias, leak = _fit(sample, len(cues))
+        marked = lookup_join(texts, scratch.store(marks), "doc_id", hot_keys=False)
+        labelled = scratch.store(marked.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        cues = _telling_cues(labelled)
+        bags = with_text_columns(labelled, partial(_bags, cues=cues), "sizes binary, cues binary")
+        *weights, bias, leak = _fit(_loss_over(scratch.store(bags.drop("text")), max_examples), len(cues))
     used = np.array(weights) > 0
     return NoisyOrModel(cues[used], np.array(weights)[used], bias, leak)
 
@@ -90,7 +89,7 @@ def _candidates(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(offsets), np.concatenate(fingerprints)
 
 
-def _telling_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
+def _telling_cues(labelled: DataFrame) -> np.ndarray:
     n_docs, n_toxic = labelled.selectExpr("count(*)", "count_if(toxic)").first()
     if n_toxic in (0, n_docs):
         return np.zeros(0, np.int64)
@@ -110,8 +109,8 @@ def _telling_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     counts = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     n, bad, rate = F.col("n"), F.col("bad"), n_toxic / n_docs
     evidence = 2 * (bad * F.log(bad / n / rate) + F.coalesce((n - bad) * F.log((1 - bad / n) / (1 - rate)), F.lit(0)))
-    telling = counts.where((bad > n * rate) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "cue")
-    return telling.limit(max_cues).toArrow()["cue"].to_numpy()
+    telling = counts.where((bad > n * rate) & (evidence >= _MIN_EVIDENCE))
+    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _instances(texts: Texts, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,33 +125,60 @@ def _instances(texts: Texts, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _bags(texts: Texts, cues: np.ndarray) -> dict:
+    """Each text's cues by sentence, and how many each of those sentences has, as int32 bytes that are cheap to scan."""
     cuts, sentence, cue = _instances(texts, cues)
-    bounds = np.searchsorted(cuts[sentence], texts.bounds)
-    return {"sentences": lists(sentence, bounds), "cues": lists(cue, bounds)}
+    starts, bounds = run_starts(sentence), np.searchsorted(cuts[sentence], texts.bounds)
 
+    def column(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+        return Texts(values.astype(np.int32).view(np.uint8), 4 * bounds).column()
 
-def _fit(bags: pa.Table, n_cues: int) -> np.ndarray:
-    """The weights, bias and leak of greatest posterior, by resilient gradient steps with weights kept at 0 or more."""
-    toxic = np.array(bags["toxic"], bool)
-    sentence, cue = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
-    document = pc.list_parent_indices(bags["cues"]).to_numpy()
-    fresh = (np.diff(sentence, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0)
-    sentence, document = np.cumsum(fresh) - 1, document[fresh]
+    sizes = np.diff(starts, append=len(cue))
+    return {"sizes": column(sizes, np.searchsorted(starts, bounds)), "cues": column(cue, bounds)}
 
-    values = np.append(np.ones(n_cues), _PRIOR_LOG_ODDS)
-    steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
-    for _ in range(_STEPS):
+
+def _loss(batches: Batches, values: np.ndarray) -> np.ndarray:
+    """The slopes of the bags' negative log likelihood by the weights, bias and leak, followed by its value."""
+    result, leak = np.zeros(len(values) + 1), np.logaddexp(0, values[-1])
+    for rows in in_slices(batches, "cues"):
+        toxic, packed = np.array(rows["toxic"], bool), Texts.of(rows["sizes"])
+        sizes, bounds = packed.data.view(np.int32), packed.bounds // 4
+        cue = Texts.of(rows["cues"]).data.view(np.int32).astype(np.intp)
         # A hazard is -log(1 - p), so the hazards of a document's sentences add up.
-        hazards = np.logaddexp(0, values[-2] + np.bincount(sentence, values[cue], len(document)))
-        leak = np.logaddexp(0, values[-1])
-        overall = leak + np.bincount(document, hazards, len(toxic))
+        hazards = np.logaddexp(0, values[-2] + sums(values[cue], bounds_of(sizes), np.float64))
+        overall = leak + sums(hazards, bounds, np.float64)
         by_document = np.where(toxic, np.exp(-overall) / np.expm1(-overall), 1.0)
-        by_sentence = by_document[document] * -np.expm1(-hazards)
-        shared = [by_sentence.sum(), by_document.sum() * -np.expm1(-leak)]
-        slopes = np.append(
-            np.bincount(cue, by_sentence[sentence], n_cues) + _SPARSITY,
-            shared + _PRIOR_PRECISION * (values[-2:] - _PRIOR_LOG_ODDS),
-        )
+        by_sentence = np.repeat(by_document, np.diff(bounds)) * -np.expm1(-hazards)
+        losses = np.where(toxic, -np.log(-np.expm1(-overall)), overall)
+        result[:-3] += np.bincount(cue, np.repeat(by_sentence, sizes), len(values) - 2)
+        result[-3:] += by_sentence.sum(), by_document.sum() * -np.expm1(-leak), losses.sum()
+    return result
+
+
+def _loss_over(bags: DataFrame, max_examples: int) -> Callable[[np.ndarray], np.ndarray]:
+    """:func:`_loss` of all the bags, which are fetched once if they are few and otherwise scanned for every call."""
+    if total(bags, F.expr("length(cues) div 4 + 1")) <= max_examples:
+        return partial(_loss, bags.toArrow().combine_chunks().to_batches())
+    shares = bags.coalesce(core_count(bags.sparkSession))
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        def step(batches: Batches) -> Batches:
+            yield pa.record_batch({"terms": to_vectors(_loss(batches, values)[None])})
+
+        return to_matrix(map_batches(shares, step, "terms array<double>").toArrow()["terms"]).sum(axis=0)
+
+    return summed
+
+
+def _fit(loss_at: Callable[[np.ndarray], np.ndarray], n_cues: int) -> np.ndarray:
+    """The weights, bias and leak of greatest posterior, by resilient gradient steps with weights kept at 0 or more."""
+    values, losses = np.append(np.ones(n_cues), _PRIOR_LOG_ODDS), []
+    steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
+    for _ in range(_STEPS):
+        terms, off_prior = loss_at(values), values[-2:] - _PRIOR_LOG_ODDS
+        losses.append(terms[-1] + _SPARSITY * values[:n_cues].sum() + _PRIOR_PRECISION @ off_prior**2 / 2)
+        if len(losses) >= _CALM_STEPS and np.ptp(losses[-_CALM_STEPS:]) < _CALM_RANGE:
+            break
+        slopes = terms[:-1] + np.append(np.full(n_cues, _SPARSITY), _PRIOR_PRECISION * off_prior)
         agreement = np.sign(slopes) * previous
         steps = (steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)).clip(1e-4, 0.3)
         previous = np.sign(slopes) * (agreement >= 0)

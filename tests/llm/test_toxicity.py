@@ -12,6 +12,8 @@ from tests.support import rows
 LABELS = "doc_id long, toxic int"
 # Made-up words that stand for insults.
 INSULTS = ["zxqv", "wrrk", "vvyx"]
+# A made-up toxic text of 5,000 different harmless words and one insult.
+RANT = " ".join(f"w{number}" + "." * (number % 10 == 9) for number in range(5000)) + " zxqv!"
 
 
 def planted(count):
@@ -56,12 +58,48 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, medium_data):
     assert predicted[truth].mean() >= 0.6 and predicted[~truth].mean() <= 0.05
 
 
-def test_a_bounded_sample_is_enough_for_the_weights(spark, tiny_tasks):
+def test_little_local_memory_is_enough_for_the_weights(spark, tiny_tasks):
     texts, labels, _ = planted(400)
     small = train_toxicity_model(numbered(spark, texts), table(spark, labels, LABELS), max_examples=300)
     assert rows(with_toxicity(numbered(spark, texts), small).selectExpr("doc_id", "int(score >= 0.3)")) == labels
 
 
+def trained_with(spark, toxic_texts, **options):
+    """A model of the first 300 planted texts and some further toxic ones."""
+    texts, labels, _ = planted(300)
+    labels += [(300 + number, 1) for number in range(len(toxic_texts))]
+    return train_toxicity_model(numbered(spark, texts + toxic_texts), table(spark, labels, LABELS), **options)
+
+
+def assert_finds_unseen_insults(spark, model):
+    texts, labels, _ = planted(400)
+    scored = with_toxicity(numbered(spark, texts).where("doc_id >= 300"), model)
+    assert rows(scored.selectExpr("doc_id", "int(score >= 0.3)")) == labels[300:]
+
+
+def assert_same_model(one, other):
+    assert one.cues.tolist() == other.cues.tolist()
+    assert [*one.weights, one.bias, one.leak] == pytest.approx([*other.weights, other.bias, other.leak])
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    flooded = trained_with(spark, [RANT] * 300)
+    assert_finds_unseen_insults(spark, flooded)
+    assert_same_model(flooded, trained_with(spark, [RANT]))
+
+
+def test_thousands_of_cues_from_near_copies_crowd_out_no_insult(spark):
+    assert_finds_unseen_insults(spark, trained_with(spark, [f"{RANT} {number}" for number in range(60)]))
+
+
+def test_every_text_is_fitted_when_they_exceed_local_memory(spark, tiny_tasks):
+    # A made-up insult that only a few texts have.
+    rare = [f"{prose(4, number)} qqjx!" for number in range(5)]
+    spread = trained_with(spark, rare, max_examples=20)
+    assert_same_model(spread, trained_with(spark, rare))
+    assert with_toxicity(numbered(spark, ["qqjx"]), spread).first()["score"] >= 0.3
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     given = [(None, text, "x") for text in ODD_TEXTS * 2] + [(1, "harmless. " * 300_000 + "ZXQV", "x")]
     found = with_toxicity(table(spark, given, "doc_id long, text string, score string"), model)
