@@ -6,9 +6,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from reelwise.llm.rows import with_text_columns
+from reelwise.cluster.joins import Lookup
+from reelwise.llm.rows import utf8, with_text_columns
 from reelwise.llm.texts import NOT_SPACE, Texts, bounds_of, byte_class, covered, mixed, owners, sums, word_windows
 
 Band = tuple[int, float, float]
@@ -31,6 +33,17 @@ _SYMBOLS = byte_class(b"#*$%&|<>")
 _STARTS_WORD_CHARACTER = NOT_SPACE & ~byte_class(bytes(range(0x80, 0xC0)))
 _REPEAT_WORDS = 8
 
+# Texts are peers if they share a language and one of this many size classes per doubling of the length.
+_CLASSES_PER_DOUBLING = 2
+_PEER_KEYS = ("_language", "_size_class")
+_LAST_CLASS = 31 * _CLASSES_PER_DOUBLING
+_MIN_PEERS = 30
+# How many interquartile ranges the peers' band reaches beyond their quartiles. It reaches further up, because names,
+# numbers and foreign quotations make good prose harder to compress.
+_REACH_BELOW, _REACH_ABOVE = 3, 6
+# The least interquartile range, so that very uniform peers do not close the band.
+_MIN_SPREAD = 0.01
+
 _COLUMNS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     ratio double, repetitive_share double, incompressible_share double, verdict string"""
 
@@ -60,6 +73,43 @@ def with_quality(
     return with_text_columns(docs, lambda texts: _counts(texts) | judge(texts), _COLUMNS)
 
 
+def with_peer_verdicts(judged: DataFrame, language: Column) -> DataFrame:
+    """Hold the texts that :func:`with_quality` found ``ok`` against the narrower band of their language and length.
+
+    That band comes from the quartiles of the ratios of all such texts, in which copies and most near copies count once.
+    Below it the verdict becomes ``repetitive``, and above it ``incompressible``. Longer prose compresses no worse, so a
+    length with too few peers takes the upper limit of the next shorter one. Without such a length, or with a null
+    language, a text keeps its verdict. All rows and columns stay, and the input is read twice.
+    """
+    size_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.length(utf8())))
+    classed = judged.withColumns(dict(zip(_PEER_KEYS, (language, size_class))))
+    bands = Lookup.stored(_peer_bands(classed.where("verdict = 'ok'").select(*_PEER_KEYS, "text", "ratio")))
+    verdict = """CASE WHEN verdict <> 'ok' THEN verdict WHEN ratio < _low THEN 'repetitive'
+        WHEN ratio > _high THEN 'incompressible' ELSE 'ok' END"""
+    return bands.join(classed, _PEER_KEYS, "left").withColumn("verdict", F.expr(verdict)).drop(*bands.table.columns)
+
+
+def _peer_bands(peers: DataFrame) -> DataFrame:
+    families = with_text_columns(peers, _families, "family long").groupBy(*_PEER_KEYS, "family")
+    # Rounding bounds the distinct values that an exact percentile has to count.
+    classes = families.agg(F.round(F.min("ratio"), 3).alias("ratio")).groupBy(*_PEER_KEYS)
+    measured = classes.agg(F.count("*").alias("n"), F.percentile("ratio", [0.25, 0.75]).alias("quartiles"))
+    own, first, third = F.col("own"), F.col("quartiles")[0], F.col("quartiles")[1]
+    following = F.lead(own, 1, _LAST_CLASS + 1).over(Window.partitionBy("_language").orderBy(own))
+    known = measured.where(F.col("n") >= _MIN_PEERS).withColumnRenamed("_size_class", "own")
+    served = known.withColumn("last", following - 1).withColumn("_size_class", F.explode(F.sequence(own, "last")))
+    spread = F.greatest(third - first, F.lit(_MIN_SPREAD))
+    low, high = F.when(F.col("_size_class") == own, first - _REACH_BELOW * spread), third + _REACH_ABOVE * spread
+    return served.select(*_PEER_KEYS, low.alias("_low"), high.alias("_high"))
+
+
+def _families(texts: Texts) -> dict:
+    """The least fingerprint of each text's runs of words, which its copies and most of its near copies share."""
+    words, least = texts.words(), np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, owners(words.bounds), word_windows(words, _REPEAT_WORDS)[0])
+    return {"family": least}
+
+
 def _compression(texts: Texts, bands: Sequence[Band], chunk_bytes: int, max_share: float, level: int) -> dict:
     compress = zstandard.ZstdCompressor(level=level).compress
     band_bytes, lows, highs = np.array(bands).T

@@ -55,8 +55,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents are long and varied enough, and compress as prose does."""
+    """Which documents are long and varied enough, and compress as prose of their language and length does."""
     judged = compression.with_quality(read_corpus_table(spark, data_dir, "documents"))
+    judged = compression.with_peer_verdicts(judged, F.col("lang"))
     judged = judged.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
     return judged.selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),

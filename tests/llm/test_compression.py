@@ -1,13 +1,15 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from reelwise.llm import queries
-from reelwise.llm.compression import with_quality
+from reelwise.llm.compression import with_peer_verdicts, with_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, stored, stored_texts, table
 from tests.support import rows
 
@@ -56,6 +58,35 @@ def test_good_documents_of_the_sample_stay(spark, medium_data):
         assert row["base_failed"] == (row["n_words"] < 20 or 100 * row["n_repeat_words"] > 30 * row["n_words"])
 
 
+def test_junk_of_the_sample_that_passes_the_base_rules_is_rejected(spark, large_data):
+    found = by_id(queries.compression_quality(spark, large_data))
+    labelled = [(row["quality"], found[row["doc_id"]]) for row in stored(large_data, "labels")]
+    rejected = Counter(quality for quality, row in labelled if not row["base_failed"] and not row["kept"])
+    assert rejected[0] >= 100 and rejected[1] == 0
+
+
+def test_peers_reject_what_the_wide_bands_let_through(spark, tiny_tasks):
+    # Made-up junk: prose with symbols after every word, and words of random letters.
+    chance = random.Random(1)
+    padded = prose(900, 99).replace(" ", "*** ### ")[:4500]
+    letters = " ".join("".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(9000))
+    cases = [(prose(750, seed), "a", "ok") for seed in range(40)] + [(prose(9000, 1), "a", "ok")]
+    cases += [(letters[:4500], "a", "incompressible"), (letters, "a", "incompressible")]
+    cases += [(padded, "a", "repetitive")] * 100 + [(f"{padded} {number}", "a", "repetitive") for number in range(100)]
+    cases += [(letters, "b", "ok"), (letters, None, "ok")]
+    judged = with_quality(table(spark, cases, "text string, lang string, expected string"))
+    assert set(rows(judged, "verdict")) == {("ok",)}
+    narrowed = with_peer_verdicts(judged, F.col("lang"))
+    assert rows(narrowed, "expected", "verdict") == sorted((expected, expected) for *_, expected in cases)
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
+def test_texts_without_peers_keep_their_verdicts(spark, texts):
+    judged = with_quality(numbered(spark, texts))
+    narrowed = with_peer_verdicts(judged, F.lit("a"))
+    assert narrowed.columns == judged.columns and by_id(narrowed) == by_id(judged)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = table(spark, [(None, None, "x", "y")] * 2, "doc_id long, text string, VERDICT string, a.b string")
     assert rows(with_quality(docs), "doc_id", "`a.b`", "verdict", "ratio") == [(None, "y", "empty", None)] * 2
