@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.cluster.memory import release_memory
 from reelwise.cluster.scratch import Scratch
 from reelwise.cluster.settings import pieces, shard_count, task_rows
 from reelwise.functions.arrays import locate, run_starts
-from reelwise.llm.memory import release_memory
 from reelwise.llm.rows import Batches, in_slices, map_batches, utf8
 from reelwise.llm.texts import Texts, lists, mixed, runs_up_to
 

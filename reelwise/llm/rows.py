@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reelwise.cluster.joins import Lookup
-from reelwise.llm.memory import release_memory
+from reelwise.cluster.memory import release_memory
 from reelwise.llm.texts import BATCH_BYTES, Texts, runs_up_to
 
 Batches = Iterator[pa.RecordBatch]
