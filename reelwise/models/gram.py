@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import Scratch, materialize
-from reelwise.cluster.settings import broadcast_bytes, pieces, shard_count
+from reelwise.cluster.settings import broadcast_bytes, light_shard_count, pieces, shard_count
 from reelwise.cluster.tiles import Columns, aligned_bucket, map_tiles
 from reelwise.functions.arrays import to_matrix, to_vectors
 
@@ -59,7 +59,7 @@ def gram_of(entries: DataFrame, n_entries: int, n_movies: int, width: int) -> Gr
     """``G`` for the entries ``(user_id, movie_id, value)`` of ``B``, and a solver with ``width`` columns in all."""
     spark = entries.sparkSession
     if 8 * n_movies * (1 + width) <= broadcast_bytes(spark):
-        return _BroadcastGram(entries, shard_count(spark, n_entries), n_movies)
+        return _BroadcastGram(entries, n_entries, n_movies)
     return _JoinGram(entries, n_movies)
 
 
@@ -85,8 +85,9 @@ def _sum_over_tasks(
 class _BroadcastGram(Gram[np.ndarray]):
     """A panel is an array whose rows are in the order of the movie ids."""
 
-    def __init__(self, entries: DataFrame, n_shards: int, n_movies: int):
-        self.n_movies, self._n_shards = n_movies, n_shards
+    def __init__(self, entries: DataFrame, n_entries: int, n_movies: int):
+        self.n_movies, self._n_tasks = n_movies, shard_count(entries.sparkSession, n_entries)
+        n_shards = light_shard_count(entries.sparkSession, n_entries)
         shard = aligned_bucket(entries.sparkSession, "user_id", n_shards)
         sharded = entries.select("user_id", "movie_id", "value", shard.alias("tile"))
         schema = "movie_ids binary, users binary, movies binary, entries binary"
@@ -105,7 +106,7 @@ class _BroadcastGram(Gram[np.ndarray]):
     def times(self, panel: np.ndarray) -> np.ndarray:
         shared = self._blocks.sparkSession.sparkContext.broadcast((self._movie_ids, np.ascontiguousarray(panel.T)))
         try:
-            total = _sum_over_tasks(self._blocks, partial(_multiply, shared=shared), self._n_shards, panel.size)
+            total = _sum_over_tasks(self._blocks, partial(_multiply, shared=shared), self._n_tasks, panel.size)
         finally:
             shared.destroy()
         return total.reshape(-1, self.n_movies).T
