@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
-from reelwise.cluster.settings import pieces, shard_count, task_rows
+from reelwise.cluster.settings import light_shard_count, pieces, task_rows
 from reelwise.cluster.tiles import Columns, bucket, each_of, map_tiles
 from reelwise.functions.arrays import locate, to_matrix, to_vectors
 from reelwise.operators.pairs import pair_sums
@@ -61,7 +61,7 @@ def frequent_liked_sets(likes: DataFrame, min_users: int = MIN_USERS, min_percen
     likes = lookup_join(likes, materialize(well_liked), "movie_id", "left_semi")
     pairs = pair_sums(likes, "user_id", "movie_id").selectExpr("array(item_a, item_b) AS ids", "n_common AS n_users")
     levels = [materialize(pairs.where(is_frequent))]
-    n_shards = shard_count(likes.sparkSession, n_likes)
+    n_shards = light_shard_count(likes.sparkSession, n_likes)
     bitmaps = _fan_bitmaps(likes, n_shards)
     # A frequent set of k + 1 movies needs k + 1 frequent sets of k.
     while levels[-1].count() > len(levels) + 1:

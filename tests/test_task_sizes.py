@@ -35,3 +35,10 @@ def test_a_matrix_is_packed_in_light_shards(spark, cells, monkeypatch):
     ones = product.panel(spark.range(3).selectExpr("id AS movie_id", "array(1D) AS vector"))
     assert product.times(ones).tolist() == [[120 * 16]] * 3
     assert counts == [12]
+
+
+def test_fans_are_packed_in_light_shards(cells, monkeypatch):
+    counts = tile_counts(monkeypatch, likes)
+    found = rows(likes.frequent_liked_sets(cells.drop("rating")), "movie_ids", "n_users")
+    assert found == [("0,1", 40), ("0,1,2", 40), ("0,2", 40), ("1,2", 40)]
+    assert counts == [12, 12]
