@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.cluster.ranking import top_per_group
-from reelwise.cluster.settings import pieces, shard_count, task_rows
+from reelwise.cluster.settings import light_shard_count, pieces, task_rows
 from reelwise.cluster.tiles import Columns, Grid, map_tiles
 from reelwise.functions.arrays import locate, to_matrix
 from reelwise.functions.numeric import rounded
@@ -28,7 +28,7 @@ def best_products(queries: DataFrame, movies: DataFrame, excluded: DataFrame, n:
     """
     spark = queries.sparkSession
     n_blocks = pieces(movies.count() * _BLOCK_SHARE, task_rows(spark))
-    grid = Grid(["query_id"], shard_count(spark, queries.count() * n), n_blocks)
+    grid = Grid(["query_id"], light_shard_count(spark, max(queries.count() * n, excluded.count())), n_blocks)
     products = map_tiles(
         partial(_search_tile, n=n, slack=10.0**-places),
         "query_id bigint, movie_id bigint, product double",

@@ -42,3 +42,12 @@ def test_fans_are_packed_in_light_shards(cells, monkeypatch):
     found = rows(likes.frequent_liked_sets(cells.drop("rating")), "movie_ids", "n_users")
     assert found == [("0,1", 40), ("0,1,2", 40), ("0,2", 40), ("1,2", 40)]
     assert counts == [12, 12]
+
+
+def test_a_search_is_sharded_by_its_exclusions_too(spark, cells, monkeypatch):
+    counts = tile_counts(monkeypatch, search)
+    queries = spark.range(40).selectExpr("id AS query_id", "array(1D) AS vector")
+    movies = spark.range(5).selectExpr("id AS movie_id", "array(double(-id)) AS vector")
+    best = search.best_products(queries, movies, cells.withColumnRenamed("user_id", "query_id"), 1, 6)
+    assert rows(best) == [(query, 1, 3, -3.0) for query in range(40)]
+    assert counts == [12]
