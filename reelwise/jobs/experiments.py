@@ -147,7 +147,7 @@ def evaluate_genre_model(ratings: DataFrame, movies: DataFrame, output_dir: str)
 
 def segment_users(ratings: DataFrame, movies: DataFrame, output_dir: str, k: int = segments.CLUSTERS) -> DataFrame:
     """Cluster active users by their genre mix, write each cluster's size and mix, and return the users."""
-    users, clusters = segments.taste_clusters(segments.genre_mixes(opinions(rating_matrix(ratings)), movies), k)
+    users, clusters = segments.taste_clusters(segments.genre_mixes(stored_opinions(ratings), movies), k)
     with _new_run(ratings, output_dir) as run:
         run.write("clusters", clusters)
     return users

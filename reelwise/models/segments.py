@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.cluster.joins import lookup_join, shuffle_join
+from reelwise.cluster.joins import Lookup, lookup_join, shuffle_join
 from reelwise.cluster.ranking import with_row_number
 from reelwise.cluster.scratch import materialize
-from reelwise.operators.catalog import distinct_genres
+from reelwise.cluster.settings import light_shard_count
+from reelwise.operators.catalog import distinct_genres, genre_task_count
 
 CLUSTERS = 8
 MIN_CELLS = 5
 
 
 def genre_mixes(cells: DataFrame, movies: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
-    """``(user_id, n_cells, genre, share)`` of users with ``min_cells`` movies that have a genre; shares add up to 1."""
+    """``(user_id, n_cells, genre, share)`` of users with ``min_cells`` movies that have a genre; shares add up to 1.
+
+    ``cells`` is scanned twice and should be stored.
+    """
     # Marking one genre of each movie lets the same aggregation count the movies too.
     genres = distinct_genres(movies).selectExpr("*", "genre = min(genre) OVER (PARTITION BY movie_id) AS is_first")
-    counts = (
-        lookup_join(cells, genres, "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_first"))
-    )
+    genres = Lookup(genres)
+    n_tasks = genre_task_count(cells, genres)
+    if genres.is_small:
+        shelved = genres.join(cells.repartition(n_tasks, "user_id"), "movie_id")
+    else:
+        shelved = genres.join(cells, "movie_id").repartition(n_tasks, "user_id")
+    counts = shelved.groupBy("user_id", "genre").agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_first"))
     user = "OVER (PARTITION BY user_id)"
     mixes = counts.selectExpr("user_id", f"sum(n_first) {user} AS n_cells", "genre", f"n / sum(n) {user} AS share")
     return mixes.where(f"n_cells >= {min_cells:d}")
@@ -36,8 +42,9 @@ def taste_clusters(mixes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, Data
     and the clusters ``(cluster, n_users, genre, mean_share)``.
     """
     mixes = materialize(mixes)
+    n_tasks = light_shard_count(mixes.sparkSession, mixes.count())
     members = materialize(_assign_clusters(mixes, k))
-    labelled = shuffle_join(mixes, members, "user_id")
+    labelled = shuffle_join(mixes.repartition(n_tasks, "user_id"), members.repartition(n_tasks, "user_id"), "user_id")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
     totals = labelled.groupBy("cluster", "genre").agg(F.sum("share").alias("total")).join(sizes, "cluster")
     clusters = materialize(totals.selectExpr("cluster", "n_users", "genre", "total / n_users AS mean_share"))

@@ -51,3 +51,14 @@ def test_a_search_is_sharded_by_its_exclusions_too(spark, cells, monkeypatch):
     best = search.best_products(queries, movies, cells.withColumnRenamed("user_id", "query_id"), 1, 6)
     assert rows(best) == [(query, 1, 3, -3.0) for query in range(40)]
     assert counts == [12]
+
+
+def user_shuffles(result, capsys):
+    result.explain()
+    return re.findall(r"Exchange hashpartitioning\(user_id[^)]*, (\d+)\)", capsys.readouterr().out)
+
+
+def test_genre_mixes_are_sized_by_their_rows_per_genre(spark, cells, capsys):
+    mixes = segments.genre_mixes(cells, frame(spark, "movies", [(movie, None, "a|b") for movie in range(3)]), 3)
+    assert user_shuffles(mixes, capsys) == ["24"]
+    assert rows(mixes) == [(user, 3, genre, 0.5) for user in range(40) for genre in "ab"]
