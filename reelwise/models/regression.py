@@ -8,11 +8,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.cluster.joins import lookup_join
+from reelwise.cluster.joins import Lookup, lookup_join
 from reelwise.cluster.scratch import materialize
 from reelwise.functions.numeric import PREDICTION_PLACES, on_star_scale, rounded
 from reelwise.models.factors import BIAS_PRIOR
-from reelwise.operators.catalog import distinct_genres
+from reelwise.operators.catalog import distinct_genres, genre_task_count
 
 
 def rating_features(cells: DataFrame, movies: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -26,14 +26,18 @@ def rating_features(cells: DataFrame, movies: DataFrame, wanted: DataFrame) -> D
     known = cells.withColumn("offset", F.col("rating") - mean)
     totals = materialize(known.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("offset").alias("total")))
     rows = known.unionByName(wanted.select("user_id", "movie_id"), allowMissingColumns=True)
+    genres = Lookup(distinct_genres(movies))
+    n_tasks = genre_task_count(cells, genres)
     rows = (
         lookup_join(rows, totals, "movie_id", "left")
         .withColumn("of_movie", _mean_of_others("offset", F.col("total"), F.col("n")))
         .withColumn("rest", F.expr("offset - of_movie"))
+        .repartition(n_tasks, "user_id")
         .withColumn("of_user", _mean_of_others_in("rest", "user_id"))
     )
+    shelved = genres.join(rows, "movie_id", "left")
     per_genre = (
-        lookup_join(rows, distinct_genres(movies), "movie_id", "left")
+        (shelved if genres.is_small else shelved.repartition(n_tasks, "user_id"))
         .withColumn("one", F.expr("IF(rating IS NULL, NULL, 1D)"))
         .withColumn("in_genre", _mean_of_others_in("rest", "user_id", "genre"))
         .withColumn("trust", _mean_of_others_in("one", "user_id", "genre"))

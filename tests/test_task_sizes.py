@@ -62,3 +62,10 @@ def test_genre_mixes_are_sized_by_their_rows_per_genre(spark, cells, capsys):
     mixes = segments.genre_mixes(cells, frame(spark, "movies", [(movie, None, "a|b") for movie in range(3)]), 3)
     assert user_shuffles(mixes, capsys) == ["24"]
     assert rows(mixes) == [(user, 3, genre, 0.5) for user in range(40) for genre in "ab"]
+
+
+def test_rating_features_are_sized_by_their_rows_per_genre(spark, cells, capsys):
+    movies = frame(spark, "movies", [(movie, None, "a|b") for movie in range(2)])
+    features = regression.rating_features(cells, movies, spark.range(1).selectExpr("id AS user_id", "9L AS movie_id"))
+    assert user_shuffles(features, capsys) == ["20"]
+    assert features.count() == 121
