@@ -4,9 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from reelwise.cluster.joins import Lookup
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import pairs
+from tests.support import configured, rows
 
 
 def test_a_tile_of_popular_items_takes_few_bytes_per_entry():
@@ -23,3 +26,61 @@ def test_a_tile_of_popular_items_takes_few_bytes_per_entry():
     for name in "n_common", "xy", "xx", "yy":
         assert np.concatenate([part[name] for part in sums]).tolist() == [n_groups] * 45
     assert peak < 40 * n_groups * n_items
+
+
+@pytest.fixture
+def in_slices(spark, monkeypatch):
+    """What runs a query with slices of a few entries, which arrive in batches of a few bundles."""
+
+    def run(query):
+        orders, map_tiles = [], pairs.map_tiles
+
+        def recorded(step, schema, n_tiles, stream_by=None, **inputs):
+            orders.append(stream_by)
+            return map_tiles(step, schema, n_tiles, stream_by, **inputs)
+
+        with monkeypatch.context() as patch, configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            patch.setattr(pairs, "_ENTRIES_PER_SLICE", 10)
+            patch.setattr(pairs, "map_tiles", recorded)
+            result = rows(query())
+        assert "slice" in orders
+        return result
+
+    return run
+
+
+def slices_of(n_slices, n_groups, n_items):
+    """Slices of ``n_groups`` groups, each of which holds all items."""
+    for number in range(n_slices):
+        group, item = np.divmod(np.arange(n_groups * n_items).reshape(n_groups, -1), n_items)
+        arrays = {"group_id": group + number * n_groups, "item": item, "value": np.ones(item.shape)}
+        labels = {"side": np.zeros(n_groups, np.int8), "slice": np.full(n_groups, number)}
+        yield pa.record_batch({name: to_vectors(part) for name, part in arrays.items()} | labels)
+
+
+def peak_of_slices(n_slices, n_groups, n_items, terms):
+    tracemalloc.start()
+    try:
+        sums = pairs._multiply_slices(slices_of(n_slices, n_groups, n_items), terms)
+        totals = sum(np.array([part[name].sum() for name in ["n_common", *terms]]) for part in sums)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(totals) == {n_slices * n_groups * n_items * (n_items - 1) // 2}
+    return peak
+
+
+def test_a_sliced_tile_takes_no_more_memory_for_more_groups():
+    few, many = (peak_of_slices(n_slices, 5000, 10, ["xy", "xx", "yy"]) for n_slices in (3, 30))
+    assert many < 1.1 * few
+
+
+def test_slices_give_the_sums_of_whole_tiles_for_anchors(spark, in_slices):
+    cells = spark.range(0, 3000, 1, 2).where("pmod(xxhash64(id), 8) = 0")
+    entries = cells.selectExpr("id DIV 50 AS g", "id % 50 AS i", "double(id % 7 - 3) AS v")
+    anchors = Lookup(spark.range(0, 50, 3).selectExpr("id AS i", "true AS is_anchor"))
+
+    def sums():
+        return pairs.pair_sums(entries, "g", "i", "v", count_nonzero=True, anchors=anchors)
+
+    assert in_slices(sums) == rows(sums())
