@@ -9,7 +9,8 @@ import pytest
 from reelwise.cluster.joins import Lookup
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import pairs
-from tests.support import configured, rows
+from reelwise.plans import activity, activity_sql
+from tests.support import assert_same_rows, configured, rows, sql_rows
 
 
 def test_a_tile_of_popular_items_takes_few_bytes_per_entry():
@@ -84,3 +85,8 @@ def test_slices_give_the_sums_of_whole_tiles_for_anchors(spark, in_slices):
         return pairs.pair_sums(entries, "g", "i", "v", count_nonzero=True, anchors=anchors)
 
     assert in_slices(sums) == rows(sums())
+
+
+def test_audiences_are_compared_a_slice_of_users_at_a_time(spark, odd_data, in_slices):
+    overlaps = in_slices(lambda: activity.genre_audience_overlap(spark, odd_data))
+    assert_same_rows(overlaps, sql_rows(odd_data, activity_sql.GENRE_AUDIENCE_OVERLAP))
