@@ -9,7 +9,7 @@ import pytest
 from reelwise.cluster.joins import Lookup
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import pairs
-from reelwise.plans import activity, activity_sql
+from reelwise.plans import activity, activity_sql, matrices, matrices_sql
 from tests.support import assert_same_rows, configured, rows, sql_rows
 
 
@@ -90,3 +90,8 @@ def test_slices_give_the_sums_of_whole_tiles_for_anchors(spark, in_slices):
 def test_audiences_are_compared_a_slice_of_users_at_a_time(spark, odd_data, in_slices):
     overlaps = in_slices(lambda: activity.genre_audience_overlap(spark, odd_data))
     assert_same_rows(overlaps, sql_rows(odd_data, activity_sql.GENRE_AUDIENCE_OVERLAP))
+
+
+def test_the_similarity_matrix_is_summed_a_slice_of_users_at_a_time(spark, odd_data, in_slices):
+    sims = in_slices(lambda: matrices.movie_similarity_matrix(spark, odd_data))
+    assert_same_rows(sims, sql_rows(odd_data, matrices_sql.MOVIE_SIMILARITY_MATRIX))
