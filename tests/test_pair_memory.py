@@ -9,7 +9,7 @@ import pytest
 from reelwise.cluster.joins import Lookup
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import pairs
-from reelwise.plans import activity, activity_sql, matrices, matrices_sql
+from reelwise.plans import activity, activity_sql, matrices, matrices_sql, updating, updating_sql
 from tests.support import assert_same_rows, configured, rows, sql_rows
 
 
@@ -95,3 +95,12 @@ def test_audiences_are_compared_a_slice_of_users_at_a_time(spark, odd_data, in_s
 def test_the_similarity_matrix_is_summed_a_slice_of_users_at_a_time(spark, odd_data, in_slices):
     sims = in_slices(lambda: matrices.movie_similarity_matrix(spark, odd_data))
     assert_same_rows(sims, sql_rows(odd_data, matrices_sql.MOVIE_SIMILARITY_MATRIX))
+
+
+def test_a_refresh_is_summed_a_slice_of_users_at_a_time(spark, odd_data, in_slices):
+    drift = in_slices(lambda: updating.refresh_movie_similarity(spark, odd_data))
+    assert_same_rows(drift, sql_rows(odd_data, updating_sql.REFRESH_MOVIE_SIMILARITY))
+
+
+def test_the_totals_of_a_refresh_take_few_bytes_per_pair():
+    assert peak_of_slices(2, 1, 1500, ["xy", "xx", "yy", "n_x", "n_y"]) < 44 * 1500**2
