@@ -5,8 +5,12 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from reelwise.cluster.tiles import STREAMED_BUNDLE, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import scoring
+from tests.support import configured, rows
+
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 def test_similarities_are_placed_a_few_at_a_time():
@@ -24,3 +28,15 @@ def test_similarities_are_placed_a_few_at_a_time():
         tracemalloc.stop()
     assert n_right == len(ids)
     assert peak < 12 * source.size
+
+
+def test_a_large_input_reaches_its_tile_in_short_batches_after_the_others(spark):
+    def count(large, small):
+        sizes = [len(unbundled(batch)) for batch in large]
+        yield {"n_large": [sum(sizes)], "n_small": [len(small)], "is_short": [max(sizes) <= 3 * STREAMED_BUNDLE]}
+
+    grid, movies = Grid(["profile_id"], 2, 1), spark.range(0, 5000, 1, 2).toDF("movie_id")
+    inputs = {"large": grid.bundles_by_movie(movies.toDF("target"), "target"), "small": grid.by_movie(movies.limit(10))}
+    with configured(spark, SMALL_BATCHES):
+        counts = rows(map_tiles(count, "n_large bigint, n_small bigint, is_short boolean", 2, "block", **inputs))
+    assert counts == [(5000, 10, True)] * 2
