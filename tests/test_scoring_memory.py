@@ -4,11 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelwise.cluster.tiles import STREAMED_BUNDLE, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import scoring
-from tests.support import configured, rows
+from reelwise.plans import recommending, recommending_sql
+from tests.support import assert_matches_sql, configured, rows
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
@@ -40,3 +42,22 @@ def test_a_large_input_reaches_its_tile_in_short_batches_after_the_others(spark)
     with configured(spark, SMALL_BATCHES):
         counts = rows(map_tiles(count, "n_large bigint, n_small bigint, is_short boolean", 2, "block", **inputs))
     assert counts == [(5000, 10, True)] * 2
+
+
+@pytest.fixture
+def streamed_similarities(spark, monkeypatch):
+    """Batches of a few rows, and a failure of any task that is given its similarities as a whole table."""
+    as_matrices = scoring._as_matrices
+
+    def checked(sims, *others):
+        if isinstance(sims, pa.Table):
+            raise TypeError("a task holds all its similarities as rows")
+        return as_matrices(sims, *others)
+
+    monkeypatch.setattr(scoring, "_as_matrices", checked)
+    with configured(spark, SMALL_BATCHES):
+        yield
+
+
+def test_shelves_are_scored_from_streamed_similarities(spark, odd_data, streamed_similarities):
+    assert_matches_sql(recommending.recommend_by_genre(spark, odd_data), odd_data, recommending_sql.RECOMMEND_BY_GENRE)
