@@ -61,3 +61,8 @@ def streamed_similarities(spark, monkeypatch):
 
 def test_shelves_are_scored_from_streamed_similarities(spark, odd_data, streamed_similarities):
     assert_matches_sql(recommending.recommend_by_genre(spark, odd_data), odd_data, recommending_sql.RECOMMEND_BY_GENRE)
+
+
+def test_exposure_is_scored_from_streamed_similarities(spark, odd_data, streamed_similarities):
+    exposure = recommending.recommendation_exposure(spark, odd_data)
+    assert_matches_sql(exposure, odd_data, recommending_sql.RECOMMENDATION_EXPOSURE)
