@@ -9,7 +9,7 @@ import pytest
 from reelwise.cluster.tiles import STREAMED_BUNDLE, Grid, map_tiles, unbundled
 from reelwise.functions.arrays import to_vectors
 from reelwise.operators import scoring
-from reelwise.plans import recommending, recommending_sql
+from reelwise.plans import recommending, recommending_sql, updating, updating_sql
 from tests.support import assert_matches_sql, configured, rows
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
@@ -66,3 +66,8 @@ def test_shelves_are_scored_from_streamed_similarities(spark, odd_data, streamed
 def test_exposure_is_scored_from_streamed_similarities(spark, odd_data, streamed_similarities):
     exposure = recommending.recommendation_exposure(spark, odd_data)
     assert_matches_sql(exposure, odd_data, recommending_sql.RECOMMENDATION_EXPOSURE)
+
+
+def test_live_lists_are_scored_from_streamed_similarities(spark, odd_data, streamed_similarities):
+    lists = updating.stream_profile_recommendations(spark, odd_data)
+    assert_matches_sql(lists, odd_data, updating_sql.STREAM_PROFILE_RECOMMENDATIONS)
