@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from reelwise.cluster.joins import lookup_join, shuffle_join
 from reelwise.cluster.scratch import materialize
 from reelwise.cluster.settings import shard_count
-from reelwise.cluster.threads import in_parallel
 from reelwise.cluster.tiles import Columns, bucket, map_tiles
 from reelwise.functions.arrays import run_starts, to_matrix, to_vectors
 from reelwise.functions.numeric import PREDICTION_PLACES, SIMILARITY_PLACES, on_star_scale, rounded
-from reelwise.models.least_squares import Objective, ShardedCells
+from reelwise.models.least_squares import USERS, Objective, ShardedCells
 from reelwise.models.search import best_products
 from reelwise.operators.scoring import LIST_LENGTH
 from reelwise.sources.versioned import Version
@@ -31,7 +30,6 @@ CHOICE_CONFIDENCE = 3.0
 # A bias is a mean over the cells and this many imagined neutral ones.
 BIAS_PRIOR = 5
 
-_USERS = "user_id bigint, bias double, vector array<double>"
 _MOVIES = "movie_id bigint, n_cells bigint, bias double, vector array<double>"
 
 
@@ -56,7 +54,7 @@ class FactorModel:
     @classmethod
     def load(cls, version: Version) -> "FactorModel":
         """The model that :meth:`save` wrote."""
-        return cls(version.read_note("model")["mean"], version.read("users", _USERS), version.read("movies", _MOVIES))
+        return cls(version.read_note("model")["mean"], version.read("users", USERS), version.read("movies", _MOVIES))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` of ``user_id`` and ``movie_id`` with a ``prediction`` on the star scale.
@@ -134,12 +132,8 @@ class FactorTrainer:
         self._movies = totals.selectExpr("movie_id", "n_cells", movie_bias)
 
         offsets = lookup_join(cells, self._movies, "movie_id")
-        offsets = offsets.selectExpr("user_id", "movie_id", f"rating - {self.mean}D - bias AS offset")
-        user_bias = F.expr(f"sum(offset) / (count(*) + {BIAS_PRIOR}) AS bias")
-        self._users = materialize(offsets.groupBy("user_id").agg(user_bias))
-        residuals = shuffle_join(offsets, self._users, "user_id")
-        residuals = residuals.selectExpr("user_id", "movie_id", "offset - bias AS value")
-        self._residuals = ShardedCells(residuals, self.n_cells, n_movies)
+        offsets = offsets.selectExpr("user_id", "movie_id", f"rating - {self.mean}D - bias AS value")
+        self._residuals = ShardedCells(offsets, self.n_cells, n_movies, BIAS_PRIOR)
 
     def fit_ratings(self, n_factors: int = FACTORS, penalty: float = PENALTY, passes: int = PASSES) -> FactorModel:
         """A model of the stars: vectors that explain what the biases leave over."""
@@ -154,7 +148,6 @@ class FactorTrainer:
     def _fit(self, objective: Objective, passes: int) -> FactorModel:
         spark = self._spark
         if not self.n_cells:
-            return FactorModel(self.mean, spark.createDataFrame([], _USERS), spark.createDataFrame([], _MOVIES))
+            return FactorModel(self.mean, spark.createDataFrame([], USERS), spark.createDataFrame([], _MOVIES))
         users, movies = self._residuals.fit(objective, passes)
-        users, movies = shuffle_join(self._users, users, "user_id"), shuffle_join(self._movies, movies, "movie_id")
-        return FactorModel(self.mean, *in_parallel(spark, partial(materialize, users), partial(materialize, movies)))
+        return FactorModel(self.mean, users, materialize(shuffle_join(self._movies, movies, "movie_id")))

@@ -3,7 +3,7 @@
 import numpy as np
 
 from reelwise.cluster.settings import BROADCAST_BYTES, TASK_ROWS
-from reelwise.models import least_squares
+from reelwise.models import factors, least_squares
 from reelwise.models.least_squares import Objective, ShardedCells
 from tests.support import assert_same_rows, configured, rows
 
@@ -27,3 +27,19 @@ def test_passes_leave_the_cells_in_place_while_the_movies_can_be_broadcast(spark
     monkeypatch.delattr(least_squares, "map_tiles")
     for actual, expected in zip(sharded.fit(Objective(3, 0.1), 2), shuffled):
         assert_same_rows(rows(actual), rows(expected))
+
+
+def test_user_biases_are_taken_in_the_shards_without_a_join(spark, monkeypatch):
+    keys, shuffle_join = [], factors.shuffle_join
+
+    def recorded(left, right, on):
+        keys.append(on)
+        return shuffle_join(left, right, on)
+
+    monkeypatch.setattr(factors, "shuffle_join", recorded)
+    # Both movies have the mean 3, from which the users differ by -1, 0 and 1.
+    cells = spark.range(0, 6, 1, 1).selectExpr("id % 3 AS user_id", "id % 2 AS movie_id", "2D + id % 3 AS rating")
+    model = factors.FactorTrainer(cells).fit_ratings(2, passes=1)
+    expected = [(user, 2 * (user - 1) / (2 + factors.BIAS_PRIOR)) for user in range(3)]
+    assert_same_rows(rows(model.users, "user_id", "bias"), expected)
+    assert keys == ["movie_id"]
