@@ -43,3 +43,16 @@ def test_user_biases_are_taken_in_the_shards_without_a_join(spark, monkeypatch):
     expected = [(user, 2 * (user - 1) / (2 + factors.BIAS_PRIOR)) for user in range(3)]
     assert_same_rows(rows(model.users, "user_id", "bias"), expected)
     assert keys == ["movie_id"]
+
+
+def test_cells_travel_to_their_shards_in_bundles(spark, monkeypatch):
+    shuffled, map_tiles = [], least_squares.map_tiles
+
+    def counted(step, schema, n_tiles, **inputs):
+        shuffled.extend((n_tiles, frame.count()) for frame in inputs.values())
+        return map_tiles(step, schema, n_tiles, **inputs)
+
+    monkeypatch.setattr(least_squares, "map_tiles", counted)
+    cells = spark.range(0, 200, 1, 1).selectExpr("id % 31 AS user_id", "id % 17 AS movie_id", "sin(id) AS value")
+    ShardedCells(cells, 200, 17)
+    assert shuffled == [(1, 1)]
